@@ -1,0 +1,92 @@
+"""Fixtures shared by all tests."""
+
+import os
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from ledgerloom import Warehouse
+from tests.support.awkward_ledger import write_awkward_ledger
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # A time zone with daylight saving exposes any date or timestamp that depends on the session's.
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_data() -> Path:
+    """The folder that holds the sample ledgers `sf0.001`, `sf0.01` and `sf0.1`."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(sample_data: Path) -> str:
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_data: Path) -> str:
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_ledger(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[str, str], None]) -> None:
+    """Make small inputs take the paths of large ones: no broadcasts, no merging of partitions."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The small sample ledger as it is, and the awkward ledger as if it were large."""
+    if request.param == "sample":
+        return request.getfixturevalue("small_dir")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.scratch(spark)
