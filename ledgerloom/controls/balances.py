@@ -2,12 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import legs
+from ledgerloom.functions.money import difference, or_zero
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.balances import balance_spans
+from ledgerloom.marts.turnover import posting_legs
 from ledgerloom.operators.spans import group_runs
 from ledgerloom.periods import Period
 from ledgerloom.schema import TOTAL
@@ -37,6 +38,27 @@ def reconcile_snapshots(ledger: Ledger, period: Period) -> DataFrame:
     )
 
 
+def snapshot_breaks(ledger: Ledger, period: Period) -> DataFrame:
+    """The changes between two reported balances that the postings do not explain.
+
+    One lost posting makes all later snapshots of its account differ from the computed balance, but
+    gives only one break: `unexplained` arose after `after_date` and by `on_date`.
+    """
+    by_day = Window.partitionBy("account_rk").orderBy("on_date")
+    difference_before = or_zero(F.lag("difference").over(by_day))
+    return (
+        reconcile_snapshots(ledger, period)
+        .where("difference IS NOT NULL")
+        .select(
+            "account_rk",
+            F.coalesce(F.lag("on_date").over(by_day), F.lit(period.eve)).alias("after_date"),
+            "on_date",
+            difference(F.col("difference"), difference_before).alias("unexplained"),
+        )
+        .where("unexplained != 0")
+    )
+
+
 def negative_spells(ledger: Ledger, period: Period) -> DataFrame:
     """Each account's longest runs of days with a negative balance, and the low point of each."""
     negative = balance_spans(ledger, period).where("balance_out < 0")
@@ -67,8 +89,7 @@ def dormant_accounts(ledger: Ledger, day: date, quiet_days: int = 60) -> DataFra
     quiet_from = day - timedelta(days=quiet_days - 1)
     old_enough = ledger.accounts.rows.where(F.col("data_actual_date") <= quiet_from)
     last_postings = (
-        ledger.postings.where(F.col("oper_date") <= day)
-        .select(legs())
+        posting_legs(ledger.postings.where(F.col("oper_date") <= day))
         .groupBy("account_rk")
         .agg(F.max("on_date").alias("last_posting_date"))
     )

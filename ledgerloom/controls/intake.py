@@ -63,6 +63,6 @@ def preview_upsert(delivery: ExtractDelivery, stored: DataFrame) -> DataFrame:
         *table.key,
         "lines",
         "line_no",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN old = new THEN 'unchanged' ELSE 'update' END action",
+        "if(old IS NULL, 'insert', if(old = new, 'unchanged', 'update')) AS action",
         f"if(old != new, concat_ws(',', {differing}), NULL) AS changed_columns",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import ASSET, LIABILITY, ledger_prefix
+from ledgerloom.functions.bookkeeping import has_valid_type, ledger_number, ledger_prefix
 from ledgerloom.ledger import Ledger
 from ledgerloom.operators.versions import Versions
 
@@ -11,8 +11,8 @@ from ledgerloom.operators.versions import Versions
 def interval_problems(versions: Versions) -> DataFrame:
     """The versions that would double or drop rows in a plain dated lookup.
 
-    A version is `reversed` if it ends before it starts. Any other is compared with the latest end of
-    its entity's earlier versions, and may `overlap` them or follow a `gap` of `gap_days`.
+    A version is `reversed` if it ends before it starts. Any other is compared with the latest end
+    of its entity's earlier versions, and may `overlap` them or follow a `gap` of `gap_days`.
     """
     start = F.col(versions.start)
     is_reversed = versions.last_day < start
@@ -21,7 +21,9 @@ def interval_problems(versions: Versions) -> DataFrame:
     )
     covered_until = F.max(F.when(~is_reversed, versions.last_day)).over(earlier)
     uncovered = F.col("uncovered")
-    problem = F.when(is_reversed, "reversed").when(uncovered < 0, "overlap").when(uncovered > 0, "gap")
+    problem = (
+        F.when(is_reversed, "reversed").when(uncovered < 0, "overlap").when(uncovered > 0, "gap")
+    )
     return (
         versions.rows.withColumn("uncovered", F.datediff(start, covered_until) - 1)
         .select(
@@ -41,16 +43,14 @@ def account_rule_breaches(ledger: Ledger) -> DataFrame:
     Accounts are compared with the latest version of their ledger account and with all versions of
     their currency. Text must match exactly.
     """
-    chart = ledger.chart.latest().selectExpr(
-        "CAST(ledger_account AS string) AS ledger_account", "characteristic"
-    )
+    chart = ledger.chart.latest().select(ledger_number(), "characteristic")
     # A currency has at most one version, and so one code, per calendar day.
     currencies = ledger.currencies.rows.groupBy("currency_rk").agg(
         F.collect_set("currency_code").alias("codes")
     )
     breaches = {
         "number_format": ~F.col("account_number").rlike(r"\A\d{20}\z"),
-        "char_type": ~F.col("char_type").isin(ASSET, LIABILITY),
+        "char_type": ~has_valid_type(),
         "no_ledger": F.expr("ledger_account IS NULL"),
         "type_mismatch": F.expr("characteristic != char_type"),
         "no_currency": F.expr("codes IS NULL"),

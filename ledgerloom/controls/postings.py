@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import is_rouble, ledger_prefix
+from ledgerloom.functions.bookkeeping import is_rouble, ledger_prefix, month_start
 from ledgerloom.functions.money import difference, or_zero, total, total_to_roubles
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.turnover import native_turnover
@@ -13,8 +13,8 @@ from ledgerloom.schema import TOTAL
 def double_entry_check(ledger: Ledger) -> DataFrame:
     """Per day, debits against credits in roubles, and the postings that break double entry.
 
-    A posting is `incomplete` if an amount is null, and `unequal` if its amounts differ although both
-    accounts are in the same currency.
+    A posting is `incomplete` if an amount is null, and `unequal` if its amounts differ although
+    both accounts are in the same currency.
     """
     unequal = F.expr("debet_amount != credit_amount AND debet_currency_rk = credit_currency_rk")
     return (
@@ -31,12 +31,34 @@ def double_entry_check(ledger: Ledger) -> DataFrame:
     )
 
 
+def conversion_check(ledger: Ledger, tolerance_percent: int = 1) -> DataFrame:
+    """Per month and pair of currencies, the postings between them against the official rates.
+
+    Both sides of a conversion should be worth the same in roubles. `off_rate` counts the postings
+    whose sides differ by more than `tolerance_percent` of the debit.
+    """
+    gap = F.abs(F.col("debet_amount_rub") - F.col("credit_amount_rub"))
+    return (
+        ledger.valued_postings()
+        .where("debet_currency_rk != credit_currency_rk AND debet_amount > 0 AND credit_amount > 0")
+        .groupBy(month_start("oper_date"), "debet_currency_rk", "credit_currency_rk")
+        .agg(
+            F.count("*").alias("postings"),
+            F.count_if(gap * 100 > F.col("debet_amount_rub") * tolerance_percent).alias("off_rate"),
+            total("debet_amount_rub").alias("debet_rub"),
+            total("credit_amount_rub").alias("credit_rub"),
+        )
+    )
+
+
 def orphan_postings(ledger: Ledger) -> DataFrame:
-    """Per account and `reason`, the legs that reach no balance because no version covers their day."""
+    """Per account and `reason`, the legs that reach no balance for lack of a version in force."""
     lifetimes = (
         ledger.accounts.covering()
         .groupBy("account_rk")
-        .agg(F.min("data_actual_date").alias("opened"), F.max("data_actual_end_date").alias("closed"))
+        .agg(
+            F.min("data_actual_date").alias("opened"), F.max("data_actual_end_date").alias("closed")
+        )
     )
     reason = F.expr(
         """CASE WHEN opened IS NULL THEN 'unknown'
@@ -129,7 +151,7 @@ def turnover_spikes(
 
 
 def first_digit_test(ledger: Ledger) -> DataFrame:
-    """Per ledger prefix, how often debits start with each digit, beside Benford's expected share."""
+    """Per ledger prefix, how often debits start with each digit, beside Benford's share."""
     first_digit = F.expr("int(left(trim(LEADING '-0.' FROM string(debet_amount)), 1))")
     counts = F.array(*(F.count_if(F.col("digit") == digit) for digit in range(1, 10)))
     return (

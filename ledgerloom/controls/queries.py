@@ -1,28 +1,37 @@
 """The checks as ready-made queries over a folder of input tables."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.controls import balances, intake, master_data, postings, reversals
+from ledgerloom.controls import (
+    balances,
+    constraints,
+    form,
+    intake,
+    master_data,
+    postings,
+    reversals,
+)
 from ledgerloom.defaults import QUARTER
 from ledgerloom.ledger import Ledger
+from ledgerloom.operators.union import union_all
 from ledgerloom.periods import Period
-from ledgerloom.sources.deliveries import BundleDelivery, ExtractDelivery
+from ledgerloom.reports.form_analysis import account_detail
+from ledgerloom.sources.deliveries import ExtractDelivery, bundled_delivery
 from ledgerloom.sources.folder import TableFolder
 
 
 def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every branch file's encoding and line counts, and why it would be refused."""
-    bundle = TableFolder(spark, data_dir).read(tables.BRANCH_FILES)
+    source = TableFolder(spark, data_dir)
     reports = (
-        intake.inspect_files(BundleDelivery.addressed_to(table, bundle))
+        intake.inspect_files(bundled_delivery(source, table))
         for table in (tables.SNAPSHOTS, tables.ACCOUNTS)
     )
-    return reduce(DataFrame.unionByName, reports)
+    return union_all(reports)
 
 
 def extract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +48,7 @@ def extract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table, extract in tables.EXTRACT_OF.items()
     )
-    return reduce(DataFrame.unionByName, found)
+    return union_all(found)
 
 
 def account_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +58,15 @@ def account_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.preview_upsert(delivery, source.read(tables.ACCOUNTS))
 
 
+def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each key, width and required column of the detail tables."""
+    source = TableFolder(spark, data_dir)
+    return union_all(
+        constraints.constraint_violations(source.read(table), table)
+        for table in tables.DETAIL_TABLES
+    )
+
+
 def version_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlaps, gaps and reversed dates in the four versioned tables."""
     ledger = Ledger.from_folder(spark, data_dir)
@@ -62,7 +80,7 @@ def version_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         master_data.interval_problems(versions).select(F.lit(table.name).alias("source_table"), "*")
         for table, versions in versioned.items()
     )
-    return reduce(DataFrame.unionByName, found)
+    return union_all(found)
 
 
 def account_master_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +93,11 @@ def double_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.double_entry_check(Ledger.from_folder(spark, data_dir))
 
 
+def conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings between two currencies, and how many stray from the official rates."""
+    return postings.conversion_check(Ledger.from_folder(spark, data_dir))
+
+
 def orphan_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs whose account is unknown, not yet open, closed or between versions."""
     return postings.orphan_postings(Ledger.from_folder(spark, data_dir))
@@ -112,6 +135,18 @@ def snapshot_reconciliation(
     return balances.reconcile_snapshots(Ledger.from_folder(spark, data_dir), period)
 
 
+def snapshot_breaks(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """When, and by how much, reported balances drifted away from the postings."""
+    return balances.snapshot_breaks(Ledger.from_folder(spark, data_dir), period)
+
+
+def form101_balance_check(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
+    """Whether each line of the monthly forms closes at its opening plus its turnover."""
+    return form.unexplained_changes(account_detail(Ledger.from_folder(spark, data_dir), period))
+
+
 def negative_balance_spells(
     spark: SparkSession, data_dir: str, period: Period = QUARTER
 ) -> DataFrame:

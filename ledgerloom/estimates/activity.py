@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import legs, month_start
+from ledgerloom.functions.bookkeeping import month_start
+from ledgerloom.marts.turnover import posting_legs
 from ledgerloom.schema import BIGINT, BINARY, DATE, Field, Table
 
 DAILY_ACTIVITY = Table(
@@ -19,12 +20,13 @@ DAILY_ACTIVITY = Table(
 # counts are all but exact.
 _ACCOUNT_SKETCH_BITS = 14
 _COUNTERPARTY_SKETCH_BITS = 13
+_SKETCH_MERGERS = 256
 
 
 def daily_summaries(postings: DataFrame) -> DataFrame:
     """Per day, the number of postings and a sketch of the active accounts, 8 kB at most."""
     return (
-        postings.select(legs())
+        posting_legs(postings)
         .groupBy("on_date")
         .agg(
             F.count_if("is_debit").alias("postings"),
@@ -52,8 +54,7 @@ def counterparties(postings: DataFrame) -> DataFrame:
         return f"hll_sketch_estimate({sketch}) AS {name}"
 
     return (
-        postings.where("debet_account_rk != credit_account_rk")
-        .select(legs())
+        posting_legs(postings.where("debet_account_rk != credit_account_rk"))
         .groupBy(month_start("on_date"), "account_rk")
         .agg(
             F.count("*").alias("legs"),
@@ -66,15 +67,29 @@ def counterparties(postings: DataFrame) -> DataFrame:
 def busiest_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
     """The accounts with at least `share` of a month's legs, with estimated counts.
 
-    A frequent-items sketch is off by less than 4 divided by its number of counters, as a share of all
-    legs and for any order of input: here a fifth of `share`. Cutting at three quarters of `share`
-    thus reports every account that reaches it, and none below half of it.
+    A frequent-items sketch is off by less than 4 divided by its number of counters, as a share of
+    all legs and for any order of input: here a fifth of `share`. Cutting at three quarters of
+    `share` thus reports every account that reaches it, and none below half of it.
     """
-    top = F.expr(f"approx_top_k(account_rk, {math.ceil(2 / share)}, {math.ceil(20 / share)})")
+    counters, listed = math.ceil(20 / share), math.ceil(2 / share)
+    # The tasks' sketches are merged in two steps, so that no task receives them all.
     return (
-        postings.select(legs())
-        .groupBy(month_start("on_date"))
-        .agg(top.alias("top"), F.count("*").alias("total_legs"))
-        .selectExpr("month_start", "inline(top) AS (account_rk, estimated_legs)", "total_legs")
+        posting_legs(postings)
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(month_start("on_date"), "merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(account_rk, {counters}) AS sketch"),
+            F.count("*").alias("legs"),
+        )
+        .groupBy("month_start")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("legs").alias("total_legs"),
+        )
+        .selectExpr(
+            "month_start",
+            f"inline(approx_top_k_estimate(sketch, {listed})) AS (account_rk, estimated_legs)",
+            "total_legs",
+        )
         .where(F.col("estimated_legs") >= F.col("total_legs") * (0.75 * share))
     )

@@ -1,6 +1,6 @@
 """Estimates of the rouble size of postings, and a sample in proportion to it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bookkeeping import ledger_prefix
@@ -11,13 +11,15 @@ from ledgerloom.tables import POSTINGS
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_COPY_BUCKETS = 2**16
+
 
 def amount_quantiles(ledger: Ledger, accuracy: int = 2_000) -> DataFrame:
     """Per debited ledger prefix, the `QUANTILES` of posting size in roubles.
 
-    Each is one of the prefix's own amounts, off in rank by at most 1/`accuracy` of its postings. The
-    sketch works on doubles, which cannot hold every amount, so a second pass turns each estimate
-    back into the exact amount that it stands for. Neither pass shuffles postings.
+    Each is one of the prefix's own amounts, off in rank by at most 1/`accuracy` of its postings.
+    The sketch works on doubles, which cannot hold every amount, so a second pass turns each
+    estimate back into the exact amount that it stands for. Neither pass sorts postings.
     """
     values = (
         ledger.valued_postings(["debet"])
@@ -28,30 +30,31 @@ def amount_quantiles(ledger: Ledger, accuracy: int = 2_000) -> DataFrame:
     )
     shares = F.lit(list(QUANTILES.values()))
     sketched = Staged(
-        values.groupBy(F.col("prefix").alias("sketched_prefix")).agg(
-            F.count("*").alias("postings"),
-            F.percentile_approx("coarse", shares, accuracy).alias("estimates"),
-        )
+        values.groupBy("prefix")
+        .agg(F.count("*").alias("postings"), F.percentile_approx("coarse", shares, accuracy))
+        .toDF("sketched_prefix", "postings", "estimates")
+        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)})
     )
-    # Amounts below an estimate are only counted, under a null value that sorts first.
-    candidates = (
-        values.join(
-            broadcast_if_small(sketched.rows, sketched.count), F.expr("prefix <=> sketched_prefix")
-        )
-        .selectExpr("*", "posexplode(estimates) AS (quantile, estimate)")
-        .where("coarse <= estimate")
-        .groupBy("prefix", "postings", "quantile", F.expr("if(coarse = estimate, value, NULL) value"))
+    estimates = broadcast_if_small(sketched.rows, sketched.count)
+
+    # Amounts between two estimates are only counted, under a null value that sorts first.
+    band = F.expr(" + ".join(f"int(coarse > {name})" for name in QUANTILES)).alias("band")
+    candidate = F.expr(f"if(coarse IN ({', '.join(QUANTILES)}), value, NULL) AS value")
+    ascending = Window.partitionBy("prefix").orderBy("band", "value")
+
+    def exact(name: str) -> Column:
+        alike = F.when(F.col("value").cast("double") == F.col(name), F.col("value"))
+        reaches_share = F.col("rank") >= QUANTILES[name] * F.col("postings")
+        return F.coalesce(F.min(F.when(reaches_share, alike)), F.max(alike)).alias(name)
+
+    return (
+        values.join(estimates, F.expr("prefix <=> sketched_prefix"))
+        .groupBy("prefix", "postings", *QUANTILES, band, candidate)
         .count()
+        .withColumn("rank", F.sum("count").over(ascending))
+        .groupBy("prefix", "postings")
+        .agg(*map(exact, QUANTILES))
     )
-    rank = F.sum("count").over(Window.partitionBy("prefix", "quantile").orderBy("value"))
-    chosen = (
-        F.expr(
-            f"coalesce(min(value) FILTER (WHERE quantile = {index} AND rank >= {share} * postings),"
-            f" max(value) FILTER (WHERE quantile = {index})) AS {name}"
-        )
-        for index, (name, share) in enumerate(QUANTILES.items())
-    )
-    return candidates.withColumn("rank", rank).groupBy("prefix", "postings").agg(*chosen)
 
 
 def audit_sample(ledger: Ledger, size: int = 500, seed: int = 0) -> DataFrame:
@@ -63,17 +66,30 @@ def audit_sample(ledger: Ledger, size: int = 500, seed: int = 0) -> DataFrame:
     """
     valued = (
         ledger.valued_postings(["debet"])
+        .where("debet_amount != 0")
         .select(*POSTINGS.columns, F.abs("debet_amount_rub").alias("value_rub"))
-        .where("value_rub > 0")
     )
-    all_roubles = valued.agg(F.sum("value_rub")).first()[0] or 1
-    probability = F.least((F.col("value_rub") * size).cast("double") / float(all_roubles), F.lit(1.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *POSTINGS.columns), 16) / 2.0**48
+    # Copies share a bucket, so the fullest bucket bounds how many copies any posting has.
+    bucket = F.xxhash64("oper_date", "credit_account_rk", "debet_account_rk") % _COPY_BUCKETS
+    all_roubles, most_copies = (
+        valued.groupBy(bucket)
+        .agg(F.sum("value_rub").alias("roubles"), F.count("*").alias("postings"))
+        .agg(F.sum("roubles"), F.max("postings"))
+        .first()
+    )
+    share = (F.col("value_rub") * size).cast("double") / float(all_roubles or 1)
+    luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *POSTINGS.columns), 16) / 2.0**48
+
+    def drawn_of(copies: Column) -> Column:
+        return F.floor(copies * F.col("probability") + luck)
+
+    # Only the few postings that could be drawn with that many copies are shuffled and counted.
     return (
-        valued.groupBy(*valued.columns)
+        valued.withColumn("probability", F.least(share, F.lit(1.0)))
+        .where(drawn_of(F.lit(most_copies or 0)) > 0)
+        .groupBy(*valued.columns, "probability")
         .count()
-        .withColumn("probability", probability)
-        .withColumn("drawn", F.floor(F.col("count") * F.col("probability") + draw).cast("int"))
+        .withColumn("drawn", drawn_of(F.col("count")).cast("int"))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("drawn"))))
         .select(*valued.columns, "probability")
     )

@@ -1,4 +1,4 @@
-"""The rules of the books: account types, rouble accounts and the two legs of a posting."""
+"""The rules of the books: account types, rouble accounts and ledger accounts."""
 
 from collections.abc import Iterable
 
@@ -28,39 +28,31 @@ def ledger_prefix(account_number: str = "account_number") -> Column:
     return F.substring(account_number, 1, PREFIX_LENGTH)
 
 
+def ledger_number() -> Column:
+    """The chart's `ledger_account` as unpadded text, the form in which prefixes name it."""
+    return F.col("ledger_account").cast("string").alias("ledger_account")
+
+
 def month_start(day: str) -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
-def movement() -> Column:
-    """What `debet_amount` and `credit_amount` do to the balance of an account of `char_type`.
+def has_valid_type(char_type: str = "char_type") -> Column:
+    return F.col(char_type).isin(ASSET, LIABILITY)
 
-    Debits raise an asset and credits raise a liability. Any other type gives null.
-    """
-    net_debit = or_zero("debet_amount") - or_zero("credit_amount")
-    char_type = F.col("char_type")
-    return F.when(char_type == ASSET, net_debit).when(char_type == LIABILITY, -net_debit)
+
+def net_debit(debit: str = "debet_amount", credit: str = "credit_amount") -> Column:
+    """Debits less credits, a null side counting as 0."""
+    return or_zero(debit) - or_zero(credit)
 
 
-def legs() -> Column:
-    """Generator: a posting's debit leg and credit leg, so that one scan serves both sides.
+def movement(net: Column, char_type: str = "char_type") -> Column:
+    """What the net debit `net` does to the balance of an account.
 
-    Each leg has `on_date`, `account_rk`, `other_account_rk`, `is_debit`, and its own amount in
-    `debet_amount` or `credit_amount`; the other one is null.
+    Debits raise an asset and credits raise a liability. Any other type gives null.
     """
-    return F.expr(
-        """
-        inline(array(
-            named_struct(
-                'on_date', oper_date, 'is_debit', true,
-                'account_rk', debet_account_rk, 'other_account_rk', credit_account_rk,
-                'debet_amount', debet_amount, 'credit_amount', null),
-            named_struct(
-                'on_date', oper_date, 'is_debit', false,
-                'account_rk', credit_account_rk, 'other_account_rk', debet_account_rk,
-                'debet_amount', null, 'credit_amount', credit_amount)))
-        """
-    )
+    account_type = F.col(char_type)
+    return F.when(account_type == ASSET, net).when(account_type == LIABILITY, -net)
 
 
 def sums_by_currency_class(measures: Iterable[str], rouble: Column) -> list[Column]:

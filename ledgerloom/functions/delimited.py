@@ -13,6 +13,7 @@ QUOTE = '"'
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = f"({_QUOTED}|[^{SEPARATOR}]*+)"
 
 
 def has_byte_order_mark(content: Column) -> Column:
@@ -35,16 +36,14 @@ def split_lines(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes. Lines without quotes skip the pattern."""
-    terminated = F.concat(line, F.lit(SEPARATOR))
-    pattern = F.lit(f"({_QUOTED}|[^{SEPARATOR}]*+){SEPARATOR}")
-    return F.when(line.contains(QUOTE), F.regexp_extract_all(terminated, pattern)).otherwise(
-        F.split(line, SEPARATOR)
-    )
+    """The fields of a line. An empty field is null, while `""` is the empty string."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD + SEPARATOR))
+    fields = F.when(line.contains(QUOTE), with_quotes).otherwise(F.split(line, SEPARATOR))
+    # Unquoting column by column would make the generated parser too large for the JVM to compile.
+    return F.transform(fields, _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text. An empty field is null, while `""` is the empty string."""
+def _unquote(field: Column) -> Column:
     quoted = field.startswith(QUOTE) & field.rlike(rf"\A{_QUOTED}\z")
     inner = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
     return F.when(quoted, inner).when(field != "", field)

@@ -31,8 +31,9 @@ def difference(minuend: Column, subtrahend: Column) -> Column:
 
 
 def to_roubles(amount: str, rate: str = "rate") -> Column:
-    """A MONEY column times a RATE column."""
-    return (F.col(amount) * F.col(rate)).cast(MONEY)
+    """A MONEY column times a RATE column. Most rates are 1, which spares the costly product."""
+    money = MONEY.simpleString()
+    return F.expr(f"if({rate} = 1, {amount}, CAST({amount} * {rate} AS {money}))")
 
 
 def total_to_roubles(amount: Column, rate: Column) -> Column:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.functions.money import rate_or_one, to_roubles
-from ledgerloom.operators.versions import VersionIndex, Versions, blocks_in, blocks_of
-from ledgerloom.periods import Period
+from ledgerloom.operators.versions import VersionIndex, Versions, blocks_of
+from ledgerloom.periods import Period, days_in
 from ledgerloom.schema import Table
 from ledgerloom.sources.folder import TableFolder
 
@@ -27,6 +27,7 @@ class Ledger:
 
     def __init__(self, read: Callable[[Table], DataFrame]) -> None:
         self.read = cache(read)
+        self._lookup_in = cache(partial(Lookup, self))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> Ledger:
@@ -45,7 +46,7 @@ class Ledger:
         """Closing balances as the source system reports them."""
         return self.read(tables.SNAPSHOTS)
 
-    @property
+    @cached_property
     def accounts(self) -> Versions:
         return Versions(self.read(tables.ACCOUNTS), "account_rk", *_VALIDITY)
 
@@ -66,7 +67,7 @@ class Ledger:
         return self.snapshots.where(F.col("on_date") == day)
 
     def lookup_on(self, days: Iterable[date]) -> Lookup:
-        return Lookup(self, blocks_of(days))
+        return self._lookup_in(blocks_of(days))
 
     def lookup_during(self, period: Period) -> Lookup:
         return self.lookup_on(period.days())
@@ -74,7 +75,7 @@ class Ledger:
     @cached_property
     def lookup(self) -> Lookup:
         """Lookups for the days of all postings. Costs one scan of their dates."""
-        return Lookup(self, blocks_in(self.postings, "oper_date"))
+        return self.lookup_on(days_in(self.postings, "oper_date"))
 
     def valued_postings(self, sides: Sequence[str] = ("debet", "credit")) -> DataFrame:
         """Every posting with, for each of `sides`, its account and rate as of the posting day.

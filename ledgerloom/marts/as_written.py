@@ -20,7 +20,7 @@ from ledgerloom.ledger import Ledger
 from ledgerloom.marts.balances import with_rouble_balance
 from ledgerloom.marts.form101 import assign_lines, sum_lines
 from ledgerloom.marts.turnover import native_turnover, with_rouble_turnover
-from ledgerloom.periods import Period
+from ledgerloom.periods import Period, each_period
 from ledgerloom.schema import MONEY
 
 
@@ -49,7 +49,7 @@ def daily_balances(ledger: Ledger, period: Period) -> DataFrame:
         .join(previous, ["on_date", "account_rk"], "left")
         .join(ledger.accounts.covering(period), "account_rk")
         .where("on_date BETWEEN data_actual_date AND data_actual_end_date")
-        .withColumn("balance_out", (or_zero("previous") + movement()).cast(MONEY))
+        .withColumn("balance_out", (or_zero("previous") + movement(F.col("net_debit"))).cast(MONEY))
     )
     return with_rouble_balance(_with_shared_rate(ledger, balances, period))
 
@@ -88,8 +88,10 @@ def form101(ledger: Ledger, period: Period) -> DataFrame:
         "turn_cre": times_count(F.col("credits"), per_opening * per_closing),
         "balance_out": times_count(F.lit(closing_sum), F.col("opening_rows") * per_turnover),
     }
+    all_versions = ledger.accounts.rows.select("*", each_period([period]))
+    whole_chart = ledger.chart.rows.select("*", each_period([period]))
     accounts = (
-        assign_lines(ledger.accounts.rows, ledger.chart.rows, period)
+        assign_lines(all_versions, whole_chart)
         .join(opening, "account_rk", "left")
         .join(turnover, "account_rk", "left")
         .withColumns(weighted)

@@ -11,13 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import movement
-from ledgerloom.functions.money import to_roubles
+from ledgerloom.functions.bookkeeping import has_valid_type, movement
+from ledgerloom.functions.money import or_zero, to_roubles
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.turnover import native_turnover
 from ledgerloom.operators.spans import each_day
-from ledgerloom.periods import Period
+from ledgerloom.operators.union import union_all
+from ledgerloom.periods import Period, each_of
 from ledgerloom.schema import MONEY
+from ledgerloom.tables import BALANCES
 
 _VERSION = ("account_number", "char_type", "currency_rk")
 
@@ -36,55 +38,49 @@ def balance_spans(ledger: Ledger, period: Period) -> DataFrame:
 def carry_balances(
     ledger: Ledger, period: Period, opening: DataFrame, turnover: DataFrame
 ) -> DataFrame:
-    """Carry each account's `opening` balance, 0 if it has none, through its `turnover`.
+    """Carry each account's `opening` balance, 0 if it has none, through its daily `net_debit`.
 
-    Returns disjoint spans, `valid_from` to `valid_to`, of the days with a version in force. Each has
-    that version's `account_number`, `char_type` and `currency_rk`, the closing `balance_out` of all
-    its days, and the `debet_amount`, `credit_amount` and net `movement` of its first day.
+    Returns disjoint spans, `valid_from` to `valid_to`, of the days with a version in force. Each
+    has that version's `account_number`, `char_type` and `currency_rk`, and the closing
+    `balance_out` of all its days. Its `movement` and the further columns of `turnover` belong to
+    its first day.
 
     The balance is null under an unknown account type. Turnover on such days, and on days without a
     version, never reaches it.
     """
-    versions = ledger.lookup_during(period).accounts.changes(period)
     # Within a day the opening comes first, then the version, then the turnover that it governs.
-    events = (
-        opening.selectExpr(
-            "account_rk", f"DATE '{period.start}' AS on_date", "0 AS step", "balance_out AS opening"
-        )
-        .unionByName(
-            versions.selectExpr(
-                "account_rk", "on_date", "1 AS step", "char_type IS NOT NULL AS is_open", *_VERSION
-            ),
-            allowMissingColumns=True,
-        )
-        .unionByName(
-            turnover.where(period.contains("on_date")).selectExpr(
-                "account_rk", "on_date", "2 AS step", "debet_amount", "credit_amount"
-            ),
-            allowMissingColumns=True,
-        )
+    openings = opening.selectExpr(
+        "account_rk", f"DATE '{period.start}' AS on_date", "0 AS step", "balance_out AS opening"
     )
+    versions = (
+        ledger.lookup_during(period)
+        .accounts.changes(period)
+        .selectExpr("account_rk", "on_date", "1 AS step", "isnotnull(char_type) is_open", *_VERSION)
+    )
+    posted = turnover.where(period.contains("on_date")).selectExpr("*", "2 AS step")
+    events = union_all([openings, versions, posted])
 
     # Turnover is summed per day, so the calendar bounds an account's events however busy it is.
     in_order = Window.partitionBy("account_rk").orderBy("on_date", "step")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    governed = events.withColumns(
-        {name: F.last(name, ignorenulls=True).over(so_far) for name in ("is_open", *_VERSION)}
-    ).withColumn("movement", F.when(F.col("is_open"), movement()))
-    balance = F.sum(F.coalesce("opening", "movement")).over(so_far)
+    in_force = {
+        name: F.last(name, ignorenulls=True).over(so_far) for name in ("is_open", *_VERSION)
+    }
     last_day = F.coalesce(F.date_sub(F.lead("on_date").over(in_order), 1), F.lit(period.end))
     return (
-        governed.withColumns({"balance": balance, "valid_to": last_day})
-        .where("is_open AND on_date <= valid_to")
+        events.withColumns({**in_force, "valid_to": last_day})
+        .where("step = 0 OR (is_open AND on_date <= valid_to)")
+        .withColumn("movement", movement(or_zero("net_debit")))
+        .withColumn("balance", F.sum(F.coalesce("opening", "movement")).over(so_far))
+        .where("step > 0")
         .select(
             "account_rk",
             F.col("on_date").alias("valid_from"),
             "valid_to",
             *_VERSION,
-            "debet_amount",
-            "credit_amount",
+            F.when(has_valid_type(), F.col("balance")).cast(MONEY).alias("balance_out"),
             "movement",
-            F.expr("if(movement IS NULL, NULL, balance)").cast(MONEY).alias("balance_out"),
+            *(name for name in turnover.columns if name not in ("account_rk", "on_date")),
         )
     )
 
@@ -94,12 +90,41 @@ def daily_balances(ledger: Ledger, spans: DataFrame, period: Period) -> DataFram
     return with_rouble_balance(ledger.lookup_during(period).with_rate(each_day(spans)))
 
 
-def balances_on(ledger: Ledger, spans: DataFrame, days: Sequence[date]) -> DataFrame:
-    """`daily_balances` for a few chosen days, without expanding the others."""
-    chosen = spans.withColumn("on_date", F.explode(F.lit(list(days)).cast("array<date>"))).where(
-        "on_date BETWEEN valid_from AND valid_to"
+def balances_on(
+    ledger: Ledger,
+    days: Sequence[date],
+    opening_day: date,
+    turnover: DataFrame,
+    also_sum: Sequence[str] = (),
+) -> DataFrame:
+    """The balances of a few ascending `days` after `opening_day`, without those in between.
+
+    Sums do for this what `carry_balances` needs a sort for. `turnover` starts after `opening_day`
+    and has each day's `char_type`. An account without it and without a snapshot gets no row.
+
+    The columns `also_sum` of the turnover are summed from each of the days to the next.
+    """
+    next_day = F.coalesce(*(F.when(F.col("on_date") <= day, day) for day in days))
+    stretches = turnover.groupBy("account_rk", next_day.alias("due")).agg(
+        F.sum(movement(F.col("net_debit"))).alias("change"),
+        *(F.sum(name).alias(name) for name in also_sum),
+    )
+    opening = ledger.snapshot_on(opening_day).selectExpr(
+        "account_rk", "on_date AS due", "balance_out AS change"
+    )
+    sums = (
+        union_all([opening, stretches])
+        .withColumn("on_date", each_of(days))
+        .where("due <= on_date")
+        .groupBy("account_rk", "on_date")
+        .agg(
+            or_zero(F.sum("change")).alias("balance"),
+            *(F.expr(f"sum({name}) FILTER (WHERE due = on_date) AS {name}") for name in also_sum),
+        )
     )
-    return with_rouble_balance(ledger.lookup_on(days).with_rate(chosen))
+    balance = F.when(has_valid_type(), F.col("balance")).cast(MONEY)
+    rated = ledger.lookup_on(days).with_account_rate(sums).withColumn("balance_out", balance)
+    return with_rouble_balance(rated).select(*BALANCES.columns, *also_sum)
 
 
 def with_rouble_balance(rated: DataFrame) -> DataFrame:

@@ -1,42 +1,70 @@
-"""Form 101, the trial balance by ledger account: opening, debit, credit and closing roubles."""
+"""Form 101, the trial balance by ledger account: opening, debit, credit and closing roubles.
+
+A form is summed from *facts*: rows of `on_date` and `account_rk` with rouble turnover
+(`debet_amount_rub`, `credit_amount_rub`), a closing balance (`balance_out_rub`) or both. They come
+from the stored marts, or straight from the sources when only the form is wanted.
+"""
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import is_rouble, ledger_prefix, sums_by_currency_class
+from ledgerloom.functions.bookkeeping import (
+    is_rouble,
+    ledger_number,
+    ledger_prefix,
+    sums_by_currency_class,
+)
 from ledgerloom.ledger import Ledger
-from ledgerloom.marts.balances import balance_spans, balances_on, opening_balances
+from ledgerloom.marts.balances import balances_on, opening_balances
 from ledgerloom.marts.turnover import daily_turnover
-from ledgerloom.periods import ONE_DAY, Period
+from ledgerloom.operators.union import union_all
+from ledgerloom.periods import BOUNDS, ONE_DAY, Period, each_period
 from ledgerloom.tables import BALANCES, FORM_LINE, FORM_MEASURES
 
-_BOUNDS = ("from_date", "to_date")
+
+def form101(ledger: Ledger, periods: Sequence[Period], facts: DataFrame) -> DataFrame:
+    """The forms of distinct `periods`, in one pass over their facts."""
+    return sum_lines(account_figures(ledger, periods, facts))
+
+
+def form101_from_sources(ledger: Ledger, opening_day: date, periods: Sequence[Period]) -> DataFrame:
+    """The same forms without stored marts, carrying the snapshot of `opening_day` forward."""
+    return form101(ledger, periods, facts_from_sources(ledger, opening_day, periods))
 
 
-def form101(
-    ledger: Ledger, periods: Sequence[Period], turnover: DataFrame, balances: DataFrame
+def facts_from_marts(
+    turnover: DataFrame, balances: DataFrame, periods: Sequence[Period]
 ) -> DataFrame:
-    """The forms of distinct `periods`, in one pass over the turnover and balance marts.
+    """The days of the two marts that the forms of `periods` need."""
+    covered = Period(min(p.start for p in periods), max(p.end for p in periods))
+    closings = balances.where(F.col("on_date").isin(_boundary_days(periods)))
+    return union_all([turnover.where(covered.contains("on_date")), closings])
 
-    Every account with a version during a period counts once, under the latest such version. The
-    marts are reduced to a row per period and account before any join, so nothing is multiplied.
+
+def facts_from_sources(ledger: Ledger, opening_day: date, periods: Sequence[Period]) -> DataFrame:
+    """One fact per account and day that opens or closes a period, from one scan of the postings.
+
+    A fact holds the day's balance and all turnover since the previous such day.
     """
-    covered = Period(min(p.start for p in periods), max(p.end for p in periods))
-    facts = turnover.where(covered.contains("on_date")).select(
-        "on_date", "account_rk", "debet_amount_rub", "credit_amount_rub"
-    )
-    closings = balances.where(F.col("on_date").isin(_boundary_days(periods))).select(
-        "on_date", "account_rk", "balance_out_rub"
-    )
-    figures = (
-        facts.unionByName(closings, allowMissingColumns=True)
-        .select("*", F.inline(F.array(*(F.struct(*_period_bounds(p)) for p in periods))))
+    days = [day for day in _boundary_days(periods) if day > opening_day]
+    turnover = daily_turnover(ledger, Period(opening_day + ONE_DAY, days[-1]))
+    in_roubles = ["debet_amount_rub", "credit_amount_rub"]
+    later = balances_on(ledger, days, opening_day, turnover, also_sum=in_roubles)
+    return union_all([opening_balances(ledger, opening_day).select(*BALANCES.columns), later])
+
+
+def account_figures(ledger: Ledger, periods: Sequence[Period], facts: DataFrame) -> DataFrame:
+    """Per period and account, its line of the form and its four measures, null without facts.
+
+    The facts are reduced to a row per period and account before the join, so nothing is multiplied.
+    """
+    measures = (
+        facts.select("*", each_period(periods))
         .where("on_date BETWEEN date_sub(from_date, 1) AND to_date")
-        .groupBy(*_BOUNDS, "account_rk")
+        .groupBy(*BOUNDS, "account_rk")
         .agg(
             F.expr("sum(balance_out_rub) FILTER (WHERE on_date < from_date) AS balance_in"),
             F.expr("sum(debet_amount_rub) FILTER (WHERE on_date >= from_date) AS turn_deb"),
@@ -44,49 +72,37 @@ def form101(
             F.expr("sum(balance_out_rub) FILTER (WHERE on_date = to_date) AS balance_out"),
         )
     )
-    return sum_lines(account_lines(ledger, periods).join(figures, [*_BOUNDS, "account_rk"], "left"))
-
-
-def form101_from_sources(ledger: Ledger, opening_day: date, periods: Sequence[Period]) -> DataFrame:
-    """The same forms without stored marts, carrying the snapshot of `opening_day` forward.
-
-    Only the balances that open or close a period are produced, which is far less work than filling
-    the balance mart when the form is all that is needed.
-    """
-    history = Period(opening_day + ONE_DAY, max(period.end for period in periods))
-    opening = opening_balances(ledger, opening_day)
-    carried = balances_on(ledger, balance_spans(ledger, history), _boundary_days(periods))
-    balances = opening.select(*BALANCES.columns).unionByName(carried.select(*BALANCES.columns))
-    return form101(ledger, periods, daily_turnover(ledger, history), balances)
+    # Both sides grow with the accounts, and are already partitioned by these keys.
+    lines = account_lines(ledger, periods)
+    return lines.join(measures.hint("merge"), [*BOUNDS, "account_rk"], "left")
 
 
 def account_lines(ledger: Ledger, periods: Sequence[Period]) -> DataFrame:
-    """The line of the form that each account belongs to in each period."""
-    lines = (assign_lines(ledger.accounts.latest(p), ledger.chart.latest(p), p) for p in periods)
-    return reduce(DataFrame.unionByName, lines)
-
-
-def assign_lines(accounts: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
-    """Pair account versions with chart rows by prefix. An unknown prefix gives a null line."""
-    names = chart.selectExpr("chapter", "CAST(ledger_account AS string) AS ledger_account")
-    return accounts.join(names, ledger_prefix() == F.col("ledger_account"), "left").select(
-        *_period_bounds(period),
-        "account_rk",
-        "chapter",
-        "ledger_account",
-        F.col("char_type").alias("characteristic"),
-        is_rouble().alias("is_rouble"),
+    """The line of each account with a version during a period, by the latest such version."""
+    return assign_lines(ledger.accounts.latest_during(periods), ledger.chart.latest_during(periods))
+
+
+def assign_lines(accounts: DataFrame, chart: DataFrame) -> DataFrame:
+    """Pair each period's accounts with its chart by prefix. An unknown prefix gives a null line."""
+    names = chart.select(*BOUNDS, "chapter", ledger_number())
+    return (
+        accounts.withColumn("prefix", ledger_prefix())
+        .join(names.withColumn("prefix", F.col("ledger_account")), [*BOUNDS, "prefix"], "left")
+        .select(
+            *BOUNDS,
+            "chapter",
+            "ledger_account",
+            F.col("char_type").alias("characteristic"),
+            "account_rk",
+            is_rouble().alias("is_rouble"),
+        )
     )
 
 
 def sum_lines(accounts: DataFrame) -> DataFrame:
     """Sum accounts that have a line and the four measures into the rows of the form."""
     sums = sums_by_currency_class(FORM_MEASURES, F.col("is_rouble"))
-    return accounts.groupBy(*_BOUNDS, *FORM_LINE).agg(*sums)
-
-
-def _period_bounds(period: Period) -> list[Column]:
-    return [F.lit(period.start).alias("from_date"), F.lit(period.end).alias("to_date")]
+    return accounts.groupBy(*BOUNDS, *FORM_LINE).agg(*sums)
 
 
 def _boundary_days(periods: Sequence[Period]) -> list[date]:

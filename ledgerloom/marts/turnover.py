@@ -3,27 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import legs
-from ledgerloom.functions.money import to_roubles
+from ledgerloom.functions.money import or_zero, to_roubles
 from ledgerloom.ledger import Ledger
 from ledgerloom.periods import Period
 from ledgerloom.schema import MONEY
 
 
+def posting_legs(postings: DataFrame) -> DataFrame:
+    """Each posting's debit leg and credit leg, so that one scan serves both sides.
+
+    A leg has its own amount in `debet_amount` or `credit_amount`, the other being null, and again
+    with a sign in `net_debit`. Only the side is generated, so unused columns are never read.
+    """
+    return postings.selectExpr("*", "explode(array(true, false)) AS is_debit").selectExpr(
+        "oper_date AS on_date",
+        "is_debit",
+        "if(is_debit, debet_account_rk, credit_account_rk) AS account_rk",
+        "if(is_debit, credit_account_rk, debet_account_rk) AS other_account_rk",
+        "if(is_debit, debet_amount, -credit_amount) AS net_debit",
+        "if(is_debit, debet_amount, NULL) AS debet_amount",
+        "if(is_debit, NULL, credit_amount) AS credit_amount",
+    )
+
+
 def native_turnover(postings: DataFrame, period: Period | None = None) -> DataFrame:
-    """Per `on_date` and `account_rk`: `credit_amount`, `debet_amount` and the number of `legs`.
+    """Per day and account: `credit_amount`, `debet_amount`, `net_debit` and the number of `legs`.
 
     Amounts are in the account's own currency, and a side without any amount is null, not 0. Tasks
-    sum their own legs first, so even the busiest account sends the shuffle one row per task and day.
+    sum their own legs first, so the busiest account sends the shuffle one row per task and day.
     """
     if period is not None:
         postings = postings.where(period.contains("oper_date"))
     return (
-        postings.select(legs())
+        posting_legs(postings)
         .groupBy("on_date", "account_rk")
         .agg(
             F.sum("credit_amount").alias("credit_amount"),
             F.sum("debet_amount").alias("debet_amount"),
+            or_zero(F.sum("net_debit")).alias("net_debit"),
             F.count("*").alias("legs"),
         )
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import ASSET, LIABILITY, legs
+from ledgerloom.functions.bookkeeping import ASSET, LIABILITY, has_valid_type
 from ledgerloom.ledger import Ledger
+from ledgerloom.marts.turnover import posting_legs
 from ledgerloom.models.classifier import learn_probability
 from ledgerloom.operators.staging import Staged
 
@@ -20,12 +21,12 @@ _FEATURES = (
 def suggest_account_types(ledger: Ledger, hold_out_every: int = 5) -> DataFrame:
     """The chance that each posted account is an asset, also where its type is missing or invalid.
 
-    `label` is the type of the account's latest version, if valid. Accounts whose key is divisible by
-    `hold_out_every` are scored but not learned from, so that they can measure the model.
+    `label` is the type of the account's latest version, if valid. Accounts whose key is divisible
+    by `hold_out_every` are scored but not learned from, so that they can measure the model.
     """
     size = "abs(double(coalesce(debet_amount, credit_amount, 0)))"
     behaviour = (
-        ledger.postings.select(legs())
+        posting_legs(ledger.postings)
         .selectExpr("account_rk", "is_debit", f"{size} AS size")
         .groupBy("account_rk")
         .agg(
@@ -36,7 +37,7 @@ def suggest_account_types(ledger: Ledger, hold_out_every: int = 5) -> DataFrame:
             F.expr("avg(log1p(size)) AS typical_size"),
         )
     )
-    valid_type = F.when(F.col("char_type").isin(ASSET, LIABILITY), F.col("char_type"))
+    valid_type = F.when(has_valid_type(), F.col("char_type"))
     labels = ledger.accounts.latest().select("account_rk", valid_type.alias("label"))
     accounts = Staged(
         behaviour.join(labels, "account_rk", "left").withColumn(

@@ -61,7 +61,7 @@ def score_postings(ledger: Ledger) -> DataFrame:
 
 
 def _route_profiles(routes: Staged) -> DataFrame:
-    """What is usual on each route, drawn towards the whole ledger where the route has few postings."""
+    """What is usual on each route, drawn towards the whole ledger where it has few postings."""
 
     def smoothed(column: str, overall: str) -> str:
         prior = _PRIOR_POSTINGS * (routes.metrics[overall] or 0.0)

@@ -13,8 +13,12 @@ def suggest_contra_accounts(postings: DataFrame, before: date, places: int = 3)
     often credited in the whole ledger fill any places left.
     """
     pairs = (
-        postings.where((F.col("oper_date") < before) & F.expr("debet_account_rk != credit_account_rk"))
-        .groupBy(F.expr("debet_account_rk account_rk"), F.expr("credit_account_rk suggested_account_rk"))
+        postings.where(F.col("oper_date") < before)
+        .where("debet_account_rk != credit_account_rk")
+        .groupBy(
+            F.col("debet_account_rk").alias("account_rk"),
+            F.col("credit_account_rk").alias("suggested_account_rk"),
+        )
         .agg(F.count("*").alias("postings"), F.max("oper_date").alias("last_date"))
     )
     # One more than needed, since an account is never suggested to itself.
@@ -36,7 +40,8 @@ def suggest_contra_accounts(postings: DataFrame, before: date, places: int = 3)
         .groupBy("account_rk")
         .agg(F.sort_array(F.collect_list(F.struct("place", "suggested_account_rk"))).alias("best"))
     )
-    candidates = F.array_union("best.suggested_account_rk", F.array_remove(popular, F.col("account_rk")))
+    fillers = F.array_remove(popular, F.col("account_rk"))
+    candidates = F.array_union("best.suggested_account_rk", fillers)
     return own.select("account_rk", F.posexplode(F.slice(candidates, 1, places))).selectExpr(
         "account_rk", "pos + 1 AS place", "col AS suggested_account_rk"
     )

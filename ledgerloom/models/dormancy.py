@@ -20,8 +20,8 @@ _FEATURES = (
 def predict_dormancy(postings: DataFrame, month: Period) -> DataFrame:
     """For each account posted before `month`, the chance that it has no posting during it.
 
-    The model learns how the start of the previous month foretold that month, so it sees nothing dated
-    in `month` or later. `idle` is what really happened, for measuring it.
+    The model learns how the start of the previous month foretold that month, so it sees nothing
+    dated in `month` or later. `idle` is what really happened, for measuring it.
     """
     horizons = ", ".join(
         f"named_struct('cutoff', DATE '{period.start}', 'horizon', DATE '{period.end}')"

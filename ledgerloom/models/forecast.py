@@ -14,10 +14,11 @@ from ledgerloom.periods import Period
 
 
 def forecast_turnover(ledger: Ledger, horizon: Period, history_weeks: int = 7) -> DataFrame:
-    """Per ledger prefix with earlier turnover and day of `horizon`: `forecast_rub` and `actual_rub`.
+    """`forecast_rub` and `actual_rub` per day of `horizon` and prefix with earlier turnover.
 
-    The forecast is the prefix's level times the bank's calendar factor for the day. Both are medians
-    over the weeks before the horizon, which minimises absolute error and shrugs off rare huge sums.
+    The forecast is the prefix's level times the bank's calendar factor for the day. Both are
+    medians over the weeks before the horizon, which minimises absolute error and shrugs off rare
+    huge sums.
     """
     observed = Staged(
         daily_turnover(ledger)
@@ -39,7 +40,8 @@ def forecast_turnover(ledger: Ledger, horizon: Period, history_weeks: int = 7) -
     return (
         factored.where(~is_past)
         .join(_levels(factored.where(is_past)), "prefix", "left")
-        .selectExpr("prefix", "on_date", "actual_rub", "coalesce(level * factor, 0) AS forecast_rub")
+        .withColumn("forecast_rub", or_zero(F.col("level") * F.col("factor")))
+        .select("prefix", "on_date", "actual_rub", "forecast_rub")
     )
 
 

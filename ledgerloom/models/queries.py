@@ -23,23 +23,25 @@ def account_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_account_types(Ledger.from_folder(spark, data_dir))
 
 
-def dormancy_model(spark: SparkSession, data_dir: str, month: Period = FORECAST_MONTH) -> DataFrame:
+def dormancy_model(
+    spark: SparkSession, data_dir: str, period: Period = FORECAST_MONTH
+) -> DataFrame:
     """Each account's chance of having no posting in a month, from earlier postings."""
-    return predict_dormancy(Ledger.from_folder(spark, data_dir).postings, month)
+    return predict_dormancy(Ledger.from_folder(spark, data_dir).postings, period)
 
 
 def turnover_forecast(
-    spark: SparkSession, data_dir: str, month: Period = FORECAST_MONTH
+    spark: SparkSession, data_dir: str, period: Period = FORECAST_MONTH
 ) -> DataFrame:
     """Each ledger account's daily debit turnover in a month, forecast from earlier postings."""
-    return forecast_turnover(Ledger.from_folder(spark, data_dir), month)
+    return forecast_turnover(Ledger.from_folder(spark, data_dir), period)
 
 
 def contra_account_suggestions(
-    spark: SparkSession, data_dir: str, month: Period = FORECAST_MONTH
+    spark: SparkSession, data_dir: str, period: Period = FORECAST_MONTH
 ) -> DataFrame:
     """Three accounts to credit for each debited account, learned from postings before a month."""
-    return suggest_contra_accounts(Ledger.from_folder(spark, data_dir).postings, month.start)
+    return suggest_contra_accounts(Ledger.from_folder(spark, data_dir).postings, period.start)
 
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import legs
+from ledgerloom.marts.turnover import native_turnover, posting_legs
 from ledgerloom.operators.skew import partitions_for
 from ledgerloom.operators.staging import Staged
 
@@ -15,17 +15,14 @@ _STATISTIC_PLACES = 9
 
 def account_activity(postings: DataFrame) -> DataFrame:
     """Each account's `debits`, `credits`, `active_days` and distinct `counterparties`."""
-    other = F.nullif("other_account_rk", "account_rk")
-    return (
-        postings.select(legs())
-        .groupBy("account_rk")
-        .agg(
-            F.expr("count_if(is_debit) AS debits"),
-            F.expr("count_if(NOT is_debit) AS credits"),
-            F.count_distinct("on_date").alias("active_days"),
-            F.count_distinct(other).alias("counterparties"),
-        )
+    # Two distinct counts in one aggregation would triple the legs before their shuffle.
+    partners = posting_legs(postings).groupBy("account_rk").agg(
+        F.expr("count_if(is_debit) AS debits"),
+        F.expr("count_if(NOT is_debit) AS credits"),
+        F.count_distinct(F.nullif("other_account_rk", "account_rk")).alias("counterparties"),
     )
+    days = native_turnover(postings).groupBy("account_rk").agg(F.count("*").alias("active_days"))
+    return partners.join(days.hint("merge"), "account_rk").select("account_rk", *_COUNTS)
 
 
 def segment_accounts(postings: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
@@ -55,6 +52,9 @@ def segment_accounts(postings: DataFrame, segments: int = 8, seed: int = 0) -> D
         .sortWithinPartitions(*_COUNTS)
         .withColumn("features", features)
     )
-    learner = KMeans(k=segments, seed=seed, tol=0.01, weightCol="count", predictionCol="segment")
+    # The default block solver fails when there are fewer profiles than segments.
+    learner = KMeans(
+        k=segments, seed=seed, tol=0.01, solver="row", weightCol="count", predictionCol="segment"
+    )
     segmented = learner.fit(profiles).transform(accounts.rows.withColumn("features", features))
     return segmented.drop("features")

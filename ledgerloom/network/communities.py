@@ -60,13 +60,14 @@ def _around_heaviest_partners(links: DataFrame) -> DataFrame:
 def _assess(
     adjacency: Adjacency, state: Staged, all_degrees: int, seed: int
 ) -> tuple[Staged, Fraction]:
-    """Adopt each node's `proposal` as its `label`, measure the modularity, and propose new moves."""
+    """Adopt each node's `proposal` as its `label`, measure the modularity, and propose moves."""
     nodes = state.rows.selectExpr("node", "degree", "proposal AS label")
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     nodes = join_lookup(nodes, volumes, "label", table_rows=state.count)
     ties = (
         adjacency.follow(nodes.drop("degree"))
-        .groupBy(F.expr("dst AS node"), F.expr("label AS option"), F.expr("volume AS option_volume"))
+        .selectExpr("dst AS node", "label AS option", "volume AS option_volume", "weight")
+        .groupBy("node", "option", "option_volume")
         .agg(F.sum("weight").alias("weight"))
     )
     # A node's links into a community, less those expected by chance; the higher the better.

@@ -13,14 +13,16 @@ from ledgerloom.operators.staging import Staged
 def flow_rank(ledger: Ledger, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the rouble flows between accounts. The scores are positive and sum to 1.
 
-    In each iteration an account passes its score on in proportion to its outgoing flows. The score of
-    accounts that pay nobody is one number, measured while the state is written and shared evenly.
+    In each iteration an account passes its score on in proportion to its outgoing flows. The score
+    of accounts that pay nobody is one number, measured while the state is written and shared
+    evenly.
     """
     roubles = F.expr("double(debet_amount) * double(debet_rate)")
     flow = F.sum(F.when((roubles > 0) & F.expr("src != dst"), roubles)).alias("flow")
     stranded = F.expr("coalesce(sum(if(outflow IS NULL, score, 0)), 0)")
+    valued = transfers(ledger.valued_postings(["debet"]))
     with (
-        Staged(transfers(ledger.valued_postings(["debet"])).groupBy("src", "dst").agg(flow)) as pairs,
+        Staged(valued.groupBy("src", "dst").agg(flow)) as pairs,
         Adjacency(pairs.rows.where("flow > 0"), pairs.count) as adjacency,
     ):
         # Scores are kept multiplied by the number of accounts, so that each starts at 1.

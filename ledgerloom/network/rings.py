@@ -12,8 +12,8 @@ from ledgerloom.operators.staging import Staged
 def circular_transfers(ledger: Ledger, min_roubles: int = 1_000_000, days: int = 7) -> DataFrame:
     """Rings a -> b -> c -> a of large postings, the last at most `days` after the first.
 
-    A ring starts at its lowest account. `first_date` is the earliest date of any three postings that
-    form it.
+    A ring starts at its lowest account. `first_date` is the earliest date of any three postings
+    that form it.
     """
     # Repeated postings collapse into one edge with its set of dates, which the calendar bounds.
     edges = Staged(
@@ -44,9 +44,10 @@ def circular_transfers(ledger: Ledger, min_roubles: int = 1_000_000, days: int =
 def directed_triangles(edges: DataFrame) -> DataFrame:
     """Every cycle `a` -> `b` -> `c` -> `a` of distinct edges, once, with `a` its lowest node.
 
-    Pairing a hub's incoming with its outgoing edges would be quadratic. Instead each node lists only
-    its neighbours of higher degree, of which it has at most the square root of twice the number of
-    edges. A cycle is found at the edge between its two lesser nodes, by intersecting their lists.
+    Pairing a hub's incoming with its outgoing edges would be quadratic. Instead each node lists
+    only its neighbours of higher degree, of which it has at most the square root of twice the
+    number of edges. A cycle is found at the edge between its two lesser nodes, by intersecting
+    their lists.
     """
     edges = edges.select("src", "dst")
     degrees = Staged(both_ways(edges).groupBy(F.col("src").alias("node")).count())

@@ -14,8 +14,9 @@ from ledgerloom.operators.staging import Staged
 def trace_unknown_funds(ledger: Ledger) -> DataFrame:
     """The accounts that money from accounts missing in the account table could have reached.
 
-    A trail is a chain of positive postings whose dates never go back. `first_reached` is the earliest
-    arrival over all trails, and `fewest_steps` the length of the shortest, which may arrive later.
+    A trail is a chain of positive postings whose dates never go back. `first_reached` is the
+    earliest arrival over all trails, and `fewest_steps` the length of the shortest, which may
+    arrive later.
 
     After step n, every account holds its earliest arrival within n postings. Only accounts whose
     arrival just improved are followed further, until none does; trails are never enumerated.

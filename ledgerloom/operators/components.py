@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.adjacency import Adjacency
 from ledgerloom.operators.skew import join_lookup
 from ledgerloom.operators.staging import Staged
+from ledgerloom.operators.union import union_all
 
 # Most payment graphs are crossed in fewer steps than this, and shortcuts cost two joins each.
 _STEPS_BEFORE_SHORTCUTS = 8
+_ENDS = ("ancestor", "descendant")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -64,9 +66,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     A node on no cycle either has a label of its own or is left out.
 
-    Every node learns the first-ranked node that reaches it and the first that it reaches. Where both
-    are the same, it lies in that node's component. Nodes that disagree on either cannot share a
-    component, so the edges between them go too, and the next pass works on what is left.
+    Every node learns the first-ranked node that reaches it and the first that it reaches. Where
+    both are the same, it lies in that node's component. Nodes that disagree on either cannot share
+    a component, so the edges between them go too, and the next pass works on what is left.
     """
     graph = Staged(edges.select("src", "dst").where("src != dst").distinct())
     result = edges.selectExpr("src AS node", "src AS label").limit(0)
@@ -88,7 +90,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def name_groups(labelled: DataFrame) -> DataFrame:
     """Per `node`: the `lowest` node that has the same `label`, and the `size` of that group."""
     members = Staged(labelled.select("node", "label")).rows
-    groups = Staged(members.groupBy("label").agg(F.expr("min(node) lowest"), F.expr("count(*) size")))
+    groups = Staged(
+        members.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    )
     named = join_lookup(members, groups.rows, "label", table_rows=groups.count)
     return named.select("node", "lowest", "size")
 
@@ -108,14 +112,19 @@ def with_ends(edges: DataFrame, nodes: Staged) -> DataFrame:
 
 
 def _first_reaching_and_reached(graph: Staged, seed: int) -> Staged:
-    """Each `node`'s first-ranked `ancestor` and `descendant`, itself included."""
-    ends = ("ancestor", "descendant")
-    firsts = [
-        F.expr(f"min_by({end}, xxhash64({seed}, {end})) FILTER (WHERE {end} IS NOT NULL) AS {end}")
-        for end in ends
-    ]
-    nodes = both_ways(graph.rows).select("src").distinct()
-    state = Staged(nodes.selectExpr("src node", "src ancestor", "src descendant", "true changed"))
+    """Each `node`'s first-ranked `ancestor` and `descendant`, itself included.
+
+    A node that lacks incoming or outgoing edges lies on no cycle, and is left out from the start.
+    """
+    state = Staged(
+        both_ways(graph.rows)
+        .groupBy("src")
+        .agg(F.expr("min(forward) != max(forward) AS passes_on"))
+        .where("passes_on")
+        .selectExpr("src AS node", "src AS ancestor", "src AS descendant", "true AS changed")
+    )
+    if not state.count:
+        return state
     with Adjacency(both_ways(graph.rows), 2 * graph.count) as adjacency:
         for step in count(1):
             offers = adjacency.follow(state.rows.where("changed")).selectExpr(
@@ -124,23 +133,31 @@ def _first_reaching_and_reached(graph: Staged, seed: int) -> Staged:
                 "if(forward, NULL, descendant) AS descendant",
             )
             if step > _STEPS_BEFORE_SHORTCUTS:
-                for end in ends:
-                    offers = offers.unionByName(_shortcuts(state, end), allowMissingColumns=True)
-            held = state.rows.selectExpr("node", *ends, *(f"{end} AS old_{end}" for end in ends))
-            updated = (
-                held.unionByName(offers, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*firsts, *(F.expr(f"max(old_{end}) AS old_{end}") for end in ends))
-                .selectExpr(
-                    "node", *ends, "ancestor != old_ancestor OR descendant != old_descendant changed"
-                )
-            )
+                offers = union_all([offers, *(_shortcuts(state, end) for end in _ENDS)])
+            updated = _take_firsts(state.rows, offers, seed)
             state = state.advance(updated, changes=F.count_if("changed"))
             if not state.metrics["changes"]:
                 break
     return state
 
 
+def _take_firsts(nodes: DataFrame, offers: DataFrame, seed: int) -> DataFrame:
+    """Give each node the first-ranked of the ancestors, and of the descendants, held or offered."""
+    held = nodes.selectExpr("node", *_ENDS, *(f"{end} AS old_{end}" for end in _ENDS))
+    firsts = (
+        F.expr(f"min_by({end}, xxhash64({seed}, {end})) FILTER (WHERE {end} IS NOT NULL) AS {end}")
+        for end in _ENDS
+    )
+    changed = "ancestor != old_ancestor OR descendant != old_descendant AS changed"
+    return (
+        union_all([held, offers])
+        .groupBy("node")
+        .agg(*firsts, *(F.expr(f"max(old_{end}) AS old_{end}") for end in _ENDS))
+        .where("old_ancestor IS NOT NULL")
+        .selectExpr("node", *_ENDS, changed)
+    )
+
+
 def _shortcuts(state: Staged, end: str) -> DataFrame:
     """Offer each node its ancestor's ancestor, or its descendant's descendant."""
     beyond = state.rows.selectExpr(f"node AS {end}", f"{end} AS beyond")

@@ -2,43 +2,67 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import broadcast_if_small, shuffle_partitions
+from ledgerloom.operators.skew import broadcast_if_small, hot_values, shuffle_partitions
 from ledgerloom.operators.staging import Staged
 
+Order = Sequence[Column | str]
+
 
 def running_totals(
-    rows: DataFrame, group: str, order: Sequence[Column | str], totals: Mapping[str, Column]
+    rows: DataFrame,
+    group: str,
+    order: Order,
+    totals: Mapping[str, Column],
+    groups_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each entry of `totals`, the sum of its expression up to and including the row.
 
-    A plain window would sort a whole group in one task. Here the rows are cut into slices of equal
-    size along (group, order), and each slice is summed on its own. Only a group that crosses a cut
-    needs anything from other slices: the total of its earlier ones.
-
-    Rows that tie in `order` are counted one after another, and may be cut apart too. A null group
+    Ordinary groups take a plain window. That would sort a hot group in one task, so hot groups are
+    summed in slices instead. Rows that tie in `order` are counted one after another. A null group
     is a group, and null values add nothing.
+
+    Args:
+        groups_from: A frame with the same groups as `rows` that is cheaper to scan for hot ones.
+    """
+    group_hash = F.xxhash64(group)
+    scanned = rows if groups_from is None else groups_from
+    hot = list(hot_values(scanned.select(group_hash.alias("group_hash")), "group_hash"))
+    rows = rows.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in totals.items()})
+
+    sums = {name: F.sum(name).over(_so_far([group], order)) for name in totals}
+    if not hot:
+        return rows.withColumns(sums)
+    is_hot = group_hash.isin(hot)
+    sliced = _sum_in_slices(rows.where(is_hot), group, order, list(totals))
+    return rows.where(~is_hot).withColumns(sums).unionByName(sliced)
+
+
+def _sum_in_slices(rows: DataFrame, group: str, order: Order, names: Sequence[str]) -> DataFrame:
+    """Cut the rows into slices of equal size along (group, order), and sum each on its own.
+
+    Only a group that crosses a cut needs anything from other slices: the total of its earlier ones.
+    The input partition breaks ties, so that even identical rows can be cut apart.
     """
-    values = {f"_{name}": F.coalesce(value, F.lit(0)) for name, value in totals.items()}
     # Range bounds come from a sample, so the slices are stored before two plans read them.
     sliced = Staged(
-        rows.withColumns({**values, "_origin": F.spark_partition_id()})
+        rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(group, *order, "_origin")
         .withColumn("_slice", F.spark_partition_id())
         .drop("_origin")
     ).rows
 
-    slice_sums = sliced.groupBy(group, "_slice").agg(*(F.sum(v).alias(v) for v in values))
+    slice_sums = sliced.groupBy(group, "_slice").agg(*(F.sum(name).alias(name) for name in names))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slice_sums.select(
         F.col(group).alias("_carried_group"),
         F.col("_slice").alias("_carried_slice"),
         F.count("*").over(earlier).alias("_earlier_slices"),
         *(
-            F.sum(v).over(earlier).cast(slice_sums.schema[v].dataType).alias(f"_carried{v}")
-            for v in values
+            F.sum(name).over(earlier).cast(slice_sums.schema[name].dataType).alias(f"_carry_{name}")
+            for name in names
         ),
     ).where("_earlier_slices > 0")
 
@@ -48,15 +72,12 @@ def running_totals(
         F.col(group).eqNullSafe(F.col("_carried_group")) & F.expr("_slice = _carried_slice"),
         "left",
     )
-    so_far = (
-        Window.partitionBy(group, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return joined.select(
-        *rows.columns,
-        *(
-            (F.sum(v).over(so_far) + F.coalesce(f"_carried{v}", F.lit(0))).alias(name)
-            for name, v in zip(totals, values)
-        ),
-    )
+    so_far = _so_far([group, "_slice"], order)
+    return joined.withColumns(
+        {name: F.sum(name).over(so_far) + F.coalesce(f"_carry_{name}", F.lit(0)) for name in names}
+    ).select(*rows.columns)
+
+
+def _so_far(partition: Sequence[str], order: Order) -> WindowSpec:
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +9,12 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.ledgerloom.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+TASK_ROWS_SETTING = "spark.ledgerloom.minRowsPerTask"
+DEFAULT_TASK_ROWS = 50_000
 SALT = "_salt"
 
-_MIN_ROWS_PER_TASK = 50_000
-_MAX_HOT_KEYS = 500
-_SKETCH_ITEMS = 20_000
+_MAX_HOT_VALUES = 500
+_SAMPLED_ROWS_PER_PIECE = 200
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,7 +23,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """The session's number of shuffle partitions, or fewer if the rows would not fill them."""
-    return min(shuffle_partitions(spark), 1 + row_count // _MIN_ROWS_PER_TASK)
+    return min(shuffle_partitions(spark), 1 + row_count // _min_rows_per_task(spark))
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
@@ -37,6 +37,32 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count) else rows
 
 
+def hot_values(rows: DataFrame, key: str) -> dict[int, int]:
+    """The values of an integer column that fill over half a shuffle partition, and how many halves.
+
+    They are measured on a sample, whose size depends on the partitions and not on the rows. Its
+    errors affect balance, never results. Adaptive execution splits what lesser values remain.
+    """
+    spark, row_count = rows.sparkSession, rows.count()
+    piece_size = max(_min_rows_per_task(spark), row_count / (2 * shuffle_partitions(spark)))
+    if row_count <= piece_size:
+        return {}
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_size)
+    hottest = (
+        rows.select(key)
+        .sample(fraction, seed=0)
+        .groupBy(key)
+        .agg(F.ceil(F.count(key) / (fraction * piece_size)).alias("pieces"))
+        .where("pieces > 1")
+        .orderBy(F.desc("pieces"))
+    )
+    return dict(hottest.take(_MAX_HOT_VALUES))
+
+
+def _min_rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 @dataclass(frozen=True)
 class Salting:
     """Splits each hot value of the integer column `key` into `pieces[value]` join keys."""
@@ -46,20 +72,8 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the values that would fill over half a shuffle partition, with a one-pass sketch.
-
-        A value gets pieces in proportion to its share, so the other side of the join grows by a few
-        copies per partition at most. An error in the sketch affects balance, never results.
-        """
-        frequent = F.expr(f"approx_top_k({key}, {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})")
-        counts, row_count = rows.agg(frequent, F.count("*")).first()
-        piece_size = max(1, row_count / (2 * shuffle_partitions(rows.sparkSession)))
-        pieces = {
-            value: math.ceil(count / piece_size)
-            for value, count in counts
-            if value is not None and count > piece_size
-        }
-        return cls(key, pieces)
+        """Split values by their share, so the other side grows by a few copies per partition."""
+        return cls(key, hot_values(rows, key))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Send each row to one piece of its key.

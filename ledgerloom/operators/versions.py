@@ -7,6 +7,10 @@ Joining facts to all versions of their entity and ranking the matches would mult
 table. Overlaps are settled on the small side instead. Time is cut into blocks of 64 days, and each
 version *claims* a bit mask of the days in a block that no later version covers. A fact then finds
 its one version by an equi-join on entity and block and the test of a bit.
+
+    day of the block       0 1 2 3 4 5 6 7
+    older version covers   x x x x x x x .     and claims  1 1 0 0 0 1 1 0
+    newer version covers   . . x x x . . .     and claims  0 0 1 1 1 0 0 0
 """
 
 from __future__ import annotations
@@ -20,28 +24,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import fits_broadcast, join_lookup
-from ledgerloom.periods import Period
+from ledgerloom.periods import BOUNDS, Period, each_period
 
 _BLOCK_BITS = 6
-_LAST_BIT = 63
+_LAST_BIT = 2**_BLOCK_BITS - 1
 _EPOCH = date(1970, 1, 1)
 
 
-def blocks_of(days: Iterable[date]) -> list[int]:
-    """The blocks in which the given days lie."""
-    return sorted({(day - _EPOCH).days >> _BLOCK_BITS for day in days})
-
-
-def blocks_in(rows: DataFrame, day: str) -> list[int]:
-    """The blocks in which the rows' days lie: six per year, however many rows there are."""
-    return sorted(rows.agg(F.collect_set(_block(F.unix_date(day)))).first()[0])
+def blocks_of(days: Iterable[date]) -> tuple[int, ...]:
+    """The blocks in which the given days lie: about six per year."""
+    return tuple(sorted({(day - _EPOCH).days >> _BLOCK_BITS for day in days}))
 
 
 @dataclass(frozen=True)
 class Versions:
     """The `rows` of an effective-dated table, unique on `key` and `start`.
 
-    That uniqueness bounds an entity's versions by the calendar, so windows over one entity are safe.
+    The calendar therefore bounds an entity's versions, so windows over one entity are safe.
     """
 
     rows: DataFrame
@@ -49,34 +48,46 @@ class Versions:
     start: str
     end: str
 
+    @cached_property
+    def count(self) -> int:
+        return self.rows.count()
+
     @property
     def attributes(self) -> list[str]:
         return [name for name in self.rows.columns if name not in (self.key, self.start, self.end)]
 
-    @property
+    @cached_property
+    def first_day(self) -> Column:
+        return F.col(self.start)
+
+    @cached_property
     def last_day(self) -> Column:
         """A version's end, with an open end as the last day of the calendar."""
         return F.coalesce(self.end, F.lit(date.max))
 
     def covering(self, period: Period | None = None) -> DataFrame:
         """The versions that cover some day of `period`, or any day at all without one."""
-        rows = self.rows.where(F.col(self.start) <= self.last_day)
-        if period is None:
-            return rows
-        return rows.where((F.col(self.start) <= period.end) & (self.last_day >= period.start))
+        covers = self.first_day <= self.last_day
+        if period is not None:
+            covers &= (self.first_day <= period.end) & (self.last_day >= period.start)
+        return self.rows.where(covers)
 
     def each_covered_day(self, period: Period) -> DataFrame:
         """Every version once per day of `period` that it covers, `on_date`, in force or not."""
-        first = F.greatest(self.start, F.lit(period.start))
+        first = F.greatest(self.first_day, F.lit(period.start))
         last = F.least(self.last_day, F.lit(period.end))
         return self.covering(period).withColumn("on_date", F.explode(F.sequence(first, last)))
 
     def latest(self, period: Period | None = None) -> DataFrame:
         """Each entity's latest-starting version: of those that touch `period`, or else of all."""
         rows = self.rows if period is None else self.covering(period)
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc(self.start))
-        ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where("_rank = 1").select(self.key, *self.attributes)
+        return self._latest_per(rows, self.key)
+
+    def latest_during(self, periods: Sequence[Period]) -> DataFrame:
+        """`latest` for several periods in one pass, each marked by `from_date` and `to_date`."""
+        touches = (self.first_day <= F.col("to_date")) & (self.last_day >= F.col("from_date"))
+        rows = self.covering().select("*", each_period(periods)).where(touches)
+        return self._latest_per(rows, *BOUNDS, self.key)
 
     def in_force(self, day: date) -> DataFrame:
         return self.latest(Period.day(day))
@@ -105,37 +116,41 @@ class Versions:
         )
         return (
             stretches.join(_claims(self, slotted), self.key)
-            .where(_is_claimed(F.col("_slot")))
+            .where(_is_claimed("_slot"))
             .select(self.key, "valid_from", "valid_to", *self.attributes)
         )
 
+    def _latest_per(self, rows: DataFrame, *group: str) -> DataFrame:
+        newest_first = Window.partitionBy(*group).orderBy(self.first_day.desc())
+        ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where("_rank = 1").drop("_rank", self.start, self.end)
+
 
 class VersionIndex:
     """Finds the version in force on any day within `blocks`."""
 
     def __init__(self, versions: Versions, blocks: Sequence[int]) -> None:
         self._versions = versions
-        self._blocks = list(blocks)
-        slots = {"_first": F.unix_date(versions.start), "_last": F.unix_date(versions.last_day)}
-        slotted = (
-            versions.covering()
-            .withColumns(slots)
-            .withColumn("_block", F.explode(F.lit(self._blocks).cast("array<int>")))
-            .where(F.col("_block").between(_block("_first"), _block("_last")))
+        self._block_count = len(blocks)
+        slotted = versions.covering().select(
+            "*",
+            F.unix_date(versions.first_day).alias("_first"),
+            F.unix_date(versions.last_day).alias("_last"),
+            F.explode(F.lit(list(blocks)).cast("array<int>")).alias("_block"),
         )
-        self._claims = _claims(versions, slotted)
+        touches_block = F.col("_block").between(_block("_first"), _block("_last"))
+        self._claims = _claims(versions, slotted.where(touches_block))
 
-    @cached_property
+    @property
     def _max_claims(self) -> int:
-        return self._versions.rows.count() * len(self._blocks)
+        return self._versions.count * self._block_count
 
     def attach(self, rows: DataFrame, day: str) -> DataFrame:
         """Add the attributes in force, null without a version, to a few rows per key and day."""
-        small = fits_broadcast(rows.sparkSession, self._max_claims)
-        claims = self._claims.withColumnRenamed(self._versions.key, "_key")
-        matches = (F.col(self._versions.key) == F.col("_key")) & _is_claimed(F.unix_date(day))
-        joined = rows.join(claims.hint("broadcast" if small else "merge"), matches, "left")
-        return joined.drop("_key", "_block", "_mask")
+        strategy = "broadcast" if fits_broadcast(rows.sparkSession, self._max_claims) else "merge"
+        claims = self._claims.withColumnRenamed(self._versions.key, "_key").hint(strategy)
+        matches = F.expr(f"{self._versions.key} = _key") & _is_claimed(f"unix_date({day})")
+        return rows.join(claims, matches, "left").drop("_key", "_block", "_mask")
 
     def attach_skewed(
         self, rows: DataFrame, day: str, prefix: str = "", keys_from: DataFrame | None = None
@@ -147,18 +162,18 @@ class VersionIndex:
             self._claims.withColumnsRenamed({name: prefix + name for name in names}),
             prefix + self._versions.key,
             table_rows=self._max_claims,
-            also=_is_claimed(F.unix_date(day)),
+            also=_is_claimed(f"unix_date({day})"),
             how="left",
             keys_from=keys_from,
         ).drop("_block", "_mask")
 
     def daily(self) -> DataFrame:
         """One row per entity and covered day, `on_date`, with the attributes in force."""
-        day = F.date_from_unix_date(F.shiftleft("_block", _BLOCK_BITS) + F.col("_bit"))
+        day = f"date_from_unix_date(shiftleft(_block, {_BLOCK_BITS}) + _bit) AS on_date"
         return (
-            self._claims.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_LAST_BIT))))
-            .where(F.getbit("_mask", "_bit") == 1)
-            .select(self._versions.key, day.alias("on_date"), *self._versions.attributes)
+            self._claims.selectExpr("*", f"explode(sequence(0, {_LAST_BIT})) AS _bit")
+            .where("getbit(_mask, _bit) = 1")
+            .selectExpr(self._versions.key, day, *self._versions.attributes)
         )
 
     def changes(self, period: Period) -> DataFrame:
@@ -167,12 +182,12 @@ class VersionIndex:
         The attributes are null from a day that no version covers. A day may be listed twice.
         """
         versions = self._versions
-        opens = F.greatest(versions.start, F.lit(period.start))
+        opens = F.greatest(versions.first_day, F.lit(period.start))
         closes = F.date_add(versions.last_day, 1)
         boundaries = (
             versions.covering(period)
             .select(versions.key, F.explode(F.array(opens, closes)).alias("on_date"))
-            .where(F.col("on_date") <= period.end)
+            .where(period.contains("on_date"))
         )
         return self.attach(boundaries, "on_date")
 
@@ -180,23 +195,26 @@ class VersionIndex:
 def _claims(versions: Versions, slotted: DataFrame) -> DataFrame:
     """Per version and `_block`, the `_mask` of its slots `_first` to `_last` that it wins."""
     origin = f"shiftleft(_block, {_BLOCK_BITS})"
-    covered = F.expr(
-        f"shiftleft(-1L, greatest(_first - {origin}, 0))"
-        f" & shiftrightunsigned(-1L, greatest({origin} + {_LAST_BIT} - _last, 0))"
-    )
+    from_first = f"shiftleft(-1L, greatest(_first - {origin}, 0))"
+    up_to_last = f"shiftrightunsigned(-1L, greatest({origin} + {_LAST_BIT} - _last, 0))"
     later_versions = (
         Window.partitionBy(versions.key, "_block")
-        .orderBy(F.desc(versions.start))
+        .orderBy(versions.first_day.desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    taken = F.coalesce(F.bit_or(covered).over(later_versions), F.lit(0))
-    mask = covered.bitwiseAND(F.bitwise_not(taken)).alias("_mask")
-    return slotted.select(versions.key, "_block", mask, *versions.attributes).where("_mask != 0")
+    won = "_covered & ~coalesce(_taken, 0) AS _mask"
+    return (
+        slotted.selectExpr("*", f"{from_first} & {up_to_last} AS _covered")
+        .withColumn("_taken", F.bit_or("_covered").over(later_versions))
+        .selectExpr(versions.key, "_block", won, *versions.attributes)
+        .where("_mask != 0")
+    )
 
 
-def _block(slot: Column | str) -> Column:
+def _block(slot: str) -> Column:
     return F.shiftright(slot, _BLOCK_BITS)
 
 
-def _is_claimed(slot: Column) -> Column:
-    return (_block(slot) == F.col("_block")) & (F.getbit("_mask", slot.bitwiseAND(_LAST_BIT)) == 1)
+def _is_claimed(slot: str) -> Column:
+    in_block = f"shiftright({slot}, {_BLOCK_BITS}) = _block"
+    return F.expr(f"{in_block} AND getbit(_mask, {slot} & {_LAST_BIT}) = 1")

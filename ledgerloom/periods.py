@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import groupby
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
+BOUNDS = ("from_date", "to_date")
 
 
 @dataclass(frozen=True)
@@ -65,3 +67,20 @@ class Period:
 
     def contains(self, column: str) -> Column:
         return F.col(column).between(self.start, self.end)
+
+
+def days_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct days of a column, which the calendar bounds however many rows there are."""
+    return sorted(rows.agg(F.collect_set(column)).first()[0])
+
+
+def each_of(days: Iterable[date]) -> Column:
+    """Generator: repeats a row for each of the given days."""
+    listed = ", ".join(f"'{day}'" for day in days)
+    return F.explode(F.expr(f"CAST(array({listed}) AS array<date>)"))
+
+
+def each_period(periods: Iterable[Period]) -> Column:
+    """Generator: repeats a row for each of the given periods, as `from_date` and `to_date`."""
+    bounds = (f"(DATE '{p.start}' AS from_date, DATE '{p.end}' AS to_date)" for p in periods)
+    return F.inline(F.array(*map(F.expr, bounds)))

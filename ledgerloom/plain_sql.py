@@ -1,8 +1,8 @@
 """What the queries compute, stated in plain SQL for DuckDB.
 
 The statements lie in the `sql` folder beside the code that they describe. They are written for
-clarity, not speed, and the tests compare the Spark jobs with them. A statement reads the input tables
-by name, and other statements by their file names once it lists them in a `-- uses:` line.
+clarity, not speed, and the tests compare the Spark jobs with them. A statement reads the input
+tables by name, and other statements by their file names once it lists them in a `-- uses:` line.
 """
 
 import re

@@ -1,16 +1,19 @@
-"""The audit log: a row for every attempt at a load or calculation, whatever its outcome."""
+"""The audit log: a row for every attempt at a load or calculation, whatever its outcome.
 
+A `log_id` counts on from the nanosecond at which its attempt was logged. Ids therefore grow with
+time, and separate applications need not agree on a sequence or read the log to find its end.
+"""
+
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.timing import seconds_between
-from ledgerloom.schema import BIGINT, TEXT, TIMESTAMP
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import FAILED, LOG_DETAIL, SUCCESS
 
@@ -20,62 +23,55 @@ _appending = Lock()
 
 @dataclass
 class Attempt:
-    """Work in progress.
+    """Work in progress on `table_name`.
 
     A load sets `files`, with `file_no`, `file_name`, `data_lines` and `error_message`, to be logged
     as one row per file instead of one in all.
     """
 
+    table_name: str
+    started: datetime
     files: DataFrame
 
 
 @contextmanager
 def audited(warehouse: Warehouse, table_name: str, file_no: int | None = None) -> Iterator[Attempt]:
     """Log the enclosed work with its times and outcome. An error is logged, then passed on."""
-    attempt = Attempt(
-        warehouse.spark.range(0, 1, numPartitions=1).select(
-            F.lit(file_no).cast(BIGINT).alias("file_no"),
-            F.expr("CAST(NULL AS string) AS file_name"),
-            F.expr("CAST(NULL AS bigint) AS data_lines"),
-            F.expr("CAST(NULL AS string) AS error_message"),
-        )
+    one_row = warehouse.spark.sql(
+        "SELECT ? AS file_no, NULL AS file_name, NULL AS data_lines, NULL AS error_message",
+        args=[file_no],
     )
-    started, error = _now(), None
+    attempt, error = Attempt(table_name, _now(), one_row), None
     try:
         yield attempt
     except BaseException as failure:
         error = f"{type(failure).__name__}: {failure}"
         raise
     finally:
-        _append(warehouse, table_name, attempt.files, started, _now(), error)
+        _append(warehouse, attempt, _now(), error)
 
 
-def _append(
-    warehouse: Warehouse,
-    table_name: str,
-    files: DataFrame,
-    started: Column,
-    ended: Column,
-    error: str | None,
-) -> None:
-    message = F.coalesce("error_message", F.lit(error).cast(TEXT))
-    rows = files.withColumns(
+def _append(warehouse: Warehouse, attempt: Attempt, ended: datetime, error: str | None) -> None:
+    """A file's own error says more than that of the whole attempt, so it comes first."""
+    outcomes = attempt.files.withColumns(
         {
-            "affected_table_name": F.lit(table_name),
-            "start_timestamp": started,
-            "end_timestamp": ended,
-            "duration": seconds_between(started, ended),
-            "status": F.when(message.isNull(), SUCCESS).otherwise(FAILED),
-            "error_message": message,
-            "row_count": F.when(message.isNull(), F.col("data_lines")),
+            "affected_table_name": F.lit(attempt.table_name),
+            "error_message": F.coalesce("error_message", F.lit(error)),
         }
     )
     with _appending:
-        last_id = warehouse.read(LOG_DETAIL).agg(F.max("log_id")).first()[0] or 0
-        log_id = F.monotonically_increasing_id() + (last_id + 1)
-        warehouse.append(LOG_DETAIL, rows.withColumn("log_id", log_id))
+        rows = outcomes.selectExpr(
+            "*",
+            f"{time.time_ns()} + monotonically_increasing_id() AS log_id",
+            f"TIMESTAMP_NTZ '{attempt.started}' AS start_timestamp",
+            f"TIMESTAMP_NTZ '{ended}' AS end_timestamp",
+            f"{(ended - attempt.started).total_seconds():.6f} AS duration",
+            f"if(error_message IS NULL, '{SUCCESS}', '{FAILED}') AS status",
+            "if(error_message IS NULL, data_lines, NULL) AS row_count",
+        )
+        warehouse.append(LOG_DETAIL, rows)
 
 
-def _now() -> Column:
+def _now() -> datetime:
     """This moment in UTC, independent of the session's time zone."""
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast(TIMESTAMP)
+    return datetime.now(UTC).replace(tzinfo=None)

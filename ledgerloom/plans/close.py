@@ -1,7 +1,8 @@
 """The month close: from delivered files to the exported Form 101.
 
-Every stage replaces exactly what it computes and reads only what earlier stages stored. A close that
-stopped anywhere is therefore restarted by running it again, and no stage runs after a failed one.
+Every stage replaces exactly what it computes and reads only what earlier stages stored. A close
+that stopped anywhere is therefore restarted by running it again, and no stage runs after a failed
+one.
 """
 
 from collections.abc import Sequence

@@ -20,8 +20,8 @@ _FILE_ORDER = ("from_date", "ledger_account", "to_date", "chapter", "characteris
 def export_form(warehouse: Warehouse, folder: str, run_date: date | None = None) -> str:
     """Write all stored periods to one sorted `;` file named after the run date; return its path.
 
-    The file is UTF-8 with a byte-order mark and a header. One task writes it: the form has a row per
-    period, ledger account and type, however many accounts and postings there are.
+    The file is UTF-8 with a byte-order mark and a header. One task writes it: the form has a row
+    per period, ledger account and type, however many accounts and postings there are.
     """
     spark = warehouse.spark
     target = f"{folder}/{FORM.name}_{run_date or date.today():%Y%m%d}.csv"

@@ -1,11 +1,11 @@
 """Setting up a warehouse and moving an existing one's rows into it."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.union import union_all
 from ledgerloom.plans.parallel import run_independently
 from ledgerloom.schema import Table
 from ledgerloom.sources.folder import TableFolder
@@ -43,4 +43,4 @@ def inventory(warehouse: Warehouse) -> DataFrame:
             "row_count",
         )
 
-    return reduce(DataFrame.unionByName, map(measured, CORE_TABLES))
+    return union_all(map(measured, CORE_TABLES))

@@ -103,7 +103,7 @@ def store(warehouse: Warehouse, accepted: Screened) -> None:
 
 
 def apply_lines(table: Table, stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The table after `lines` took effect in order, each on just the columns of its file's header."""
+    """The table after `lines` took effect in order, each on just its own file's columns."""
     if all(field.required for field in table.fields):
         winners = last_per_key(lines.select("position", *table.columns), table.key, "position")
         return upsert_rows(stored, winners, table.key)
@@ -114,8 +114,8 @@ def apply_lines(table: Table, stored: DataFrame, lines: DataFrame) -> DataFrame:
 def load_detail_layer(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Load the six detail tables side by side, each from its deliveries in the order given.
 
-    Returns each table's `LoadCounts` with its `rows_before` and `rows_after`. Refused files are only
-    counted. An error in one table lets the others finish, and is then raised.
+    Returns each table's `LoadCounts` with its `rows_before` and `rows_after`. Refused files are
+    only counted. An error in one table lets the others finish, and is then raised.
     """
 
     def load_table(table: Table) -> dict[str, object]:

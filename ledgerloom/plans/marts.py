@@ -1,4 +1,4 @@
-"""Filling the stored marts. A job computes its whole range at once and replaces exactly that range."""
+"""Filling the stored marts. A job computes its whole range at once and replaces only that."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.bookkeeping import net_debit
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.balances import carry_balances, daily_balances, opening_balances
-from ledgerloom.marts.form101 import form101, form101_from_sources
+from ledgerloom.marts.form101 import facts_from_marts, form101
 from ledgerloom.marts.turnover import daily_turnover
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.operators.staging import Staged
@@ -40,17 +41,26 @@ def refill_turnover_days(warehouse: Warehouse, ledger: Ledger, days: Iterable[da
         warehouse.replace_days(TURNOVER, rows, days)
 
 
-def fill_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
+def fill_balances(
+    warehouse: Warehouse, ledger: Ledger, period: Period, turnover: DataFrame | None = None
+) -> None:
     """Recompute the balances of `period`, after the seed and the period's turnover are stored.
 
     Consecutive periods give the same mart as one, so the daily run is this job for a single day.
+    Daily net debits given as `turnover` are used instead of the stored ones.
     """
     with audited(warehouse, BALANCES.full_name):
         opening = last_stored_balances(warehouse, ledger, period)
-        spans = carry_balances(ledger, period, opening, warehouse.read(TURNOVER))
+        if turnover is None:
+            turnover = stored_net_debits(warehouse)
+        spans = carry_balances(ledger, period, opening, turnover)
         warehouse.replace_days(BALANCES, daily_balances(ledger, spans, period), period.days())
 
 
+def stored_net_debits(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(TURNOVER).select(*TURNOVER.key, net_debit().alias("net_debit"))
+
+
 def last_stored_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
     """The latest non-null `balance_out` before `period` of each account that is open during it.
 
@@ -76,17 +86,15 @@ def fill_form101(
     warehouse: Warehouse,
     ledger: Ledger,
     report_dates: Iterable[date],
-    opening_day: date | None = None,
+    facts: DataFrame | None = None,
 ) -> None:
     """Store the form for the month before each report date, replacing one with the same bounds.
 
-    The figures come from the stored marts. With an `opening_day` they are computed from that day's
-    snapshot and the postings instead, and no mart is needed.
+    The figures come from the stored marts, unless `facts` from the sources are given instead.
     """
     periods = [Period.reported_on(day) for day in sorted(set(report_dates))]
     with audited(warehouse, FORM.full_name):
-        if opening_day is None:
-            rows = form101(ledger, periods, warehouse.read(TURNOVER), warehouse.read(BALANCES))
-        else:
-            rows = form101_from_sources(ledger, opening_day, periods)
+        if facts is None:
+            facts = facts_from_marts(warehouse.read(TURNOVER), warehouse.read(BALANCES), periods)
+        rows = form101(ledger, periods, facts)
         warehouse.replace_partitions(FORM, rows, [(p.start, p.end) for p in periods])

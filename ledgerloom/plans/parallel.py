@@ -12,7 +12,7 @@ _MAX_THREADS = 8
 def run_independently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run `job` on every item. A failure stops no other item; all are raised together at the end."""
+    """Run `job` on every item. Failures stop no other item, and are raised together at the end."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     if errors := [error for future in futures if (error := future.exception())]:

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.defaults import MONTH, QUARTER, REPORT_DATE
 from ledgerloom.ledger import Ledger
+from ledgerloom.marts.form101 import facts_from_sources
+from ledgerloom.operators.staging import Staged
 from ledgerloom.periods import Period
 from ledgerloom.plans import as_written, form_files, layers, loads, marts, restatements
 from ledgerloom.plans.close import calculate_month
 from ledgerloom.schema import Table
 from ledgerloom.sources.database import Database
-from ledgerloom.sources.deliveries import BundleDelivery
+from ledgerloom.sources.deliveries import bundled_delivery
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.sources.validation import good_lines
 from ledgerloom.sources.warehouse import Warehouse
@@ -27,7 +29,7 @@ _OVERLAPPING_REPORT_DATES = (date(2018, 3, 31), date(2018, 3, 30), date(2018, 3,
 
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare all layers, take over the existing rows, and list the tables after a second set-up."""
+    """The tables of a warehouse that was declared and filled from existing rows, twice over."""
     warehouse = Warehouse.scratch(spark)
     for _ in range(2):
         layers.create_layers(warehouse)
@@ -107,7 +109,7 @@ def form101(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE)
 def form101_quarter(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """Form 101 for each of several whole months, from one continuous balance history."""
     warehouse, ledger = _open(spark, data_dir)
-    marts.fill_form101(warehouse, ledger, period.report_dates(), opening_day=period.eve)
+    _fill_monthly_forms(warehouse, ledger, period)
     return warehouse.read(tables.FORM)
 
 
@@ -119,15 +121,17 @@ def form101_replace_period(
 ) -> DataFrame:
     """The form table after one run per report date; a run replaces only its own exact period."""
     warehouse, ledger = _open(spark, data_dir)
-    for report_date in report_dates:
-        marts.fill_form101(warehouse, ledger, [report_date], opening_day)
+    periods = [Period.reported_on(day) for day in report_dates]
+    with Staged(facts_from_sources(ledger, opening_day, periods)) as facts:
+        for report_date in report_dates:
+            marts.fill_form101(warehouse, ledger, [report_date], facts.rows)
     return warehouse.read(tables.FORM)
 
 
 def form101_export(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """The lines of the file to which the forms of several whole months are exported."""
     warehouse, ledger = _open(spark, data_dir)
-    marts.fill_form101(warehouse, ledger, period.report_dates(), opening_day=period.eve)
+    _fill_monthly_forms(warehouse, ledger, period)
     path = form_files.export_form(warehouse, f"{warehouse.root}/exports")
     return form_files.read_form_file(spark, path)
 
@@ -170,12 +174,19 @@ def late_postings_restatement(
     """The closed balances that change when the good lines of the posting extract are added."""
     warehouse, ledger = _open(spark, data_dir)
     _fill_marts(warehouse, ledger, period)
-    extract = TableFolder(spark, data_dir).read(tables.POSTING_EXTRACT)
-    late = good_lines(extract, tables.POSTINGS).select(*tables.POSTINGS.columns)
+    late = _late_postings(spark, data_dir)
     amended = ledger.replacing(tables.POSTINGS, ledger.postings.unionByName(late))
     return restatements.restate_late_postings(warehouse, amended, late, period)
 
 
+def stale_turnover_days(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """The stored days of turnover that are out of date once the posting extract is added."""
+    warehouse, ledger = _open(spark, data_dir)
+    marts.fill_turnover(warehouse, ledger, period)
+    postings = ledger.postings.unionByName(_late_postings(spark, data_dir))
+    return restatements.stale_days(warehouse, ledger.replacing(tables.POSTINGS, postings), period)
+
+
 def rate_correction_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored turnover that changes when the head office's corrected rates are loaded."""
     warehouse, ledger = _open(spark, data_dir)
@@ -198,15 +209,15 @@ def database_round_trip(
     return database.query(covering, split_by="account_rk")
 
 
-def bundled_delivery(source: TableFolder, table: Table) -> BundleDelivery:
-    """The small files in a folder of input tables that are meant for `table`."""
-    return BundleDelivery.addressed_to(table, source.read(tables.BUNDLE_OF[table]))
-
-
 def _open(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Ledger]:
     return Warehouse.scratch(spark), Ledger.from_folder(spark, data_dir)
 
 
+def _late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    extract = TableFolder(spark, data_dir).read(tables.POSTING_EXTRACT)
+    return good_lines(extract, tables.POSTINGS).select(*tables.POSTINGS.columns)
+
+
 def _load_bundle(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse, source = Warehouse.scratch(spark), TableFolder(spark, data_dir)
     layers.take_over(warehouse, source, [table])
@@ -218,3 +229,8 @@ def _fill_marts(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
     marts.seed_balances(warehouse, ledger, period.eve)
     marts.fill_turnover(warehouse, ledger, period)
     marts.fill_balances(warehouse, ledger, period)
+
+
+def _fill_monthly_forms(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
+    facts = facts_from_sources(ledger, period.eve, period.months())
+    marts.fill_form101(warehouse, ledger, period.report_dates(), facts)

@@ -3,24 +3,68 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import or_zero, total
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.balances import carry_balances, daily_balances
-from ledgerloom.marts.turnover import native_turnover, with_rouble_turnover
+from ledgerloom.marts.turnover import daily_turnover, native_turnover, with_rouble_turnover
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.operators.staging import Staged
 from ledgerloom.operators.upsert import upsert_rows
-from ledgerloom.periods import Period
+from ledgerloom.periods import Period, days_in, each_of
 from ledgerloom.plans.audit import audited
 from ledgerloom.plans.loads import apply_lines, screened, store
-from ledgerloom.plans.marts import last_stored_balances, refill_turnover_days
+from ledgerloom.plans.marts import (
+    fill_balances,
+    last_stored_balances,
+    refill_turnover_days,
+    stored_net_debits,
+)
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import ACCOUNTS, BALANCES, RATES, TURNOVER
 
 
+def stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
+    """The days of `period` whose stored turnover is not what `ledger` gives now.
+
+    `accounts` counts a day's rows that are missing, surplus or different. `credit_rub_diff` and
+    `debet_rub_diff` are what recomputing the day would add to its totals.
+    """
+
+    def figures(turnover: DataFrame, name: str) -> DataFrame:
+        return turnover.select(*TURNOVER.key, F.struct(*TURNOVER.value_columns).alias(name))
+
+    def growth(side: str) -> Column:
+        change = or_zero(f"due.{side}_amount_rub") - or_zero(f"stored.{side}_amount_rub")
+        return total(change).alias(f"{side}_rub_diff")
+
+    stored = figures(warehouse.read(TURNOVER).where(period.contains("on_date")), "stored")
+    return (
+        stored.join(figures(daily_turnover(ledger, period), "due"), list(TURNOVER.key), "full")
+        .where("stored IS DISTINCT FROM due")
+        .groupBy("on_date")
+        .agg(F.count("*").alias("accounts"), growth("credit"), growth("debet"))
+    )
+
+
+def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> list[date]:
+    """Rewrite the `stale_days` of turnover, and the balances from the first one on.
+
+    A full refresh of the postings does not say which days it changed, so this job finds them and
+    returns them.
+    """
+    days = days_in(stale_days(warehouse, ledger, period), "on_date")
+    if days:
+        # The turnover is stored last, so that a run that stopped finds the same days again.
+        onwards = Period(days[0], period.end)
+        fill_balances(warehouse, ledger, onwards, native_turnover(ledger.postings, onwards))
+        refill_turnover_days(warehouse, ledger, days)
+    return days
+
+
 def restate_late_postings(
     warehouse: Warehouse, ledger: Ledger, late: DataFrame, period: Period
 ) -> DataFrame:
@@ -29,7 +73,8 @@ def restate_late_postings(
     Only their days' turnover is recomputed, and only their accounts' balances from the first such
     day on. Returns the changed balances: `balance_before`, `balance_after`, `balance_after_rub`.
     """
-    with Staged(native_turnover(late, period), days=F.collect_set("on_date")) as touched:
+    account_days = native_turnover(late, period).select(*TURNOVER.key)
+    with Staged(account_days, days=F.collect_set("on_date")) as touched:
         days = touched.metrics["days"]
         if days:
             refill_turnover_days(warehouse, ledger, days)
@@ -54,7 +99,7 @@ def _restate_balances(
     with audited(warehouse, BALANCES.full_name):
         ledger = ledger.replacing(ACCOUNTS, affected(ledger.accounts.rows))
         opening = affected(last_stored_balances(warehouse, ledger, period))
-        spans = carry_balances(ledger, period, opening, affected(warehouse.read(TURNOVER)))
+        spans = carry_balances(ledger, period, opening, affected(stored_net_debits(warehouse)))
         stored = affected(warehouse.read(BALANCES).where(period.contains("on_date")))
         before = stored.selectExpr(*BALANCES.key, "balance_out AS balance_before")
         after = daily_balances(ledger, spans, period).select(*BALANCES.columns)
@@ -97,11 +142,7 @@ def restate_rates(warehouse: Warehouse, ledger: Ledger, corrections: Delivery) -
 
 def _moved_rates(before: Ledger, after: Ledger, days: list[date]) -> DataFrame:
     """The currencies and `days` whose applied `rate` differs from `rate_before`."""
-    grid = (
-        after.rates.rows.select("currency_rk")
-        .distinct()
-        .withColumn("on_date", F.explode(F.lit(days).cast("array<date>")))
-    )
+    grid = after.rates.rows.select("currency_rk").distinct().withColumn("on_date", each_of(days))
     old = before.lookup_on(days).with_rate(grid).selectExpr(*grid.columns, "rate AS rate_before")
     return after.lookup_on(days).with_rate(old).where("rate != rate_before")
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import ledger_prefix, month_start
+from ledgerloom.functions.bookkeeping import ledger_prefix, month_start, net_debit
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.ledger import Ledger
-from ledgerloom.marts.balances import balance_spans, daily_balances
-from ledgerloom.marts.turnover import with_rouble_turnover
+from ledgerloom.marts.balances import balance_spans, carry_balances, daily_balances
+from ledgerloom.marts.turnover import native_turnover, with_rouble_turnover
 from ledgerloom.operators.spans import merge_runs
 from ledgerloom.periods import Period
 from ledgerloom.schema import BIGINT, DATE, MONEY, Field, Table
@@ -26,12 +26,13 @@ BALANCE_PERIODS = Table(
 
 
 def daily_trial_balance(ledger: Ledger, period: Period) -> DataFrame:
-    """Per day, ledger prefix and account type: open accounts, rouble turnover and closing roubles."""
-    days = daily_balances(ledger, balance_spans(ledger, period), period)
+    """Per day, ledger prefix and account type: open accounts, turnover and balance in roubles."""
+    turnover = native_turnover(ledger.postings, period).withColumn("net_debit", net_debit())
+    spans = carry_balances(ledger, period, ledger.snapshot_on(period.eve), turnover)
     is_first_day = F.expr("on_date = valid_from")
-    turnover = {side: F.when(is_first_day, F.col(side)) for side in ("debet_amount", "credit_amount")}
+    posted = {side: F.when(is_first_day, F.col(side)) for side in ("debet_amount", "credit_amount")}
     return (
-        with_rouble_turnover(days.withColumns(turnover))
+        with_rouble_turnover(daily_balances(ledger, spans, period).withColumns(posted))
         .groupBy("on_date", ledger_prefix().alias("prefix"), "char_type")
         .agg(
             F.count("*").alias("accounts"),
@@ -43,7 +44,7 @@ def daily_trial_balance(ledger: Ledger, period: Period) -> DataFrame:
 
 
 def average_daily_balances(ledger: Ledger, period: Period) -> DataFrame:
-    """Each account's lowest, highest and mean balance per month, over the days on which it has one."""
+    """Each account's lowest, highest and mean balance per month, over its days with a balance."""
     spans = balance_spans(ledger, period).where("balance_out IS NOT NULL")
     return (
         daily_balances(ledger, spans, period)

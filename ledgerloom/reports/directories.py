@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import is_rouble, ledger_prefix
+from ledgerloom.functions.bookkeeping import is_rouble, ledger_number, ledger_prefix
 from ledgerloom.functions.money import rate_or_one
 from ledgerloom.ledger import Ledger
 from ledgerloom.operators.spans import merge_runs
@@ -17,9 +17,7 @@ def accounts_on_date(ledger: Ledger, day: date) -> DataFrame:
     """Each account in force on `day`, with the currency, rate and ledger account then in force."""
     currencies = ledger.currencies.in_force(day).select("currency_rk", "code_iso_char")
     rates = ledger.rates.in_force(day).select("currency_rk", "reduced_cource")
-    chart = ledger.chart.in_force(day).selectExpr(
-        "CAST(ledger_account AS string) AS ledger_account", "chapter", "ledger_account_name"
-    )
+    chart = ledger.chart.in_force(day).select(ledger_number(), "chapter", "ledger_account_name")
     return (
         ledger.accounts.in_force(day)
         .join(currencies, "currency_rk", "left")
@@ -41,8 +39,8 @@ def accounts_on_date(ledger: Ledger, day: date) -> DataFrame:
 def rate_calendar(ledger: Ledger, period: Period) -> DataFrame:
     """The rate applied to each known currency on each day of `period`.
 
-    `versions` counts the rate versions that cover the day and `rate_date` is the start of the one in
-    force. `is_default` marks the days that fall back to a rate of 1.
+    `versions` counts the rate versions that cover the day and `rate_date` is the start of the one
+    in force. `is_default` marks the days that fall back to a rate of 1.
     """
     quoted = (
         ledger.rates.each_covered_day(period)

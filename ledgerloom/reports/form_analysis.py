@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import total
+from ledgerloom.functions.bookkeeping import ledger_number
+from ledgerloom.functions.money import or_zero, total
 from ledgerloom.ledger import Ledger
-from ledgerloom.marts.balances import balance_spans, balances_on
-from ledgerloom.marts.form101 import account_lines
+from ledgerloom.marts.balances import balances_on
+from ledgerloom.marts.form101 import account_figures, account_lines, facts_from_sources
+from ledgerloom.marts.turnover import native_turnover
+from ledgerloom.operators.skew import broadcast_if_small
+from ledgerloom.operators.staging import Staged
 from ledgerloom.periods import Period
+from ledgerloom.schema import MONEY
 from ledgerloom.tables import FORM_LINE, FORM_MEASURES
 
 # The levels of the chart of accounts from the top, and the column that each adds.
@@ -20,14 +25,20 @@ _LEVELS = {
 }
 
 
+def account_detail(ledger: Ledger, period: Period) -> DataFrame:
+    """The accounts behind each line of the period's monthly forms, with their rouble figures."""
+    months = period.months()
+    figures = account_figures(ledger, months, facts_from_sources(ledger, period.eve, months))
+    return figures.withColumns({measure: or_zero(measure).cast(MONEY) for measure in FORM_MEASURES})
+
+
 def rollup(ledger: Ledger, form: DataFrame, period: Period) -> DataFrame:
     """The totals of the form of `period` at every level of the chart, separately per account type.
 
     `level` tells a subtotal's null columns from those of accounts that the chart does not place.
     """
-    parents = ledger.chart.latest(period).selectExpr(
-        "CAST(ledger_account AS string) AS ledger_account", "section_number", "ledger1_account"
-    )
+    chart = ledger.chart.latest(period)
+    parents = chart.select(ledger_number(), "section_number", "ledger1_account")
     totals = [f"{measure}_total" for measure in FORM_MEASURES]
     characteristic, *hierarchy = _LEVELS.values()
     depth = (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
@@ -44,21 +55,29 @@ def rollup(ledger: Ledger, form: DataFrame, period: Period) -> DataFrame:
 def reclassifications(ledger: Ledger, period: Period) -> DataFrame:
     """The accounts and roubles that moved between lines of the form from one month to the next.
 
-    They are why a line's opening can differ from its closing of the month before.
+    They are why a line's opening can differ from its closing of the month before. Few accounts
+    move, so they are found first and only their postings are summed.
     """
     months = period.months()
     by_month = Window.partitionBy("account_rk").orderBy("from_date")
-    moved = (
+    moved = Staged(
         account_lines(ledger, months)
         .select("account_rk", "from_date", "to_date", F.struct(*FORM_LINE).alias("new"))
-        .withColumns({"old": F.lag("new").over(by_month), "on_date": F.lag("to_date").over(by_month)})
+        .withColumn("old", F.lag("new").over(by_month))
+        .withColumn("on_date", F.lag("to_date").over(by_month))
         .where("on_date = date_sub(from_date, 1) AND old IS DISTINCT FROM new")
     )
-    closings = balances_on(ledger, balance_spans(ledger, period), [m.end for m in months[:-1]])
-    lines = [F.expr(f"{age}.{name} AS {age}_{name}") for age in ("old", "new") for name in FORM_LINE]
+    movers = broadcast_if_small(moved.rows.select("account_rk"), moved.count)
+    turnover = ledger.lookup_during(period).with_account(
+        native_turnover(ledger.postings, period).join(movers, "account_rk", "left_semi")
+    )
+    closings = balances_on(ledger, [month.end for month in months], period.eve, turnover)
+    both_lines = (
+        F.col(age)[name].alias(f"{age}_{name}") for age in ("old", "new") for name in FORM_LINE
+    )
     return (
-        moved.join(closings, ["account_rk", "on_date"], "left")
-        .groupBy("from_date", *lines)
+        moved.rows.join(closings, ["account_rk", "on_date"], "left")
+        .groupBy("from_date", *both_lines)
         .agg(F.count("*").alias("accounts"), total("balance_out_rub").alias("moved_rub"))
     )
 

@@ -1,8 +1,9 @@
-"""Reports on the audit log."""
+"""Reports on the running of the warehouse: its audit log and the timeliness of its deliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.bookkeeping import month_start
 from ledgerloom.functions.timing import seconds_between
 from ledgerloom.operators.running import running_totals
 from ledgerloom.tables import FAILED, SUCCESS
@@ -23,7 +24,7 @@ def run_statistics(log: DataFrame) -> DataFrame:
 
 
 def failure_incidents(log: DataFrame) -> DataFrame:
-    """Each run of consecutive failed attempts on a table, with the success that ended it, if any."""
+    """Each run of consecutive failed attempts on a table, with any success that ended it."""
     succeeded, failed = F.col("status") == SUCCESS, F.col("status") == FAILED
     order = ["start_timestamp", "log_id"]
     numbered = running_totals(
@@ -54,3 +55,19 @@ def failure_incidents(log: DataFrame) -> DataFrame:
             "recovery.end_timestamp AS recovered_at",
         )
     )
+
+
+def arrival_lag(postings: DataFrame) -> DataFrame:
+    """How complete each month's postings were some days after its end, to time the month close.
+
+    Per month and number of `days_after_month` on which postings were `received_on`, their count and
+    the `complete_share` received by then. Postings that came within the month count under day 0.
+    """
+    days_after = F.greatest(F.datediff("received_on", F.last_day("oper_date")), F.lit(0))
+    month = Window.partitionBy("month_start")
+    received = F.sum("postings").over(month.orderBy("days_after_month"))
+    return (
+        postings.groupBy(month_start("oper_date"), days_after.alias("days_after_month"))
+        .agg(F.count("*").alias("postings"))
+        .withColumn("complete_share", received / F.sum("postings").over(month))
+    )

@@ -12,8 +12,9 @@ from ledgerloom.periods import Period
 from ledgerloom.reports import balances, currency, directories, form_analysis, journal, operations
 from ledgerloom.schema import Table
 from ledgerloom.sources.folder import TableFolder
+from ledgerloom.sources.validation import good_lines
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.tables import LOG_HISTORY
+from ledgerloom.tables import LOG_HISTORY, POSTING_EXTRACT, POSTINGS
 
 
 def accounts_on_date(spark: SparkSession, data_dir: str, day: date = MONTH.end) -> DataFrame:
@@ -87,6 +88,11 @@ def currency_revaluation(spark: SparkSession, data_dir: str, period: Period = QU
     return currency.currency_revaluation(Ledger.from_folder(spark, data_dir), period)
 
 
+def form101_account_detail(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """The accounts behind each line of Form 101, with their figures."""
+    return form_analysis.account_detail(Ledger.from_folder(spark, data_dir), period)
+
+
 def form101_rollup(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Form 101 with subtotals along the chart of accounts."""
     ledger = Ledger.from_folder(spark, data_dir)
@@ -119,6 +125,12 @@ def load_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.failure_incidents(TableFolder(spark, data_dir).read(LOG_HISTORY))
 
 
+def posting_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's delivered postings that had arrived some days after its end."""
+    extract = TableFolder(spark, data_dir).read(POSTING_EXTRACT)
+    return operations.arrival_lag(good_lines(extract, POSTINGS))
+
+
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     warehouse.overwrite(table, rows)

@@ -65,7 +65,7 @@ class Database:
 
 
 def _text_column_types(rows: DataFrame) -> str:
-    """VARCHARs that hold every value in any unit of length. Spark would create unindexable CLOBs."""
+    """VARCHARs that hold every value in any unit of length, where Spark would create CLOBs."""
     names = [column.name for column in rows.schema if column.dataType == TEXT]
     if not names:
         return ""

@@ -8,19 +8,21 @@ header and encoding, and all files of a delivery are read by one Spark job.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 from typing import Protocol
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import delimited
 from ledgerloom.functions.fields import parse_integer
 from ledgerloom.operators.skew import broadcast_if_small
+from ledgerloom.operators.union import union_all
 from ledgerloom.schema import BIGINT, Table
 from ledgerloom.sources import filesystem
+from ledgerloom.sources.folder import TableFolder
+from ledgerloom.tables import BUNDLE_OF
 
 
 class Delivery(Protocol):
@@ -29,7 +31,7 @@ class Delivery(Protocol):
     table: Table
 
     def lines(self) -> DataFrame:
-        """One row per data line, and one with a null `position` per file that has none.
+        """One row per data line. Rows with a null `position` only show that a file exists.
 
         Besides a text column for each column of the table, the rows have:
 
@@ -68,11 +70,6 @@ class BundleDelivery:
     table: Table
     files: DataFrame
 
-    @classmethod
-    def addressed_to(cls, table: Table, bundle: DataFrame) -> BundleDelivery:
-        """The files of a mixed bundle whose `target_table` names the table."""
-        return cls(table, bundle.where(F.col("target_table") == table.name))
-
     def lines(self) -> DataFrame:
         content, utf8 = F.col("content"), F.col("_utf8")
         files = self.files.withColumn("_utf8", delimited.is_utf8(content)).select(
@@ -123,17 +120,13 @@ class PathDelivery:
         columns = tuple(self.table.columns) + ((self.numbered_by,) if self.numbered_by else ())
         paths = sorted(urlparse(uri).path for uri in scan.inputFiles())
         parts = _read_headers(self._profile(text, paths), columns)
-        data = (
-            text.join(broadcast_if_small(parts, len(paths)), "_part")
-            .where("_split != _header_split OR _row != _header_row")
-            .select(
-                *parts.columns,
-                F.struct("_part_no", "_split", "_row").alias("position"),
-                delimited.decode(F.col("_bytes"), F.col("_utf8")).alias("_line"),
-            )
+        is_data = F.expr("_split != _header_split OR _row != _header_row")
+        decoded = text.join(broadcast_if_small(parts, len(paths)), "_part").select(
+            *parts.columns,
+            F.when(is_data, F.struct("_part_no", "_split", "_row")).alias("position"),
+            F.when(is_data, delimited.decode(F.col("_bytes"), F.col("_utf8"))).alias("_line"),
         )
-        without_data = parts.where("coalesce(_line_count, 0) <= 1")
-        lines = _bind_fields(data.unionByName(without_data, allowMissingColumns=True), columns)
+        lines = _bind_fields(union_all([decoded, parts.where("_header_row IS NULL")]), columns)
         return self._renumbered(lines) if self.numbered_by else lines
 
     def _profile(self, text: DataFrame, paths: list[str]) -> DataFrame:
@@ -141,14 +134,13 @@ class PathDelivery:
         summaries = (
             text.groupBy("_part")
             .agg(
-                F.bool_and(delimited.is_utf8(F.col("_bytes"))).alias("_utf8"),
+                # Beside `bool_and` instead of a set, the minimum would make Spark sort all lines.
+                F.array_min(F.collect_set(delimited.is_utf8(F.col("_bytes")))).alias("_utf8"),
                 F.min(F.struct("_split", "_row", "_bytes")).alias("_first"),
-                F.count("*").alias("_line_count"),
             )
             .select(
                 "_part",
                 "_utf8",
-                "_line_count",
                 F.col("_first._split").alias("_header_split"),
                 F.col("_first._row").alias("_header_row"),
                 delimited.decode(F.col("_first._bytes"), F.col("_utf8")).alias("_header"),
@@ -179,11 +171,15 @@ class PathDelivery:
         ).drop(self.numbered_by, f"has_{self.numbered_by}")
 
 
+def bundled_delivery(source: TableFolder, table: Table) -> BundleDelivery:
+    """The small files in a folder of input tables whose `target_table` names `table`."""
+    bundle = source.read(BUNDLE_OF[table])
+    return BundleDelivery(table, bundle.where(F.col("target_table") == table.name))
+
+
 def _read_headers(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Judge each file's `_header` line and find the columns in it, once per file."""
-    names = F.transform(
-        delimited.split_fields(F.col("_header")), lambda name: F.lower(delimited.unquote(name))
-    )
+    names = delimited.split_fields(F.lower("_header"))
     known = ", ".join(f"'{name}'" for name in columns)
     return (
         files.withColumn("_names", names)
@@ -203,16 +199,9 @@ def _read_headers(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def _bind_fields(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Split each `_line` and name its fields after its file's header."""
     public = [name for name in lines.columns if not name.startswith("_")]
-    return lines.withColumn("_fields", delimited.split_fields(F.col("_line"))).select(
+    return lines.withColumn("_fields", delimited.split_fields(F.col("_line"))).selectExpr(
         *public,
-        F.expr("coalesce(_header_fault, if(size(_fields) > _width, 'long_line', NULL)) AS fault"),
-        *_field_columns(columns),
+        "coalesce(_header_fault, if(size(_fields) > _width, 'long_line', NULL)) AS fault",
+        *(f"get(_fields, _at_{name}) AS {name}" for name in columns),
+        *(f"_at_{name} >= 0 AS has_{name}" for name in columns),
     )
-
-
-@cache
-def _field_columns(columns: tuple[str, ...]) -> list[Column]:
-    return [
-        *(delimited.unquote(F.expr(f"get(_fields, _at_{name})")).alias(name) for name in columns),
-        *(F.expr(f"_at_{name} >= 0 AS has_{name}") for name in columns),
-    ]

@@ -1,10 +1,14 @@
-"""A read-only folder of input tables, each a Parquet file or folder named `<table>.parquet`."""
+"""A read-only folder of input tables, each a Parquet file or folder `<table>.parquet` or `<table>`.
+
+The `ds` folder of a warehouse is one too.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schema import Table
+from ledgerloom.sources import filesystem
 
 # Bounds a micro-batch, so that a long backlog is worked off in steps that can each be retried.
 DEFAULT_BATCH_BYTES = 16 * 1024**3
@@ -16,10 +20,18 @@ class TableFolder:
     path: str
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet")
+        rows = self.spark.read.schema(table.schema).parquet(f"{self.path}/{self._entry(table)}")
+        return rows.selectExpr(*table.columns)
 
     def stream(self, table: Table, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The table as a stream, which also picks up part files that are added later."""
-        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
         # A file stream takes a plain path for a folder. As a glob, it may match a single file too.
-        return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
+        return (
+            self.spark.readStream.schema(table.schema)
+            .option("maxBytesPerTrigger", batch_bytes)
+            .parquet(f"{self.path}/{{{self._entry(table)}}}")
+        )
+
+    def _entry(self, table: Table) -> str:
+        is_bare = filesystem.exists(self.spark, f"{self.path}/{table.name}")
+        return table.name if is_bare else f"{table.name}.parquet"

@@ -31,7 +31,7 @@ WITH delivered AS (
                CAST(try_cast(given AS decimal(23, 8)) AS varchar), NULL)
         WHEN column_name != 'currency_code' THEN given
         WHEN regexp_full_match(given, '[\d.-]*\d[\d.-]*') THEN
-            printf('%03d', try_cast(trunc(try_cast(given AS double)) AS bigint))
+            printf('%03d', try_cast(trunc(try_cast(given AS double)) AS hugeint))
         ELSE left(given, 3)
     END AS value
     FROM present

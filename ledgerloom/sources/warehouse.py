@@ -88,7 +88,7 @@ class Warehouse:
     ) -> None:
         """Replace the partitions that `rows` fall into, and clear the rest of `partitions`.
 
-        Spark's dynamic overwrite alone would keep the old rows of a partition that gets no new ones.
+        Spark's dynamic overwrite alone would keep the old rows of a partition that gets none.
         """
         if table.full_refresh or not table.partitions:
             raise ValueError(f"{table.full_name} can only be replaced as a whole")

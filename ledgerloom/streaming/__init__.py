@@ -1,6 +1,6 @@
 """Keeping tables current as data arrives, with Structured Streaming.
 
-A ledger may never drop a late row, so no job uses a watermark. Whatever would grow with the postings
-is kept in warehouse tables instead of Spark's state store, and every micro-batch is applied in a way
-that makes its replay after a failure harmless.
+A ledger may never drop a late row, so no job uses a watermark. Whatever would grow with the
+postings is kept in warehouse tables instead of Spark's state store, and every micro-batch is
+applied in a way that makes its replay after a failure harmless.
 """

@@ -11,6 +11,7 @@ from ledgerloom.controls.reversals import MIRROR, mirrored_unless, reversible
 from ledgerloom.functions.bookkeeping import month_start
 from ledgerloom.operators.staging import Staged
 from ledgerloom.operators.upsert import upsert_rows
+from ledgerloom.periods import days_in
 from ledgerloom.schema import BIGINT, DATE, TEXT, TIMESTAMP, Field, Table
 from ledgerloom.streaming.runner import BATCH_ID, MONTH_START, StreamRunner, on_days, with_batch_id
 from ledgerloom.tables import FAILED, POSTINGS
@@ -43,7 +44,7 @@ FAILURE_WINDOWS = Table(
 
 
 def alert_on_reversals(runner: StreamRunner, postings: DataFrame, days: int = 7) -> StreamingQuery:
-    """Append an alert whenever a posting is mirrored 1 to `days` days later, whichever arrives first.
+    """Append an alert when a posting is mirrored 1 to `days` days later, whichever arrives first.
 
     A pair is reported by the one micro-batch in which the second of its postings is first seen, so
     repeats and replays add nothing. Only history dated near the batch's own days is read.
@@ -51,7 +52,7 @@ def alert_on_reversals(runner: StreamRunner, postings: DataFrame, days: int = 7)
     warehouse = runner.warehouse
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_days = batch.agg(F.collect_set("oper_date")).first()[0]
+        batch_days = days_in(batch, "oper_date")
         nearby = {day + timedelta(days=gap) for day in batch_days for gap in range(-days, days + 1)}
 
         def seen() -> DataFrame:
@@ -67,6 +68,7 @@ def alert_on_reversals(runner: StreamRunner, postings: DataFrame, days: int = 7)
 
 
 def _pairs_completed_by(seen: DataFrame, batch_id: int, days: int) -> DataFrame:
+    """Seen postings are distinct, so each meets at most one mirror per day."""
     mirrors = seen.selectExpr(
         *(f"{opposite} AS {name}" for name, opposite in MIRROR.items()),
         "oper_date AS mirror_date",

@@ -2,11 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.staging import Staged
+from ledgerloom.operators.union import union_all
 from ledgerloom.operators.upsert import last_per_key, upsert_newer
 from ledgerloom.plans.loads import screened
 from ledgerloom.schema import BIGINT, DATE, INT, TEXT, Field, Table
@@ -31,12 +33,19 @@ POSTING_INTAKE = Table(
     partitions=(BATCH_ID.name,),
 )
 POSTING_QUARANTINE = POSTING_EXTRACT.extended(
-    "ft_posting_quarantine", Field("reason", TEXT), BATCH_ID, layer="ds", partitions=(BATCH_ID.name,)
+    "ft_posting_quarantine",
+    Field("reason", TEXT),
+    BATCH_ID,
+    layer="ds",
+    partitions=(BATCH_ID.name,),
 )
 # These two remember which delivery gave each row, so that an older one cannot overwrite it later.
 LIVE_SNAPSHOTS = SNAPSHOTS.extended("ft_balance_live", Field("line_no", BIGINT))
 LIVE_ACCOUNTS = ACCOUNTS.extended("md_account_live", Field("file_no", BIGINT))
 
+# By default a file stream ignores files that are a week older than the newest one.
+_NEVER_TOO_OLD = "36500d"
+
 
 def take_in_postings(runner: StreamRunner, lines: DataFrame) -> StreamingQuery:
     """Append each good posting line, typed, and quarantine each bad one with its text and reason.
@@ -60,7 +69,7 @@ def take_in_postings(runner: StreamRunner, lines: DataFrame) -> StreamingQuery:
 
 
 def upsert_balances(runner: StreamRunner, lines: DataFrame, initial: DataFrame) -> StreamingQuery:
-    """Keep the `initial` snapshots current. A key's highest good `line_no` wins, whenever it comes."""
+    """Keep the `initial` snapshots current. A key's highest good `line_no` wins, in any order."""
     _initialise(runner, LIVE_SNAPSHOTS, initial, "line_no")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -74,17 +83,14 @@ def watch_account_files(runner: StreamRunner, folder: str, initial: DataFrame) -
     """Keep the `initial` accounts current from the `.csv` files that are moved into `folder`.
 
     Each file is validated, upserted or refused, and logged once. A key's last line in the file with
-    the highest number wins, whenever it comes. A file's number is the one that its name starts with,
-    as in `1042_accounts.csv`, or else its modification time.
+    the highest number wins, whenever it comes. A file's number is the one that its name starts
+    with, as in `1042_accounts.csv`, or else its modification time.
     """
     warehouse, spark = runner.warehouse, runner.warehouse.spark
     _initialise(runner, LIVE_ACCOUNTS, initial, "file_no")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        # Spark's scan skips zero-byte files, but they have to be refused and logged like any other.
-        names = F.lit(filesystem.empty_files(spark, f"{folder}/*.csv")).cast("array<string>")
-        empty = spark.range(1).select(F.explode(names).alias("file_name"), F.lit(b"").alias("content"))
-        files = empty.unionByName(batch, allowMissingColumns=True).withColumn("file_no", _file_no())
+        files = union_all([batch, _empty_files(spark, folder)]).withColumn("file_no", _file_no())
         with screened(warehouse, BundleDelivery(ACCOUNTS, files)) as accepted:
             lines = accepted.lines.select("position", *LIVE_ACCOUNTS.columns)
             _upsert(warehouse, LIVE_ACCOUNTS, lines, order="position", version="file_no")
@@ -93,13 +99,21 @@ def watch_account_files(runner: StreamRunner, folder: str, initial: DataFrame) -
     arriving = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.csv", maxBytesPerTrigger=DEFAULT_BATCH_BYTES, maxFileAge="36500d")
+        .option("pathGlobFilter", "*.csv")
+        .option("maxBytesPerTrigger", DEFAULT_BATCH_BYTES)
+        .option("maxFileAge", _NEVER_TOO_OLD)
         .load(folder)
-        .selectExpr("_metadata.file_name", "modificationTime", "content")
+        .selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime", "content")
     )
     return runner.start(LIVE_ACCOUNTS.name, arriving, apply_batch)
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's scan skips zero-byte files, but they have to be refused and logged like any other."""
+    names = pa.array(filesystem.empty_files(spark, f"{folder}/*.csv"), pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names})).withColumn("content", F.lit(b""))
+
+
 def _file_no() -> Column:
     leading_number = F.regexp_extract("file_name", r"^-?\d+", 0).try_cast(BIGINT)
     return F.coalesce(leading_number, F.unix_micros("modificationTime"))
@@ -122,6 +136,7 @@ def _initialise(runner: StreamRunner, table: Table, initial: DataFrame, version:
 
 
 def _upsert(warehouse: Warehouse, table: Table, lines: DataFrame, order: str, version: str) -> None:
+    combine = partial(upsert_newer, key=table.key, version=version)
     with Staged(last_per_key(lines, table.key, order)) as winners:
         if winners.count:
-            warehouse.merge(table, winners.rows, partial(upsert_newer, key=table.key, version=version))
+            warehouse.merge(table, winners.rows, combine)

@@ -10,19 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.bookkeeping import (
     is_rouble,
     ledger_prefix,
-    legs,
     month_start,
     movement,
     sums_by_currency_class,
 )
 from ledgerloom.functions.money import or_zero, to_roubles
 from ledgerloom.ledger import Ledger
-from ledgerloom.marts.turnover import native_turnover, with_rouble_turnover
+from ledgerloom.marts.turnover import native_turnover, posting_legs, with_rouble_turnover
 from ledgerloom.operators.staging import Staged
 from ledgerloom.operators.upsert import accumulate
+from ledgerloom.periods import days_in
 from ledgerloom.schema import ADDEND, BIGINT, DATE, INT, MONEY, TEXT, Field, Table
 from ledgerloom.streaming.runner import BATCH_ID, MONTH_START, StreamRunner, on_days, with_batch_id
-from ledgerloom.tables import CURRENCY_CLASSES, POSTINGS, TURNOVER
+from ledgerloom.tables import CURRENCY_CLASSES, TURNOVER
 
 TURNOVER_INCREMENTS = Table(
     "dm",
@@ -79,12 +79,12 @@ def maintain_turnover(runner: StreamRunner, postings: DataFrame, ledger: Ledger)
     warehouse = runner.warehouse
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with Staged(native_turnover(batch), days=F.collect_set("on_date")) as increment:
-            rows = with_batch_id(increment.rows.select("*", month_start("on_date")), batch_id)
-            warehouse.replace_partitions(TURNOVER_INCREMENTS, rows)
-        days = increment.metrics["days"]
+        sums = native_turnover(batch).select("*", month_start("on_date"))
+        warehouse.replace_partitions(TURNOVER_INCREMENTS, with_batch_id(sums, batch_id))
+        increments = warehouse.read(TURNOVER_INCREMENTS)
+        days = days_in(increments.where(F.col(BATCH_ID.name) == batch_id), "on_date")
         native = (
-            on_days(warehouse.read(TURNOVER_INCREMENTS), "on_date", days)
+            on_days(increments, "on_date", days)
             .groupBy(*TURNOVER.key)
             .agg(*(F.sum(side).alias(side) for side in _SIDES.values()))
         )
@@ -98,16 +98,18 @@ def maintain_balances(
     runner: StreamRunner, postings: DataFrame, ledger: Ledger, opening_day: date
 ) -> StreamingQuery:
     """Keep every account's balance current, starting from the snapshot of `opening_day`."""
-    combine = partial(accumulate, key=LIVE_BALANCES.key, batch=BATCH_ID.name, maxima=["last_oper_date"])
+    combine = partial(
+        accumulate, key=LIVE_BALANCES.key, batch=BATCH_ID.name, maxima=["last_oper_date"]
+    )
     bucket = F.pmod(F.xxhash64("account_rk"), F.lit(_BALANCE_BUCKETS)).cast(INT).alias("bucket")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changes = (
-            ledger.replacing(POSTINGS, batch)
-            .lookup.with_account(native_turnover(batch))
+            ledger.lookup_on(days_in(batch, "oper_date"))
+            .with_account(native_turnover(batch))
             .groupBy("account_rk")
             .agg(
-                or_zero(F.sum(movement())).cast(ADDEND).alias("balance_out"),
+                or_zero(F.sum(movement(F.col("net_debit")))).cast(ADDEND).alias("balance_out"),
                 F.sum("legs").alias("legs"),
                 F.max("on_date").alias("last_oper_date"),
                 bucket,
@@ -136,9 +138,9 @@ def maintain_ledger_turnover(
     combine = partial(accumulate, key=table.key, batch=BATCH_ID.name)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        lookup = ledger.replacing(POSTINGS, batch).lookup
+        lookup = ledger.lookup_on(days_in(batch, "oper_date"))
         sums = (
-            lookup.with_rate(lookup.accounts.attach_skewed(batch.select(legs()), "on_date"))
+            lookup.with_rate(lookup.accounts.attach_skewed(posting_legs(batch), "on_date"))
             .withColumns({name: to_roubles(amount) for name, amount in _SIDES.items()})
             .groupBy(month_start("on_date"), ledger_prefix().alias("prefix"), "char_type")
             .agg(*sums_by_currency_class(_SIDES, is_rouble()))
