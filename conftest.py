@@ -8,8 +8,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerloom import Warehouse
+from ledgerloom.operators.skew import TASK_ROWS_SETTING
 from tests.support.awkward_ledger import write_awkward_ledger
 
+# Less fixed cost per query. None of these settings changes a result.
+_QUICK_ON_SMALL_INPUT = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_QUICK_ON_SMALL_INPUT)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -73,7 +84,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Make small inputs take the paths of large ones: no broadcasts, no merging of partitions."""
+    """Make small inputs take the paths of large ones: no broadcasts, and hot keys split up."""
+    configure(TASK_ROWS_SETTING, "1")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

@@ -1,6 +1,7 @@
-"""The command line: one command per warehouse job, for a scheduler or an operator to call."""
+"""Run the warehouse's jobs, one command each, or any ready-made query."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,20 +9,55 @@ from pyspark.sql import SparkSession
 
 from ledgerloom.ledger import Ledger
 from ledgerloom.periods import Period
-from ledgerloom.plans import as_written, close, form_files, layers, loads, marts
+from ledgerloom.plans import as_written, close, form_files, layers, loads, marts, restatements
+from ledgerloom.queries import all_queries
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import DETAIL_TABLES
 
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"ledgerloom {options.command}").getOrCreate()
-    _run(Warehouse(spark, options.warehouse, options.prefix), options)
+# In ANSI mode an amount that is too large is an error rather than a silent null.
+_DEFAULT_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.ui.enabled": "false"}
+_QUERY_DAYS = ("day", "opening_day", "report_date")
 
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name:28} {inspect.getdoc(query)}")
+    elif options.command == "query":
+        _run_query(parser, options)
+    elif options.warehouse is None:
+        parser.error(f"{options.command} needs --warehouse")
+    else:
+        _run_job(Warehouse(_session(options), options.warehouse, options.prefix), options)
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName(f"ledgerloom {options.command}")
+    return builder.config(map=_DEFAULT_SETTINGS | dict(options.conf)).getOrCreate()
+
+
+def _run_query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    query = all_queries().get(options.name)
+    if query is None:
+        parser.error(f"there is no query {options.name}; the command `queries` lists them")
+    given = {name: day for name in _QUERY_DAYS if (day := getattr(options, name))}
+    if options.period:
+        given["period"] = Period(*options.period)
+    for name in given.keys() - inspect.signature(query).parameters.keys():
+        parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
+
+    result = query(_session(options), options.data_dir, **given)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
     ledger = Ledger(warehouse.read)
     method = as_written if options.as_written else marts
     match options.command:
@@ -38,6 +74,9 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
             method.fill_turnover(warehouse, ledger, _period(options))
         case "balances":
             method.fill_balances(warehouse, ledger, _period(options))
+        case "refresh":
+            for day in restatements.refresh_stale_days(warehouse, ledger, _period(options)):
+                print(day)
         case "form101":
             method.fill_form101(warehouse, ledger, options.report_dates)
         case "export":
@@ -58,10 +97,20 @@ def _deliveries(warehouse: Warehouse, options: argparse.Namespace) -> list[Deliv
     return loads.landed_deliveries(warehouse.spark, options.landing, expected)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
-    parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    parser.add_argument("--warehouse", help="root folder of the stored tables")
     parser.add_argument("--prefix", default="", help="prefix of the catalog namespaces")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
+    )
     parser.set_defaults(as_written=False)
     command = parser.add_subparsers(dest="command", required=True).add_parser
     day = date.fromisoformat
@@ -71,25 +120,35 @@ def _parser() -> argparse.ArgumentParser:
     names = [table.name for table in DETAIL_TABLES]
     landed.add_argument("--tables", nargs="+", choices=names, default=names, help="default: all")
 
-    calculated = argparse.ArgumentParser(add_help=False)
-    calculated.add_argument("--as-written", action="store_true", help="use the legacy method")
+    method = argparse.ArgumentParser(add_help=False)
+    method.add_argument("--as-written", action="store_true", help="use the legacy method")
 
-    ranged = argparse.ArgumentParser(add_help=False, parents=[calculated])
+    ranged = argparse.ArgumentParser(add_help=False)
     ranged.add_argument("start", type=day)
     ranged.add_argument("end", type=day, nargs="?", help="included; default: the start")
 
     init = command("init", help="declare the tables if absent")
     init.add_argument("--take-over", metavar="FOLDER", help="fill empty tables from Parquet files")
     command("load", parents=[landed], help="validate and load delivered files")
-    seed = command("seed", parents=[calculated], help="start the balance mart from a snapshot")
+    seed = command("seed", parents=[method], help="start the balance mart from a snapshot")
     seed.add_argument("day", type=day)
-    command("turnover", parents=[ranged], help="recompute days of the turnover mart")
-    command("balances", parents=[ranged], help="recompute days of the balance mart")
-    form = command("form101", parents=[calculated], help="store the month before each date")
+    command("turnover", parents=[ranged, method], help="recompute days of the turnover mart")
+    command("balances", parents=[ranged, method], help="recompute days of the balance mart")
+    command("refresh", parents=[ranged], help="bring both marts up to date with reloaded postings")
+    form = command("form101", parents=[method], help="store the form of the month before each date")
     form.add_argument("report_dates", type=day, nargs="+")
     command("export", help="write all stored forms to one file").add_argument("exports")
     command("import", help="load an exported file into the copy table").add_argument("file")
     month = command("close", parents=[landed], help="load, calculate, export and import a month")
     month.add_argument("report_date", type=day)
     month.add_argument("exports", help="folder for the exported form")
+
+    command("queries", help="list the ready-made queries")
+    query = command("query", help="run a ready-made query")
+    query.add_argument("name")
+    query.add_argument("data_dir", help="folder of input tables, such as <warehouse>/ds")
+    query.add_argument("--output", help="new folder for the result; default: show its first rows")
+    query.add_argument("--period", type=day, nargs=2, metavar=("START", "END"))
+    for name in _QUERY_DAYS:
+        query.add_argument(f"--{name.replace('_', '-')}", type=day)
     return parser

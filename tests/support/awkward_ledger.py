@@ -1,7 +1,8 @@
 """A small ledger, made up for the tests, that is as awkward as the tables' keys allow.
 
-One account holds a third of the postings and of the versions, one posting has a hundred copies, keys
-reach both ends of 64 bits, dates lie far outside the quarter, and the files are corrupted on purpose.
+One account holds a third of the postings and of the versions, one posting has a hundred copies,
+keys reach both ends of 64 bits, dates lie far outside the quarter, and the files are corrupted on
+purpose.
 """
 
 from datetime import date, datetime, timedelta
@@ -21,7 +22,8 @@ ACCOUNTS = [-(2**63), -5, *range(30), 2**63 - 1]
 UNKNOWN_ACCOUNTS = [100, 101]
 CURRENCIES = [1, 2, 3, 4]
 PREFIXES = ["30102", "30109", "40702", "455", "00455", "99999"]
-JUNK = ["x", " ", "1,5", "6-43", "1e99", "12345678901234567890123", "31.02.2018", "١٢", 'a";b', "1\t"]
+_HUGE = "12345678901234567890123"
+JUNK = ["x", " ", "1,5", "6-43", "1e99", _HUGE, "31.02.2018", "١٢", 'a";b', "1\t"]
 
 
 def write_awkward_ledger(folder: Path, seed: int = 1) -> None:
@@ -36,7 +38,8 @@ def write_awkward_ledger(folder: Path, seed: int = 1) -> None:
     for table, size in sizes.items():
         rows = [maker.row(table) for _ in range(size)]
         maker.stored[table] = list({tuple(row[c] for c in table.key): row for row in rows}.values())
-    idle = {"account_rk": 50, "data_actual_date": date(1999, 1, 1), "data_actual_end_date": date.max}
+    always = {"data_actual_date": date(1999, 1, 1), "data_actual_end_date": date.max}
+    idle = {"account_rk": 50, **always}
     maker.stored[tables.ACCOUNTS].append(maker.row(tables.ACCOUNTS) | idle)
     for table, rows in maker.stored.items():
         write_table(folder, table, rows)
@@ -62,7 +65,8 @@ class _Maker(Random):
 
     def amount(self) -> Decimal | None:
         usual = Decimal(self.randrange(-(10**9), 10 ** self.randrange(10, 16))).scaleb(-8)
-        return self.choices([usual, Decimal(100), Decimal("5e-8"), Decimal(0), None], [16, 2, 1, 1, 1])[0]
+        odd = [Decimal(100), Decimal("5e-8"), Decimal(0), None]
+        return self.choices([usual, *odd], [16, 2, 1, 1, 1])[0]
 
     def account(self) -> int:
         return HOT_ACCOUNT if self.random() < 0.35 else self.choice(ACCOUNTS)
@@ -150,7 +154,8 @@ class _Maker(Random):
             return self.choice(NULL_WORDS)
         if field.type == DATE:
             day, month = (f"{n:0{self.choice([1, 2])}}" for n in (value.day, value.month))
-            return layout.value.replace("yyyy", str(value.year)).replace("M", month).replace("d", day)
+            year = str(value.year)
+            return layout.value.replace("yyyy", year).replace("M", month).replace("d", day)
         if isinstance(field.type, DecimalType):
             return self.choice(["{:f}", " {:+f} ", "{:E}", "{:.8f}5"]).format(value)
         if field.name == "currency_code" and value.isdigit():
@@ -158,7 +163,8 @@ class _Maker(Random):
         return str(value)
 
     def extract(self, table: Table) -> list[dict]:
-        names = self.choices(["big.csv", "счета/ф 1.csv", "_hidden", "", "dirty.csv"], [4, 1, 1, 1, 2], k=400)
+        files = ["big.csv", "счета/ф 1.csv", "_hidden", "", "dirty.csv"]
+        names = self.choices(files, [4, 1, 1, 1, 2], k=400)
         return [
             self.line(table, dirty=name == "dirty.csv")
             | {"line_no": line_no, "file_name": name, "received_on": self.day()}

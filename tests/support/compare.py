@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from ledgerloom import plain_sql
 
+# A badly planned statement fails instead of filling the disk.
+_WITHOUT_SPILLING = {"memory_limit": "4GB", "temp_directory": ""}
+
 
 def in_order(rows: DataFrame | Iterable[Sequence[object]]) -> list[tuple]:
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -28,7 +31,7 @@ def assert_same_rows(
 
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the folder's tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config=_WITHOUT_SPILLING) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         cursor = connection.execute(sql)

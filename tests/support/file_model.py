@@ -98,7 +98,8 @@ def bundled_files(data_dir: str, table: Table) -> dict[int, bytes]:
 def load_files(table: Table, stored: Iterable[dict], contents: Iterable[bytes]) -> list[dict]:
     """The table after its good files were upserted one line at a time."""
     rows = {}
-    for update in (*stored, *(u for content in contents for u in read_file(content, table).updates)):
+    updates = (update for content in contents for update in read_file(content, table).updates)
+    for update in (*stored, *updates):
         key = tuple(update[name] for name in table.key)
         rows.setdefault(key, dict.fromkeys(table.columns)).update(update)
     return list(rows.values())

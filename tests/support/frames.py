@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DecimalType
 
-from ledgerloom import Ledger, tables
+from ledgerloom import Ledger, Warehouse, tables
 from ledgerloom.schema import DATE, Table
 
 Rows = Iterable[Sequence[object] | dict[str, object]]
@@ -27,7 +27,7 @@ def typed(table: Table, rows: Rows) -> list[tuple]:
             return Decimal(value)
         return value
 
-    ordered = ([row.get(c) for c in table.columns] if isinstance(row, dict) else row for row in rows)
+    ordered = (map(row.get, table.columns) if isinstance(row, dict) else row for row in rows)
     return [
         tuple(convert(value, field.type) for value, field in zip(row, table.fields, strict=True))
         for row in ordered
@@ -52,6 +52,12 @@ def read_table(folder: str, table: Table) -> list[dict]:
 
 
 def ledger_of(spark: SparkSession, **rows: Rows) -> Ledger:
-    """A ledger from `postings=`, `snapshots=`, `accounts=`, `rates=` and so on; the rest is empty."""
+    """A ledger from `postings=`, `snapshots=`, `accounts=` and so on; the rest is empty."""
     given = {getattr(tables, name.upper()): list(content) for name, content in rows.items()}
     return Ledger(lambda table: frame(spark, table, given.get(table, [])))
+
+
+def logged(warehouse: Warehouse) -> list[tuple[str, str]]:
+    """The table and status of every audit row, in the order of their ids."""
+    entries = warehouse.read(tables.LOG).orderBy("log_id").collect()
+    return [(entry.affected_table_name, entry.status) for entry in entries]

@@ -8,20 +8,20 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import ArithmeticException
 
-from ledgerloom import Ledger, Period, cli, tables
+from ledgerloom import Ledger, tables
 from ledgerloom.defaults import MONTH, REPORT_DATE
-from ledgerloom.plans import marts, queries
+from ledgerloom.plans import marts
 from ledgerloom.plans.close import calculate_month
 from ledgerloom.plans.form_files import export_form, import_form
 from ledgerloom.plans.layers import take_over
 from ledgerloom.plans.loads import RefusedFileError
-from ledgerloom.plans.restatements import restate_late_postings, restate_rates
-from ledgerloom.schema import DATE
+from ledgerloom.plans.restatements import refresh_stale_days, restate_late_postings, restate_rates
+from ledgerloom.sources.deliveries import bundled_delivery
 from ledgerloom.sources.folder import TableFolder
-from ledgerloom.tables import BALANCES, FORM, FORM_COPY, LOG, POSTINGS, RATES, TURNOVER
+from ledgerloom.tables import BALANCES, FORM, FORM_COPY, POSTINGS, RATES, TURNOVER
 from tests.support import file_model, worked_example
 from tests.support.compare import assert_same_rows, in_order, stated_rows
-from tests.support.frames import frame, ledger_of, typed, write_table
+from tests.support.frames import frame, ledger_of, logged, typed, write_table
 
 
 def assert_january_marts(warehouse, data_dir):
@@ -30,42 +30,6 @@ def assert_january_marts(warehouse, data_dir):
     assert_same_rows(warehouse.read(TURNOVER), stated_rows(data_dir, "turnover_backfill"))
 
 
-def logged(warehouse):
-    entries = warehouse.read(LOG).orderBy("log_id").collect()
-    return [(entry.affected_table_name, entry.status) for entry in entries]
-
-
-def land_worked_example(folder: Path) -> None:
-    for name, rows in worked_example.TABLES.items():
-        table = getattr(tables, name.upper())
-        layout = table.date_layout.value.replace("d", "%d").replace("M", "%m").replace("yyyy", "%Y")
-        formats = [layout if field.type == DATE else "" for field in table.fields]
-        lines = [";".join(table.columns).upper()]
-        for row in typed(table, rows):
-            lines.append(";".join("" if v is None else format(v, f) for v, f in zip(row, formats)))
-        (folder / f"{table.name}.csv").write_text("\n".join(lines), encoding="utf-8")
-
-
-def test_the_command_line_closes_a_month_from_files_and_reruns_its_steps(warehouse, tmp_path):
-    def run(*arguments):
-        cli.main(["--warehouse", warehouse.root, "--prefix", warehouse.prefix, *map(str, arguments)])
-
-    land_worked_example(tmp_path)
-    run("close", tmp_path, "2018-02-01", tmp_path / "exports")
-    assert_same_rows(warehouse.read(FORM_COPY), typed(FORM, worked_example.FORM))
-    calculated = [(t.full_name, "SUCCESS") for t in (BALANCES, TURNOVER, BALANCES, FORM, FORM_COPY)]
-    assert logged(warehouse)[6:] == calculated
-
-    before = {table: in_order(warehouse.read(table)) for table in (TURNOVER, BALANCES, FORM)}
-    run("init")
-    run("load", tmp_path, "--tables", "ft_posting_f")
-    run("seed", "2017-12-31")
-    run("turnover", "2018-01-02", "2018-01-31")
-    run("balances", "2018-01-31")
-    run("form101", "2018-02-01")
-    assert {table: in_order(warehouse.read(table)) for table in before} == before
-
-
 def test_a_close_that_stopped_halfway_is_completed_by_running_it_again(
     spark, warehouse, awkward_dir, monkeypatch
 ):
@@ -90,7 +54,7 @@ def test_a_close_that_stopped_halfway_is_completed_by_running_it_again(
     assert logged(warehouse)[-1] == (FORM.full_name, "SUCCESS")
 
 
-def test_later_months_continue_from_stored_balances_not_from_snapshots(spark, warehouse, awkward_dir):
+def test_later_months_continue_from_stored_balances_not_snapshots(spark, warehouse, awkward_dir):
     for month in (2, 3, 4):
         calculate_month(warehouse, Ledger.from_folder(spark, awkward_dir), date(2018, month, 1))
     assert_same_rows(warehouse.read(FORM), stated_rows(awkward_dir, "form101_quarter"))
@@ -116,6 +80,17 @@ def test_late_postings_leave_the_marts_as_a_full_computation_would(spark, wareho
     assert_january_marts(warehouse, awkward_dir)
 
 
+def test_a_refresh_finds_and_repairs_the_days_that_a_reload_changed(spark, warehouse, awkward_dir):
+    ledger = Ledger.from_folder(spark, awkward_dir)
+    withdrawn = frame(spark, POSTINGS, [("2018-01-09", 1, 500, 5, None)])
+    earlier = ledger.postings.where("oper_date != '2018-01-16'").unionByName(withdrawn)
+    calculate_month(warehouse, ledger.replacing(POSTINGS, earlier), REPORT_DATE)
+
+    assert refresh_stale_days(warehouse, ledger, MONTH) == [date(2018, 1, 9), date(2018, 1, 16)]
+    assert refresh_stale_days(warehouse, ledger, MONTH) == []
+    assert_january_marts(warehouse, awkward_dir)
+
+
 def test_corrected_rates_leave_the_mart_as_a_full_computation_would(
     spark, warehouse, data_dir, tmp_path
 ):
@@ -129,7 +104,7 @@ def test_corrected_rates_leave_the_mart_as_a_full_computation_would(
     ledger = Ledger(source.read)
     take_over(warehouse, source, [RATES])
     marts.fill_turnover(warehouse, ledger)
-    changes = restate_rates(warehouse, ledger, queries.bundled_delivery(source, RATES))
+    changes = restate_rates(warehouse, ledger, bundled_delivery(source, RATES))
 
     before, after = (in_order(stated_rows(d, "daily_turnover")) for d in (data_dir, corrected))
     assert_same_rows(warehouse.read(TURNOVER), after)

@@ -54,7 +54,8 @@ def test_busiest_accounts_among_more_accounts_than_the_sketch_can_hold(spark):
     postings = spark.range(300_000).selectExpr(
         "DATE '2018-01-15' AS oper_date",
         "1000 + id AS credit_account_rk",
-        "if(id % 300 < 40 AND id div 300 < 25 * (id % 300), id % 300, 100000 + id) debet_account_rk",
+        "if(id % 300 < 40 AND id div 300 < 25 * (id % 300), id % 300, 100000 + id)"
+        " AS debet_account_rk",
         "1 AS credit_amount",
         "1 AS debet_amount",
     )
@@ -111,7 +112,8 @@ def test_the_audit_sample_is_in_proportion_to_value(spark, folder):
 def test_the_audit_sample_depends_on_its_seed_but_not_on_partitioning(spark, small_dir):
     ledger = Ledger.from_folder(spark, small_dir)
     sample = audit_sample(ledger).collect()
-    assert_same_rows(audit_sample(ledger.replacing(POSTINGS, ledger.postings.repartition(5))), sample)
+    scattered = ledger.replacing(POSTINGS, ledger.postings.repartition(5))
+    assert_same_rows(audit_sample(scattered), sample)
     assert set(audit_sample(ledger, seed=1).collect()) != set(sample)
 
 

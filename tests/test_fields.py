@@ -85,7 +85,9 @@ def test_very_long_junk_is_judged_without_exhausting_the_stack(spark):
 
 
 @pytest.mark.parametrize(
-    "field", [Field("day", DATE), Field("flag", INT), Field("rate", RATE), CODE], ids=lambda f: f.name
+    "field",
+    [Field("day", DATE), Field("flag", INT), Field("rate", RATE), CODE],
+    ids=lambda field: field.name,
 )
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(

@@ -95,7 +95,7 @@ def test_a_file_read_in_many_splits_keeps_its_order_and_one_encoding(warehouse,
     assert_same_rows(stored, [(0, "998", misread), (1, "999", misread), (2, "001", "ÿ")])
 
 
-def test_a_line_overwrites_only_its_files_columns_but_those_even_with_null(spark, warehouse, deliver):
+def test_a_line_overwrites_only_its_files_columns_but_even_with_null(spark, warehouse, deliver):
     stored = [("2018-01-31", 1, 7, 10), ("2018-01-31", 2, 7, 20), ("2018-02-28", 1, 7, 30)]
     warehouse.overwrite(SNAPSHOTS, frame(spark, SNAPSHOTS, stored))
     delivery = deliver(

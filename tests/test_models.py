@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from ledgerloom.models.dormancy import predict_dormancy
 from ledgerloom.models.forecast import forecast_turnover
 from ledgerloom.models.segments import segment_accounts
 from ledgerloom.tables import ACCOUNTS, POSTINGS
-from tests.support.compare import assert_same_rows, run_sql, stated_rows
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import frame, ledger_of, typed
 
 MARCH = FORECAST_MONTH
@@ -104,7 +105,8 @@ def test_the_forecast_beats_last_months_mean_without_seeing_ahead(ledger, before
         JOIN ({plain_sql.statement("daily_accounts")}) USING (account_rk, on_date) GROUP BY ALL"""
     actual = dict(run_sql(medium_dir, turnover)[1])
     prefixes = {prefix for (prefix, day), amount in actual.items() if day < MARCH.start and amount}
-    february = {p: sum(actual.get((p, date(2018, 2, d)), 0) for d in range(1, 29)) for p in prefixes}
+    last_month = [date(2018, 2, day) for day in range(1, 29)]
+    february = {p: sum(actual.get((p, day), 0) for day in last_month) for p in prefixes}
 
     rows = forecast_turnover(ledger, MARCH).collect()
     expected = [(p, day, actual.get((p, day), 0)) for p in prefixes for day in MARCH.days()]
@@ -131,14 +133,16 @@ def test_contra_accounts_hit_twice_as_often_as_the_most_popular(ledger, before_m
         assert account not in places
 
     popular = dict(Counter(row.credit_account_rk for row in past).most_common(3))
-    future = [r for r in transfers if r.oper_date >= MARCH.start and r.debet_account_rk in suggested]
+    later = [row for row in transfers if row.oper_date >= MARCH.start]
+    future = [row for row in later if row.debet_account_rk in suggested]
     hits = sum(row.credit_account_rk in suggested[row.debet_account_rk] for row in future)
     assert hits >= 2 * sum(row.credit_account_rk in popular for row in future)
     assert_same_rows(suggest_contra_accounts(before_march.postings, MARCH.start), rows)
 
 
 def test_fewer_contra_accounts_are_suggested_only_if_fewer_exist(spark):
-    postings = frame(spark, POSTINGS, [("2018-01-01", b, a, 1, 1) for a, b in [(1, 2), (2, 3), (4, 4)]])
+    pairs = [(1, 2), (2, 3), (4, 4)]
+    postings = frame(spark, POSTINGS, [("2018-01-01", b, a, 1, 1) for a, b in pairs])
     suggestions = suggest_contra_accounts(postings, MARCH.start)
     assert_same_rows(suggestions, [(1, 1, 2), (1, 2, 3), (2, 1, 3)])
 

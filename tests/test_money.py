@@ -18,7 +18,9 @@ def test_wide_arithmetic_agrees_with_unlimited_precision(spark):
     def number(digits):
         return Decimal(f"{random.randrange(-(10**digits), 10**digits)}e-8")
 
-    rows = [(number(random.randrange(1, 30)), number(14), random.randrange(10**7)) for _ in range(500)]
+    rows = [
+        (number(random.randrange(1, 30)), number(14), random.randrange(10**7)) for _ in range(500)
+    ]
     rows += [("0.00000001", "0.5", 0), ("-1.00000001", "0.5", 1), ("0.99999999", "999999.5", 3)]
     amount, rate = F.col("amount"), F.col("rate")
     results = frame(spark, OPERANDS, rows).select(

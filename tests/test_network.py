@@ -47,7 +47,7 @@ def postings(request, spark, small_dir):
     random = Random(0)
     chain = list(pairwise(range(100)))
     ring = list(pairwise([*range(1000, 1120), 1000]))
-    linked_pairs = [(n, n + 1) for n in range(2000, 2020)] + [(n + 1, n) for n in range(2000, 2020, 2)]
+    linked_pairs = list(pairwise(range(2000, 2021))) + [(n + 1, n) for n in range(2000, 2020, 2)]
     sparse = [(random.randrange(3000, 3060), random.randrange(3000, 3060)) for _ in range(75)]
     odd = [(-(2**63), 2**63 - 1), (2**63 - 1, -(2**63)), (-7, -7), (99, 1000)]
     rows = [("2018-01-01", b, a, 1, 1) for a, b in chain + ring + linked_pairs + sparse + odd * 2]
@@ -97,7 +97,9 @@ def test_the_shortest_trail_may_arrive_too_late_to_go_on(spark):
         postings=[(date(2018, 1, day), target, source, 1, 1) for day, source, target in steps],
         accounts=[("2018-01-01", "2018-01-01", key, "1", "А", 1, "643") for key in (1, 2, 3, 4)],
     )
-    traced = trace_unknown_funds(ledger).selectExpr("account_rk", "day(first_reached)", "fewest_steps")
+    traced = trace_unknown_funds(ledger).selectExpr(
+        "account_rk", "day(first_reached)", "fewest_steps"
+    )
     assert_same_rows(traced, [(1, 1, 1), (2, 1, 1), (3, 5, 3)])
 
 
@@ -145,7 +147,8 @@ def modularity(links, community_of):
 
 
 def test_communities_are_no_worse_than_grouping_by_heaviest_partner(spark, data_dir):
-    pairs = [(r["debet_account_rk"], r["credit_account_rk"]) for r in read_table(data_dir, POSTINGS)]
+    postings = read_table(data_dir, POSTINGS)
+    pairs = [(row["debet_account_rk"], row["credit_account_rk"]) for row in postings]
     links = undirected([(source, target) for source, target in pairs if source != target])
     weights = Counter(links)
     heaviest = dict(sorted(weights, key=lambda link: (weights[link], -link[1])))

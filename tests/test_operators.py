@@ -88,7 +88,8 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, lopsided):
 
 def test_a_lookup_is_broadcast_only_up_to_the_configured_size(spark, configure):
     configure(BROADCAST_ROWS_SETTING, "100")
-    rows, table = spark.range(10).toDF("key"), spark.range(101).selectExpr("id AS key", "1 AS value")
+    rows = spark.range(10).toDF("key")
+    table = spark.range(101).selectExpr("id AS key", "1 AS value")
     assert "Broadcast" in plan_of(join_lookup(rows, table, "key", table_rows=100))
     assert "Broadcast" not in plan_of(join_lookup(rows, table, "key", table_rows=101))
 

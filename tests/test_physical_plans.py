@@ -5,9 +5,11 @@ from datetime import date
 
 from ledgerloom import Ledger, Period
 from ledgerloom.defaults import MONTH, QUARTER
+from ledgerloom.estimates.activity import busiest_accounts
+from ledgerloom.marts.form101 import form101_from_sources
 from ledgerloom.marts.turnover import daily_turnover
 from ledgerloom.reports.balances import average_daily_balances
-from ledgerloom.reports.journal import posting_journal, top_accounts
+from ledgerloom.reports.journal import account_statements, posting_journal, top_accounts
 from ledgerloom.tables import POSTINGS, TURNOVER
 from tests.support import worked_example
 from tests.support.frames import frame
@@ -28,6 +30,24 @@ def test_turnover_scans_postings_once_with_the_dates_pushed_down(spark, small_di
     assert "account_number" not in plan
 
 
+def test_counting_legs_reads_no_amounts(spark, small_dir):
+    postings = Ledger.from_folder(spark, small_dir).postings
+    (scan,) = posting_scans(plan_of(busiest_accounts(postings)))
+    assert "amount" not in scan
+
+
+def test_the_forms_of_a_quarter_scan_postings_once(spark, small_dir):
+    ledger = Ledger.from_folder(spark, small_dir)
+    forms = form101_from_sources(ledger, QUARTER.eve, QUARTER.months())
+    assert len(posting_scans(plan_of(forms))) == 1
+
+
+def test_statements_without_a_hot_account_are_not_sliced(spark, small_dir):
+    plan = plan_of(account_statements(Ledger.from_folder(spark, small_dir), QUARTER.eve))
+    assert len(posting_scans(plan)) == 1
+    assert "_slice" not in plan
+
+
 def test_the_daily_run_reads_one_partition_of_the_stored_postings(spark, warehouse):
     warehouse.overwrite(POSTINGS, frame(spark, POSTINGS, worked_example.POSTINGS))
     turnover = daily_turnover(Ledger(warehouse.read), Period.day(date(2018, 1, 2)))
