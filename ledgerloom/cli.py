@@ -2,10 +2,11 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.ledger import Ledger
 from ledgerloom.periods import Period
@@ -14,6 +15,8 @@ from ledgerloom.queries import all_queries
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.streaming.intake import watch_account_files
+from ledgerloom.streaming.runner import StreamRunner
 from ledgerloom.tables import DETAIL_TABLES
 
 # In ANSI mode an amount that is too large is an error rather than a silent null.
@@ -24,15 +27,25 @@ _QUERY_DAYS = ("day", "opening_day", "report_date")
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "queries":
-        for name, query in all_queries().items():
-            print(f"{name:28} {inspect.getdoc(query)}")
-    elif options.command == "query":
-        _run_query(parser, options)
-    elif options.warehouse is None:
+    if options.command not in ("queries", "query") and options.warehouse is None:
         parser.error(f"{options.command} needs --warehouse")
-    else:
-        _run_job(Warehouse(_session(options), options.warehouse, options.prefix), options)
+    match options.command:
+        case "queries":
+            for name, query in all_queries().items():
+                print(f"{name:28} {inspect.getdoc(query)}")
+        case "query":
+            query = _chosen_query(parser, options, options.name)
+            result = query(_session(options), options.data_dir)
+            if options.output:
+                result.write.parquet(options.output)
+            else:
+                result.show(truncate=False)
+        case "stream":
+            query = _chosen_query(parser, options, f"stream_{options.name}")
+            runner = StreamRunner(_warehouse(options), options.every)
+            query(runner.warehouse.spark, options.data_dir, runner)
+        case _:
+            _run_job(_warehouse(options), options)
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -40,21 +53,23 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return builder.config(map=_DEFAULT_SETTINGS | dict(options.conf)).getOrCreate()
 
 
-def _run_query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
-    query = all_queries().get(options.name)
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(options), options.warehouse, options.prefix)
+
+
+def _chosen_query(
+    parser: argparse.ArgumentParser, options: argparse.Namespace, name: str
+) -> Callable[..., DataFrame]:
+    """The named query, bound to the dates that were given for it."""
+    query = all_queries().get(name)
     if query is None:
-        parser.error(f"there is no query {options.name}; the command `queries` lists them")
-    given = {name: day for name in _QUERY_DAYS if (day := getattr(options, name))}
+        parser.error(f"there is no query {name}; the command `queries` lists them")
+    dates = {option: day for option in _QUERY_DAYS if (day := getattr(options, option))}
     if options.period:
-        given["period"] = Period(*options.period)
-    for name in given.keys() - inspect.signature(query).parameters.keys():
-        parser.error(f"{options.name} takes no --{name.replace('_', '-')}")
-
-    result = query(_session(options), options.data_dir, **given)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+        dates["period"] = Period(*options.period)
+    for option in dates.keys() - inspect.signature(query).parameters.keys():
+        parser.error(f"{name} takes no --{option.replace('_', '-')}")
+    return partial(query, **dates)
 
 
 def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -86,6 +101,9 @@ def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
         case "close":
             deliveries = _deliveries(warehouse, options)
             print(close.close_month(warehouse, deliveries, options.report_date, options.exports))
+        case "watch":
+            runner = StreamRunner(warehouse, options.every)
+            watch_account_files(runner, options.landing).awaitTermination()
 
 
 def _period(options: argparse.Namespace) -> Period:
@@ -143,12 +161,20 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("report_date", type=day)
     month.add_argument("exports", help="folder for the exported form")
 
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("name")
+    named.add_argument("data_dir", help="folder of input tables, such as <warehouse>/ds")
+    named.add_argument("--period", type=day, nargs=2, metavar=("START", "END"))
+    for option in _QUERY_DAYS:
+        named.add_argument(f"--{option.replace('_', '-')}", type=day)
+
+    repeated = argparse.ArgumentParser(add_help=False)
+    repeated.add_argument("--every", help="such as '5 minutes'; default: stop when input runs out")
+
+    command("stream", parents=[named, repeated], help="run or resume stream_<name>")
+    watch = command("watch", parents=[repeated], help="upsert account files as they arrive")
+    watch.add_argument("landing", help="folder into which the .csv files are moved")
     command("queries", help="list the ready-made queries")
-    query = command("query", help="run a ready-made query")
-    query.add_argument("name")
-    query.add_argument("data_dir", help="folder of input tables, such as <warehouse>/ds")
+    query = command("query", parents=[named], help="run a ready-made query")
     query.add_argument("--output", help="new folder for the result; default: show its first rows")
-    query.add_argument("--period", type=day, nargs=2, metavar=("START", "END"))
-    for name in _QUERY_DAYS:
-        query.add_argument(f"--{name.replace('_', '-')}", type=day)
     return parser

@@ -1,15 +1,15 @@
 """Scoring postings by how unusual they are."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bookkeeping import ledger_prefix
 from ledgerloom.ledger import Ledger
-from ledgerloom.operators.skew import join_lookup
+from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.operators.staging import Staged
 from ledgerloom.tables import POSTINGS
 
-_WEEKDAYS = range(7)
+_WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 # A route's statistics start as if it had this many postings that look like the whole ledger's.
 _PRIOR_POSTINGS = 10
 _MIN_VARIANCE = 0.01
@@ -33,23 +33,12 @@ def score_postings(ledger: Ledger) -> DataFrame:
     )
     observed = described.selectExpr(
         "*",
-        "xxhash64(debet_prefix, debet_prefix IS NULL, credit_prefix) AS route",
         "coalesce(signum(amount_rub) * log1p(abs(amount_rub)), 0) AS size",
         "weekday(oper_date) AS weekday",
     )
-    routes = Staged(
-        observed.groupBy("route", "debet_prefix").agg(
-            F.count("*").alias("postings"),
-            F.sum("size").alias("sizes"),
-            F.expr("sum(size * size) AS squares"),
-            *(F.expr(f"count_if(weekday = {day}) AS on_{day}") for day in _WEEKDAYS),
-        ),
-        mean=F.expr("sum(sizes) / sum(postings)"),
-        mean_square=F.expr("sum(squares) / sum(postings)"),
-        **{f"on_{day}": F.expr(f"sum(on_{day}) / sum(postings)") for day in _WEEKDAYS},
-    )
+    same_route = F.expr("debet_prefix <=> route_from AND credit_prefix <=> route_to")
     return (
-        join_lookup(observed, _route_profiles(routes), "route", table_rows=routes.count)
+        observed.join(_route_profiles(observed), same_route)
         .selectExpr(
             *described.columns,
             "ln(1 / route_share) AS route_surprise",
@@ -60,20 +49,27 @@ def score_postings(ledger: Ledger) -> DataFrame:
     )
 
 
-def _route_profiles(routes: Staged) -> DataFrame:
+def _route_profiles(observed: DataFrame) -> DataFrame:
     """What is usual on each route, drawn towards the whole ledger where it has few postings."""
+    traits = {"size": F.col("size"), "square": F.col("size") ** 2}
+    traits |= {day: F.expr(f"int(weekday = {number})") for number, day in enumerate(_WEEKDAYS)}
+    sums = [F.count("*").alias("postings"), *(F.sum(traits[name]).alias(name) for name in traits)]
+    routes = Staged(
+        observed.groupBy("debet_prefix", "credit_prefix").agg(*sums),
+        **{name: F.sum(name) / F.sum("postings") for name in traits},
+    )
 
-    def smoothed(column: str, overall: str) -> str:
-        prior = _PRIOR_POSTINGS * (routes.metrics[overall] or 0.0)
-        return f"({column} + {prior!r}D) / (postings + {_PRIOR_POSTINGS})"
+    def mean(name: str) -> Column:
+        prior = _PRIOR_POSTINGS * (routes.metrics[name] or 0.0)
+        return (F.col(name) + prior) / (F.col("postings") + _PRIOR_POSTINGS)
 
-    mean, mean_square = smoothed("sizes", "mean"), smoothed("squares", "mean_square")
-    day_shares = ", ".join(smoothed(f"on_{day}", f"on_{day}") for day in _WEEKDAYS)
     prefix_postings = F.sum("postings").over(Window.partitionBy("debet_prefix"))
-    return routes.rows.select(
-        "route",
+    profiles = routes.rows.select(
+        F.col("debet_prefix").alias("route_from"),
+        F.col("credit_prefix").alias("route_to"),
         (F.col("postings") / prefix_postings).alias("route_share"),
-        F.expr(f"{mean} AS mean"),
-        F.expr(f"greatest({mean_square} - pow({mean}, 2), {_MIN_VARIANCE}) AS variance"),
-        F.expr(f"array({day_shares}) AS day_shares"),
+        mean("size").alias("mean"),
+        F.greatest(mean("square") - mean("size") ** 2, F.lit(_MIN_VARIANCE)).alias("variance"),
+        F.array(*map(mean, _WEEKDAYS)).alias("day_shares"),
     )
+    return broadcast_if_small(profiles, routes.count)

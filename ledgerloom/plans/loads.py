@@ -141,7 +141,7 @@ def landed_deliveries(
 
     def path(table: Table) -> str:
         base = f"{folder}/{table.name}"
-        return base if filesystem.exists(spark, base) else f"{base}.csv"
+        return base if filesystem.is_folder(spark, base) else f"{base}.csv"
 
     return [PathDelivery(table, spark, path(table)) for table in tables]
 

@@ -41,19 +41,14 @@ def refill_turnover_days(warehouse: Warehouse, ledger: Ledger, days: Iterable[da
         warehouse.replace_days(TURNOVER, rows, days)
 
 
-def fill_balances(
-    warehouse: Warehouse, ledger: Ledger, period: Period, turnover: DataFrame | None = None
-) -> None:
+def fill_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
     """Recompute the balances of `period`, after the seed and the period's turnover are stored.
 
     Consecutive periods give the same mart as one, so the daily run is this job for a single day.
-    Daily net debits given as `turnover` are used instead of the stored ones.
     """
     with audited(warehouse, BALANCES.full_name):
         opening = last_stored_balances(warehouse, ledger, period)
-        if turnover is None:
-            turnover = stored_net_debits(warehouse)
-        spans = carry_balances(ledger, period, opening, turnover)
+        spans = carry_balances(ledger, period, opening, stored_net_debits(warehouse))
         warehouse.replace_days(BALANCES, daily_balances(ledger, spans, period), period.days())
 
 

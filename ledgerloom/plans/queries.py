@@ -174,19 +174,12 @@ def late_postings_restatement(
     """The closed balances that change when the good lines of the posting extract are added."""
     warehouse, ledger = _open(spark, data_dir)
     _fill_marts(warehouse, ledger, period)
-    late = _late_postings(spark, data_dir)
+    extract = TableFolder(spark, data_dir).read(tables.POSTING_EXTRACT)
+    late = Staged(good_lines(extract, tables.POSTINGS).select(*tables.POSTINGS.columns)).rows
     amended = ledger.replacing(tables.POSTINGS, ledger.postings.unionByName(late))
     return restatements.restate_late_postings(warehouse, amended, late, period)
 
 
-def stale_turnover_days(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
-    """The stored days of turnover that are out of date once the posting extract is added."""
-    warehouse, ledger = _open(spark, data_dir)
-    marts.fill_turnover(warehouse, ledger, period)
-    postings = ledger.postings.unionByName(_late_postings(spark, data_dir))
-    return restatements.stale_days(warehouse, ledger.replacing(tables.POSTINGS, postings), period)
-
-
 def rate_correction_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored turnover that changes when the head office's corrected rates are loaded."""
     warehouse, ledger = _open(spark, data_dir)
@@ -213,11 +206,6 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Ledger]:
     return Warehouse.scratch(spark), Ledger.from_folder(spark, data_dir)
 
 
-def _late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    extract = TableFolder(spark, data_dir).read(tables.POSTING_EXTRACT)
-    return good_lines(extract, tables.POSTINGS).select(*tables.POSTINGS.columns)
-
-
 def _load_bundle(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse, source = Warehouse.scratch(spark), TableFolder(spark, data_dir)
     layers.take_over(warehouse, source, [table])

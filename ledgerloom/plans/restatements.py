@@ -1,12 +1,14 @@
 """Correcting closed days after their inputs changed, and listing what that changed."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import or_zero, total
+from ledgerloom.functions.bookkeeping import movement
+from ledgerloom.functions.money import difference, or_zero, total
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.balances import carry_balances, daily_balances
 from ledgerloom.marts.turnover import daily_turnover, native_turnover, with_rouble_turnover
@@ -16,15 +18,30 @@ from ledgerloom.operators.upsert import upsert_rows
 from ledgerloom.periods import Period, days_in, each_of
 from ledgerloom.plans.audit import audited
 from ledgerloom.plans.loads import apply_lines, screened, store
-from ledgerloom.plans.marts import (
-    fill_balances,
-    last_stored_balances,
-    refill_turnover_days,
-    stored_net_debits,
-)
+from ledgerloom.plans.marts import last_stored_balances, refill_turnover_days, stored_net_debits
+from ledgerloom.schema import MONEY
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.tables import ACCOUNTS, BALANCES, RATES, TURNOVER
+from ledgerloom.tables import BALANCES, RATES, TURNOVER
+
+
+def restate_late_postings(
+    warehouse: Warehouse, ledger: Ledger, late: DataFrame, period: Period
+) -> DataFrame:
+    """Bring the marts of `period` up to date with `late` postings, which `ledger` now includes.
+
+    Returns the changed balances, as `restate_days` does.
+    """
+    days = days_in(late.where(period.contains("oper_date")), "oper_date")
+    return restate_days(warehouse, ledger, days, period.end)
+
+
+def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> list[date]:
+    """Restate the `stale_days` and return them, since a reload does not say what it changed."""
+    days = days_in(stale_days(warehouse, ledger, period), "on_date")
+    if days:
+        restate_days(warehouse, ledger, days, period.end)
+    return days
 
 
 def stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
@@ -50,66 +67,59 @@ def stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFram
     )
 
 
-def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> list[date]:
-    """Rewrite the `stale_days` of turnover, and the balances from the first one on.
+def restate_days(
+    warehouse: Warehouse, ledger: Ledger, days: Sequence[date], last_day: date
+) -> DataFrame:
+    """Recompute the turnover of `days`, and the balances from the first of them to `last_day`.
 
-    A full refresh of the postings does not say which days it changed, so this job finds them and
-    returns them.
+    Returns the changed balances: `balance_before`, `balance_after` and `balance_after_rub`. The
+    turnover is stored last, so that a run that stopped finds the same changes again.
     """
-    days = days_in(stale_days(warehouse, ledger, period), "on_date")
+    onwards = Period(min(days, default=last_day), last_day)
+    with audited(warehouse, BALANCES.full_name):
+        spans = Staged(_restated_spans(warehouse, ledger, days, onwards)).rows
+        warehouse.replace_days(BALANCES, daily_balances(ledger, spans, onwards), onwards.days())
     if days:
-        # The turnover is stored last, so that a run that stopped finds the same days again.
-        onwards = Period(days[0], period.end)
-        fill_balances(warehouse, ledger, onwards, native_turnover(ledger.postings, onwards))
         refill_turnover_days(warehouse, ledger, days)
-    return days
-
-
-def restate_late_postings(
-    warehouse: Warehouse, ledger: Ledger, late: DataFrame, period: Period
-) -> DataFrame:
-    """Bring the marts of `period` up to date with `late` postings, which `ledger` now includes.
-
-    Only their days' turnover is recomputed, and only their accounts' balances from the first such
-    day on. Returns the changed balances: `balance_before`, `balance_after`, `balance_after_rub`.
-    """
-    account_days = native_turnover(late, period).select(*TURNOVER.key)
-    with Staged(account_days, days=F.collect_set("on_date")) as touched:
-        days = touched.metrics["days"]
-        if days:
-            refill_turnover_days(warehouse, ledger, days)
-        accounts = broadcast_if_small(touched.rows.select("account_rk").distinct(), touched.count)
-        onwards = Period(min(days, default=period.end), period.end)
-        changes = _restate_balances(warehouse, ledger, accounts, onwards)
-    return changes.selectExpr(
-        "on_date",
-        "account_rk",
+    changed = spans.where("balance_out != balance_before")
+    return daily_balances(ledger, changed, onwards).selectExpr(
+        *BALANCES.key,
         "balance_before",
         "balance_out AS balance_after",
         "balance_out_rub AS balance_after_rub",
     )
 
 
-def _restate_balances(
-    warehouse: Warehouse, ledger: Ledger, accounts: DataFrame, period: Period
+def _restated_spans(
+    warehouse: Warehouse, ledger: Ledger, days: Sequence[date], period: Period
 ) -> DataFrame:
-    def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(accounts, "account_rk", "left_semi")
+    """The balances with the postings of `days` as they are now, and `balance_before` as booked.
 
-    with audited(warehouse, BALANCES.full_name):
-        ledger = ledger.replacing(ACCOUNTS, affected(ledger.accounts.rows))
-        opening = affected(last_stored_balances(warehouse, ledger, period))
-        spans = carry_balances(ledger, period, opening, affected(stored_net_debits(warehouse)))
-        stored = affected(warehouse.read(BALANCES).where(period.contains("on_date")))
-        before = stored.selectExpr(*BALANCES.key, "balance_out AS balance_before")
-        after = daily_balances(ledger, spans, period).select(*BALANCES.columns)
-        changes = Staged(
-            after.join(before, list(BALANCES.key), "left").where(
-                "balance_out IS DISTINCT FROM balance_before"
-            )
-        ).rows
-        warehouse.merge(BALANCES, changes, partial(upsert_rows, key=BALANCES.key))
-    return changes
+    Both are carried side by side, which spares comparing two copies of the daily balances.
+    """
+    posted = native_turnover(ledger.postings.where(F.col("oper_date").isin(days)))
+    booked = stored_net_debits(warehouse).withColumnRenamed("net_debit", "booked")
+    due = F.when(F.col("on_date").isin(days), F.col("net_debit")).otherwise(F.col("booked"))
+    turnover = (
+        booked.where(period.contains("on_date"))
+        .join(posted, list(TURNOVER.key), "full")
+        .select(
+            *TURNOVER.key,
+            due.alias("net_debit"),
+            (or_zero(due) - or_zero("booked")).alias("unbooked"),
+        )
+    )
+    opening = last_stored_balances(warehouse, ledger, period)
+    by_day = Window.partitionBy("account_rk").orderBy("valid_from")
+    shift = F.sum(movement(or_zero("unbooked"))).over(by_day)
+    return carry_balances(ledger, period, opening, turnover).select(
+        "account_rk",
+        "valid_from",
+        "valid_to",
+        "currency_rk",
+        "balance_out",
+        difference(F.col("balance_out"), shift).cast(MONEY).alias("balance_before"),
+    )
 
 
 def restate_rates(warehouse: Warehouse, ledger: Ledger, corrections: Delivery) -> DataFrame:

@@ -68,6 +68,11 @@ class Table:
     def full_name(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def folder(self) -> str:
+        """Where the table's files lie within a warehouse."""
+        return f"{self.layer}/{self.stored_with or self.name}"
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def empty_files(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the zero-byte files that match a glob. Spark's scans skip such files."""
     system, location = _resolve(spark, pattern)

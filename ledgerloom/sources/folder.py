@@ -20,18 +20,22 @@ class TableFolder:
     path: str
 
     def read(self, table: Table) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(f"{self.path}/{self._entry(table)}")
+        rows = self.spark.read.schema(table.schema).parquet(self._location(table))
         return rows.selectExpr(*table.columns)
 
     def stream(self, table: Table, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The table as a stream, which also picks up part files that are added later."""
-        # A file stream takes a plain path for a folder. As a glob, it may match a single file too.
+        location = self._location(table)
+        if not filesystem.is_folder(self.spark, location):
+            # A file stream takes a plain path for a folder, but a glob may match a single file.
+            location = f"{self.path}/{table.name}[.]parquet"
         return (
             self.spark.readStream.schema(table.schema)
             .option("maxBytesPerTrigger", batch_bytes)
-            .parquet(f"{self.path}/{{{self._entry(table)}}}")
+            .parquet(location)
+            .selectExpr(*table.columns)
         )
 
-    def _entry(self, table: Table) -> str:
-        is_bare = filesystem.exists(self.spark, f"{self.path}/{table.name}")
-        return table.name if is_bare else f"{table.name}.parquet"
+    def _location(self, table: Table) -> str:
+        bare = f"{self.path}/{table.name}"
+        return bare if filesystem.is_folder(self.spark, bare) else f"{bare}.parquet"

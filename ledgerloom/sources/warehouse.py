@@ -58,6 +58,12 @@ class Warehouse:
                     self.spark.catalog.recoverPartitions(name)
             self._declared.add(table)
 
+    def find_partitions(self, table: Table) -> None:
+        """Register the partitions that were written through another table with the same files."""
+        name = self._open(table)
+        if filesystem.exists(self.spark, self._location(table)):
+            self.spark.catalog.recoverPartitions(name)
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is stored now. Read again after a write: the frame does not follow."""
         name = self._open(table)
@@ -134,10 +140,10 @@ class Warehouse:
         return self.identifier(table)
 
     def _location(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.stored_with or table.name}"
+        return f"{self.root}/{table.folder}"
 
     def _standby(self, table: Table) -> str:
-        return f"{self.root}/standby/{table.layer}/{table.name}"
+        return f"{self.root}/standby/{table.folder}"
 
     def _definition(self, table: Table) -> str:
         columns = ", ".join(f"{field.name} {field.type.simpleString()}" for field in table.fields)

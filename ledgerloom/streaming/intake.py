@@ -39,9 +39,14 @@ POSTING_QUARANTINE = POSTING_EXTRACT.extended(
     layer="ds",
     partitions=(BATCH_ID.name,),
 )
-# These two remember which delivery gave each row, so that an older one cannot overwrite it later.
-LIVE_SNAPSHOTS = SNAPSHOTS.extended("ft_balance_live", Field("line_no", BIGINT))
-LIVE_ACCOUNTS = ACCOUNTS.extended("md_account_live", Field("file_no", BIGINT))
+# The detail tables' own files, seen with one more column. It tells which delivery gave each row,
+# so that an older one cannot overwrite it later, and is null in rows that no stream has written.
+LIVE_SNAPSHOTS = SNAPSHOTS.extended(
+    "ft_balance_live", Field("line_no", BIGINT), stored_with=SNAPSHOTS.name
+)
+LIVE_ACCOUNTS = ACCOUNTS.extended(
+    "md_account_live", Field("file_no", BIGINT), stored_with=ACCOUNTS.name
+)
 
 # By default a file stream ignores files that are a week older than the newest one.
 _NEVER_TOO_OLD = "36500d"
@@ -68,26 +73,27 @@ def take_in_postings(runner: StreamRunner, lines: DataFrame) -> StreamingQuery:
     return runner.start(POSTING_INTAKE.name, lines, apply_batch)
 
 
-def upsert_balances(runner: StreamRunner, lines: DataFrame, initial: DataFrame) -> StreamingQuery:
-    """Keep the `initial` snapshots current. A key's highest good `line_no` wins, in any order."""
-    _initialise(runner, LIVE_SNAPSHOTS, initial, "line_no")
+def upsert_balances(runner: StreamRunner, lines: DataFrame) -> StreamingQuery:
+    """Keep the stored snapshots current. A key's highest good `line_no` wins, in any order."""
+    warehouse = runner.warehouse
+    warehouse.find_partitions(LIVE_SNAPSHOTS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        _upsert(runner.warehouse, LIVE_SNAPSHOTS, batch, order="line_no", version="line_no")
+        _upsert(warehouse, LIVE_SNAPSHOTS, batch, order="line_no", version="line_no")
+        warehouse.find_partitions(SNAPSHOTS)
 
     good = good_lines(lines, SNAPSHOTS).select(*LIVE_SNAPSHOTS.columns)
     return runner.start(LIVE_SNAPSHOTS.name, good, apply_batch)
 
 
-def watch_account_files(runner: StreamRunner, folder: str, initial: DataFrame) -> StreamingQuery:
-    """Keep the `initial` accounts current from the `.csv` files that are moved into `folder`.
+def watch_account_files(runner: StreamRunner, folder: str) -> StreamingQuery:
+    """Keep the stored accounts current from the `.csv` files that are moved into `folder`.
 
     Each file is validated, upserted or refused, and logged once. A key's last line in the file with
     the highest number wins, whenever it comes. A file's number is the one that its name starts
     with, as in `1042_accounts.csv`, or else its modification time.
     """
     warehouse, spark = runner.warehouse, runner.warehouse.spark
-    _initialise(runner, LIVE_ACCOUNTS, initial, "file_no")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         files = union_all([batch, _empty_files(spark, folder)]).withColumn("file_no", _file_no())
@@ -130,11 +136,6 @@ def _not_yet_logged(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return files.join(logged, same_outcome, "left_anti")
 
 
-def _initialise(runner: StreamRunner, table: Table, initial: DataFrame, version: str) -> None:
-    if not runner.has_started(table.name):
-        runner.warehouse.overwrite(table, initial.withColumn(version, F.lit(None)))
-
-
 def _upsert(warehouse: Warehouse, table: Table, lines: DataFrame, order: str, version: str) -> None:
     combine = partial(upsert_newer, key=table.key, version=version)
     with Staged(last_per_key(lines, table.key, order)) as winners:

@@ -1,6 +1,7 @@
 """The streams as ready-made queries over a folder of input tables.
 
-Each streams its input into a scratch warehouse until none is left, and returns the stored table.
+Each streams its input into the warehouse of a `runner` and returns the stored table when the stream
+ends. The default runner uses a scratch warehouse and stops when no input is left.
 """
 
 from datetime import date
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.defaults import QUARTER
 from ledgerloom.ledger import Ledger
+from ledgerloom.plans.layers import take_over
 from ledgerloom.schema import ADDEND, TOTAL
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.sources.warehouse import Warehouse
@@ -18,42 +20,53 @@ from ledgerloom.streaming import alerts, intake, totals
 from ledgerloom.streaming.runner import StreamRunner
 
 
-def stream_posting_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_posting_intake(
+    spark: SparkSession, data_dir: str, runner: StreamRunner | None = None
+) -> DataFrame:
     """The good lines of the posting extract, typed and with their lateness."""
-    runner, source = _open(spark, data_dir)
+    runner, source = _open(spark, data_dir, runner)
     intake.take_in_postings(runner, source.stream(tables.POSTING_EXTRACT)).awaitTermination()
     return runner.warehouse.read(intake.POSTING_INTAKE).drop("batch_id")
 
 
-def stream_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_balance_upsert(
+    spark: SparkSession, data_dir: str, runner: StreamRunner | None = None
+) -> DataFrame:
     """The snapshot table after the stream of balance lines."""
-    runner, source = _open(spark, data_dir)
-    lines, initial = source.stream(tables.BALANCE_EXTRACT), source.read(tables.SNAPSHOTS)
-    intake.upsert_balances(runner, lines, initial).awaitTermination()
+    runner, source = _open(spark, data_dir, runner)
+    take_over(runner.warehouse, source, [tables.SNAPSHOTS])
+    intake.upsert_balances(runner, source.stream(tables.BALANCE_EXTRACT)).awaitTermination()
     return runner.warehouse.read(intake.LIVE_SNAPSHOTS)
 
 
-def stream_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_turnover(
+    spark: SparkSession, data_dir: str, runner: StreamRunner | None = None
+) -> DataFrame:
     """The turnover mart after the stream of postings."""
-    runner, source = _open(spark, data_dir)
+    runner, source = _open(spark, data_dir, runner)
     postings, ledger = source.stream(tables.POSTINGS), Ledger(source.read)
     totals.maintain_turnover(runner, postings, ledger).awaitTermination()
     return runner.warehouse.read(tables.TURNOVER)
 
 
 def stream_account_balance(
-    spark: SparkSession, data_dir: str, opening_day: date = QUARTER.eve
+    spark: SparkSession,
+    data_dir: str,
+    runner: StreamRunner | None = None,
+    opening_day: date = QUARTER.eve,
 ) -> DataFrame:
     """Every account's current balance after the stream of postings."""
-    runner, source = _open(spark, data_dir)
+    runner, source = _open(spark, data_dir, runner)
     postings, ledger = source.stream(tables.POSTINGS), Ledger(source.read)
     totals.maintain_balances(runner, postings, ledger, opening_day).awaitTermination()
     return runner.warehouse.read(totals.LIVE_BALANCES).drop("batch_id", "bucket")
 
 
-def stream_ledger_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_turnover(
+    spark: SparkSession, data_dir: str, runner: StreamRunner | None = None
+) -> DataFrame:
     """Month-to-date turnover per ledger account after the stream of postings."""
-    runner, source = _open(spark, data_dir)
+    runner, source = _open(spark, data_dir, runner)
     postings, ledger = source.stream(tables.POSTINGS), Ledger(source.read)
     totals.maintain_ledger_turnover(runner, postings, ledger).awaitTermination()
     table = totals.LIVE_LEDGER_TURNOVER
@@ -61,19 +74,25 @@ def stream_ledger_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.warehouse.read(table).withColumns(sums).drop("batch_id")
 
 
-def stream_reversal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reversal_alerts(
+    spark: SparkSession, data_dir: str, runner: StreamRunner | None = None
+) -> DataFrame:
     """The alerts for postings that were mirrored within a week."""
-    runner, source = _open(spark, data_dir)
+    runner, source = _open(spark, data_dir, runner)
     alerts.alert_on_reversals(runner, source.stream(tables.POSTINGS)).awaitTermination()
     return runner.warehouse.read(alerts.REVERSAL_ALERTS).drop("batch_id")
 
 
-def stream_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_failures(
+    spark: SparkSession, data_dir: str, runner: StreamRunner | None = None
+) -> DataFrame:
     """The hours in which attempts on one table failed more than once."""
-    runner, source = _open(spark, data_dir)
+    runner, source = _open(spark, data_dir, runner)
     alerts.alert_on_load_failures(runner, source.stream(tables.LOG_HISTORY)).awaitTermination()
     return runner.warehouse.read(alerts.FAILURE_WINDOWS)
 
 
-def _open(spark: SparkSession, data_dir: str) -> tuple[StreamRunner, TableFolder]:
-    return StreamRunner(Warehouse.scratch(spark)), TableFolder(spark, data_dir)
+def _open(
+    spark: SparkSession, data_dir: str, runner: StreamRunner | None
+) -> tuple[StreamRunner, TableFolder]:
+    return runner or StreamRunner(Warehouse.scratch(spark)), TableFolder(spark, data_dir)

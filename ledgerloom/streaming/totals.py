@@ -75,6 +75,7 @@ def maintain_turnover(runner: StreamRunner, postings: DataFrame, ledger: Ledger)
 
     Each micro-batch stores its own native sums. The days that it touches are then summed again from
     all their increments and converted, so roubles are rounded once, exactly as in a batch run.
+    The stream must therefore carry all postings of its days.
     """
     warehouse = runner.warehouse
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerloom import Warehouse
-from ledgerloom.operators.skew import TASK_ROWS_SETTING
 from tests.support.awkward_ledger import write_awkward_ledger
+from tests.support.plans import AS_IF_LARGE
 
 # Less fixed cost per query. None of these settings changes a result.
 _QUICK_ON_SMALL_INPUT = {
@@ -84,10 +84,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Make small inputs take the paths of large ones: no broadcasts, and hot keys split up."""
-    configure(TASK_ROWS_SETTING, "1")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -1,4 +1,4 @@
-"""Reading physical plans."""
+"""Steering and reading physical plans."""
 
 import io
 import re
@@ -6,6 +6,15 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.operators.skew import TASK_ROWS_SETTING
+
+# Small inputs take the paths of large ones: no broadcasts, no merged partitions, hot keys split up.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    TASK_ROWS_SETTING: "1",
+}
+
 _UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas"
     r"|Window .*\n.*Sort .*\n(.*ShuffleQueryStage.*\n)?.*Exchange SinglePartition"

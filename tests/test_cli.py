@@ -24,11 +24,22 @@ def land_worked_example(folder: Path) -> None:
         (folder / f"{table.name}.csv").write_text("\n".join(lines), encoding="utf-8")
 
 
-def test_the_command_line_closes_a_month_from_files_and_reruns_its_steps(warehouse, tmp_path):
-    def run(*arguments):
-        location = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
-        cli.main([*location, *map(str, arguments)])
+@pytest.fixture
+def run(warehouse):
+    location = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    return lambda *arguments: cli.main([*location, *map(str, arguments)])
 
+
+@pytest.fixture
+def detail_layer(spark, warehouse):
+    """The folder of a detail layer that holds the worked example."""
+    for name, rows in worked_example.TABLES.items():
+        table = getattr(tables, name.upper())
+        warehouse.overwrite(table, frame(spark, table, rows))
+    return f"{warehouse.root}/ds"
+
+
+def test_a_month_is_closed_from_files_and_its_steps_can_be_rerun(run, warehouse, tmp_path):
     land_worked_example(tmp_path)
     run("close", tmp_path, "2018-02-01", tmp_path / "exports")
     assert_same_rows(warehouse.read(FORM_COPY), typed(FORM, worked_example.FORM))
@@ -46,13 +57,26 @@ def test_the_command_line_closes_a_month_from_files_and_reruns_its_steps(warehou
     assert {table: in_order(warehouse.read(table)) for table in before} == before
 
 
-def test_a_query_runs_on_a_warehouse_for_a_chosen_period(spark, warehouse, tmp_path):
-    for name, rows in worked_example.TABLES.items():
-        table = getattr(tables, name.upper())
-        warehouse.overwrite(table, frame(spark, table, rows))
+def test_a_stream_resumes_with_the_postings_added_since(spark, run, warehouse, detail_layer):
+    run("stream", "turnover", detail_layer)
+    warehouse.append(tables.POSTINGS, frame(spark, tables.POSTINGS, [("2018-01-02", 1, 2, 60, 1)]))
+    run("stream", "turnover", detail_layer)
+    dollars = warehouse.read(TURNOVER).where("account_rk = 2")
+    assert_same_rows(dollars, typed(TURNOVER, [("2018-01-02", 2, None, None, 3, 180)]))
+
+
+def test_watched_account_files_reach_the_account_table(run, warehouse, tmp_path):
+    land_worked_example(tmp_path)
+    run("watch", tmp_path)
+    expected = typed(tables.ACCOUNTS, worked_example.ACCOUNTS)
+    assert_same_rows(warehouse.read(tables.ACCOUNTS), expected)
+    assert sorted(status for _, status in logged(warehouse)) == ["FAILED"] * 5 + ["SUCCESS"]
+
+
+def test_a_query_runs_on_a_warehouse_for_a_chosen_period(spark, detail_layer, tmp_path):
     output = str(tmp_path / "result")
     options = ["--period", "2018-01-01", "2018-01-02", "--output", output]
-    cli.main(["query", "average_daily_balance", f"{warehouse.root}/ds", *options])
+    cli.main(["query", "average_daily_balance", detail_layer, *options])
 
     means = spark.read.parquet(output).select("account_rk", "avg_balance")
     assert_same_rows(means, [(1, 1040.0), (2, 11.0), (3, 600.0), (4, 0.0)])

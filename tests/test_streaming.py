@@ -83,9 +83,12 @@ def test_every_posting_line_is_taken_in_or_quarantined_once(warehouse, awkward_d
     assert_same_rows(quarantine.drop("reason", "batch_id"), typed(tables.POSTING_EXTRACT, bad))
 
 
-def test_the_highest_balance_line_wins(ledger, feed, expect):
-    feed(tables.BALANCE_EXTRACT, intake.upsert_balances, ledger.snapshots)
+def test_the_highest_balance_line_wins(warehouse, ledger, feed, expect):
+    warehouse.overwrite(tables.SNAPSHOTS, ledger.snapshots)
+    feed(tables.BALANCE_EXTRACT, intake.upsert_balances)
     expect(intake.LIVE_SNAPSHOTS, "stream_balance_upsert")
+    live = warehouse.read(intake.LIVE_SNAPSHOTS).drop("line_no")
+    assert_same_rows(warehouse.read(tables.SNAPSHOTS), live)
 
 
 def test_turnover(ledger, feed, expect):
@@ -121,8 +124,9 @@ def test_each_account_file_is_applied_and_logged_once(warehouse, ledger, awkward
             Path(tmp_path, f"{file_no}_new accounts.csv").write_bytes(content)
 
     def start(runner):
-        return intake.watch_account_files(runner, str(tmp_path), ledger.accounts.rows)
+        return intake.watch_account_files(runner, str(tmp_path))
 
+    warehouse.overwrite(tables.ACCOUNTS, ledger.accounts.rows)
     run_through_a_crash(warehouse, list(files.items()), land, start)
 
     readings = {no: file_model.read_file(content, tables.ACCOUNTS) for no, content in files.items()}
@@ -130,6 +134,7 @@ def test_each_account_file_is_applied_and_logged_once(warehouse, ledger, awkward
     rows = read_table(awkward_dir, tables.ACCOUNTS) + updates
     expected = {(row["data_actual_date"], row["account_rk"]): row for row in rows}.values()
     assert_same_rows(warehouse.read(intake.LIVE_ACCOUNTS), typed(intake.LIVE_ACCOUNTS, expected))
+    assert_same_rows(warehouse.read(tables.ACCOUNTS), typed(tables.ACCOUNTS, expected))
     assert_same_rows(
         warehouse.read(tables.LOG_DETAIL).select("file_no", "file_name", "status"),
         [
