@@ -9,19 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.ledger import Ledger
+from ledgerloom.marts.form_differences import changed_lines
 from ledgerloom.periods import Period
 from ledgerloom.plans import as_written, close, form_files, layers, loads, marts, restatements
 from ledgerloom.queries import all_queries
+from ledgerloom.sources.database import Database
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.intake import watch_account_files
 from ledgerloom.streaming.runner import StreamRunner
-from ledgerloom.tables import DETAIL_TABLES
+from ledgerloom.tables import CORE_TABLES, DETAIL_TABLES, FORM, FORM_COPY
 
 # In ANSI mode an amount that is too large is an error rather than a silent null.
 _DEFAULT_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.ui.enabled": "false"}
 _QUERY_DAYS = ("day", "opening_day", "report_date")
+_TABLES_BY_NAME = {table.name: table for table in CORE_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -91,13 +94,19 @@ def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
             method.fill_balances(warehouse, ledger, _period(options))
         case "refresh":
             for day in restatements.refresh_stale_days(warehouse, ledger, _period(options)):
-                print(day)
+                print(f"restated {day}")
+            restatements.restate_forms(warehouse, ledger, options.start).show(truncate=False)
         case "form101":
             method.fill_form101(warehouse, ledger, options.report_dates)
         case "export":
             print(form_files.export_form(warehouse, options.exports))
         case "import":
             form_files.import_form(warehouse, options.file)
+        case "compare":
+            changed_lines(warehouse.read(FORM), warehouse.read(FORM_COPY)).show(truncate=False)
+        case "publish":
+            rows = warehouse.read(_TABLES_BY_NAME[options.table])
+            Database(warehouse.spark, options.url).replace_table(options.table, rows)
         case "close":
             deliveries = _deliveries(warehouse, options)
             print(close.close_month(warehouse, deliveries, options.report_date, options.exports))
@@ -152,11 +161,15 @@ def _parser() -> argparse.ArgumentParser:
     seed.add_argument("day", type=day)
     command("turnover", parents=[ranged, method], help="recompute days of the turnover mart")
     command("balances", parents=[ranged, method], help="recompute days of the balance mart")
-    command("refresh", parents=[ranged], help="bring both marts up to date with reloaded postings")
+    command("refresh", parents=[ranged], help="restate marts and forms after reloading postings")
     form = command("form101", parents=[method], help="store the form of the month before each date")
     form.add_argument("report_dates", type=day, nargs="+")
     command("export", help="write all stored forms to one file").add_argument("exports")
     command("import", help="load an exported file into the copy table").add_argument("file")
+    command("compare", help="show the lines in which the copy table differs from the form")
+    publish = command("publish", help="copy a table to a relational database")
+    publish.add_argument("table", choices=_TABLES_BY_NAME)
+    publish.add_argument("url", help="JDBC address of the database")
     month = command("close", parents=[landed], help="load, calculate, export and import a month")
     month.add_argument("report_date", type=day)
     month.add_argument("exports", help="folder for the exported form")

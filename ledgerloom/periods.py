@@ -74,6 +74,11 @@ def days_in(rows: DataFrame, column: str) -> list[date]:
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 
 
+def months_of(days: Iterable[date]) -> list[date]:
+    """The first days of the months in which the given days lie."""
+    return sorted({day.replace(day=1) for day in days})
+
+
 def each_of(days: Iterable[date]) -> Column:
     """Generator: repeats a row for each of the given days."""
     listed = ", ".join(f"'{day}'" for day in days)

@@ -30,5 +30,4 @@ def fill_form101(warehouse: Warehouse, ledger: Ledger, report_dates: Iterable[da
     """The multiplied sums outgrow the ordinary form's columns, so they have a wider table."""
     with audited(warehouse, FORM_AS_WRITTEN.full_name):
         for period in map(Period.reported_on, report_dates):
-            rows = as_written.form101(ledger, period)
-            warehouse.replace_partitions(FORM_AS_WRITTEN, rows, [(period.start, period.end)])
+            warehouse.replace_periods(FORM_AS_WRITTEN, as_written.form101(ledger, period), [period])

@@ -91,5 +91,4 @@ def fill_form101(
     with audited(warehouse, FORM.full_name):
         if facts is None:
             facts = facts_from_marts(warehouse.read(TURNOVER), warehouse.read(BALANCES), periods)
-        rows = form101(ledger, periods, facts)
-        warehouse.replace_partitions(FORM, rows, [(p.start, p.end) for p in periods])
+        warehouse.replace_periods(FORM, form101(ledger, periods, facts), periods)

@@ -6,11 +6,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.bookkeeping import movement
 from ledgerloom.functions.money import difference, or_zero, total
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.balances import carry_balances, daily_balances
+from ledgerloom.marts.form101 import facts_from_marts, form101
+from ledgerloom.marts.form_differences import changed_lines
 from ledgerloom.marts.turnover import daily_turnover, native_turnover, with_rouble_turnover
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.operators.staging import Staged
@@ -19,28 +22,36 @@ from ledgerloom.periods import Period, days_in, each_of
 from ledgerloom.plans.audit import audited
 from ledgerloom.plans.loads import apply_lines, screened, store
 from ledgerloom.plans.marts import last_stored_balances, refill_turnover_days, stored_net_debits
-from ledgerloom.schema import MONEY
+from ledgerloom.schema import BIGINT, DATE, MONEY
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.tables import BALANCES, RATES, TURNOVER
+from ledgerloom.tables import BALANCES, FORM, RATES, TURNOVER
+
+BALANCE_CHANGES = (
+    StructType()
+    .add("on_date", DATE)
+    .add("account_rk", BIGINT)
+    .add("balance_before", MONEY)
+    .add("balance_after", MONEY)
+    .add("balance_after_rub", MONEY)
+)
 
 
 def restate_late_postings(
     warehouse: Warehouse, ledger: Ledger, late: DataFrame, period: Period
 ) -> DataFrame:
-    """Bring the marts of `period` up to date with `late` postings, which `ledger` now includes.
+    """Bring the marts up to date with the `late` postings of `period`, now part of `ledger`.
 
     Returns the changed balances, as `restate_days` does.
     """
     days = days_in(late.where(period.contains("oper_date")), "oper_date")
-    return restate_days(warehouse, ledger, days, period.end)
+    return restate_days(warehouse, ledger, days)
 
 
 def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> list[date]:
     """Restate the `stale_days` and return them, since a reload does not say what it changed."""
     days = days_in(stale_days(warehouse, ledger, period), "on_date")
-    if days:
-        restate_days(warehouse, ledger, days, period.end)
+    restate_days(warehouse, ledger, days)
     return days
 
 
@@ -67,27 +78,30 @@ def stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFram
     )
 
 
-def restate_days(
-    warehouse: Warehouse, ledger: Ledger, days: Sequence[date], last_day: date
-) -> DataFrame:
-    """Recompute the turnover of `days`, and the balances from the first of them to `last_day`.
+def restate_days(warehouse: Warehouse, ledger: Ledger, days: Sequence[date]) -> DataFrame:
+    """Recompute the turnover of `days`, and all stored balances from the first of them on.
 
-    Returns the changed balances: `balance_before`, `balance_after` and `balance_after_rub`. The
-    turnover is stored last, so that a run that stopped finds the same changes again.
+    Returns the balances that changed, before and after. The turnover is stored last, so that a run
+    that stopped finds the same changes again.
     """
-    onwards = Period(min(days, default=last_day), last_day)
+    changes = warehouse.spark.createDataFrame([], BALANCE_CHANGES)
+    if not days:
+        return changes
+    if affected := [day for day in warehouse.days(BALANCES) if day >= min(days)]:
+        changes = _restate_balances(warehouse, ledger, days, Period(affected[0], affected[-1]))
+    refill_turnover_days(warehouse, ledger, days)
+    return changes
+
+
+def _restate_balances(
+    warehouse: Warehouse, ledger: Ledger, days: Sequence[date], period: Period
+) -> DataFrame:
     with audited(warehouse, BALANCES.full_name):
-        spans = Staged(_restated_spans(warehouse, ledger, days, onwards)).rows
-        warehouse.replace_days(BALANCES, daily_balances(ledger, spans, onwards), onwards.days())
-    if days:
-        refill_turnover_days(warehouse, ledger, days)
-    changed = spans.where("balance_out != balance_before")
-    return daily_balances(ledger, changed, onwards).selectExpr(
-        *BALANCES.key,
-        "balance_before",
-        "balance_out AS balance_after",
-        "balance_out_rub AS balance_after_rub",
-    )
+        spans = Staged(_restated_spans(warehouse, ledger, days, period)).rows
+        warehouse.replace_days(BALANCES, daily_balances(ledger, spans, period), period.days())
+    changed = daily_balances(ledger, spans.where("balance_out != balance_before"), period)
+    renamed = {"balance_out": "balance_after", "balance_out_rub": "balance_after_rub"}
+    return changed.withColumnsRenamed(renamed).select(*BALANCE_CHANGES.names)
 
 
 def _restated_spans(
@@ -122,6 +136,22 @@ def _restated_spans(
     )
 
 
+def restate_forms(warehouse: Warehouse, ledger: Ledger, since: date) -> DataFrame:
+    """Recompute the stored forms that end on or after `since` from the restated marts.
+
+    Returns the lines that changed, with the change in each amount, as an amended filing needs them.
+    """
+    periods = [period for period in warehouse.periods(FORM) if period.end >= since]
+    filed = warehouse.read(FORM).where(F.col("to_date") >= since)
+    if not periods:
+        return changed_lines(filed, filed)
+    facts = facts_from_marts(warehouse.read(TURNOVER), warehouse.read(BALANCES), periods)
+    with audited(warehouse, FORM.full_name), Staged(form101(ledger, periods, facts)) as due:
+        changes = Staged(changed_lines(filed, due.rows)).rows
+        warehouse.replace_periods(FORM, due.rows, periods)
+    return changes
+
+
 def restate_rates(warehouse: Warehouse, ledger: Ledger, corrections: Delivery) -> DataFrame:
     """Load corrected rates into the stored rate table and revalue the turnover that they affect.
 

@@ -8,6 +8,7 @@ from ledgerloom.functions.money import or_zero, total
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.balances import balances_on
 from ledgerloom.marts.form101 import account_figures, account_lines, facts_from_sources
+from ledgerloom.marts.form_differences import subtract_forms
 from ledgerloom.marts.turnover import native_turnover
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.operators.staging import Staged
@@ -84,17 +85,6 @@ def reclassifications(ledger: Ledger, period: Period) -> DataFrame:
 
 def method_differences(corrected: DataFrame, as_written: DataFrame) -> DataFrame:
     """Per line of either form of one period, the legacy totals minus the corrected ones."""
-
-    def signed(form: DataFrame, name: str, sign: str) -> DataFrame:
-        totals = (f"{sign}{measure}_total AS {measure}" for measure in FORM_MEASURES)
-        return form.selectExpr(*FORM_LINE, f"'{name}_only' AS presence", *totals)
-
-    return (
-        signed(as_written, "as_written", "+")
-        .unionByName(signed(corrected, "corrected", "-"))
-        .groupBy(*FORM_LINE)
-        .agg(
-            F.expr("if(count(*) = 2, 'both', min(presence)) AS presence"),
-            *(total(measure).alias(f"{measure}_diff") for measure in FORM_MEASURES),
-        )
-    )
+    totals = (f"{measure}_total AS {measure}_diff" for measure in FORM_MEASURES)
+    differences = subtract_forms(corrected, as_written, names=("corrected", "as_written"))
+    return differences.selectExpr(*FORM_LINE, "presence", *totals)

@@ -62,7 +62,7 @@ class Table:
     full_refresh: bool = False
     date_layout: DateLayout = DateLayout.YEAR_FIRST
     null_words: bool = True
-    stored_with: str | None = None
+    stored_with: Table | None = None
 
     @property
     def full_name(self) -> str:
@@ -71,7 +71,7 @@ class Table:
     @property
     def folder(self) -> str:
         """Where the table's files lie within a warehouse."""
-        return f"{self.layer}/{self.stored_with or self.name}"
+        return f"{self.layer}/{(self.stored_with or self).name}"
 
     @property
     def columns(self) -> list[str]:
@@ -88,3 +88,7 @@ class Table:
     def extended(self, name: str, *fields: Field, **changes: object) -> Table:
         """A table like this one under another name, with more fields."""
         return replace(self, name=name, fields=self.fields + fields, **changes)
+
+    def overlaid(self, name: str, *fields: Field) -> Table:
+        """This table's own files under another name, with more fields that it leaves null."""
+        return self.extended(name, *fields, stored_with=self)

@@ -65,9 +65,13 @@ class Database:
 
 
 def _text_column_types(rows: DataFrame) -> str:
-    """VARCHARs that hold every value in any unit of length, where Spark would create CLOBs."""
+    """VARCHARs that hold every value in any unit of length, where Spark would create CLOBs.
+
+    A column with nulls keeps Spark's own type, since Spark binds a null as that type.
+    """
     names = [column.name for column in rows.schema if column.dataType == TEXT]
     if not names:
         return ""
-    widths = rows.agg(*(F.max(F.octet_length(name)) for name in names)).first()
-    return ", ".join(f"{name} VARCHAR({width or 1})" for name, width in zip(names, widths))
+    longest = (F.when(F.count(n) == F.count("*"), F.max(F.octet_length(n))) for n in names)
+    widths = rows.agg(*longest).first()
+    return ", ".join(f"{name} VARCHAR({width})" for name, width in zip(names, widths) if width)

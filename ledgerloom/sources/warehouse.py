@@ -7,7 +7,7 @@ after a failure with the same outcome.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from threading import Lock
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.staging import new_scratch_folder
+from ledgerloom.periods import Period
 from ledgerloom.schema import Table
 from ledgerloom.sources import filesystem
 
@@ -52,23 +53,17 @@ class Warehouse:
                 f" LOCATION {_quoted(f'{self.root}/{table.layer}')}"
             )
             if not self.spark.catalog.tableExists(name):
-                has_files = filesystem.exists(self.spark, self._location(table))
                 self.spark.sql(self._definition(table))
-                if has_files and table.partitions:
-                    self.spark.catalog.recoverPartitions(name)
+                self._find_partitions(table)
             self._declared.add(table)
 
-    def find_partitions(self, table: Table) -> None:
-        """Register the partitions that were written through another table with the same files."""
-        name = self._open(table)
-        if filesystem.exists(self.spark, self._location(table)):
-            self.spark.catalog.recoverPartitions(name)
-
     def read(self, table: Table) -> DataFrame:
         """The table as it is stored now. Read again after a write: the frame does not follow."""
         name = self._open(table)
         if not table.partitions:
             self._finish_interrupted_merge(table)
+        elif table.stored_with:
+            self._find_partitions(table)
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name).select(*table.columns)
 
@@ -76,6 +71,11 @@ class Warehouse:
         """The stored days of a table that is partitioned by day, from the catalog alone."""
         return sorted(date.fromisoformat(day) for (day,) in self._partitions(table))
 
+    def periods(self, table: Table) -> list[Period]:
+        """The stored periods of a table that is partitioned by their first and last day."""
+        bounds = sorted(self._partitions(table))
+        return [Period(date.fromisoformat(start), date.fromisoformat(end)) for start, end in bounds]
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._insert(table, _arranged(table, rows), overwrite=False)
 
@@ -89,6 +89,9 @@ class Warehouse:
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
         self.replace_partitions(table, rows, [(day,) for day in days])
 
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Iterable[Period]) -> None:
+        self.replace_partitions(table, rows, [(period.start, period.end) for period in periods])
+
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Iterable[Sequence[object]] = ()
     ) -> None:
@@ -116,22 +119,24 @@ class Warehouse:
         table: Table,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        touched: Collection[object] | None = None,
     ) -> None:
         """Store `combine(stored, changes)`, which may add and alter rows but not drop any.
 
-        Only the partitions that `changes` fall into are read and rewritten. An unpartitioned table
-        is first written to a standby folder, from which an interrupted overwrite is completed.
+        Only the partitions that `changes` fall into are read and rewritten; a caller that knows
+        their values passes them as `touched`. An unpartitioned table is first written to a standby
+        folder, from which an interrupted overwrite is completed.
         """
-        stored = self.read(table)
         if not table.partitions:
-            merged = _arranged(table, combine(stored, changes))
+            merged = _arranged(table, combine(self.read(table), changes))
             merged.write.mode("overwrite").parquet(self._standby(table))
             self._publish_standby(table)
             return
         (column,) = table.partitions
-        touched = changes.agg(F.collect_set(column)).first()[0]
+        if touched is None:
+            touched = changes.agg(F.collect_set(column)).first()[0]
         if touched:
-            affected = stored.where(F.col(column).isin(touched))
+            affected = self.read(table).where(F.col(column).isin(*touched))
             self.replace_partitions(table, combine(affected, changes))
 
     def _open(self, table: Table) -> str:
@@ -162,6 +167,14 @@ class Warehouse:
 
     def _insert(self, table: Table, arranged: DataFrame, overwrite: bool) -> None:
         arranged.write.insertInto(self._open(table), overwrite=overwrite)
+        if table.partitions and table.stored_with:
+            self._open(table.stored_with)
+            self._find_partitions(table.stored_with)
+
+    def _find_partitions(self, table: Table) -> None:
+        """Register the partitions that an earlier catalog, or a table sharing the files, wrote."""
+        if table.partitions and filesystem.exists(self.spark, self._location(table)):
+            self.spark.catalog.recoverPartitions(self.identifier(table))
 
     def _clear(self, table: Table, partition: Partition) -> None:
         name = self.identifier(table)

@@ -11,9 +11,9 @@ from ledgerloom.controls.reversals import MIRROR, mirrored_unless, reversible
 from ledgerloom.functions.bookkeeping import month_start
 from ledgerloom.operators.staging import Staged
 from ledgerloom.operators.upsert import upsert_rows
-from ledgerloom.periods import days_in
+from ledgerloom.periods import days_in, months_of
 from ledgerloom.schema import BIGINT, DATE, TEXT, TIMESTAMP, Field, Table
-from ledgerloom.streaming.runner import BATCH_ID, MONTH_START, StreamRunner, on_days, with_batch_id
+from ledgerloom.streaming.runner import BATCH_ID, MONTH_START, StreamRunner, with_batch_id
 from ledgerloom.tables import FAILED, POSTINGS
 
 # Every distinct posting that could take part in a reversal, under the micro-batch that brought it.
@@ -56,7 +56,8 @@ def alert_on_reversals(runner: StreamRunner, postings: DataFrame, days: int = 7)
         nearby = {day + timedelta(days=gap) for day in batch_days for gap in range(-days, days + 1)}
 
         def seen() -> DataFrame:
-            return on_days(warehouse.read(SEEN_POSTINGS), "oper_date", nearby)
+            in_months = F.col(MONTH_START.name).isin(months_of(nearby))
+            return warehouse.read(SEEN_POSTINGS).where(in_months & F.col("oper_date").isin(nearby))
 
         earlier = seen().where(F.col("batch_id") < batch_id)
         fresh = batch.distinct().join(earlier, POSTINGS.columns, "left_anti")

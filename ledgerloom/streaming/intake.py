@@ -41,12 +41,8 @@ POSTING_QUARANTINE = POSTING_EXTRACT.extended(
 )
 # The detail tables' own files, seen with one more column. It tells which delivery gave each row,
 # so that an older one cannot overwrite it later, and is null in rows that no stream has written.
-LIVE_SNAPSHOTS = SNAPSHOTS.extended(
-    "ft_balance_live", Field("line_no", BIGINT), stored_with=SNAPSHOTS.name
-)
-LIVE_ACCOUNTS = ACCOUNTS.extended(
-    "md_account_live", Field("file_no", BIGINT), stored_with=ACCOUNTS.name
-)
+LIVE_SNAPSHOTS = SNAPSHOTS.overlaid("ft_balance_live", Field("line_no", BIGINT))
+LIVE_ACCOUNTS = ACCOUNTS.overlaid("md_account_live", Field("file_no", BIGINT))
 
 # By default a file stream ignores files that are a week older than the newest one.
 _NEVER_TOO_OLD = "36500d"
@@ -75,12 +71,9 @@ def take_in_postings(runner: StreamRunner, lines: DataFrame) -> StreamingQuery:
 
 def upsert_balances(runner: StreamRunner, lines: DataFrame) -> StreamingQuery:
     """Keep the stored snapshots current. A key's highest good `line_no` wins, in any order."""
-    warehouse = runner.warehouse
-    warehouse.find_partitions(LIVE_SNAPSHOTS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        _upsert(warehouse, LIVE_SNAPSHOTS, batch, order="line_no", version="line_no")
-        warehouse.find_partitions(SNAPSHOTS)
+        _upsert(runner.warehouse, LIVE_SNAPSHOTS, batch, order="line_no", version="line_no")
 
     good = good_lines(lines, SNAPSHOTS).select(*LIVE_SNAPSHOTS.columns)
     return runner.start(LIVE_SNAPSHOTS.name, good, apply_batch)

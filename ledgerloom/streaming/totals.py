@@ -17,27 +17,17 @@ from ledgerloom.functions.bookkeeping import (
 from ledgerloom.functions.money import or_zero, to_roubles
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.turnover import native_turnover, posting_legs, with_rouble_turnover
-from ledgerloom.operators.staging import Staged
 from ledgerloom.operators.upsert import accumulate
-from ledgerloom.periods import days_in
+from ledgerloom.periods import days_in, months_of
 from ledgerloom.schema import ADDEND, BIGINT, DATE, INT, MONEY, TEXT, Field, Table
-from ledgerloom.streaming.runner import BATCH_ID, MONTH_START, StreamRunner, on_days, with_batch_id
+from ledgerloom.streaming.runner import BATCH_ID, MONTH_START, StreamRunner, with_batch_id
 from ledgerloom.tables import CURRENCY_CLASSES, TURNOVER
 
-TURNOVER_INCREMENTS = Table(
-    "dm",
-    "dm_account_turnover_increments",
-    (
-        Field("on_date", DATE),
-        Field("account_rk", BIGINT),
-        Field("credit_amount", ADDEND),
-        Field("debet_amount", ADDEND),
-        MONTH_START,
-        BATCH_ID,
-    ),
-    partitions=(MONTH_START.name, BATCH_ID.name),
-)
+# Every row below remembers the last micro-batch that it took in, so a replay adds nothing.
+LIVE_TURNOVER = TURNOVER.overlaid("dm_account_turnover_live", BATCH_ID)
 
+_BEFORE_FIRST_BATCH = -1
+# Partitions can be rewritten in place, where a table without them is written twice.
 _BALANCE_BUCKETS = 16
 LIVE_BALANCES = Table(
     "dm",
@@ -71,37 +61,32 @@ LIVE_LEDGER_TURNOVER = Table(
 
 
 def maintain_turnover(runner: StreamRunner, postings: DataFrame, ledger: Ledger) -> StreamingQuery:
-    """Keep the turnover mart current, correcting past days however late their postings come.
+    """Add postings that the turnover mart lacks to it, correcting past days however late they come.
 
-    Each micro-batch stores its own native sums. The days that it touches are then summed again from
-    all their increments and converted, so roubles are rounded once, exactly as in a batch run.
-    The stream must therefore carry all postings of its days.
+    Only native amounts are added up. Roubles are converted anew from the sums, so they are rounded
+    once, exactly as in a batch run.
     """
-    warehouse = runner.warehouse
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = native_turnover(batch).select("*", month_start("on_date"))
-        warehouse.replace_partitions(TURNOVER_INCREMENTS, with_batch_id(sums, batch_id))
-        increments = warehouse.read(TURNOVER_INCREMENTS)
-        days = days_in(increments.where(F.col(BATCH_ID.name) == batch_id), "on_date")
-        native = (
-            on_days(increments, "on_date", days)
-            .groupBy(*TURNOVER.key)
-            .agg(*(F.sum(side).alias(side) for side in _SIDES.values()))
-        )
-        rated = ledger.lookup_on(days).with_account_rate(native)
-        warehouse.replace_partitions(TURNOVER, with_rouble_turnover(rated))
+        days = days_in(batch, "oper_date")
+
+        def add_and_convert(stored: DataFrame, increments: DataFrame) -> DataFrame:
+            native = stored.drop("credit_amount_rub", "debet_amount_rub")
+            sums = accumulate(native, increments, LIVE_TURNOVER.key, BATCH_ID.name)
+            return with_rouble_turnover(ledger.lookup_on(days).with_account_rate(sums))
 
-    return runner.start(TURNOVER.name, postings, apply_batch)
+        increments = with_batch_id(native_turnover(batch), batch_id)
+        runner.warehouse.merge(LIVE_TURNOVER, increments, add_and_convert, touched=days)
+
+    return runner.start(LIVE_TURNOVER.name, postings, apply_batch)
 
 
 def maintain_balances(
     runner: StreamRunner, postings: DataFrame, ledger: Ledger, opening_day: date
 ) -> StreamingQuery:
     """Keep every account's balance current, starting from the snapshot of `opening_day`."""
-    combine = partial(
-        accumulate, key=LIVE_BALANCES.key, batch=BATCH_ID.name, maxima=["last_oper_date"]
-    )
+    table, buckets = LIVE_BALANCES, range(_BALANCE_BUCKETS)
+    combine = partial(accumulate, key=table.key, batch=BATCH_ID.name, maxima=["last_oper_date"])
     bucket = F.pmod(F.xxhash64("account_rk"), F.lit(_BALANCE_BUCKETS)).cast(INT).alias("bucket")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -116,16 +101,18 @@ def maintain_balances(
                 bucket,
             )
         )
-        with Staged(with_batch_id(changes, batch_id)) as increments:
-            runner.warehouse.merge(LIVE_BALANCES, increments.rows, combine)
-
-    if not runner.has_started(LIVE_BALANCES.name):
-        opening = ledger.snapshot_on(opening_day).selectExpr(
-            "account_rk", "coalesce(balance_out, 0) balance_out", "0 legs", "NULL last_oper_date"
+        runner.warehouse.merge(table, with_batch_id(changes, batch_id), combine, touched=buckets)
+
+    if not runner.has_started(table.name):
+        opening = ledger.snapshot_on(opening_day).select(
+            "account_rk",
+            or_zero("balance_out").alias("balance_out"),
+            F.lit(0).alias("legs"),
+            F.lit(None).alias("last_oper_date"),
+            bucket,
         )
-        runner.warehouse.overwrite(LIVE_BALANCES, with_batch_id(opening.select("*", bucket), -1))
-    later = postings.where(F.col("oper_date") > opening_day)
-    return runner.start(LIVE_BALANCES.name, later, apply_batch)
+        runner.warehouse.overwrite(table, with_batch_id(opening, _BEFORE_FIRST_BATCH))
+    return runner.start(table.name, postings.where(F.col("oper_date") > opening_day), apply_batch)
 
 
 def maintain_ledger_turnover(
@@ -139,14 +126,15 @@ def maintain_ledger_turnover(
     combine = partial(accumulate, key=table.key, batch=BATCH_ID.name)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        lookup = ledger.lookup_on(days_in(batch, "oper_date"))
+        days = days_in(batch, "oper_date")
+        lookup = ledger.lookup_on(days)
         sums = (
             lookup.with_rate(lookup.accounts.attach_skewed(posting_legs(batch), "on_date"))
             .withColumns({name: to_roubles(amount) for name, amount in _SIDES.items()})
             .groupBy(month_start("on_date"), ledger_prefix().alias("prefix"), "char_type")
             .agg(*sums_by_currency_class(_SIDES, is_rouble()))
         )
-        with Staged(with_batch_id(sums, batch_id).to(table.schema)) as increments:
-            runner.warehouse.merge(table, increments.rows, combine)
+        increments = with_batch_id(sums, batch_id).to(table.schema)
+        runner.warehouse.merge(table, increments, combine, touched=months_of(days))
 
     return runner.start(table.name, postings, apply_batch)

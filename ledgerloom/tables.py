@@ -161,6 +161,7 @@ FORM_LINE = ("chapter", "ledger_account", "characteristic")
 FORM_MEASURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
 # Every measure is in roubles, summed over rouble accounts, foreign accounts and both.
 CURRENCY_CLASSES = ("rub", "val", "total")
+FORM_AMOUNTS = tuple(f"{measure}_{part}" for measure in FORM_MEASURES for part in CURRENCY_CLASSES)
 
 
 def _form_table(name: str, amount: DataType) -> Table:
@@ -168,7 +169,7 @@ def _form_table(name: str, amount: DataType) -> Table:
         Field("from_date", DATE, required=True),
         Field("to_date", DATE, required=True),
         *(Field(column, TEXT) for column in FORM_LINE),
-        *(Field(f"{m}_{part}", amount) for m in FORM_MEASURES for part in CURRENCY_CLASSES),
+        *(Field(column, amount) for column in FORM_AMOUNTS),
     )
     return Table("dm", name, fields, partitions=("from_date", "to_date"), null_words=False)
 
@@ -197,12 +198,8 @@ LOG = Table(
 
 # The log with each load's file and row count. Both tables read the same files, so one append
 # serves both and they cannot disagree.
-LOG_DETAIL = LOG.extended(
-    "logs_detail",
-    Field("file_no", BIGINT),
-    Field("file_name", TEXT),
-    Field("row_count", BIGINT),
-    stored_with=LOG.name,
+LOG_DETAIL = LOG.overlaid(
+    "logs_detail", Field("file_no", BIGINT), Field("file_name", TEXT), Field("row_count", BIGINT)
 )
 
 DETAIL_TABLES = (POSTINGS, SNAPSHOTS, ACCOUNTS, CURRENCIES, RATES, CHART)

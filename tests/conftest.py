@@ -25,8 +25,9 @@ _QUICK_ON_SMALL_INPUT = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # A time zone with daylight saving exposes any date or timestamp that depends on the session's.
+    # A task gets two attempts, so that tests can make the first one fail.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -7,6 +7,7 @@ import pytest
 from ledgerloom import cli, tables
 from ledgerloom.queries import all_queries
 from ledgerloom.schema import DATE
+from ledgerloom.sources.database import Database
 from ledgerloom.tables import BALANCES, FORM, FORM_COPY, TURNOVER
 from tests.support import worked_example
 from tests.support.compare import assert_same_rows, in_order
@@ -73,6 +74,13 @@ def test_watched_account_files_reach_the_account_table(run, warehouse, tmp_path)
     assert sorted(status for _, status in logged(warehouse)) == ["FAILED"] * 5 + ["SUCCESS"]
 
 
+def test_a_table_is_published_with_its_exact_amounts(spark, run, warehouse):
+    warehouse.overwrite(FORM, frame(spark, FORM, worked_example.FORM))
+    database = Database.embedded(spark)
+    run("publish", FORM.name, database.url)
+    assert_same_rows(spark.read.jdbc(database.url, FORM.name), typed(FORM, worked_example.FORM))
+
+
 def test_a_query_runs_on_a_warehouse_for_a_chosen_period(spark, detail_layer, tmp_path):
     output = str(tmp_path / "result")
     options = ["--period", "2018-01-01", "2018-01-02", "--output", output]

@@ -8,14 +8,19 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import ArithmeticException
 
-from ledgerloom import Ledger, tables
+from ledgerloom import Ledger, Period, tables
 from ledgerloom.defaults import MONTH, REPORT_DATE
 from ledgerloom.plans import marts
 from ledgerloom.plans.close import calculate_month
 from ledgerloom.plans.form_files import export_form, import_form
 from ledgerloom.plans.layers import take_over
 from ledgerloom.plans.loads import RefusedFileError
-from ledgerloom.plans.restatements import refresh_stale_days, restate_late_postings, restate_rates
+from ledgerloom.plans.restatements import (
+    refresh_stale_days,
+    restate_forms,
+    restate_late_postings,
+    restate_rates,
+)
 from ledgerloom.sources.deliveries import bundled_delivery
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.tables import BALANCES, FORM, FORM_COPY, POSTINGS, RATES, TURNOVER
@@ -86,10 +91,15 @@ def test_a_refresh_finds_and_repairs_the_days_that_a_reload_changed(spark, wareh
     earlier = ledger.postings.where("oper_date != '2018-01-16'").unionByName(withdrawn)
     calculate_month(warehouse, ledger.replacing(POSTINGS, earlier), REPORT_DATE)
 
-    assert refresh_stale_days(warehouse, ledger, MONTH) == [date(2018, 1, 9), date(2018, 1, 16)]
+    changed = [date(2018, 1, 9), date(2018, 1, 16)]
+    assert refresh_stale_days(warehouse, ledger, Period(MONTH.start, changed[-1])) == changed
     assert refresh_stale_days(warehouse, ledger, MONTH) == []
     assert_january_marts(warehouse, awkward_dir)
 
+    assert restate_forms(warehouse, ledger, since=REPORT_DATE).isEmpty()
+    assert not restate_forms(warehouse, ledger, since=changed[0]).isEmpty()
+    assert_same_rows(warehouse.read(FORM), stated_rows(awkward_dir, "form101"))
+
 
 def test_corrected_rates_leave_the_mart_as_a_full_computation_would(
     spark, warehouse, data_dir, tmp_path

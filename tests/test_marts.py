@@ -10,11 +10,12 @@ from ledgerloom import Period
 from ledgerloom.marts import as_written
 from ledgerloom.marts.balances import balance_spans, daily_balances, opening_balances
 from ledgerloom.marts.form101 import form101_from_sources
+from ledgerloom.marts.form_differences import changed_lines
 from ledgerloom.marts.turnover import daily_turnover
 from ledgerloom.tables import BALANCES, FORM, TURNOVER
 from tests.support import worked_example
 from tests.support.compare import assert_same_rows
-from tests.support.frames import ledger_of, typed
+from tests.support.frames import frame, ledger_of, typed
 
 JANUARY = Period(date(2018, 1, 1), date(2018, 1, 31))
 
@@ -60,6 +61,17 @@ def test_form_as_written(example):
     assert_same_rows(form, typed(FORM, worked_example.FORM_AS_WRITTEN))
 
 
+def test_two_forms_differ_in_their_edited_dropped_and_added_lines(spark):
+    edited, same, dropped = worked_example.FORM
+    added = (*dropped[:4], "П", *[0] * 12)
+    new = frame(spark, FORM, [(*edited[:-1], edited[-1] + 5), same, added])
+    changes = changed_lines(frame(spark, FORM, worked_example.FORM), new)
+    assert_same_rows(
+        changes.select("ledger_account", "characteristic", "presence", "balance_out_total"),
+        [("30102", "А", "both", 5), (None, "А", "old_only", -7), (None, "П", "new_only", 0)],
+    )
+
+
 def test_postings_in_a_gap_or_under_an_unknown_type_never_reach_the_balance(spark):
     ledger = ledger_of(
         spark,

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom import Ledger, plain_sql, tables
 from ledgerloom.defaults import QUARTER
+from ledgerloom.plans.marts import fill_turnover
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.streaming import alerts, intake, totals
 from ledgerloom.streaming.runner import StreamRunner
@@ -96,6 +97,18 @@ def test_turnover(ledger, feed, expect):
     expect(tables.TURNOVER, "stream_turnover")
 
 
+def test_the_turnover_stream_continues_a_mart_that_a_batch_run_filled(
+    spark, warehouse, ledger, expect, tmp_path
+):
+    is_late = "credit_account_rk > 20"
+    on_time = ledger.replacing(tables.POSTINGS, ledger.postings.where(f"NOT {is_late}"))
+    fill_turnover(warehouse, on_time)
+    ledger.postings.where(is_late).write.parquet(str(tmp_path / tables.POSTINGS.name))
+    late = TableFolder(spark, str(tmp_path)).stream(tables.POSTINGS)
+    totals.maintain_turnover(StreamRunner(warehouse), late, ledger).awaitTermination()
+    expect(tables.TURNOVER, "stream_turnover")
+
+
 def test_account_balances(ledger, feed, expect):
     feed(tables.POSTINGS, totals.maintain_balances, ledger, QUARTER.eve)
     expect(totals.LIVE_BALANCES, "stream_account_balance")
