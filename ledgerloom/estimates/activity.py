@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bookkeeping import month_start
@@ -38,7 +38,7 @@ def daily_summaries(postings: DataFrame) -> DataFrame:
 def active_accounts(summaries: DataFrame) -> DataFrame:
     """Postings and distinct active accounts per day, per month and in all, from daily summaries."""
     periods = "stack(3, 'day', on_date, 'month', trunc(on_date, 'month'), 'all', NULL)"
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("accounts_sketch"))
+    estimate = _distinct_count(F.hll_union_agg("accounts_sketch"))
     return (
         summaries.selectExpr("*", f"{periods} AS (level, period_start)")
         .groupBy("level", "period_start")
@@ -49,17 +49,17 @@ def active_accounts(summaries: DataFrame) -> DataFrame:
 def counterparties(postings: DataFrame) -> DataFrame:
     """Per month and account, about how many other accounts it paid and was paid by."""
 
-    def distinct_where(side: str, name: str) -> str:
-        sketch = f"hll_sketch_agg(if({side}, other_account_rk, NULL), {_COUNTERPARTY_SKETCH_BITS})"
-        return f"hll_sketch_estimate({sketch}) AS {name}"
+    def others_where(side: Column) -> Column:
+        other = F.when(side, F.col("other_account_rk"))
+        return _distinct_count(F.hll_sketch_agg(other, _COUNTERPARTY_SKETCH_BITS))
 
     return (
         posting_legs(postings.where("debet_account_rk != credit_account_rk"))
         .groupBy(month_start("on_date"), "account_rk")
         .agg(
             F.count("*").alias("legs"),
-            F.expr(distinct_where("is_debit", "payees")),
-            F.expr(distinct_where("NOT is_debit", "payers")),
+            others_where(F.col("is_debit")).alias("payees"),
+            others_where(~F.col("is_debit")).alias("payers"),
         )
     )
 
@@ -93,3 +93,8 @@ def busiest_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
         )
         .where(F.col("estimated_legs") >= F.col("total_legs") * (0.75 * share))
     )
+
+
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch's estimate depends on its input's order until it is merged, even with itself."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -40,7 +40,7 @@ def forecast_turnover(ledger: Ledger, horizon: Period, history_weeks: int = 7) -
     return (
         factored.where(~is_past)
         .join(_levels(factored.where(is_past)), "prefix", "left")
-        .withColumn("forecast_rub", or_zero(F.col("level") * F.col("factor")))
+        .withColumn("forecast_rub", F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)))
         .select("prefix", "on_date", "actual_rub", "forecast_rub")
     )
 

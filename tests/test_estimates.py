@@ -7,10 +7,15 @@ import pytest
 
 from ledgerloom import Ledger
 from ledgerloom.estimates import queries
-from ledgerloom.estimates.activity import busiest_accounts
+from ledgerloom.estimates.activity import (
+    active_accounts,
+    busiest_accounts,
+    counterparties,
+    daily_summaries,
+)
 from ledgerloom.estimates.amounts import QUANTILES, amount_quantiles, audit_sample
 from ledgerloom.tables import POSTINGS
-from tests.support.compare import assert_same_rows, stated_rows
+from tests.support.compare import assert_same_rows, in_order, stated_rows
 from tests.support.frames import ledger_of
 
 
@@ -49,6 +54,23 @@ def test_counterparties(spark, folder):
             assert estimate == pytest.approx(exact, rel=0.05, abs=min(exact, 1))
 
 
+def test_distinct_counts_depend_neither_on_order_nor_on_repeats(spark):
+    postings = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "DATE '2018-01-15' AS oper_date",
+        "id AS credit_account_rk",
+        "-1L AS debet_account_rk",
+        "1 AS credit_amount",
+        "1 AS debet_amount",
+    )
+    backwards = postings.sortWithinPartitions("credit_account_rk", ascending=False)
+
+    def estimates(rows):
+        active = active_accounts(daily_summaries(rows)).drop("postings")
+        return in_order(active), in_order(counterparties(rows).drop("legs"))
+
+    assert estimates(postings) == estimates(backwards) == estimates(postings.union(backwards))
+
+
 def test_busiest_accounts_among_more_accounts_than_the_sketch_can_hold(spark):
     # Account n, up to 39, is debited 25 n times; 400,000 others have one or two legs each.
     postings = spark.range(300_000).selectExpr(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom import Ledger, plain_sql
+from ledgerloom import Ledger, Period, plain_sql
 from ledgerloom.defaults import FORECAST_MONTH
 from ledgerloom.models import queries
 from ledgerloom.models.account_types import suggest_account_types
@@ -120,6 +120,15 @@ def test_the_forecast_beats_last_months_mean_without_seeing_ahead(ledger, before
     )
 
 
+def test_a_history_of_negative_turnover_forecasts_none(spark):
+    accounts = [("2018-01-01", "2018-12-31", key, f"{key}0000", "А", 1, "643") for key in (1, 2)]
+    history = Period(date(2018, 1, 1), MARCH.eve).days()
+    postings = [(day, 9, key, 1, amount) for day in history for key, amount in [(1, 100), (2, -5)]]
+    forecast = forecast_turnover(ledger_of(spark, accounts=accounts, postings=postings), MARCH)
+    levels = forecast.select("prefix", "forecast_rub").distinct()
+    assert_same_rows(levels, [("10000", 100.0), ("20000", 0.0)])
+
+
 def test_contra_accounts_hit_twice_as_often_as_the_most_popular(ledger, before_march):
     rows = suggest_contra_accounts(ledger.postings, MARCH.start).collect()
     suggested = defaultdict(dict)
