@@ -17,6 +17,8 @@ from ledgerloom.schema import Table
 from ledgerloom.sources.folder import TableFolder
 
 _VALIDITY = ("data_actual_date", "data_actual_end_date")
+# About a year. Beyond it, a few mistyped dates could multiply the index of every account.
+_FEW_BLOCKS = 6
 
 
 class Ledger:
@@ -74,8 +76,12 @@ class Ledger:
 
     @cached_property
     def lookup(self) -> Lookup:
-        """Lookups for the days of all postings. Costs one scan of their dates."""
-        return self.lookup_on(days_in(self.postings, "oper_date"))
+        """Lookups for the accounts and days of all postings. Costs one scan of their dates."""
+        blocks = blocks_of(days_in(self.postings, "oper_date"))
+        if len(blocks) <= _FEW_BLOCKS:
+            return self._lookup_in(blocks)
+        both_accounts = "explode(array(debet_account_rk, credit_account_rk)) AS account_rk"
+        return Lookup(self, blocks, self.postings.selectExpr(both_accounts, "oper_date AS on_date"))
 
     def valued_postings(self, sides: Sequence[str] = ("debet", "credit")) -> DataFrame:
         """Every posting with, for each of `sides`, its account and rate as of the posting day.
@@ -95,13 +101,16 @@ class Ledger:
 class Lookup:
     """Adds what is in force on a row's day. Only valid for the days that it was made for."""
 
-    def __init__(self, ledger: Ledger, blocks: Sequence[int]) -> None:
+    def __init__(
+        self, ledger: Ledger, blocks: Sequence[int], account_days: DataFrame | None = None
+    ) -> None:
         self._ledger = ledger
         self._blocks = blocks
+        self._account_days = account_days
 
     @cached_property
     def accounts(self) -> VersionIndex:
-        return VersionIndex(self._ledger.accounts, self._blocks)
+        return VersionIndex(self._ledger.accounts, self._blocks, self._account_days)
 
     @cached_property
     def _daily_rates(self) -> DataFrame:

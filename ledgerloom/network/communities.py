@@ -2,9 +2,10 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import or_zero
 from ledgerloom.network.groups import transfers
 from ledgerloom.operators.adjacency import Adjacency
 from ledgerloom.operators.components import both_ways, connected_components, name_groups
@@ -64,31 +65,41 @@ def _assess(
     nodes = state.rows.selectExpr("node", "degree", "proposal AS label")
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     nodes = join_lookup(nodes, volumes, "label", table_rows=state.count)
+    # The weight of each node's links into each neighbouring community, its `option`.
     ties = (
         adjacency.follow(nodes.drop("degree"))
         .selectExpr("dst AS node", "label AS option", "volume AS option_volume", "weight")
         .groupBy("node", "option", "option_volume")
         .agg(F.sum("weight").alias("weight"))
     )
-    # A node's links into a community, less those expected by chance; the higher the better.
-    others = "(option_volume - if(option = label, degree, 0))"
-    fit = f"weight - degree / {all_degrees} * {others}"
-    current_fit = f"inner_weight - degree / {all_degrees} * (volume - degree)"
-    # A random quarter sits out, so that two nodes do not keep swapping places.
-    may_move = f"pmod(xxhash64({seed}, node), 4) > 0"
     assessed = Staged(
-        ties.join(nodes, "node")
-        .groupBy("node", "degree", "label", "volume")
-        .agg(
-            F.expr("sum(if(option = label, weight, 0)) AS inner_weight"),
-            F.expr(f"max(named_struct('fit', {fit}, 'label', option)) AS best"),
-        )
-        .withColumn(
-            "proposal", F.expr(f"if({may_move} AND best.fit > {current_fit}, best.label, label)")
-        )
-        .drop("best"),
-        inner=F.expr("coalesce(sum(inner_weight), 0)"),
-        chance=F.expr("coalesce(sum(CAST(degree AS decimal(19,0)) * volume), 0)"),
+        _propose_moves(ties.join(nodes, "node"), all_degrees, seed),
+        inner=or_zero(F.sum("inner_weight")),
+        chance=or_zero(F.sum(F.col("degree").cast("decimal(19,0)") * F.col("volume"))),
     )
     inner, chance = assessed.metrics["inner"], int(assessed.metrics["chance"])
     return assessed, Fraction(inner, all_degrees) - Fraction(chance, all_degrees**2)
+
+
+def _propose_moves(options: DataFrame, all_degrees: int, seed: int) -> DataFrame:
+    """Per node, its `inner_weight` and, as `proposal`, the community that suits it best."""
+    degree, is_own = F.col("degree"), F.expr("option = label")
+
+    def fit(weight: Column, others_volume: Column) -> Column:
+        """A node's links into a community, less those expected by chance."""
+        return weight - degree / all_degrees * others_volume
+
+    option_fit = fit(F.col("weight"), F.col("option_volume") - or_zero(F.when(is_own, degree)))
+    improves = F.col("best.fit") > fit(F.col("inner_weight"), F.col("volume") - degree)
+    # A changing quarter of the nodes waits, so that two nodes do not keep swapping places.
+    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(4)) > 0
+    proposal = F.when(may_move & improves, F.col("best.option")).otherwise(F.col("label"))
+    return (
+        options.groupBy("node", "degree", "label", "volume")
+        .agg(
+            or_zero(F.sum(F.when(is_own, F.col("weight")))).alias("inner_weight"),
+            F.max(F.struct(option_fit.alias("fit"), "option")).alias("best"),
+        )
+        .withColumn("proposal", proposal)
+        .drop("best")
+    )

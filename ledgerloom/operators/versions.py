@@ -65,6 +65,10 @@ class Versions:
         """A version's end, with an open end as the last day of the calendar."""
         return F.coalesce(self.end, F.lit(date.max))
 
+    @cached_property
+    def day_after(self) -> Column:
+        return F.date_add(self.last_day, 1)
+
     def covering(self, period: Period | None = None) -> DataFrame:
         """The versions that cover some day of `period`, or any day at all without one."""
         covers = self.first_day <= self.last_day
@@ -92,34 +96,6 @@ class Versions:
     def in_force(self, day: date) -> DataFrame:
         return self.latest(Period.day(day))
 
-    def timeline(self) -> DataFrame:
-        """All of history as disjoint spans, `valid_from` to `valid_to`, with the version in force.
-
-        Versions claim the stretches between an entity's boundaries rather than single days, so the
-        work does not depend on how far off the dates are.
-        """
-        by_day = Window.partitionBy(self.key).orderBy("valid_from")
-        boundaries = (
-            self.covering()
-            .withColumn("valid_from", F.explode(F.array(self.start, F.date_add(self.last_day, 1))))
-            .withColumn("_slot", F.dense_rank().over(by_day))
-        )
-        stretches = (
-            boundaries.select(self.key, "_slot", "valid_from")
-            .distinct()
-            .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
-        )
-        slotted = (
-            boundaries.groupBy(self.key, self.start, *self.attributes)
-            .agg(F.min("_slot").alias("_first"), (F.max("_slot") - 1).alias("_last"))
-            .withColumn("_block", F.explode(F.sequence(_block("_first"), _block("_last"))))
-        )
-        return (
-            stretches.join(_claims(self, slotted), self.key)
-            .where(_is_claimed("_slot"))
-            .select(self.key, "valid_from", "valid_to", *self.attributes)
-        )
-
     def _latest_per(self, rows: DataFrame, *group: str) -> DataFrame:
         newest_first = Window.partitionBy(*group).orderBy(self.first_day.desc())
         ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
@@ -127,19 +103,25 @@ class Versions:
 
 
 class VersionIndex:
-    """Finds the version in force on any day within `blocks`."""
+    """Finds the version in force on any day within `blocks`.
 
-    def __init__(self, versions: Versions, blocks: Sequence[int]) -> None:
+    Args:
+        asked: Rows of the key and `on_date`, the only ones that will be looked up. Given these, an
+            entity is indexed for its own blocks instead of all, which pays when there are many.
+    """
+
+    def __init__(
+        self, versions: Versions, blocks: Sequence[int], asked: DataFrame | None = None
+    ) -> None:
         self._versions = versions
         self._block_count = len(blocks)
-        slotted = versions.covering().select(
-            "*",
-            F.unix_date(versions.first_day).alias("_first"),
-            F.unix_date(versions.last_day).alias("_last"),
-            F.explode(F.lit(list(blocks)).cast("array<int>")).alias("_block"),
-        )
-        touches_block = F.col("_block").between(_block("_first"), _block("_last"))
-        self._claims = _claims(versions, slotted.where(touches_block))
+        if asked is None:
+            every_block = F.explode(F.lit(list(blocks)).cast("array<int>"))
+            in_blocks = versions.covering().withColumn("_block", every_block)
+        else:
+            own_blocks = asked.selectExpr(versions.key, f"{_block_of('on_date')} AS _block")
+            in_blocks = versions.covering().join(own_blocks.distinct(), versions.key)
+        self._claims = _claims(versions, in_blocks)
 
     @property
     def _max_claims(self) -> int:
@@ -149,7 +131,7 @@ class VersionIndex:
         """Add the attributes in force, null without a version, to a few rows per key and day."""
         strategy = "broadcast" if fits_broadcast(rows.sparkSession, self._max_claims) else "merge"
         claims = self._claims.withColumnRenamed(self._versions.key, "_key").hint(strategy)
-        matches = F.expr(f"{self._versions.key} = _key") & _is_claimed(f"unix_date({day})")
+        matches = F.expr(f"{self._versions.key} = _key") & _is_claimed(day)
         return rows.join(claims, matches, "left").drop("_key", "_block", "_mask")
 
     def attach_skewed(
@@ -162,7 +144,7 @@ class VersionIndex:
             self._claims.withColumnsRenamed({name: prefix + name for name in names}),
             prefix + self._versions.key,
             table_rows=self._max_claims,
-            also=_is_claimed(f"unix_date({day})"),
+            also=_is_claimed(day),
             how="left",
             keys_from=keys_from,
         ).drop("_block", "_mask")
@@ -183,20 +165,23 @@ class VersionIndex:
         """
         versions = self._versions
         opens = F.greatest(versions.first_day, F.lit(period.start))
-        closes = F.date_add(versions.last_day, 1)
         boundaries = (
             versions.covering(period)
-            .select(versions.key, F.explode(F.array(opens, closes)).alias("on_date"))
+            .select(versions.key, F.explode(F.array(opens, versions.day_after)).alias("on_date"))
             .where(period.contains("on_date"))
         )
         return self.attach(boundaries, "on_date")
 
 
-def _claims(versions: Versions, slotted: DataFrame) -> DataFrame:
-    """Per version and `_block`, the `_mask` of its slots `_first` to `_last` that it wins."""
-    origin = f"shiftleft(_block, {_BLOCK_BITS})"
-    from_first = f"shiftleft(-1L, greatest(_first - {origin}, 0))"
-    up_to_last = f"shiftrightunsigned(-1L, greatest({origin} + {_LAST_BIT} - _last, 0))"
+def _claims(versions: Versions, in_blocks: DataFrame) -> DataFrame:
+    """Per version and `_block`, the `_mask` of the days on which it is in force."""
+    origin = F.shiftleft("_block", _BLOCK_BITS)
+    positions = {
+        "_first": F.unix_date(versions.first_day) - origin,
+        "_last": F.unix_date(versions.last_day) - origin,
+    }
+    from_first = "shiftleft(-1L, greatest(_first, 0))"
+    up_to_last = f"shiftrightunsigned(-1L, greatest({_LAST_BIT} - _last, 0))"
     later_versions = (
         Window.partitionBy(versions.key, "_block")
         .orderBy(versions.first_day.desc())
@@ -204,17 +189,19 @@ def _claims(versions: Versions, slotted: DataFrame) -> DataFrame:
     )
     won = "_covered & ~coalesce(_taken, 0) AS _mask"
     return (
-        slotted.selectExpr("*", f"{from_first} & {up_to_last} AS _covered")
+        in_blocks.withColumns(positions)
+        .where(f"_first <= {_LAST_BIT} AND _last >= 0")
+        .selectExpr("*", f"{from_first} & {up_to_last} AS _covered")
         .withColumn("_taken", F.bit_or("_covered").over(later_versions))
         .selectExpr(versions.key, "_block", won, *versions.attributes)
         .where("_mask != 0")
     )
 
 
-def _block(slot: str) -> Column:
-    return F.shiftright(slot, _BLOCK_BITS)
+def _is_claimed(day: str) -> Column:
+    is_set = f"getbit(_mask, unix_date({day}) & {_LAST_BIT}) = 1"
+    return F.expr(f"{_block_of(day)} = _block AND {is_set}")
 
 
-def _is_claimed(slot: str) -> Column:
-    in_block = f"shiftright({slot}, {_BLOCK_BITS}) = _block"
-    return F.expr(f"{in_block} AND getbit(_mask, {slot} & {_LAST_BIT}) = 1")
+def _block_of(day: str) -> str:
+    return f"shiftright(unix_date({day}), {_BLOCK_BITS})"

@@ -9,6 +9,7 @@ from ledgerloom.functions.bookkeeping import is_rouble, ledger_number, ledger_pr
 from ledgerloom.functions.money import rate_or_one
 from ledgerloom.ledger import Ledger
 from ledgerloom.operators.spans import merge_runs
+from ledgerloom.operators.timeline import timeline
 from ledgerloom.operators.versions import Versions
 from ledgerloom.periods import Period
 
@@ -73,4 +74,4 @@ def repaired_history(versions: Versions) -> DataFrame:
 
     Loads never close a version, so an older one comes back into force when a later one ends.
     """
-    return merge_runs(versions.timeline(), versions.key, versions.attributes)
+    return merge_runs(timeline(versions), versions.key, versions.attributes)

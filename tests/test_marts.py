@@ -87,6 +87,20 @@ def test_postings_in_a_gap_or_under_an_unknown_type_never_reach_the_balance(spar
     assert_same_rows(balances, [(1, 10), (3, None), (4, -9990), (5, -9990)])
 
 
+def test_postings_scattered_over_decades_find_their_versions_and_rates(spark):
+    years = range(1990, 2030)
+    ledger = ledger_of(
+        spark,
+        accounts=[("2000-01-01", "9999-12-31", 1, "1", "А", 35, "840")],
+        rates=[("1995-01-01", None, 35, 2, None), ("2010-01-01", "2019-12-31", 35, 3, None)],
+        postings=[(date(year, 6, 1), 9, 1, 1, 1) for year in years],
+    )
+    turnover = daily_turnover(ledger).where("account_rk = 1")
+    rates = dict.fromkeys(years, 2)
+    rates |= dict.fromkeys(range(1990, 2000), 1) | dict.fromkeys(range(2010, 2020), 3)
+    assert_same_rows(turnover.selectExpr("year(on_date)", "debet_amount_rub"), rates.items())
+
+
 def test_sums_are_exact_where_doubles_are_not(spark):
     postings = [("2018-01-01", 2, 1, None, amount) for amount in ("200000000.1", "0.2")]
     row = daily_turnover(ledger_of(spark, postings=postings)).where("account_rk = 1").first()

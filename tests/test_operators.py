@@ -12,6 +12,7 @@ from ledgerloom.operators.adjacency import Adjacency
 from ledgerloom.operators.running import running_totals
 from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING, join_lookup
 from ledgerloom.operators.spans import each_day
+from ledgerloom.operators.timeline import timeline
 from ledgerloom.operators.versions import VersionIndex, Versions, blocks_of
 from ledgerloom.schema import BIGINT, DATE, Field, Table
 from tests.support.compare import assert_same_rows
@@ -55,10 +56,18 @@ def test_the_covering_version_with_the_latest_start_is_in_force(spark, tangled):
     assert_same_rows(index.daily().where(PERIOD.contains("on_date")), expected)
 
 
+def test_an_index_for_given_days_answers_them_alike(spark, tangled):
+    versions, in_force = tangled
+    probes = [(key, day) for key in range(6) for day in Random(key).sample(PERIOD.days(), 3)]
+    asked = frame(spark, PROBES, probes * 2)
+    attached = VersionIndex(versions, blocks_of(PERIOD.days()), asked).attach(asked, "on_date")
+    assert_same_rows(attached, [(*probe, in_force.get(probe)) for probe in probes * 2])
+
+
 def test_the_timeline_expands_to_the_same_days(tangled):
     versions, in_force = tangled
     spans = (
-        versions.timeline()
+        timeline(versions)
         .where(PERIOD.contains("valid_from"))
         .withColumn("valid_to", F.least("valid_to", F.lit(PERIOD.end)))
     )
@@ -66,6 +75,19 @@ def test_the_timeline_expands_to_the_same_days(tangled):
     assert_same_rows(days, [(*probe, tag) for probe, tag in in_force.items()])
 
 
+def test_the_timeline_of_deeply_nested_versions_is_found_without_pairing_them(spark):
+    # Version n covers the days n to 400,000 - n, so the pairs of version and day number 4 * 10^10.
+    rows = spark.range(200_000).selectExpr(
+        "0 AS key",
+        "date_from_unix_date(id) AS first",
+        "date_from_unix_date(400000 - id) AS last",
+        "id AS tag",
+    )
+    spans = timeline(Versions(rows, "key", "first", "last"))
+    innermost = "tag = least(unix_date(valid_from), 400000 - unix_date(valid_to))"
+    assert_same_rows(spans.groupBy(F.expr(innermost)).count(), [(True, 399_999)])
+
+
 def largest_task_share(rows):
     sizes = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
