@@ -83,9 +83,10 @@ def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
             layers.create_layers(warehouse)
             if options.take_over:
                 layers.take_over(warehouse, TableFolder(warehouse.spark, options.take_over))
-            layers.inventory(warehouse).show(truncate=False)
+            _show_all(layers.inventory(warehouse))
         case "load":
-            loads.load_detail_layer(warehouse, _deliveries(warehouse, options)).show(truncate=False)
+            deliveries = _deliveries(warehouse, options)
+            _show_all(loads.load_detail_layer(warehouse, deliveries, options.strict))
         case "seed":
             method.seed_balances(warehouse, ledger, options.day)
         case "turnover":
@@ -95,7 +96,7 @@ def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
         case "refresh":
             for day in restatements.refresh_stale_days(warehouse, ledger, _period(options)):
                 print(f"restated {day}")
-            restatements.restate_forms(warehouse, ledger, options.start).show(truncate=False)
+            _show_all(restatements.restate_forms(warehouse, ledger, options.start))
         case "form101":
             method.fill_form101(warehouse, ledger, options.report_dates)
         case "export":
@@ -103,7 +104,7 @@ def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
         case "import":
             form_files.import_form(warehouse, options.file)
         case "compare":
-            changed_lines(warehouse.read(FORM), warehouse.read(FORM_COPY)).show(truncate=False)
+            _show_all(changed_lines(warehouse.read(FORM), warehouse.read(FORM_COPY)))
         case "publish":
             rows = warehouse.read(_TABLES_BY_NAME[options.table])
             Database(warehouse.spark, options.url).replace_table(options.table, rows)
@@ -115,6 +116,10 @@ def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
             watch_account_files(runner, options.landing).awaitTermination()
 
 
+def _show_all(summary: DataFrame) -> None:
+    summary.show(summary.count(), truncate=False)
+
+
 def _period(options: argparse.Namespace) -> Period:
     return Period(options.start, options.end or options.start)
 
@@ -156,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
 
     init = command("init", help="declare the tables if absent")
     init.add_argument("--take-over", metavar="FOLDER", help="fill empty tables from Parquet files")
-    command("load", parents=[landed], help="validate and load delivered files")
+    load = command("load", parents=[landed], help="validate and load delivered files")
+    load.add_argument("--strict", action="store_true", help="fail a table that has a bad file")
     seed = command("seed", parents=[method], help="start the balance mart from a snapshot")
     seed.add_argument("day", type=day)
     command("turnover", parents=[ranged, method], help="recompute days of the turnover mart")

@@ -5,6 +5,8 @@ fields a line had. Deliveries need all three decided per file, so they are read
 with these expressions.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def split_fields(line: Column) -> Column:
     return F.transform(fields, _unquote)
 
 
+def only_names(line: Column, names: Iterable[str]) -> Column:
+    """Whether a line holds nothing but some of `names`, in any case, as a header does."""
+    return line.rlike(rf"(?i)\A(?:(?:{'|'.join(names)})\b|[{SEPARATOR}{QUOTE}])++\z")
+
+
 def _unquote(field: Column) -> Column:
     quoted = field.startswith(QUOTE) & field.rlike(rf"\A{_QUOTED}\z")
     inner = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")

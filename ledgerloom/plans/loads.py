@@ -111,16 +111,19 @@ def apply_lines(table: Table, stored: DataFrame, lines: DataFrame) -> DataFrame:
     return upsert_columns(stored, lines, table.key, "position", provided)
 
 
-def load_detail_layer(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
+def load_detail_layer(
+    warehouse: Warehouse, deliveries: Sequence[Delivery], strict: bool = False
+) -> DataFrame:
     """Load the six detail tables side by side, each from its deliveries in the order given.
 
     Returns each table's `LoadCounts` with its `rows_before` and `rows_after`. Refused files are
-    only counted. An error in one table lets the others finish, and is then raised.
+    only counted, unless `strict`. An error in one table lets the others finish, and is then raised.
     """
 
     def load_table(table: Table) -> dict[str, object]:
         rows_before = warehouse.read(table).count()
-        loads = [load_delivery(warehouse, each) for each in deliveries if each.table == table]
+        waiting = [delivery for delivery in deliveries if delivery.table == table]
+        loads = [load_delivery(warehouse, delivery, strict) for delivery in waiting]
         return {
             "table_name": table.full_name,
             "files_loaded": sum(load.files_loaded for load in loads),

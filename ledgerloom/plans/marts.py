@@ -13,12 +13,16 @@ from ledgerloom.marts.form101 import facts_from_marts, form101
 from ledgerloom.marts.turnover import daily_turnover
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.operators.staging import Staged
-from ledgerloom.periods import Period
+from ledgerloom.periods import Period, days_in
 from ledgerloom.plans.audit import audited
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import BALANCES, FORM, POSTINGS, TURNOVER
 
 
+class StepMissingError(RuntimeError):
+    """A job was started before one whose results it needs."""
+
+
 def seed_balances(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
     """Start the balance mart from the source system's snapshot of `day`."""
     with audited(warehouse, BALANCES.full_name):
@@ -47,6 +51,7 @@ def fill_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
     Consecutive periods give the same mart as one, so the daily run is this job for a single day.
     """
     with audited(warehouse, BALANCES.full_name):
+        _require_seed_and_turnover(warehouse, ledger, period)
         opening = last_stored_balances(warehouse, ledger, period)
         spans = carry_balances(ledger, period, opening, stored_net_debits(warehouse))
         warehouse.replace_days(BALANCES, daily_balances(ledger, spans, period), period.days())
@@ -92,3 +97,13 @@ def fill_form101(
         if facts is None:
             facts = facts_from_marts(warehouse.read(TURNOVER), warehouse.read(BALANCES), periods)
         warehouse.replace_periods(FORM, form101(ledger, periods, facts), periods)
+
+
+def _require_seed_and_turnover(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
+    """A mart may lack a day only if its source does too."""
+    is_seeded = any(day < period.start for day in warehouse.days(BALANCES))
+    if not is_seeded and not ledger.snapshot_on(period.eve).isEmpty():
+        raise StepMissingError(f"seed the balances of {period.eve} first")
+    if unfilled := set(period.days()) - set(warehouse.days(TURNOVER)):
+        if posted := days_in(ledger.postings.where(F.col("oper_date").isin(unfilled)), "oper_date"):
+            raise StepMissingError(f"compute the turnover of {posted[0]} to {posted[-1]} first")

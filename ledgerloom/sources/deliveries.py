@@ -111,7 +111,7 @@ class PathDelivery:
         # Unlike the CSV reader, the text reader hands over invalid bytes unchanged.
         scan = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
         text = scan.selectExpr(
-            "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '') AS _part",
+            "_metadata.file_path AS _part",
             "_metadata.file_block_start AS _split",
             "monotonically_increasing_id() AS _row",
             r"substring(binary(value), 1, octet_length(value) - int(endswith(value, '\r'))) _bytes",
@@ -119,41 +119,30 @@ class PathDelivery:
 
         columns = tuple(self.table.columns) + ((self.numbered_by,) if self.numbered_by else ())
         paths = sorted(urlparse(uri).path for uri in scan.inputFiles())
-        parts = _read_headers(self._profile(text, paths), columns)
-        is_data = F.expr("_split != _header_split OR _row != _header_row")
+        profiles = self._listing(paths).join(_profile(text, columns), "_path", "left")
+        parts = _read_headers(profiles, columns)
+        # The header is known by its bytes. Row numbers differ between two scans if the number of
+        # executors changed in between.
+        is_data = F.col("_bytes") != F.col("_header_bytes")
         decoded = text.join(broadcast_if_small(parts, len(paths)), "_part").select(
             *parts.columns,
             F.when(is_data, F.struct("_part_no", "_split", "_row")).alias("position"),
             F.when(is_data, delimited.decode(F.col("_bytes"), F.col("_utf8"))).alias("_line"),
         )
-        lines = _bind_fields(union_all([decoded, parts.where("_header_row IS NULL")]), columns)
-        return self._renumbered(lines) if self.numbered_by else lines
-
-    def _profile(self, text: DataFrame, paths: list[str]) -> DataFrame:
-        """One row per physical file, empty ones too, with its encoding and header line."""
-        summaries = (
-            text.groupBy("_part")
-            .agg(
-                # Beside `bool_and` instead of a set, the minimum would make Spark sort all lines.
-                F.array_min(F.collect_set(delimited.is_utf8(F.col("_bytes")))).alias("_utf8"),
-                F.min(F.struct("_split", "_row", "_bytes")).alias("_first"),
-            )
-            .select(
-                "_part",
-                "_utf8",
-                F.col("_first._split").alias("_header_split"),
-                F.col("_first._row").alias("_header_row"),
-                delimited.decode(F.col("_first._bytes"), F.col("_utf8")).alias("_header"),
-            )
+        repeated_header = F.when(F.col("_header_count") > 1, "bad_line")
+        rows = union_all([decoded, parts.where("_header_bytes IS NULL")]).withColumn(
+            "_header_fault", F.coalesce("_header_fault", repeated_header)
         )
-        return self._listing(paths).join(summaries, "_part", "left")
+        lines = _bind_fields(rows, columns)
+        return self._renumbered(lines) if self.numbered_by else lines
 
     def _listing(self, paths: list[str]) -> DataFrame:
+        """One row per physical file, empty ones too, with the delivered file it belongs to."""
         depth = urlparse(filesystem.qualified(self.spark, self.path)).path.count("/")
         names = [unquote(path.split("/")[: depth + 2][-1]) for path in paths]
         numbers = {name: number for number, name in enumerate(dict.fromkeys(names), start=1)}
         listing = {
-            "_part": pa.array(paths, pa.string()),
+            "_path": pa.array(paths, pa.string()),
             "_part_no": pa.array(range(len(paths)), pa.int64()),
             "file_no": pa.array([numbers[name] for name in names], pa.int64()),
             "file_name": pa.array(names, pa.string()),
@@ -177,6 +166,23 @@ def bundled_delivery(source: TableFolder, table: Table) -> BundleDelivery:
     return BundleDelivery(table, bundle.where(F.col("target_table") == table.name))
 
 
+def _profile(text: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Per physical file, its encoding, its header, and how many lines hold only column names."""
+    line = F.col("_bytes")
+    return (
+        text.groupBy("_part")
+        .agg(
+            # Beside `bool_and` instead of a set, the minimum would make Spark sort all lines.
+            F.array_min(F.collect_set(delimited.is_utf8(line))).alias("_utf8"),
+            F.min(F.struct("_split", "_row", line))["_bytes"].alias("_header_bytes"),
+            F.count_if(delimited.only_names(line.cast("string"), columns)).alias("_header_count"),
+        )
+        .withColumn("_header", delimited.decode(F.col("_header_bytes"), F.col("_utf8")))
+        # The scan and the listing spell a file's scheme and host differently.
+        .withColumn("_path", F.regexp_replace("_part", "^[^/]*(//[^/]*)?", ""))
+    )
+
+
 def _read_headers(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Judge each file's `_header` line and find the columns in it, once per file."""
     names = delimited.split_fields(F.lower("_header"))

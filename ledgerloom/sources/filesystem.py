@@ -51,6 +51,12 @@ def copy_file(spark: SparkSession, pattern: str, target: str) -> None:
     )
 
 
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Make a folder if it is absent, and tell whether it was."""
+    system, location = _resolve(spark, path)
+    return not system.exists(location) and system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that is removed when the application ends, if not before."""
     system, location = _resolve(spark, path)

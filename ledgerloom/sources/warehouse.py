@@ -52,9 +52,13 @@ class Warehouse:
                 f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{table.layer}"
                 f" LOCATION {_quoted(f'{self.root}/{table.layer}')}"
             )
-            if not self.spark.catalog.tableExists(name):
+            if self.spark.catalog.tableExists(name):
+                self._require_own(table)
+            else:
+                is_new = filesystem.make_folder(self.spark, self._location(table))
                 self.spark.sql(self._definition(table))
-                self._find_partitions(table)
+                if not is_new:
+                    self._find_partitions(table)
             self._declared.add(table)
 
     def read(self, table: Table) -> DataFrame:
@@ -144,6 +148,13 @@ class Warehouse:
             self.declare(table)
         return self.identifier(table)
 
+    def _require_own(self, table: Table) -> None:
+        name = self.identifier(table)
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        (location,) = (row.data_type for row in described if row.col_name == "Location")
+        if filesystem.qualified(self.spark, location) != self._location(table):
+            raise ValueError(f"{name} is stored at {location}; give this warehouse its own prefix")
+
     def _location(self, table: Table) -> str:
         return f"{self.root}/{table.folder}"
 
@@ -173,7 +184,7 @@ class Warehouse:
 
     def _find_partitions(self, table: Table) -> None:
         """Register the partitions that an earlier catalog, or a table sharing the files, wrote."""
-        if table.partitions and filesystem.exists(self.spark, self._location(table)):
+        if table.partitions:
             self.spark.catalog.recoverPartitions(self.identifier(table))
 
     def _clear(self, table: Table, partition: Partition) -> None:

@@ -1,10 +1,11 @@
-"""The command line, from delivered files to reports."""
+"""The command line, from delivered files to reports. All files are made up for the tests."""
 
 from pathlib import Path
 
 import pytest
 
 from ledgerloom import cli, tables
+from ledgerloom.plans.loads import RefusedFileError
 from ledgerloom.queries import all_queries
 from ledgerloom.schema import DATE
 from ledgerloom.sources.database import Database
@@ -58,6 +59,13 @@ def test_a_month_is_closed_from_files_and_its_steps_can_be_rerun(run, warehouse,
     assert {table: in_order(warehouse.read(table)) for table in before} == before
 
 
+def test_a_strict_load_fails_on_a_refused_file(run, tmp_path):
+    (tmp_path / "md_currency_d.csv").write_text("COLOUR\nred")
+    with pytest.raises(ExceptionGroup) as raised:
+        run("load", tmp_path, "--strict", "--tables", "md_currency_d")
+    assert raised.group_contains(RefusedFileError, match="bad_header")
+
+
 def test_a_stream_resumes_with_the_postings_added_since(spark, run, warehouse, detail_layer):
     run("stream", "turnover", detail_layer)
     warehouse.append(tables.POSTINGS, frame(spark, tables.POSTINGS, [("2018-01-02", 1, 2, 60, 1)]))

@@ -73,6 +73,17 @@ def test_no_stage_runs_after_a_failed_calculation(spark, warehouse):
     assert logged(warehouse) == [(BALANCES.full_name, "SUCCESS"), (TURNOVER.full_name, "FAILED")]
 
 
+def test_balances_wait_for_the_seed_and_the_turnover(spark, warehouse):
+    ledger = ledger_of(spark, **worked_example.TABLES)
+    with pytest.raises(marts.StepMissingError, match="seed the balances of 2017-12-31"):
+        marts.fill_balances(warehouse, ledger, MONTH)
+    marts.seed_balances(warehouse, ledger, MONTH.eve)
+    marts.fill_turnover(warehouse, ledger, Period.day(MONTH.start))
+    with pytest.raises(marts.StepMissingError, match="turnover of 2018-01-02 to 2018-01-31"):
+        marts.fill_balances(warehouse, ledger, MONTH)
+    assert warehouse.days(BALANCES) == [MONTH.eve]
+
+
 def test_late_postings_leave_the_marts_as_a_full_computation_would(spark, warehouse, awkward_dir):
     ledger = Ledger.from_folder(spark, awkward_dir)
     is_late = "credit_account_rk BETWEEN 0 AND 9 AND oper_date > '2018-01-09'"

@@ -95,6 +95,13 @@ def test_a_file_read_in_many_splits_keeps_its_order_and_one_encoding(warehouse,
     assert_same_rows(stored, [(0, "998", misread), (1, "999", misread), (2, "001", "ÿ")])
 
 
+def test_a_header_repeated_among_the_data_is_a_bad_line(warehouse, deliver):
+    content = POSTING_HEADER + "9-1-2018;5;6;7;7\n"
+    load_delivery(warehouse, deliver(POSTINGS, {"one.csv": content, "joined.csv": content * 2}))
+    expected = [("one.csv", "SUCCESS", 1), ("joined.csv", "FAILED", None)]
+    assert_same_rows(outcomes(warehouse), expected)
+
+
 def test_a_line_overwrites_only_its_files_columns_but_even_with_null(spark, warehouse, deliver):
     stored = [("2018-01-31", 1, 7, 10), ("2018-01-31", 2, 7, 20), ("2018-02-28", 1, 7, 30)]
     warehouse.overwrite(SNAPSHOTS, frame(spark, SNAPSHOTS, stored))

@@ -37,6 +37,16 @@ def test_replacing_days_clears_those_without_rows_and_spares_the_rest(spark, war
     assert warehouse.read(BALANCES).isEmpty()
 
 
+def test_a_warehouse_never_takes_the_tables_of_another_for_its_own(spark, warehouse, tmp_path):
+    first, again, other = (
+        Warehouse(spark, str(tmp_path / name), warehouse.prefix) for name in ("a b", "a b", "c")
+    )
+    first.overwrite(BALANCES, balances(spark, {DAYS[0]: 1}))
+    with pytest.raises(ValueError, match="its own prefix"):
+        other.overwrite(BALANCES, balances(spark, {}))
+    assert again.days(BALANCES) == DAYS[:1]
+
+
 def test_a_failed_replacement_leaves_the_old_days(spark, warehouse):
     old = balances(spark, dict.fromkeys(DAYS, 1))
     warehouse.overwrite(BALANCES, old)
