@@ -56,7 +56,7 @@ class Ledger:
     def currencies(self) -> Versions:
         return Versions(self.read(tables.CURRENCIES), "currency_rk", *_VALIDITY)
 
-    @property
+    @cached_property
     def rates(self) -> Versions:
         return Versions(self.read(tables.RATES), "currency_rk", *_VALIDITY)
 
@@ -125,7 +125,7 @@ class Lookup:
 
         A missing or null rate counts as 1 and sets `is_default_rate`; an earlier rate is never
         carried over a gap. The joined table has a row per currency and day, whatever the size of
-        the ledger, so Spark's own size check broadcasts it.
+        the ledger.
         """
         rates = self._daily_rates.selectExpr(
             "currency_rk AS _currency", "on_date AS _day", "reduced_cource AS _quote"

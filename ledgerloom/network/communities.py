@@ -72,8 +72,9 @@ def _assess(
         .groupBy("node", "option", "option_volume")
         .agg(F.sum("weight").alias("weight"))
     )
+    options = join_lookup(ties, nodes, "node", table_rows=state.count, keys_from=adjacency.sources)
     assessed = Staged(
-        _propose_moves(ties.join(nodes, "node"), all_degrees, seed),
+        _propose_moves(options, all_degrees, seed),
         inner=or_zero(F.sum("inner_weight")),
         chance=or_zero(F.sum(F.col("degree").cast("decimal(19,0)") * F.col("volume"))),
     )

@@ -25,6 +25,11 @@ class Adjacency:
         # The planner only relies on the layout of a cache that is already filled.
         self._edges.count()
 
+    @property
+    def sources(self) -> DataFrame:
+        """Each `node` once per edge that leaves it."""
+        return self._edges.selectExpr("src AS node")
+
     def follow(self, nodes: DataFrame) -> DataFrame:
         """The edges that leave each `node`, with that node's other columns."""
         senders = self._salting.replicate(nodes.withColumnRenamed("node", "src"))

@@ -27,9 +27,7 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether so many narrow rows may be broadcast. Never, if the session turns broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    """Whether so many narrow rows may be broadcast."""
     return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
@@ -37,6 +35,11 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count) else rows
 
 
+def broadcast_or_merge(rows: DataFrame, row_count: int) -> DataFrame:
+    """Like `broadcast_if_small`, for generated rows, whose size Spark would underestimate."""
+    return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, row_count) else "merge")
+
+
 def hot_values(rows: DataFrame, key: str) -> dict[int, int]:
     """The values of an integer column that fill over half a shuffle partition, and how many halves.
 

@@ -23,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import fits_broadcast, join_lookup
+from ledgerloom.operators.skew import broadcast_or_merge, join_lookup
 from ledgerloom.periods import BOUNDS, Period, each_period
 
 _BLOCK_BITS = 6
@@ -52,6 +52,10 @@ class Versions:
     def count(self) -> int:
         return self.rows.count()
 
+    @cached_property
+    def entity_count(self) -> int:
+        return self.rows.select(self.key).distinct().count()
+
     @property
     def attributes(self) -> list[str]:
         return [name for name in self.rows.columns if name not in (self.key, self.start, self.end)]
@@ -129,9 +133,9 @@ class VersionIndex:
 
     def attach(self, rows: DataFrame, day: str) -> DataFrame:
         """Add the attributes in force, null without a version, to a few rows per key and day."""
-        strategy = "broadcast" if fits_broadcast(rows.sparkSession, self._max_claims) else "merge"
-        claims = self._claims.withColumnRenamed(self._versions.key, "_key").hint(strategy)
-        matches = F.expr(f"{self._versions.key} = _key") & _is_claimed(day)
+        key = self._versions.key
+        claims = broadcast_or_merge(self._claims.withColumnRenamed(key, "_key"), self._max_claims)
+        matches = F.expr(f"{key} = _key") & _is_claimed(day)
         return rows.join(claims, matches, "left").drop("_key", "_block", "_mask")
 
     def attach_skewed(
@@ -150,13 +154,15 @@ class VersionIndex:
         ).drop("_block", "_mask")
 
     def daily(self) -> DataFrame:
-        """One row per entity and covered day, `on_date`, with the attributes in force."""
+        """A table to join: per entity and covered day, `on_date`, the attributes in force."""
         day = f"date_from_unix_date(shiftleft(_block, {_BLOCK_BITS}) + _bit) AS on_date"
-        return (
+        rows = (
             self._claims.selectExpr("*", f"explode(sequence(0, {_LAST_BIT})) AS _bit")
             .where("getbit(_mask, _bit) = 1")
             .selectExpr(self._versions.key, day, *self._versions.attributes)
         )
+        day_count = self._block_count * 2**_BLOCK_BITS
+        return broadcast_or_merge(rows, self._versions.entity_count * day_count)
 
     def changes(self, period: Period) -> DataFrame:
         """Every day of `period` on which an entity may change version, with what is then in force.

@@ -6,12 +6,13 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.skew import TASK_ROWS_SETTING
+from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
 
 # Small inputs take the paths of large ones: no broadcasts, no merged partitions, hot keys split up.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    BROADCAST_ROWS_SETTING: "-1",
     TASK_ROWS_SETTING: "1",
 }
 
