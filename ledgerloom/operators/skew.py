@@ -13,7 +13,6 @@ TASK_ROWS_SETTING = "spark.ledgerloom.minRowsPerTask"
 DEFAULT_TASK_ROWS = 50_000
 SALT = "_salt"
 
-_MAX_HOT_VALUES = 500
 _SAMPLED_ROWS_PER_PIECE = 200
 
 
@@ -44,22 +43,21 @@ def hot_values(rows: DataFrame, key: str) -> dict[int, int]:
     """The values of an integer column that fill over half a shuffle partition, and how many halves.
 
     They are measured on a sample, whose size depends on the partitions and not on the rows. Its
-    errors affect balance, never results. Adaptive execution splits what lesser values remain.
+    errors affect balance, never results. There are at most about twice as many as partitions.
     """
     spark, row_count = rows.sparkSession, rows.count()
     piece_size = max(_min_rows_per_task(spark), row_count / (2 * shuffle_partitions(spark)))
     if row_count <= piece_size:
         return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_size)
-    hottest = (
+    hot = (
         rows.select(key)
         .sample(fraction, seed=0)
         .groupBy(key)
         .agg(F.ceil(F.count(key) / (fraction * piece_size)).alias("pieces"))
         .where("pieces > 1")
-        .orderBy(F.desc("pieces"))
     )
-    return dict(hottest.take(_MAX_HOT_VALUES))
+    return dict(hot.collect())
 
 
 def _min_rows_per_task(spark: SparkSession) -> int:
@@ -104,7 +102,7 @@ def join_lookup(
     table: DataFrame,
     key: str,
     *,
-    table_rows: int,
+    table_rows: int | None = None,
     also: Column | None = None,
     how: str = "inner",
     keys_from: DataFrame | None = None,
@@ -114,7 +112,7 @@ def join_lookup(
     The table is broadcast if it is small. Otherwise both sides are shuffled with hot keys salted.
 
     Args:
-        table_rows: An upper bound on the table's row count.
+        table_rows: An upper bound on the table's row count. Without one it is never broadcast.
         also: A further join condition.
         how: `inner` or `left`.
         keys_from: A frame with the same keys as `rows` that is cheaper to scan for hot ones.
@@ -122,7 +120,7 @@ def join_lookup(
     matches = F.col(key) == F.col("_table_key")
     if also is not None:
         matches &= also
-    if fits_broadcast(rows.sparkSession, table_rows):
+    if table_rows is not None and fits_broadcast(rows.sparkSession, table_rows):
         table = F.broadcast(table)
     else:
         salting = Salting.measure(rows if keys_from is None else keys_from, key)
