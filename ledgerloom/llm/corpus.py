@@ -39,3 +39,8 @@ def as_struct(rows: DataFrame, *replaced: str) -> Column:
     """The columns but for `replaced` in one struct, safe from the names of working columns."""
     kept = rows.drop(*replaced).columns
     return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in kept))
+
+
+def words_of(text: Column) -> Column:
+    """The runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
