@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import packing, quality, token_files, warc
+from ledgerloom.llm.decontamination import find_contamination
 from ledgerloom.llm.extraction import extract_main_text
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
+from ledgerloom.llm.secret_scan import find_secrets
 from ledgerloom.llm.sharding import assign_shards
+from ledgerloom.llm.starter_findings import starter_model
 from ledgerloom.llm.tokens import Vocabulary
 from ledgerloom.operators.staging import new_scratch_folder
 
@@ -49,6 +52,12 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold an item of the benchmark, with the item and the passage."""
+    documents = read_table(spark, folder, "documents")
+    return find_contamination(documents, read_table(spark, folder, "benchmark"))
+
+
 def balanced_shards(spark: SparkSession, folder: str, shard_count: int = 8) -> DataFrame:
     """Each document's shard and slot, for shards of nearly equal bytes that keep copies together."""
     text = F.coalesce("text", F.lit(""))
@@ -65,6 +74,12 @@ def balanced_shards(spark: SparkSession, folder: str, shard_count: int = 8) -> D
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in all documents, by a starter model that takes the source for the path."""
+    documents = read_table(spark, folder, "documents")
+    return find_secrets(documents, starter_model(documents), path=F.col("source"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, storing each payload once, and list the records as they are read back."""
     archives = new_scratch_folder(spark, "archives")
