@@ -1,6 +1,5 @@
 """Jobs give the same results when tasks die halfway and are run again, as on a lost executor."""
 
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerloom import Ledger, tables
@@ -12,18 +11,7 @@ from ledgerloom.reports.journal import account_statements
 from ledgerloom.sources.deliveries import ExtractDelivery
 from ledgerloom.sources.folder import TableFolder
 from tests.support.compare import assert_same_rows, stated_rows
-
-
-def failing_once(rows):
-    """The same rows, from tasks whose first attempt dies after passing some of them on."""
-
-    def pass_on(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("executor lost")
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from tests.support.failures import failing_once
 
 
 def test_a_staged_result_holds_and_counts_each_row_once(spark):
