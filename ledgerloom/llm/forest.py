@@ -26,7 +26,10 @@ class Forest:
         vectors = examples.select(
             array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")
         )
-        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0).fit(vectors)
+        # With the usual few features per split, most trees would never meet a rare but telling one.
+        model = RandomForestClassifier(
+            numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0
+        ).fit(vectors)
         printed = (tree.toDebugString.splitlines()[1:] for tree in model.trees)
         return cls(tuple(_conditions(iter(lines)) for lines in printed))
 

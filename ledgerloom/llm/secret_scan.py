@@ -33,7 +33,7 @@ _KEY_PREFIXES = "A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abps]-|[sr]k[_-]
 _SAMPLE_PATHS = "test|spec|fixture|mock|example|sample|doc|readme|lock|vendor"
 _SETTINGS_PATHS = r"\.env|conf|settings|secret|credential|deploy|\.ya?ml|\.pem|\.ini"
 
-_ASSIGNED = r"""[:=] ?["']?"""
+_ASSIGNED = r"""(?:[:=] ?["']?| is )"""
 _CANDIDATE = (
     r"(?<![\w+/-])(?:"
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?s:.{0,16384}?)-----END [A-Z ]*PRIVATE KEY-----"
@@ -43,6 +43,7 @@ _CANDIDATE = (
     r")"
 )
 _NEIGHBOURHOOD_CHARS = 48
+_UP_TO_VALUE = r"\w*[^\w.]+(is\W+)?$"
 
 
 @dataclass(frozen=True)
@@ -202,8 +203,8 @@ def _features(dictionary: str) -> str:
     coverage = [f"1 - length({unknown}) / {length}", has("value", f"(?i){_PLACEHOLDERS}")]
     path = [has("path", f"(?i){_SAMPLE_PATHS}"), has("path", f"(?i){_SETTINGS_PATHS}")]
     neighbours = [
-        has("before", rf"(?i)({_CREDENTIAL_WORDS})\w*\W+(is\W+)?$"),
-        has("before", rf"(?i)(?<![a-z])({_HARMLESS_WORDS})(?![a-z])\w*\W+(is\W+)?$"),
+        has("before", rf"(?i)({_CREDENTIAL_WORDS}){_UP_TO_VALUE}"),
+        has("before", rf"(?i)(?<![a-z])({_HARMLESS_WORDS})(?![a-z]){_UP_TO_VALUE}"),
         has("before", rf"{_ASSIGNED}$"),
         has("before", r"://[^\s:/]+:$"),
         has("after", """^["']"""),
