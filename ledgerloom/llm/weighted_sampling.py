@@ -7,6 +7,7 @@ to their generalised Jaccard similarity: the sum of the smaller weights over tha
 
 import json
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,15 @@ from ledgerloom.llm.corpus import whole_text
 
 SAMPLES = 64
 
-# Gamma variates are read from a table of quantiles, which spares three logarithms per draw.
-_QUANTILE_BITS = 12
-_QUANTILES = 2**_QUANTILE_BITS
+# So many samples are drawn per row, which keeps the generated code small enough to be inlined.
+_DRAWS = range(8)
 _SAMPLE_MASK = 2**32 - 1
+# Gamma variates are read from tables of quantiles, which spares three logarithms per draw. That of
+# c has equally likely entries. The winners in a long text come from the far tail of r, so its table
+# has `_STEPS` entries for each halving of the tail's probability.
+_C_QUANTILES = 2**12
+_HALVINGS = 24
+_STEPS = 2**7
 
 
 def weighted_signatures(documents: DataFrame, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
@@ -26,32 +32,24 @@ def weighted_signatures(documents: DataFrame, samples: int = SAMPLES, seed: int
 
     Words are lower-cased and lie between white space. Texts without words count as one empty word,
     and so agree with each other alone. A repeated row gives one result. Words are counted within
-    their row, so only signatures are shuffled. Beyond about 90 samples Spark generates slower code;
-    join the results of several seeds instead.
+    their row, so only samples are shuffled.
     """
-    spark, gamma = documents.sparkSession, _gamma_quantiles()
-    words = F.array_remove(F.split(F.lower(whole_text()), r"\s+"), "")
-    ordered = documents.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.sort_array(words).alias("words"),
-        _constant(spark, gamma).alias("gamma"),
-        _constant(spark, [math.log(value) for value in gamma]).alias("log_gamma"),
-    )
-    # Sorted, equal words form runs; `ends` holds the number of words up to the end of each run.
-    ends = (
-        "filter(sequence(1, greatest(size(words), 1)),"
-        " n -> n >= size(words) OR words[n] != words[n - 1])"
-    )
+    batches = list(range(math.ceil(samples / len(_DRAWS))))
+    r_table, log_c_table = (_constant(documents.sparkSession, table) for table in _tables())
     terms = (
-        ordered.withColumn("ends", F.expr(ends))
-        .select("*", F.posexplode_outer("ends").alias("run", "run_end"))
-        .withColumn("term", F.expr(f"xxhash64({seed}, get(words, run_end - 1))"))
-        .withColumn("log_weight", F.expr("ln(run_end - coalesce(get(ends, run - 1), 0))"))
+        _weighted_terms(documents, seed)
+        .withColumn("batch", F.explode(F.lit(batches)))
+        .withColumns({"r_table": r_table, "log_c_table": log_c_table})
+    )
+    winners = F.array(*(F.expr(f"min({_draw(draw)}) & {_SAMPLE_MASK}") for draw in _DRAWS))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("batch", "winners")))["winners"])
+    return (
+        terms.groupBy("doc_id", "text_hash", "batch")
+        .agg(winners.alias("winners"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.slice(in_order, 1, samples).alias("signature"))
+        .drop("text_hash")
     )
-    winners = [F.expr(f"min({_draw(sample)}) & {_SAMPLE_MASK}") for sample in range(samples)]
-    signatures = terms.groupBy("doc_id", "text_hash").agg(F.array(*winners).alias("signature"))
-    return signatures.drop("text_hash")
 
 
 def likeness(signature: Column, other: Column) -> Column:
@@ -64,31 +62,63 @@ def as_hex(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda s: F.lower(F.lpad(F.hex(s), 8, "0"))), "")
 
 
-def _draw(sample: int) -> str:
+def _weighted_terms(documents: DataFrame, seed: int) -> DataFrame:
+    """Per document and distinct word, its hash `term` and the logarithm of its count."""
+    words = F.sort_array(F.array_remove(F.split(F.lower(whole_text()), r"\s+"), ""))
+    # Sorted, equal words form runs; `ends` holds the number of words up to the end of each run.
+    ends = (
+        "filter(sequence(1, greatest(size(words), 1)),"
+        " n -> n >= size(words) OR words[n] != words[n - 1])"
+    )
+    return (
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words"))
+        .withColumn("ends", F.expr(ends))
+        .select("*", F.posexplode_outer("ends").alias("run", "run_end"))
+        .selectExpr(
+            "doc_id",
+            "text_hash",
+            f"xxhash64({seed}, get(words, run_end - 1)) AS term",
+            "coalesce(ln(run_end - coalesce(get(ends, run - 1), 0)), 0) AS log_weight",
+        )
+    )
+
+
+def _draw(draw: int) -> str:
     """A term's draw for one sample: its rank in the high bits, and its identity in the low ones.
 
-    r and c are Gamma(2, 1) and beta is uniform. They depend on the term and the sample alone, which
-    makes the sampling consistent. The term with the least ln a wins, together with its step t.
+    r and c are Gamma(2, 1) and beta is uniform. They come from different bits of one hash of the
+    term and the sample, which makes the sampling consistent. The term with the least ln a wins,
+    together with its step t.
     """
-    random = f"xxhash64(term ^ {sample}L)"
-    r = f"gamma[int({random} & {_QUANTILES - 1})]"
-    log_c = f"log_gamma[int(shiftright({random}, {_QUANTILE_BITS}) & {_QUANTILES - 1})]"
-    beta = f"(shiftrightunsigned({random}, 32) * {2.0**-32}D)"
+    random = f"xxhash64(term ^ (batch * {len(_DRAWS)} | {draw}))"
+    coins = f"({random} & {2**_HALVINGS - 1} | {2**_HALVINGS})"
+    halvings = f"bit_count(~{coins} & ({coins} - 1))"
+    r = f"r_table[{halvings} * {_STEPS} | int(shiftright({random}, {_HALVINGS}) & {_STEPS - 1})]"
+    log_c = f"log_c_table[int(shiftright({random}, 31) & {_C_QUANTILES - 1})]"
+    beta = f"(shiftrightunsigned({random}, 43) * {2.0**-21}D)"
     t = f"floor(log_weight / {r} + {beta})"
     log_a = f"({log_c} - {r} * ({t} - {beta} + 1))"
     identity = f"(xxhash64({random} ^ {t}) & {_SAMPLE_MASK})"
     return f"shiftleft(floor({log_a} * {2**24}), 32) | {identity}"
 
 
-def _gamma_quantiles() -> list[float]:
-    """The middles of equally likely intervals of Gamma(2, 1), whose tail is (1 + x) / e^x."""
-    quantiles = []
-    for index in range(_QUANTILES):
-        log_tail, x = math.log1p(-(index + 0.5) / _QUANTILES), 20.0
-        for _ in range(30):
-            x -= (x - math.log1p(x) + log_tail) * (1 + x) / x
-        quantiles.append(x)
-    return quantiles
+@cache
+def _tables() -> tuple[list[float], list[float]]:
+    r_tails = (
+        (1 + (step + 0.5) / _STEPS) / 2 ** (halvings + 1)
+        for halvings in range(_HALVINGS + 1)
+        for step in range(_STEPS)
+    )
+    c_tails = ((step + 0.5) / _C_QUANTILES for step in range(_C_QUANTILES))
+    return [*map(_gamma_quantile, r_tails)], [math.log(_gamma_quantile(tail)) for tail in c_tails]
+
+
+def _gamma_quantile(tail: float) -> float:
+    """The x that Gamma(2, 1) exceeds with probability `tail`, (1 + x) / e^x, by Newton's method."""
+    x = 30.0
+    for _ in range(20):
+        x -= (x - math.log1p(x) + math.log(tail)) * (1 + x) / x
+    return x
 
 
 def _constant(spark: SparkSession, values: list[float]) -> Column:
