@@ -5,9 +5,10 @@
    Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
 3. Each candidate is aligned with its whole item and verified on exact weighted shingles.
 
-Document windows start on every fourth word. They are therefore three to six words shorter than
-their item, and the item is indexed at every offset: wherever a copy starts, some window of the
-document equals one of the item. An item too long for one window is found by any part of it.
+Document windows start on every sixth word. They are therefore five to ten words shorter than their
+item, and the item is indexed at every offset: wherever a copy starts, some window of the document
+equals one of the item. An item too long for one window is found by any part of it. Items of fewer
+than eleven words leave no room for that, and cost a second scan with windows on every word.
 """
 
 from itertools import combinations
@@ -21,7 +22,7 @@ from ledgerloom.operators.skew import broadcast_or_merge
 from ledgerloom.operators.staging import Staged
 from ledgerloom.operators.union import union_all
 
-_STRIDE = 4
+_STRIDE = 6
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 

@@ -5,15 +5,20 @@ counters lie in the bytes of eight longs, so that one addition advances eight of
 sums of those longs, a window of any size costs eight subtractions.
 """
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONGEST_WINDOW = 124
+LONGEST_WINDOW = 126
 
 # No byte overflows in the running sums over so many words.
 _SEGMENT_WORDS = 252
 _LANES = range(8)
 _ONE_PER_BYTE = 0x0101010101010101
+_EVEN_BITS = 0x5555555555555555
+# Sums start from the least long, which leaves the highest counter as much room as the others.
+_ORIGIN = f"{-(2**63)}L"
 
 
 def window_fingerprints(texts: DataFrame, sizes: Column, longest: int, stride: int) -> DataFrame:
@@ -23,13 +28,15 @@ def window_fingerprints(texts: DataFrame, sizes: Column, longest: int, stride: i
         texts: A `key` and an array of `words` per row.
         sizes: An array of window sizes, which may depend on `key`: multiples of `stride`.
         longest: The largest of them, at most `LONGEST_WINDOW`.
-        stride: 1, 2, 3 or 4.
+        stride: A divisor of 252.
     """
     # Segments overlap so that every window lies in the one in whose first `advance` words it starts.
     advance = _SEGMENT_WORDS - longest + stride
-    segments = texts.selectExpr(
-        "key", "words", f"explode(sequence(0, size(words), {advance})) AS first"
-    ).selectExpr("key", "first", f"slice(words, first + 1, {_SEGMENT_WORDS}) AS segment")
+    segments = (
+        texts.selectExpr("key", "transform(words, word -> xxhash64(word)) AS hashes")
+        .withColumn("first", F.expr(f"explode(sequence(0, size(hashes), {advance}))"))
+        .selectExpr("key", "first", f"slice(hashes, first + 1, {_SEGMENT_WORDS}) AS segment")
+    )
     starts = F.expr(f"sequence(0, least(size(sums), {advance // stride}) - 1)")
     return (
         segments.selectExpr("key", "first", f"{_running_sums(stride)} AS sums")
@@ -42,22 +49,29 @@ def window_fingerprints(texts: DataFrame, sizes: Column, longest: int, stride: i
 
 
 def _running_sums(stride: int) -> str:
-    """The counters after none, one, two and more strides of `segment`."""
-    hashes = ", ".join(f"xxhash64(segment[n * {stride} + {i}]) AS h{i}" for i in range(stride))
-    strides = (
-        f"transform(array_repeat(0, int(size(segment) DIV {stride})), (_, n) -> struct(n, {hashes}))"
-    )
-    # Starting from the least long leaves the highest byte as much room as the others.
-    origin = ", ".join(f"{-(2**63)}L AS lane{lane}" for lane in _LANES)
-    advanced = ", ".join(
-        f"so_far[next.n].lane{lane} + "
-        + " + ".join(f"(shiftright(next.h{i}, {lane}) & {_ONE_PER_BYTE})" for i in range(stride))
-        + f" AS lane{lane}"
-        for lane in _LANES
-    )
+    """The counters after none, one, two and more strides of the hashes in `segment`.
+
+    Three words at a time are first counted in two longs of two-bit counters, one for the even bits
+    and one for the odd, and only then spread over the eight lanes.
+    """
+    triples = list(batched(range(stride), 3))
+
+    def narrow(triple: tuple[int, ...], parity: int) -> str:
+        first, *rest = (f"(shiftright(segment[at + {i}], {parity}) & {_EVEN_BITS})" for i in triple)
+        counted = " + ".join([f"({first} ^ {_ORIGIN})", *rest])
+        return f"({counted}) ^ {_ORIGIN} AS counts{triple[0]}_{parity}"
+
+    def advanced(lane: int) -> str:
+        fields = (f"next.counts{triple[0]}_{lane % 2}" for triple in triples)
+        terms = (f"(shiftright({field}, {lane // 2 * 2}) & {3 * _ONE_PER_BYTE})" for field in fields)
+        return f"so_far[next.n].lane{lane} + {' + '.join(terms)} AS lane{lane}"
+
+    starts = f"slice(sequence(0, size(segment), {stride}), 1, int(size(segment) DIV {stride}))"
+    counts = ", ".join(narrow(triple, parity) for triple in triples for parity in (0, 1))
+    origins = ", ".join(f"{_ORIGIN} AS lane{lane}" for lane in _LANES)
     return (
-        f"aggregate({strides}, array(struct({origin})),"
-        f" (so_far, next) -> concat(so_far, array(struct({advanced}))))"
+        f"aggregate(transform({starts}, (at, n) -> struct(n, {counts})), array(struct({origins})),"
+        f" (so_far, next) -> concat(so_far, array(struct({', '.join(map(advanced, _LANES))}))))"
     )
 
 
