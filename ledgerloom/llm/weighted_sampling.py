@@ -7,6 +7,7 @@ to their generalised Jaccard similarity: the sum of the smaller weights over tha
 
 import json
 import math
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,26 +28,29 @@ _HALVINGS = 24
 _STEPS = 2**7
 
 
-def weighted_signatures(documents: DataFrame, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
-    """Per distinct row its `doc_id`, of any type, and its `signature`: `samples` 32-bit hashes.
+def weighted_signatures(
+    documents: DataFrame, samples: int = SAMPLES, seed: int = 0, ids: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per distinct row its `ids`, of any type, and its `signature`: `samples` 32-bit hashes.
 
     Words are lower-cased and lie between white space. Texts without words count as one empty word,
     and so agree with each other alone. A repeated row gives one result. Words are counted within
-    their row, so only samples are shuffled.
+    their row, so only samples are shuffled, and nothing if the rows are partitioned by an id.
     """
     batches = list(range(math.ceil(samples / len(_DRAWS))))
     r_table, log_c_table = (_constant(documents.sparkSession, table) for table in _tables())
     terms = (
-        _weighted_terms(documents, seed)
+        _weighted_terms(documents, ids, seed)
         .withColumn("batch", F.explode(F.lit(batches)))
         .withColumns({"r_table": r_table, "log_c_table": log_c_table})
     )
-    winners = F.array(*(F.expr(f"min({_draw(draw)}) & {_SAMPLE_MASK}") for draw in _DRAWS))
+    least = (f"int((min({_draw(draw)}) & {_SAMPLE_MASK}) - {2**31})" for draw in _DRAWS)
+    winners = F.array(*map(F.expr, least))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("batch", "winners")))["winners"])
     return (
-        terms.groupBy("doc_id", "text_hash", "batch")
+        terms.groupBy(*ids, "text_hash", "batch")
         .agg(winners.alias("winners"))
-        .groupBy("doc_id", "text_hash")
+        .groupBy(*ids, "text_hash")
         .agg(F.slice(in_order, 1, samples).alias("signature"))
         .drop("text_hash")
     )
@@ -59,10 +63,13 @@ def likeness(signature: Column, other: Column) -> Column:
 
 
 def as_hex(signature: Column) -> Column:
-    return F.array_join(F.transform(signature, lambda s: F.lower(F.lpad(F.hex(s), 8, "0"))), "")
+    def digits(sample: Column) -> Column:
+        return F.lpad(F.hex(sample.bitwiseAND(F.lit(_SAMPLE_MASK))), 8, "0")
 
+    return F.lower(F.array_join(F.transform(signature, digits), ""))
 
-def _weighted_terms(documents: DataFrame, seed: int) -> DataFrame:
+
+def _weighted_terms(documents: DataFrame, ids: Sequence[str], seed: int) -> DataFrame:
     """Per document and distinct word, its hash `term` and the logarithm of its count."""
     words = F.sort_array(F.array_remove(F.split(F.lower(whole_text()), r"\s+"), ""))
     # Sorted, equal words form runs; `ends` holds the number of words up to the end of each run.
@@ -71,11 +78,11 @@ def _weighted_terms(documents: DataFrame, seed: int) -> DataFrame:
         " n -> n >= size(words) OR words[n] != words[n - 1])"
     )
     return (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words"))
+        documents.select(*ids, F.xxhash64("text").alias("text_hash"), words.alias("words"))
         .withColumn("ends", F.expr(ends))
         .select("*", F.posexplode_outer("ends").alias("run", "run_end"))
         .selectExpr(
-            "doc_id",
+            *ids,
             "text_hash",
             f"xxhash64({seed}, get(words, run_end - 1)) AS term",
             "coalesce(ln(run_end - coalesce(get(ends, run - 1), 0)), 0) AS log_weight",
