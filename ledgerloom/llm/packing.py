@@ -16,7 +16,7 @@ from ledgerloom.llm.corpus import as_struct, long_id, whole_text
 from ledgerloom.llm.cutting_stock import Pattern, cutting_patterns
 from ledgerloom.llm.numbering import numbered
 from ledgerloom.llm.tokens import Vocabulary, from_binary, to_binary
-from ledgerloom.llm.workers import map_batches
+from ledgerloom.llm.workers import map_batches, small_table
 from ledgerloom.operators.staging import Staged
 
 CAPACITY = 4096
@@ -76,10 +76,11 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, classes: int = 512
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
     # Fewer than three patterns per class, each with at most the root of 2 * classes sizes.
-    places = pieces.sparkSession.createDataFrame(
-        list(_places(cutting_patterns(histogram, room))),
+    places = small_table(
+        pieces.sparkSession,
+        _places(cutting_patterns(histogram, room)),
         "size long, first_rank long, last_rank long, per_sequence long, first_sequence long",
-    ).coalesce(1)
+    )
     placed = (
         numbered(sized, "size", "turn", "rank")
         .join(F.broadcast(places), "size")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import as_struct
 from ledgerloom.llm.numbering import numbered
+from ledgerloom.llm.workers import small_table
 from ledgerloom.operators.skew import broadcast_or_merge, join_lookup
 from ledgerloom.operators.staging import Staged
 
@@ -55,9 +56,9 @@ def assign_shards(
     histogram = groups.groupBy("size_class").agg(F.expr("sum(size) DIV count(*)"), F.count("*"))
 
     shares = list(_shares(histogram.collect(), shard_count))
-    plan = rows.sparkSession.createDataFrame(
-        shares, "size_class long, first_rank long, last_rank long, shard int"
-    ).coalesce(1)
+    plan = small_table(
+        rows.sparkSession, shares, "size_class long, first_rank long, last_rank long, shard int"
+    )
     shards = (
         numbered(groups, "size_class", "group_hash", "rank")
         .join(broadcast_or_merge(plan, len(shares)), "size_class")

@@ -33,6 +33,8 @@ def map_partitions(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(part for batch in batches for part in slices(batch)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        # The worker lives on beside the executor's other tasks, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -44,6 +46,13 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows as a table within the plan, which unlike a plain list needs no Python to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def slices[Rows: (pa.RecordBatch, pa.Array)](rows: Rows) -> Iterator[Rows]:
     """The rows in order, in non-empty parts of at most `SLICE_BYTES` or else of one row."""
     if len(rows) > 1 and rows.nbytes > SLICE_BYTES:

@@ -3,11 +3,10 @@
 from collections.abc import Iterable, Sequence
 from random import Random
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from ledgerloom.llm.workers import small_table
 
 DOCUMENTS = "doc_id long, text string"
 PAGES = "page_id long, url string, html string"
@@ -18,10 +17,7 @@ CLASHING = (
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMENTS) -> DataFrame:
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    arrow = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(arrow, struct).coalesce(3)
+    return small_table(spark, rows, schema).coalesce(3)
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
