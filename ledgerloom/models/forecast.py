@@ -1,8 +1,6 @@
 """Forecasting daily debit turnover per ledger account, for liquidity planning."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bookkeeping import ledger_prefix
@@ -12,22 +10,27 @@ from ledgerloom.marts.turnover import daily_turnover
 from ledgerloom.operators.staging import Staged
 from ledgerloom.periods import Period
 
+# Medians count rows in whole numbers, so the largest weight is this many and the least is one.
+_FULL_WEIGHT = 10**9
+
 
-def forecast_turnover(ledger: Ledger, horizon: Period, history_weeks: int = 7) -> DataFrame:
+def forecast_turnover(ledger: Ledger, horizon: Period, half_life_days: float = 42) -> DataFrame:
     """`forecast_rub` and `actual_rub` per day of `horizon` and prefix with earlier turnover.
 
     The forecast is the prefix's level times the bank's calendar factor for the day. Both are
-    medians over the weeks before the horizon, which minimises absolute error and shrugs off rare
-    huge sums.
+    medians, which minimises absolute error and shrugs off rare huge sums. Every day before the
+    horizon counts, with a weight that halves with each `half_life_days` of age.
     """
-    observed = Staged(
+    staged = Staged(
         daily_turnover(ledger)
         .where("account_number IS NOT NULL")
         .groupBy(ledger_prefix().alias("prefix"), "on_date")
-        .agg(total("debet_amount_rub").alias("actual_rub"))
-    ).rows
+        .agg(total("debet_amount_rub").alias("actual_rub")),
+        first_day=F.min("on_date"),
+    )
+    observed, first_day = staged.rows, staged.metrics["first_day"] or horizon.start
     is_past = F.col("on_date") < horizon.start
-    first_day = horizon.start - timedelta(weeks=history_weeks)
+    weight = F.pow(0.5, F.datediff(F.lit(horizon.eve), "on_date") / half_life_days)
     series = (
         observed.where(is_past & (F.col("actual_rub") != 0))
         .select("prefix")
@@ -35,6 +38,7 @@ def forecast_turnover(ledger: Ledger, horizon: Period, history_weeks: int = 7) -
         .withColumn("on_date", F.explode(F.sequence(F.lit(first_day), F.lit(horizon.end))))
         .join(observed, ["prefix", "on_date"], "left")
         .withColumns({"actual_rub": or_zero("actual_rub"), "weekday": F.weekday("on_date")})
+        .withColumn("weight", weight)
     )
     factored = _with_calendar_factor(series, history=series.where(is_past))
     return (
@@ -48,14 +52,14 @@ def forecast_turnover(ledger: Ledger, horizon: Period, history_weeks: int = 7) -
 def _with_calendar_factor(series: DataFrame, history: DataFrame) -> DataFrame:
     """Add the bank's usual turnover on the row's weekday, raised as usual on a month's last day."""
     is_month_end = F.col("on_date") == F.last_day("on_date")
-    usual = F.median(F.when(~is_month_end, F.col("roubles"))).over(Window.partitionBy("weekday"))
+    usual = _median(F.when(~is_month_end, F.col("roubles"))).over(Window.partitionBy("weekday"))
     profile, surge = (
-        history.groupBy("on_date", "weekday")
+        history.groupBy("on_date", "weekday", "weight")
         .agg(F.sum("actual_rub").cast("double").alias("roubles"))
         .withColumn("usual", usual)
         .agg(
             F.collect_set(F.struct("weekday", "usual")),
-            F.median(F.when(is_month_end, F.try_divide("roubles", "usual"))),
+            _median(F.when(is_month_end, F.try_divide("roubles", "usual"))),
         )
         .first()
     )
@@ -65,15 +69,16 @@ def _with_calendar_factor(series: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _levels(history: DataFrame) -> DataFrame:
-    """Each prefix's median of turnover divided by factor, weighted by the factor."""
-    prefix = Window.partitionBy("prefix")
-    weight_so_far = F.sum("factor").over(prefix.orderBy("ratio", "on_date"))
+    """Each prefix's median of turnover divided by factor, weighted by the factor as well."""
+    share = F.col("factor") / F.max("factor").over(Window.partitionBy("prefix"))
     return (
         history.where("factor > 0")
-        .withColumn("ratio", F.col("actual_rub") / F.col("factor"))
-        .withColumn("weight", weight_so_far)
-        .withColumn("past_half", 2 * F.col("weight") >= F.max("weight").over(prefix))
-        .where("past_half")
+        .withColumn("weight", F.col("weight") * share)
         .groupBy("prefix")
-        .agg(F.min("ratio").alias("level"))
+        .agg(_median(F.col("actual_rub") / F.col("factor")).alias("level"))
     )
+
+
+def _median(value: Column) -> Column:
+    """Aggregate: the median under the rows' `weight`. The calendar bounds what it holds."""
+    return F.percentile(value, 0.5, F.floor(F.col("weight") * _FULL_WEIGHT) + 1)

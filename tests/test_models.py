@@ -129,6 +129,17 @@ def test_a_history_of_negative_turnover_forecasts_none(spark):
     assert_same_rows(levels, [("10000", 100.0), ("20000", 0.0)])
 
 
+def test_even_the_oldest_postings_can_change_the_forecast(spark):
+    def forecast(december_amount):
+        accounts = [("2017-01-01", "2018-12-31", 1, "10000", "А", 1, "643")]
+        days = enumerate(Period(date(2017, 12, 1), MARCH.eve).days())
+        postings = [(day, 9, 1, 1, n if day.year == 2018 else december_amount) for n, day in days]
+        rows = forecast_turnover(ledger_of(spark, accounts=accounts, postings=postings), MARCH)
+        return rows.agg(F.sum("forecast_rub")).first()[0]
+
+    assert forecast(december_amount=1000) > forecast(december_amount=1)
+
+
 def test_contra_accounts_hit_twice_as_often_as_the_most_popular(ledger, before_march):
     rows = suggest_contra_accounts(ledger.postings, MARCH.start).collect()
     suggested = defaultdict(dict)
