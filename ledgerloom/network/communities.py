@@ -1,6 +1,7 @@
 """Circles of accounts that post mostly among themselves."""
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,7 @@ from ledgerloom.operators.skew import join_lookup
 from ledgerloom.operators.staging import Staged
 
 
-def trading_communities(
-    postings: DataFrame, max_passes: int = 8, min_gain: float = 0.005
-) -> DataFrame:
+def trading_communities(postings: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Divide the accounts into communities of high modularity, weighing links by their postings.
 
     Every account starts in one community with its heaviest partner. Then accounts move to the
@@ -36,13 +35,13 @@ def trading_communities(
         all_degrees = 2 * (links.metrics["weight"] or 1)
         start = Staged(_around_heaviest_partners(both_ways(links.rows)))
         best, modularity = _assess(adjacency, start, all_degrees, seed=0)
-        for seed in range(1, max_passes + 1):
+        for seed in count(1):
             trial, reached = _assess(adjacency, best, all_degrees, seed)
             gain = reached - modularity
             if gain > 0:
                 best, trial, modularity = trial, best, reached
             trial.discard()
-            if gain < min_gain:
+            if gain <= 0 or gain < min_gain:
                 break
     return name_groups(best.rows).toDF("account_rk", "community_rk", "community_size")
 

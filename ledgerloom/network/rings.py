@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.ledger import Ledger
 from ledgerloom.network.groups import transfers
-from ledgerloom.operators.components import both_ways, with_ends
+from ledgerloom.operators.components import both_ways
+from ledgerloom.operators.skew import join_lookup
 from ledgerloom.operators.staging import Staged
 
 
@@ -13,21 +14,25 @@ def circular_transfers(ledger: Ledger, min_roubles: int = 1_000_000, days: int =
     """Rings a -> b -> c -> a of large postings, the last at most `days` after the first.
 
     A ring starts at its lowest account. `first_date` is the earliest date of any three postings
-    that form it.
+    that form it. Rings are sought within overlapping stretches of twice `days`, one of which holds
+    all three postings, so transfers that lie far apart in time are never paired.
     """
-    # Repeated postings collapse into one edge with its set of dates, which the calendar bounds.
+    step = max(days, 1)
+    latest = F.floor(F.unix_date("oper_date") / step)
+    # Repeated postings collapse into one edge per stretch, with its set of dates.
     edges = Staged(
         transfers(ledger.valued_postings(["debet"]))
         .where(F.col("debet_amount") * F.col("debet_rate") >= min_roubles)
         .where("src != dst")
-        .groupBy("src", "dst")
+        .withColumn("stretch", F.explode(F.array(latest - 1, latest)))
+        .groupBy("stretch", "src", "dst")
         .agg(F.collect_set("oper_date").alias("dates"))
-    ).rows
+    )
 
     rings = directed_triangles(edges)
     legs = ("ab", "bc", "ca")
     for leg in legs:
-        rings = rings.join(edges.toDF(*leg, leg), list(leg))
+        rings = rings.join(edges.rows.toDF("stretch", *leg, leg), ["stretch", *leg])
 
     def opens_a_ring(first: Column) -> Column:
         def in_time(day: Column) -> Column:
@@ -35,30 +40,49 @@ def circular_transfers(ledger: Ledger, min_roubles: int = 1_000_000, days: int =
 
         return F.exists("ab", in_time) & F.exists("bc", in_time) & F.exists("ca", in_time)
 
-    return rings.select(
-        *(F.col(corner).alias(f"account_{corner}") for corner in "abc"),
-        F.array_min(F.filter(F.concat(*legs), opens_a_ring)).alias("first_date"),
-    ).where("first_date IS NOT NULL")
+    return (
+        rings.withColumn("first_date", F.array_min(F.filter(F.concat(*legs), opens_a_ring)))
+        .groupBy(*(F.col(corner).alias(f"account_{corner}") for corner in "abc"))
+        .agg(F.min("first_date").alias("first_date"))
+        .where("first_date IS NOT NULL")
+    )
 
 
-def directed_triangles(edges: DataFrame) -> DataFrame:
-    """Every cycle `a` -> `b` -> `c` -> `a` of distinct edges, once, with `a` its lowest node.
+def directed_triangles(edges: Staged) -> DataFrame:
+    """Per `stretch`, each cycle `a` -> `b` -> `c` -> `a` of its edges, with `a` the lowest node.
 
     Pairing a hub's incoming with its outgoing edges would be quadratic. Instead each node lists
     only its neighbours of higher degree, of which it has at most the square root of twice the
     number of edges. A cycle is found at the edge between its two lesser nodes, by intersecting
     their lists.
     """
-    edges = edges.select("src", "dst")
-    degrees = Staged(both_ways(edges).groupBy(F.col("src").alias("node")).count())
-    upward = with_ends(both_ways(edges), degrees).where("(src_count, src) < (dst_count, dst)")
-    lists = upward.groupBy("src", "forward").agg(F.collect_list("dst").alias("nodes"))
-    payers = lists.where("NOT forward").selectExpr("src", "nodes AS payers")
-    payees = lists.where("forward").selectExpr("src AS dst", "nodes AS payees")
+
+    def attach(rows: DataFrame, table: DataFrame, end: str, name: str) -> DataFrame:
+        """Add what `table` holds per stretch and node for the rows' `end`, with hubs split up."""
+        table = table.toDF("own_stretch", "node", name)
+        return join_lookup(
+            rows.withColumn("key", F.xxhash64("stretch", end)),
+            table.withColumn("key", F.xxhash64("own_stretch", "node")),
+            "key",
+            table_rows=2 * edges.count,
+            also=F.expr(f"stretch = own_stretch AND {end} = node"),
+            keys_from=ends.select(F.xxhash64("stretch", "src").alias("key")),
+        ).drop("key", "own_stretch", "node")
+
+    links = edges.rows.select("stretch", "src", "dst")
+    ends = both_ways(links)
+    degrees = ends.groupBy("stretch", "src").count()
+    ranked = attach(attach(ends, degrees, "src", "src_degree"), degrees, "dst", "dst_degree")
+    lists = Staged(
+        ranked.where("(src_degree, src) < (dst_degree, dst)")
+        .groupBy("stretch", "src", "forward")
+        .agg(F.collect_list("dst").alias("nodes"))
+    ).rows
+    with_payers = attach(links, lists.where("NOT forward").drop("forward"), "src", "payers")
+    ring = "least(array(src, dst, top), array(dst, top, src), array(top, src, dst)) AS ring"
     return (
-        edges.join(payers, "src")
-        .join(payees, "dst")
-        .selectExpr("src", "dst", "explode(array_intersect(payers, payees)) AS top")
-        .selectExpr("least(array(src, dst, top), array(dst, top, src), array(top, src, dst)) ring")
-        .selectExpr("ring[0] AS a", "ring[1] AS b", "ring[2] AS c")
+        attach(with_payers, lists.where("forward").drop("forward"), "dst", "payees")
+        .withColumn("top", F.explode(F.array_intersect("payers", "payees")))
+        .selectExpr("stretch", ring)
+        .selectExpr("stretch", "ring[0] AS a", "ring[1] AS b", "ring[2] AS c")
     )

@@ -1,15 +1,15 @@
 """The graph analyses against brute force, on the sample ledgers and on graphs with hard shapes."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, permutations
 from random import Random
 
 import pytest
 
 from ledgerloom import Ledger
-from ledgerloom.network import queries
+from ledgerloom.network import queries, rings
 from ledgerloom.network.communities import trading_communities
 from ledgerloom.network.groups import account_clusters, round_trip_groups
 from ledgerloom.network.rings import circular_transfers
@@ -116,8 +116,22 @@ def test_rings_through_a_hub_are_found_without_pairing_its_partners(spark):
     # The hub's 100,000 payers and payees would make ten billion pairs.
     star = transfers(100_000, "0", "id").union(transfers(100_000, "id", "0"))
     ledger = ledger_of(spark).replacing(POSTINGS, star.union(transfers(3, "id", "id + 1")))
-    rings = circular_transfers(ledger).drop("first_date")
-    assert_same_rows(rings, [(0, 1, 2), (0, 2, 3), (0, 3, 4)])
+    found = circular_transfers(ledger).drop("first_date")
+    assert_same_rows(found, [(0, 1, 2), (0, 2, 3), (0, 3, 4)])
+
+
+def test_transfers_that_lie_far_apart_in_time_are_never_paired(spark, monkeypatch):
+    pairs = enumerate(permutations(range(12), 2))
+    postings = [(date(2010, 1, 1) + timedelta(15 * n), *pair, 1, 10**7) for n, pair in pairs]
+    find, candidates = rings.directed_triangles, []
+
+    def find_and_note(edges):
+        candidates.append(find(edges))
+        return candidates[-1]
+
+    monkeypatch.setattr(rings, "directed_triangles", find_and_note)
+    circular_transfers(ledger_of(spark, postings=postings))
+    assert candidates[0].isEmpty()
 
 
 def test_flow_rank_is_twenty_steps_of_power_iteration(spark, data_dir):
