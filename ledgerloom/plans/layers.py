@@ -32,11 +32,12 @@ def take_over(
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """The `column_count` and `row_count` of each core table, as stored."""
+    """The `column_count` and `row_count` of each core table, less derived partition columns."""
 
     def measured(table: Table) -> DataFrame:
         counted = warehouse.read(table).agg(F.count("*").alias("row_count"))
-        stored_columns = warehouse.spark.table(warehouse.identifier(table)).columns
+        stored = warehouse.spark.table(warehouse.identifier(table))
+        stored_columns = (stored.drop(*table.partitions) if table.derived else stored).columns
         return counted.select(
             F.lit(table.full_name).alias("table_name"),
             F.lit(len(stored_columns)).alias("column_count"),

@@ -48,9 +48,11 @@ class Table:
     Attributes:
         key: Columns that identify a row. Deliveries are upserted on them.
         partitions: Columns that the stored files are partitioned by.
+        derived: SQL for the one partition column, an integer, if that is none of the fields.
         full_refresh: Whether a load replaces the whole table instead of upserting into it.
         date_layout: How deliveries write dates.
         null_words: Whether words such as `N/A` in a delivery mean null.
+        utf8_only: Whether a delivery that is not UTF-8 is refused instead of read as Latin-1.
         stored_with: Another table of the layer whose files this one shares.
     """
 
@@ -59,9 +61,11 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partitions: tuple[str, ...] = ()
+    derived: str | None = None
     full_refresh: bool = False
     date_layout: DateLayout = DateLayout.YEAR_FIRST
     null_words: bool = True
+    utf8_only: bool = False
     stored_with: Table | None = None
 
     @property

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames cannot do, on any file system that Spark can reach."""
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,14 +24,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the zero-byte files that match a glob. Spark's scans skip such files."""
-    system, location = _resolve(spark, pattern)
-    return [
-        status.getPath().getName()
-        for status in system.globStatus(location) or ()
-        if status.getLen() == 0 and status.isFile()
-    ]
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, as in a URI, of what matches a glob within a folder."""
+    return [status.getPath().toUri().getRawPath() for status in _glob(spark, folder, pattern)]
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark's scans may pass over at any depth of a folder, other than its own markers."""
+    found, depth = [], ""
+    while _glob(spark, folder, f"{depth}*"):
+        found += matching(spark, folder, depth + "{_*,.*,*._COPYING_}")
+        depth += "*/"
+    return [path for path in found if not re.search(r"/(_SUCCESS|\.[^/]*\.crc)$", path)]
 
 
 def copy_file(spark: SparkSession, pattern: str, target: str) -> None:
@@ -77,6 +82,12 @@ def remove_temporary_folder(spark: SparkSession, path: str) -> None:
     _temporary_folders.remove(path)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Any:
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _resolve(spark, f"{literal}/{pattern}")
+    return system.globStatus(location) or ()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

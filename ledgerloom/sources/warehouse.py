@@ -48,6 +48,7 @@ class Warehouse:
         """Create the table and its namespace if absent. Existing rows are left as they are."""
         name = self.identifier(table)
         with self._declaring:
+            self._require_partitioned(table)
             self.spark.sql(
                 f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{table.layer}"
                 f" LOCATION {_quoted(f'{self.root}/{table.layer}')}"
@@ -62,14 +63,13 @@ class Warehouse:
             self._declared.add(table)
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it is stored now. Read again after a write: the frame does not follow."""
-        name = self._open(table)
-        if not table.partitions:
-            self._finish_interrupted_merge(table)
-        elif table.stored_with:
-            self._find_partitions(table)
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name).select(*table.columns)
+        """The table as it is stored now. Read again after a write: the frame does not follow.
+
+        Reading never changes a file. While a merge is under way or was cut short, its result is
+        read from the standby folder.
+        """
+        rows = self._read_standby(table) if self._awaits_standby(table) else self._stored(table)
+        return rows.select(*table.columns)
 
     def days(self, table: Table) -> list[date]:
         """The stored days of a table that is partitioned by day, from the catalog alone."""
@@ -80,7 +80,12 @@ class Warehouse:
         bounds = sorted(self._partitions(table))
         return [Period(date.fromisoformat(start), date.fromisoformat(end)) for start, end in bounds]
 
+    def numbers(self, table: Table) -> list[int]:
+        """The stored values of a table that is partitioned by one integer."""
+        return sorted(int(number) for (number,) in self._partitions(table))
+
     def append(self, table: Table, rows: DataFrame) -> None:
+        self._finish_interrupted_merge(table)
         self._insert(table, _arranged(table, rows), overwrite=False)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
@@ -90,6 +95,11 @@ class Warehouse:
         else:
             self._insert(table, _arranged(table, rows), overwrite=True)
 
+    def clear(self, table: Table) -> None:
+        """Empty every partition."""
+        for partition in self._partitions(table):
+            self._clear(table, partition)
+
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
         self.replace_partitions(table, rows, [(day,) for day in days])
 
@@ -132,16 +142,24 @@ class Warehouse:
         folder, from which an interrupted overwrite is completed.
         """
         if not table.partitions:
+            self._finish_interrupted_merge(table)
             merged = _arranged(table, combine(self.read(table), changes))
             merged.write.mode("overwrite").parquet(self._standby(table))
             self._publish_standby(table)
             return
         (column,) = table.partitions
         if touched is None:
-            touched = changes.agg(F.collect_set(column)).first()[0]
+            touched = changes.agg(F.collect_set(F.expr(table.derived or column))).first()[0]
         if touched:
-            affected = self.read(table).where(F.col(column).isin(*touched))
-            self.replace_partitions(table, combine(affected, changes))
+            affected = self._stored(table).where(F.col(column).isin(*touched))
+            self.replace_partitions(table, combine(affected.select(*table.columns), changes))
+
+    def _stored(self, table: Table) -> DataFrame:
+        name = self._open(table)
+        if table.stored_with:
+            self._find_partitions(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def _open(self, table: Table) -> str:
         if table not in self._declared:
@@ -155,6 +173,11 @@ class Warehouse:
         if filesystem.qualified(self.spark, location) != self._location(table):
             raise ValueError(f"{name} is stored at {location}; give this warehouse its own prefix")
 
+    def _require_partitioned(self, table: Table) -> None:
+        """Spark would pass over files that lie beside the partitions, as in an older layout."""
+        if table.partitions and filesystem.matching(self.spark, self._location(table), "part-*"):
+            raise ValueError(f"{table.full_name} is not partitioned; take it over into a new root")
+
     def _location(self, table: Table) -> str:
         return f"{self.root}/{table.folder}"
 
@@ -163,6 +186,8 @@ class Warehouse:
 
     def _definition(self, table: Table) -> str:
         columns = ", ".join(f"{field.name} {field.type.simpleString()}" for field in table.fields)
+        if table.derived:
+            columns += f", {table.partitions[0]} int"
         partitioning = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
         return f"""
             CREATE TABLE IF NOT EXISTS {self.identifier(table)} ({columns})
@@ -194,15 +219,22 @@ class Warehouse:
         self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
 
+    def _read_standby(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self._standby(table))
+
     def _publish_standby(self, table: Table) -> None:
-        standby = self.spark.read.schema(table.schema).parquet(self._standby(table))
-        self._insert(table, standby, overwrite=True)
+        self._insert(table, self._read_standby(table), overwrite=True)
 
-    def _finish_interrupted_merge(self, table: Table) -> None:
+    def _awaits_standby(self, table: Table) -> bool:
         def complete(folder: str) -> bool:
             return filesystem.exists(self.spark, f"{folder}/_SUCCESS")
 
-        if complete(self._standby(table)) and not complete(self._location(table)):
+        if table.partitions:
+            return False
+        return complete(self._standby(table)) and not complete(self._location(table))
+
+    def _finish_interrupted_merge(self, table: Table) -> None:
+        if self._awaits_standby(table):
             self._publish_standby(table)
 
 
@@ -210,6 +242,8 @@ def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     """The rows in the catalog's types and column order, gathered into files of even size."""
     fields = sorted(table.fields, key=lambda field: field.name in table.partitions)
     rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type.simpleString()}) {f.name}" for f in fields))
+    if table.derived:
+        rows = rows.withColumn(table.partitions[0], F.expr(table.derived))
     return rows.hint("rebalance", *table.partitions) if table.partitions else rows
 
 

@@ -65,6 +65,8 @@ ACCOUNTS = Table(
         Field("currency_code", TEXT, required=True, width=3),
     ),
     key=("data_actual_date", "account_rk"),
+    partitions=("start_year",),
+    derived="year(data_actual_date)",
 )
 
 CURRENCIES = Table(
@@ -168,10 +170,11 @@ def _form_table(name: str, amount: DataType) -> Table:
     fields = (
         Field("from_date", DATE, required=True),
         Field("to_date", DATE, required=True),
-        *(Field(column, TEXT) for column in FORM_LINE),
+        *(Field(column, TEXT, width=width) for column, width in zip(FORM_LINE, (1, 5, 1))),
         *(Field(column, amount) for column in FORM_AMOUNTS),
     )
-    return Table("dm", name, fields, partitions=("from_date", "to_date"), null_words=False)
+    by_period = ("from_date", "to_date")
+    return Table("dm", name, fields, partitions=by_period, null_words=False, utf8_only=True)
 
 
 FORM = _form_table("dm_f101_round_f", MONEY)
@@ -196,10 +199,14 @@ LOG = Table(
     key=("log_id",),
 )
 
-# The log with each load's file and row count. Both tables read the same files, so one append
-# serves both and they cannot disagree.
+# The log with each load's file, its row count, and the stream and micro-batch that brought it. Both
+# tables read the same files, so one append serves both and they cannot disagree.
 LOG_DETAIL = LOG.overlaid(
-    "logs_detail", Field("file_no", BIGINT), Field("file_name", TEXT), Field("row_count", BIGINT)
+    "logs_detail",
+    Field("file_no", BIGINT),
+    Field("file_name", TEXT),
+    Field("row_count", BIGINT),
+    Field("origin", TEXT),
 )
 
 DETAIL_TABLES = (POSTINGS, SNAPSHOTS, ACCOUNTS, CURRENCIES, RATES, CHART)
@@ -229,6 +236,13 @@ ACCOUNT_EXTRACT = _extract_table("account_extract", ACCOUNTS)
 BRANCH_FILES = _bundle_table("branch_files")
 HEAD_OFFICE_FILES = _bundle_table("reference_files")
 LOG_HISTORY = replace(LOG, layer="inbox", name="load_log")
+# The forms of earlier months, and exports of them that were edited by hand and sent back.
+FORM_ARCHIVE = replace(FORM, layer="inbox", name="form101_archive")
+FORM_FILES = Table(
+    "inbox",
+    "form101_files",
+    (Field("file_no", BIGINT), Field("file_name", TEXT), Field("content", BINARY)),
+)
 
 EXTRACT_OF = {POSTINGS: POSTING_EXTRACT, SNAPSHOTS: BALANCE_EXTRACT, ACCOUNTS: ACCOUNT_EXTRACT}
 BUNDLE_OF = {

@@ -77,6 +77,10 @@ def test_a_merge_that_died_while_overwriting_loses_no_row(spark, warehouse, monk
         incoming = frame(spark, CURRENCIES, rows[1:])
         warehouse.merge(CURRENCIES, incoming, partial(upsert_rows, key=CURRENCIES.key))
     assert_same_rows(warehouse.read(CURRENCIES), typed(CURRENCIES, rows))
+    assert not filesystem.matching(spark, warehouse.root, f"{CURRENCIES.folder}/part-*")
+
+    warehouse.merge(CURRENCIES, incoming, partial(upsert_rows, key=CURRENCIES.key))
+    assert_same_rows(spark.table(warehouse.identifier(CURRENCIES)), typed(CURRENCIES, rows))
 
 
 def test_creating_the_layers_twice_keeps_one_copy_of_every_row(spark, awkward_dir):
