@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schema import Table
 from ledgerloom.sources.deliveries import BundleDelivery, ExtractDelivery
-from ledgerloom.sources.validation import conform, file_verdicts
+from ledgerloom.sources.validation import conform, file_verdicts, judge
 
 
 def inspect_files(delivery: BundleDelivery) -> DataFrame:
     """Each file's encoding, byte-order mark and line counts, and why it would be refused."""
-    files = file_verdicts(conform(delivery.lines(), delivery.table), "encoding", "has_bom")
+    files = file_verdicts(judge(delivery.lines(), delivery.table), "encoding", "has_bom")
     return files.select(
         "file_no",
         F.lit(delivery.table.name).alias("target_table"),

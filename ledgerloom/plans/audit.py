@@ -19,6 +19,9 @@ from ledgerloom.tables import FAILED, LOG_DETAIL, SUCCESS
 
 # Tables load in parallel threads, but the log has one writer at a time.
 _appending = Lock()
+# The tasks that write an attempt's rows take turns at the ids, which thus stay behind the clock.
+_WRITERS = 16
+_ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
 @dataclass
@@ -26,12 +29,13 @@ class Attempt:
     """Work in progress on `table_name`.
 
     A load sets `files`, with `file_no`, `file_name`, `data_lines` and `error_message`, to be logged
-    as one row per file instead of one in all.
+    as one row per file instead of one in all. A stream sets `origin`, to know its rows again.
     """
 
     table_name: str
     started: datetime
     files: DataFrame
+    origin: str | None = None
 
 
 @contextmanager
@@ -53,16 +57,17 @@ def audited(warehouse: Warehouse, table_name: str, file_no: int | None = None) -
 
 def _append(warehouse: Warehouse, attempt: Attempt, ended: datetime, error: str | None) -> None:
     """A file's own error says more than that of the whole attempt, so it comes first."""
-    outcomes = attempt.files.withColumns(
+    outcomes = attempt.files.coalesce(_WRITERS).withColumns(
         {
             "affected_table_name": F.lit(attempt.table_name),
             "error_message": F.coalesce("error_message", F.lit(error)),
+            "origin": F.lit(attempt.origin),
         }
     )
     with _appending:
         rows = outcomes.selectExpr(
             "*",
-            f"{time.time_ns()} + monotonically_increasing_id() AS log_id",
+            f"{time.time_ns()} + {_WRITERS} * {_ROW_IN_TASK} + spark_partition_id() AS log_id",
             f"TIMESTAMP_NTZ '{attempt.started}' AS start_timestamp",
             f"TIMESTAMP_NTZ '{ended}' AS end_timestamp",
             f"{(ended - attempt.started).total_seconds():.6f} AS duration",

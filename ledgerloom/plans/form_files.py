@@ -1,5 +1,6 @@
 """Exchanging Form 101 as a file that spreadsheets open correctly, without losing a digit."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.delimited import BYTE_ORDER_MARK, QUOTE, SEPARATOR
 from ledgerloom.operators.staging import new_scratch_folder
-from ledgerloom.plans.loads import load_delivery
+from ledgerloom.plans.loads import LoadCounts, load_delivery, screened
+from ledgerloom.schema import Table
 from ledgerloom.sources import filesystem
-from ledgerloom.sources.deliveries import PathDelivery
+from ledgerloom.sources.deliveries import BundleDelivery, PathDelivery
 from ledgerloom.sources.validation import conform
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import FORM, FORM_COPY
@@ -17,18 +19,21 @@ from ledgerloom.tables import FORM, FORM_COPY
 _FILE_ORDER = ("from_date", "ledger_account", "to_date", "chapter", "characteristic")
 
 
-def export_form(warehouse: Warehouse, folder: str, run_date: date | None = None) -> str:
+def export_form(
+    warehouse: Warehouse, folder: str, run_date: date | None = None, form: Table = FORM
+) -> str:
     """Write all stored periods to one sorted `;` file named after the run date; return its path.
 
     The file is UTF-8 with a byte-order mark and a header. One task writes it: the form has a row
-    per period, ledger account and type, however many accounts and postings there are.
+    per period, ledger account and type, however many accounts and postings there are. The legacy
+    `form` is exported under the same name, to be compared with another warehouse's file.
     """
     spark = warehouse.spark
     target = f"{folder}/{FORM.name}_{run_date or date.today():%Y%m%d}.csv"
     first, *others = FORM.columns
     # As text, a zero amount keeps its eight places instead of being written as 0E-8.
     text = (
-        warehouse.read(FORM)
+        warehouse.read(form)
         .repartition(1)
         .sortWithinPartitions(*map(F.asc_nulls_last, _FILE_ORDER))
         .selectExpr(*(f"CAST({name} AS string)" for name in FORM.columns))
@@ -49,13 +54,27 @@ def export_form(warehouse: Warehouse, folder: str, run_date: date | None = None)
     return target
 
 
-def read_form_file(spark: SparkSession, path: str) -> DataFrame:
+def read_form_file(spark: SparkSession, path: str, form: Table = FORM) -> DataFrame:
     """An exported file as typed rows, with `line_no` counting its data lines from 1."""
-    lines = PathDelivery(FORM, spark, path).lines().where("position IS NOT NULL")
+    lines = PathDelivery(form, spark, path).lines().where("position IS NOT NULL")
     line_no = F.row_number().over(Window.partitionBy("file_no").orderBy("position"))
-    return conform(lines, FORM).select(line_no.cast("bigint").alias("line_no"), *FORM.columns)
+    return conform(lines, form).select(line_no.cast("bigint").alias("line_no"), *FORM.columns)
 
 
 def import_form(warehouse: Warehouse, path: str) -> None:
     """Replace the copy table by an exported file. A missing or faulty file is an error."""
     load_delivery(warehouse, PathDelivery(FORM_COPY, warehouse.spark, path), strict=True)
+
+
+def import_edited_forms(warehouse: Warehouse, files: DataFrame) -> LoadCounts:
+    """Import a bundle of files that came back from spreadsheets, with their words for null.
+
+    Each good file replaces the whole copy table, so only the last one is written. A bad file is
+    logged and changes nothing.
+    """
+    delivery = BundleDelivery(replace(FORM_COPY, null_words=True), files)
+    with screened(warehouse, delivery) as accepted:
+        if accepted.counts.files_loaded:
+            is_last = F.col("file_no") == accepted.last_file_no
+            warehouse.overwrite(FORM_COPY, accepted.lines.where(is_last))
+    return accepted.counts

@@ -21,7 +21,7 @@ from ledgerloom.plans.parallel import run_independently
 from ledgerloom.schema import Table
 from ledgerloom.sources import filesystem
 from ledgerloom.sources.deliveries import BundleDelivery, Delivery, PathDelivery
-from ledgerloom.sources.validation import conform, file_verdicts
+from ledgerloom.sources.validation import GOOD, file_verdicts, judge, with_first_faults
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import DETAIL_TABLES
 
@@ -41,11 +41,15 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class Screened:
-    """A validated delivery: the typed `lines` of its accepted files, and its entry in the log."""
+    """A validated delivery: the typed `lines` of its accepted files, and its entry in the log.
+
+    `last_file_no` is the highest number of an accepted file, with or without lines.
+    """
 
     table: Table
     lines: DataFrame
     counts: LoadCounts
+    last_file_no: int | None
     attempt: Attempt
 
 
@@ -65,30 +69,46 @@ def screened(warehouse: Warehouse, delivery: Delivery, strict: bool = False) ->
     """
     table = delivery.table
     with ExitStack() as scratch, audited(warehouse, table.full_name) as attempt:
-        typed = conform(delivery.lines(), table).select(
+        typed = judge(delivery.lines(), table).select(
             "file_no",
             "file_name",
             "position",
             "fault",
-            "violations",
             *table.columns,
             *(f"has_{name}" for name in table.value_columns),
         )
         lines = scratch.enter_context(Staged(typed))
+        is_good = F.col("verdict") == GOOD
         files = scratch.enter_context(
             Staged(
                 file_verdicts(lines.rows),
-                refused=F.count("error_message"),
-                error=F.expr("min(concat(file_name, ': ', error_message))"),
-                lines=F.expr("sum(if(error_message IS NULL, data_lines, 0))"),
+                refused=F.count_if(~is_good),
+                lines=F.sum(F.when(is_good, F.col("data_lines"))),
+                last_good=F.max(F.when(is_good, F.col("file_no"))),
             )
         )
-        attempt.files = files.rows
-        refused = files.metrics["refused"]
+        if refused := files.metrics["refused"]:
+            attempt.files = with_first_faults(files.rows, lines.rows, refused)
+        else:
+            attempt.files = files.rows.withColumn("error_message", F.lit(None))
         if strict and refused:
-            raise RefusedFileError(files.metrics["error"])
+            (error,) = attempt.files.selectExpr("min(file_name || ': ' || error_message)").first()
+            raise RefusedFileError(error)
         counts = LoadCounts(files.count - refused, refused, files.metrics["lines"] or 0)
-        yield Screened(table, _accepted_lines(lines.rows, files.rows, refused), counts, attempt)
+        accepted = _accepted_lines(lines.rows, files.rows.where(~is_good), refused)
+        yield Screened(table, accepted, counts, files.metrics["last_good"], attempt)
+
+
+def find_refusals(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """List and log the files that a load would refuse, as `with_first_faults` describes them."""
+    with audited(warehouse, delivery.table.full_name) as attempt:
+        judged = judge(delivery.lines(), delivery.table)
+        with (
+            Staged(judged.select("file_no", "file_name", "position", "fault")) as lines,
+            Staged(file_verdicts(lines.rows).where(F.col("verdict") != GOOD)) as refused,
+        ):
+            attempt.files = Staged(with_first_faults(refused.rows, lines.rows, refused.count)).rows
+    return attempt.files
 
 
 def store(warehouse: Warehouse, accepted: Screened) -> None:
@@ -180,12 +200,10 @@ def load_file_by_file(
     return errors
 
 
-def _accepted_lines(lines: DataFrame, files: DataFrame, refused_count: int) -> DataFrame:
+def _accepted_lines(lines: DataFrame, refused: DataFrame, refused_count: int) -> DataFrame:
     lines = lines.where("position IS NOT NULL")
     if not refused_count:
         return lines
-    refused = files.where("error_message IS NOT NULL").selectExpr(
-        "file_no AS refused_no", "file_name AS refused_name"
-    )
+    refused = refused.selectExpr("file_no AS refused_no", "file_name AS refused_name")
     same_file = F.expr("file_no <=> refused_no AND file_name = refused_name")
     return lines.join(broadcast_if_small(refused, refused_count), same_file, "left_anti")

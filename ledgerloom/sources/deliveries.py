@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote, urlparse
+from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,11 @@ from ledgerloom.operators.union import union_all
 from ledgerloom.schema import BIGINT, Table
 from ledgerloom.sources import filesystem
 from ledgerloom.sources.folder import TableFolder
-from ledgerloom.tables import BUNDLE_OF
+from ledgerloom.sources.validation import NO_FAULT, fault_of
+from ledgerloom.tables import BUNDLE_OF, EXTRACT_OF
+
+# Far more than the names of all columns take, so a longer first line is no header whatever follows.
+_HEADER_BYTES = 1024
 
 
 class Delivery(Protocol):
@@ -37,7 +41,7 @@ class Delivery(Protocol):
 
         - `file_no` and `file_name`, which together identify the file;
         - `position`, which orders all lines of the delivery;
-        - `fault`: `no_header`, `bad_header`, `long_line`, `bad_line` or null;
+        - `fault`: what is wrong with the file or the line's layout, as `fault_of` has it, or null;
         - `has_<column>` for each column, telling whether the file's header names it.
         """
 
@@ -54,7 +58,7 @@ class ExtractDelivery:
             "CAST(NULL AS bigint) AS file_no",
             "file_name",
             "line_no AS position",
-            "CAST(NULL AS string) AS fault",
+            f"{NO_FAULT} AS fault",
             *self.table.columns,
             *(f"true AS has_{name}" for name in self.table.columns),
         )
@@ -77,11 +81,12 @@ class BundleDelivery:
             "file_name",
             F.when(utf8, "utf-8").otherwise("latin-1").alias("encoding"),
             delimited.has_byte_order_mark(content).alias("has_bom"),
+            utf8,
             delimited.split_lines(delimited.decode(content, utf8)).alias("_lines"),
         )
         columns = tuple(self.table.columns)
         lines = (
-            _read_headers(files.withColumn("_header", F.get("_lines", 0)), columns)
+            _read_headers(files.withColumn("_header", F.get("_lines", 0)), self.table, columns)
             .selectExpr("*", "posexplode_outer(slice(_lines, 2, size(_lines))) AS (_index, _line)")
             .withColumn("position", F.expr("if(_line IS NULL, NULL, struct(file_no, _index))"))
         )
@@ -93,7 +98,8 @@ class PathDelivery:
     """A file of any size, or a folder of them, taking effect in the order of their names.
 
     Large files are read in parallel splits. A sub-folder is one file in several parts, each with
-    its own header, and is accepted or refused as a whole.
+    its own header, and is accepted or refused as a whole. Spark cannot read files whose names start
+    with `_` or `.`, so those are refused, except that `_SUCCESS` and checksum files are ignored.
 
     Attributes:
         numbered_by: An extra column in which the sender numbers its lines. If given, that number
@@ -114,29 +120,41 @@ class PathDelivery:
             "_metadata.file_path AS _part",
             "_metadata.file_block_start AS _split",
             "monotonically_increasing_id() AS _row",
+            "_metadata.file_size AS _file_bytes",
+            "octet_length(value) + 1 AS _line_bytes",
             r"substring(binary(value), 1, octet_length(value) - int(endswith(value, '\r'))) _bytes",
-        ).where("length(_bytes) > 0")
+        )
 
         columns = tuple(self.table.columns) + ((self.numbered_by,) if self.numbered_by else ())
-        paths = sorted(urlparse(uri).path for uri in scan.inputFiles())
-        profiles = self._listing(paths).join(_profile(text, columns), "_path", "left")
-        parts = _read_headers(profiles, columns)
-        # The header is known by its bytes. Row numbers differ between two scans if the number of
+        readable = {urlparse(uri).path for uri in scan.inputFiles()}
+        paths = sorted(readable | self._unreadable(readable))
+        profiles = self._listing(paths, readable).join(_profile(text, columns), "_path", "left")
+        parts = _read_headers(profiles, self.table, columns)
+        # The header is known by its hash. Row numbers differ between two scans if the number of
         # executors changed in between.
-        is_data = F.col("_bytes") != F.col("_header_bytes")
-        decoded = text.join(broadcast_if_small(parts, len(paths)), "_part").select(
+        is_data = F.xxhash64("_bytes") != F.col("_header_hash")
+        filled = text.where("length(_bytes) > 0")
+        decoded = filled.join(broadcast_if_small(parts, len(paths)), "_part").select(
             *parts.columns,
             F.when(is_data, F.struct("_part_no", "_split", "_row")).alias("position"),
             F.when(is_data, delimited.decode(F.col("_bytes"), F.col("_utf8"))).alias("_line"),
         )
-        repeated_header = F.when(F.col("_header_count") > 1, "bad_line")
-        rows = union_all([decoded, parts.where("_header_bytes IS NULL")]).withColumn(
+        repeated_header = F.when(F.col("_header_count") > 1, F.expr(fault_of("'repeated_header'")))
+        rows = union_all([decoded, parts.where("_header_hash IS NULL")]).withColumn(
             "_header_fault", F.coalesce("_header_fault", repeated_header)
         )
         lines = _bind_fields(rows, columns)
         return self._renumbered(lines) if self.numbered_by else lines
 
-    def _listing(self, paths: list[str]) -> DataFrame:
+    def _unreadable(self, readable: set[str]) -> set[str]:
+        """The hidden files and folders of which the scan reads nothing."""
+        if not filesystem.is_folder(self.spark, self.path):
+            own_path = urlparse(filesystem.qualified(self.spark, self.path)).path
+            return set() if readable else {quote(own_path)}
+        hidden = set(filesystem.hidden_entries(self.spark, self.path))
+        return hidden and hidden - {path.rpartition("/")[0] for path in readable}
+
+    def _listing(self, paths: list[str], readable: set[str]) -> DataFrame:
         """One row per physical file, empty ones too, with the delivered file it belongs to."""
         depth = urlparse(filesystem.qualified(self.spark, self.path)).path.count("/")
         names = [unquote(path.split("/")[: depth + 2][-1]) for path in paths]
@@ -144,6 +162,7 @@ class PathDelivery:
         listing = {
             "_path": pa.array(paths, pa.string()),
             "_part_no": pa.array(range(len(paths)), pa.int64()),
+            "_hidden": pa.array([path not in readable for path in paths], pa.bool_()),
             "file_no": pa.array([numbers[name] for name in names], pa.int64()),
             "file_name": pa.array(names, pa.string()),
         }
@@ -152,10 +171,11 @@ class PathDelivery:
     def _renumbered(self, lines: DataFrame) -> DataFrame:
         is_line = F.col("position").isNotNull()
         number = parse_integer(F.col(self.numbered_by), BIGINT)
+        unreadable = F.expr(fault_of("'unreadable'", f"'{self.numbered_by}'", self.numbered_by))
         return lines.withColumns(
             {
                 "position": F.when(is_line, F.struct(number.alias("number"), "position")),
-                "fault": F.coalesce("fault", F.when(is_line & number.isNull(), "bad_line")),
+                "fault": F.coalesce("fault", F.when(is_line & number.isNull(), unreadable)),
             }
         ).drop(self.numbered_by, f"has_{self.numbered_by}")
 
@@ -166,48 +186,77 @@ def bundled_delivery(source: TableFolder, table: Table) -> BundleDelivery:
     return BundleDelivery(table, bundle.where(F.col("target_table") == table.name))
 
 
+def waiting_deliveries(source: TableFolder) -> list[tuple[Table, Delivery]]:
+    """The extracts and then the bundles of a folder, each after the table that carries it."""
+    extracts = [(e, ExtractDelivery(table, source.read(e))) for table, e in EXTRACT_OF.items()]
+    return extracts + [(b, bundled_delivery(source, table)) for table, b in BUNDLE_OF.items()]
+
+
 def _profile(text: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Per physical file, its encoding, its header, and how many lines hold only column names."""
     line = F.col("_bytes")
+    start = F.substring(line, 1, _HEADER_BYTES).alias("start")
+    located = F.struct("_split", "_row", start, F.xxhash64(line).alias("hash"))
+    # The text reader drops a byte-order mark, which only the missing bytes betray; the last line
+    # may lack its line feed. In a file that is not UTF-8 the mark is part of the header.
+    mark = delimited.BYTE_ORDER_MARK.encode()
+    has_stray_mark = ~F.col("_utf8") & F.col("_dropped_bytes").isin(len(mark), len(mark) - 1)
+    header = F.concat(F.when(has_stray_mark, mark).otherwise(b""), "_first.start")
     return (
         text.groupBy("_part")
         .agg(
             # Beside `bool_and` instead of a set, the minimum would make Spark sort all lines.
             F.array_min(F.collect_set(delimited.is_utf8(line))).alias("_utf8"),
-            F.min(F.struct("_split", "_row", line))["_bytes"].alias("_header_bytes"),
+            F.min(F.when(F.length(line) > 0, located)).alias("_first"),
             F.count_if(delimited.only_names(line.cast("string"), columns)).alias("_header_count"),
+            F.expr("max(_file_bytes) - sum(_line_bytes) AS _dropped_bytes"),
+        )
+        .select(
+            "_part",
+            "_utf8",
+            "_header_count",
+            F.col("_first.hash").alias("_header_hash"),
+            delimited.decode(header, F.col("_utf8")).alias("_header"),
+            # The scan and the listing spell a file's scheme and host differently.
+            F.regexp_replace("_part", "^[^/]*(//[^/]*)?", "").alias("_path"),
         )
-        .withColumn("_header", delimited.decode(F.col("_header_bytes"), F.col("_utf8")))
-        # The scan and the listing spell a file's scheme and host differently.
-        .withColumn("_path", F.regexp_replace("_part", "^[^/]*(//[^/]*)?", ""))
     )
 
 
-def _read_headers(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def _read_headers(files: DataFrame, table: Table, columns: tuple[str, ...]) -> DataFrame:
     """Judge each file's `_header` line and find the columns in it, once per file."""
-    names = delimited.split_fields(F.lower("_header"))
     known = ", ".join(f"'{name}'" for name in columns)
+    wrong_names = f"name NOT IN ({known}) OR array_position(_names, name) <= n"
+    wrong_name = "get(_names, _wrong)"
+    rule = f"if({wrong_name} IN ({known}), 'repeated_column', 'unknown_column')"
+    faults = {
+        "_hidden" if "_hidden" in files.columns else "false": fault_of("'hidden_file'"),
+        "_header IS NULL": fault_of("'no_header'"),
+        f"{table.utf8_only} AND NOT _utf8": fault_of("'bad_encoding'"),
+        "_wrong >= 0": fault_of(rule, wrong_name, "get(_written, _wrong)"),
+    }
+    cases = " ".join(f"WHEN {condition} THEN {fault}" for condition, fault in faults.items())
     return (
-        files.withColumn("_names", names)
+        files.withColumn("_written", delimited.split_fields(F.col("_header")))
+        .selectExpr("*", "transform(_written, name -> coalesce(lower(name), '')) AS _names")
         .selectExpr(
             "*",
             "size(_names) AS _width",
-            # The intersection drops both unknown and repeated names.
-            f"""CASE WHEN _header IS NULL THEN 'no_header'
-                     WHEN size(array_intersect(_names, array({known}))) < size(_names)
-                     THEN 'bad_header' END AS _header_fault""",
+            f"int(array_position(transform(_names, (name, n) -> {wrong_names}), true)) - 1 _wrong",
             *(f"int(array_position(_names, '{name}')) - 1 AS _at_{name}" for name in columns),
         )
-        .drop("_header", "_names")
+        .selectExpr("*", f"CASE {cases} END AS _header_fault")
+        .drop("_header", "_written", "_names", "_wrong")
     )
 
 
 def _bind_fields(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Split each `_line` and name its fields after its file's header."""
+    long_line = fault_of("'long_line'")
     public = [name for name in lines.columns if not name.startswith("_")]
     return lines.withColumn("_fields", delimited.split_fields(F.col("_line"))).selectExpr(
         *public,
-        "coalesce(_header_fault, if(size(_fields) > _width, 'long_line', NULL)) AS fault",
+        f"coalesce(_header_fault, if(size(_fields) > _width, {long_line}, NULL)) AS fault",
         *(f"get(_fields, _at_{name}) AS {name}" for name in columns),
         *(f"_at_{name} >= 0 AS has_{name}" for name in columns),
     )

@@ -6,16 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.fields import broken_rule, parse_field, without_null_words
+from ledgerloom.operators.skew import join_lookup
 from ledgerloom.schema import Table
 
 GOOD = "good"
-# Why a file is refused, the gravest reason first.
+# Why a file is refused, the gravest reason first, each with the rules that lead to it.
 REFUSALS = {
-    "no_header": "the file has no header",
-    "bad_header": "the header has an unknown or repeated column name",
-    "long_line": "a line has more fields than the header",
-    "bad_line": "a line has a field that is unreadable, too long or missing",
+    "hidden_file": ["hidden_file"],
+    "no_header": ["no_header"],
+    "bad_encoding": ["bad_encoding"],
+    "bad_header": ["unknown_column", "repeated_column"],
+    "long_line": ["long_line"],
+    "bad_line": ["unreadable", "too_long", "required", "repeated_header"],
 }
+_LINE_RULES = ["long_line", "unreadable", "too_long", "required"]
+NO_FAULT = "CAST(NULL AS struct<rule: string, column_name: string, raw_value: string>)"
+
+
+def fault_of(rule: str, column_name: str = "NULL", raw_value: str = "NULL") -> str:
+    """SQL for a fault, from SQL for the rule that is broken and for the field that breaks it."""
+    field = f"string({column_name}) AS column_name, nullif(string({raw_value}), '') AS raw_value"
+    return f"struct({rule} AS rule, {field})"
 
 
 def conform(lines: DataFrame, table: Table) -> DataFrame:
@@ -35,33 +46,60 @@ def good_lines(lines: DataFrame, table: Table) -> DataFrame:
     return conform(lines, table).where("violations IS NULL").select(*lines.columns)
 
 
-def file_verdicts(conformed: DataFrame, *per_file: str) -> DataFrame:
-    """Sum up the conformed lines of a delivery in one row per file.
+def judge(lines: DataFrame, table: Table) -> DataFrame:
+    """`conform` a delivery's lines. One with a sound layout has its first bad field as `fault`."""
+    cases = " ".join(
+        f"WHEN rule_{name} IS NOT NULL THEN {fault_of(f'rule_{name}', repr(name), f'raw_{name}')}"
+        for name in table.columns
+    )
+    fault = F.expr(f"coalesce(fault, CASE WHEN position IS NULL THEN NULL {cases} END)")
+    return conform(lines, table).withColumn("fault", fault)
+
+
+def file_verdicts(judged: DataFrame, *per_file: str) -> DataFrame:
+    """Sum up the judged lines of a delivery in one row per file.
 
     Returns `file_no`, `file_name`, the further `per_file` columns, `data_lines`, `verdict` (`good`
-    or the gravest of `REFUSALS`), `bad_lines` (null if the layout is broken, since fields then mean
-    nothing) and `error_message` (null for a good file).
+    or the gravest of `REFUSALS`) and `bad_lines` (null if the layout is broken, since fields then
+    mean nothing).
+    """
+    rule = F.col("fault.rule")
+    gravity = F.coalesce(*(F.when(rule.isin(r), n) for n, r in enumerate(REFUSALS.values())))
+    verdict = F.coalesce(F.get(F.lit(list(REFUSALS)), F.min(gravity)), F.lit(GOOD))
+    return judged.groupBy("file_no", "file_name", *per_file).agg(
+        F.count("position").alias("data_lines"),
+        verdict.alias("verdict"),
+        F.when(verdict.isin(GOOD, "bad_line"), F.count(rule)).alias("bad_lines"),
+    )
+
+
+def with_first_faults(files: DataFrame, judged: DataFrame, refused_count: int) -> DataFrame:
+    """Add to `file_verdicts` each refused file's first fault, and an `error_message` that names it.
+
+    The fault is its `rule`, `column_name` and `raw_value`, and the `data_line`, which counts the
+    file's data lines from 1 and is null for a fault of the header or of the whole file.
     """
-    reasons = F.lit(list(REFUSALS))
-    fault = F.expr("coalesce(fault, if(position IS NULL OR violations IS NULL, NULL, 'bad_line'))")
-    gravest = F.col("_gravest").cast("int") - 1
-    verdict = F.coalesce(F.get(reasons, gravest), F.lit(GOOD))
-    explanation = F.get(F.lit(list(REFUSALS.values())), gravest)
+    lines = judged.select("position", "fault", F.xxhash64("file_no", "file_name").alias("file"))
+    firsts = (
+        lines.where("fault IS NOT NULL")
+        .groupBy("file")
+        .agg(F.expr("min(struct(position, fault)) AS first"))
+    )
+    faults = (
+        join_lookup(lines.drop("fault"), firsts, "file", table_rows=refused_count)
+        .where("position <= first.position OR position IS NULL")
+        .select("file", "position", "first.fault")
+        .groupBy("file", "fault")
+        .agg(F.when(F.col("fault.rule").isin(_LINE_RULES), F.count("position")).alias("data_line"))
+        .select("file", "fault.*", "data_line")
+    )
+    message = """concat_ws(' ', verdict || ': first fault', rule, 'in line ' || data_line,
+        'at column ' || column_name, 'with the value "' || raw_value || '"')"""
     return (
-        conformed.groupBy("file_no", "file_name", *per_file)
-        .agg(
-            F.count("position").alias("data_lines"),
-            F.min(F.array_position(reasons, fault)).alias("_gravest"),
-            F.count(fault).alias("_faults"),
-        )
-        .withColumns(
-            {
-                "verdict": verdict,
-                "bad_lines": F.when(verdict.isin(GOOD, "bad_line"), F.col("_faults")),
-                "error_message": F.concat(verdict, F.lit(": "), explanation),
-            }
-        )
-        .drop("_gravest", "_faults")
+        files.withColumn("file", F.xxhash64("file_no", "file_name"))
+        .join(faults, "file", "left")
+        .withColumn("error_message", F.when(F.col("verdict") != GOOD, F.expr(message)))
+        .drop("file")
     )
 
 

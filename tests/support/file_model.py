@@ -65,12 +65,17 @@ class Reading:
     updates: Iterable[dict] = ()
 
 
-def read_file(content: bytes, table: Table) -> Reading:
+def split_file(content: bytes) -> tuple[str, list[list[str]]]:
+    """The file's encoding and the fields of its lines."""
     try:
         encoding, text = "utf-8", content.decode("utf-8-sig")
     except UnicodeDecodeError:
         encoding, text = "latin-1", content.decode("latin-1")
-    rows = list(csv.reader(filter(None, re.split("\r?\n", text)), delimiter=";"))
+    return encoding, list(csv.reader(filter(None, re.split("\r?\n", text)), delimiter=";"))
+
+
+def read_file(content: bytes, table: Table) -> Reading:
+    encoding, rows = split_file(content)
     if not rows:
         return Reading(encoding, "no_header", 0)
     header, lines = [name.lower() for name in rows[0]], rows[1:]
@@ -89,6 +94,25 @@ def read_file(content: bytes, table: Table) -> Reading:
     return Reading(encoding, "good", len(lines), 0, updates)
 
 
+def first_fault(header: list[str] | None, lines: list[list], table: Table) -> tuple | None:
+    """The rule, data line, column and value of the first thing that is wrong with a file."""
+    if header is None:
+        return "no_header", None, None, None
+    names = [name.lower() for name in header]
+    for at, name in enumerate(names):
+        if name not in table.columns or name in names[:at]:
+            rule = "repeated_column" if name in table.columns else "unknown_column"
+            return rule, None, name, header[at] or None
+    for number, line in enumerate(lines, start=1):
+        if len(line) > len(names):
+            return "long_line", number, None, None
+        given = dict(zip(names, line))
+        for field in table.fields:
+            if rule := read_field(given.get(field.name), field, table.date_layout)[1]:
+                return rule, number, field.name, given.get(field.name) or None
+    return None
+
+
 def bundled_files(data_dir: str, table: Table) -> dict[int, bytes]:
     """The contents of the table's small files by their numbers, in order."""
     files = sorted(read_table(data_dir, BUNDLE_OF[table]), key=lambda file: file["file_no"])
