@@ -24,7 +24,13 @@ class TableFolder:
         return rows.selectExpr(*table.columns)
 
     def stream(self, table: Table, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-        """The table as a stream, which also picks up part files that are added later."""
+        """The table as a stream, which also picks up part files that are added later.
+
+        Files must only ever be added. A warehouse's own postings are refused, since each load
+        replaces their files and a stream would take the same rows for new ones.
+        """
+        if table.full_refresh and self.path.rstrip("/").endswith(f"/{table.layer}"):
+            raise ValueError(f"loads replace {table.full_name}; stream from an append-only folder")
         location = self._location(table)
         if not filesystem.is_folder(self.spark, location):
             # A file stream takes a plain path for a folder, but a glob may match a single file.

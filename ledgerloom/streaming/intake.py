@@ -2,8 +2,7 @@
 
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +11,6 @@ from ledgerloom.operators.union import union_all
 from ledgerloom.operators.upsert import last_per_key, upsert_newer
 from ledgerloom.plans.loads import screened
 from ledgerloom.schema import BIGINT, DATE, INT, TEXT, Field, Table
-from ledgerloom.sources import filesystem
 from ledgerloom.sources.deliveries import BundleDelivery
 from ledgerloom.sources.folder import DEFAULT_BATCH_BYTES
 from ledgerloom.sources.validation import conform, good_lines
@@ -84,16 +82,26 @@ def watch_account_files(runner: StreamRunner, folder: str) -> StreamingQuery:
 
     Each file is validated, upserted or refused, and logged once. A key's last line in the file with
     the highest number wins, whenever it comes. A file's number is the one that its name starts
-    with, as in `1042_accounts.csv`, or else its modification time.
+    with, as in `1042_accounts.csv`, or else its modification time. A name that starts with `_` or
+    `.` marks a file that is still being written, and is passed over.
     """
-    warehouse, spark = runner.warehouse, runner.warehouse.spark
+    warehouse, spark, name = runner.warehouse, runner.warehouse.spark, LIVE_ACCOUNTS.name
+    # Only the first micro-batch after a restart can have been applied before.
+    may_be_replay = runner.has_started(name)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        files = union_all([batch, _empty_files(spark, folder)]).withColumn("file_no", _file_no())
-        with screened(warehouse, BundleDelivery(ACCOUNTS, files)) as accepted:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_be_replay
+        files = union_all([batch, _empty_files(runner.files_of(name, batch_id), batch)])
+        delivery = BundleDelivery(ACCOUNTS, files.withColumn("file_no", _file_no()))
+        with screened(warehouse, delivery) as accepted:
+            attempt = accepted.attempt
             lines = accepted.lines.select("position", *LIVE_ACCOUNTS.columns)
             _upsert(warehouse, LIVE_ACCOUNTS, lines, order="position", version="file_no")
-            accepted.attempt.files = _not_yet_logged(warehouse, accepted.attempt.files)
+            attempt.origin = f"{folder}, micro-batch {batch_id}"
+            if may_be_replay:
+                logged = warehouse.read(LOG_DETAIL).where(F.col("origin") == attempt.origin)
+                attempt.files = attempt.files.join(logged, "file_name", "left_anti")
+        may_be_replay = False
 
     arriving = (
         spark.readStream.format("binaryFile")
@@ -104,13 +112,17 @@ def watch_account_files(runner: StreamRunner, folder: str) -> StreamingQuery:
         .load(folder)
         .selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime", "content")
     )
-    return runner.start(LIVE_ACCOUNTS.name, arriving, apply_batch)
+    return runner.start(name, arriving, apply_batch)
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+def _empty_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
     """Spark's scan skips zero-byte files, but they have to be refused and logged like any other."""
-    names = pa.array(filesystem.empty_files(spark, f"{folder}/*.csv"), pa.string())
-    return spark.createDataFrame(pa.table({"file_name": names})).withColumn("content", F.lit(b""))
+    files = listed.selectExpr(
+        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
+        "timestamp_millis(timestamp) AS modificationTime",
+        "binary('') AS content",
+    )
+    return files.join(scanned.select("file_name"), "file_name", "left_anti")
 
 
 def _file_no() -> Column:
@@ -118,17 +130,6 @@ def _file_no() -> Column:
     return F.coalesce(leading_number, F.unix_micros("modificationTime"))
 
 
-def _not_yet_logged(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The files whose outcome the log lacks. A replayed micro-batch has logged them already."""
-    logged = (
-        warehouse.read(LOG_DETAIL)
-        .where(F.col("affected_table_name") == ACCOUNTS.full_name)
-        .selectExpr("file_name AS logged_name", "error_message AS logged_error")
-    )
-    same_outcome = F.expr("file_name = logged_name AND error_message <=> logged_error")
-    return files.join(logged, same_outcome, "left_anti")
-
-
 def _upsert(warehouse: Warehouse, table: Table, lines: DataFrame, order: str, version: str) -> None:
     combine = partial(upsert_newer, key=table.key, version=version)
     with Staged(last_per_key(lines, table.key, order)) as winners:

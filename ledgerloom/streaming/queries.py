@@ -40,12 +40,15 @@ def stream_balance_upsert(
 
 
 def stream_turnover(
-    spark: SparkSession, data_dir: str, runner: StreamRunner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    runner: StreamRunner | None = None,
+    continue_mart: bool = False,
 ) -> DataFrame:
     """The turnover mart after the stream of postings."""
     runner, source = _open(spark, data_dir, runner)
     postings, ledger = source.stream(tables.POSTINGS), Ledger(source.read)
-    totals.maintain_turnover(runner, postings, ledger).awaitTermination()
+    totals.maintain_turnover(runner, postings, ledger, continue_mart).awaitTermination()
     return runner.warehouse.read(tables.TURNOVER)
 
 
@@ -59,7 +62,7 @@ def stream_account_balance(
     runner, source = _open(spark, data_dir, runner)
     postings, ledger = source.stream(tables.POSTINGS), Ledger(source.read)
     totals.maintain_balances(runner, postings, ledger, opening_day).awaitTermination()
-    return runner.warehouse.read(totals.LIVE_BALANCES).drop("batch_id", "bucket")
+    return totals.current_balances(runner.warehouse)
 
 
 def stream_ledger_turnover(

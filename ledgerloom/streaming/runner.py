@@ -41,6 +41,15 @@ class StreamRunner:
             .start()
         )
 
+    def files_of(self, name: str, batch_id: int) -> DataFrame:
+        """The `path`, as a URI, and the `timestamp` of each file in a file stream's micro-batch.
+
+        They come from the stream's checkpoint, which has the empty files too that a scan skips.
+        """
+        entries = self.warehouse.spark.read.schema("path string, timestamp long, batchId long")
+        listed = entries.json(f"{self._checkpoint(name)}/sources/0/{batch_id}{{,.compact}}")
+        return listed.where(F.col("batchId") == batch_id)
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.warehouse.root}/checkpoints/{name}"
 

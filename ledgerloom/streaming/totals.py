@@ -1,9 +1,13 @@
-"""Turnover and balances kept current from a stream of postings. Accounts and rates stand still."""
+"""Turnover and balances kept current from a stream of postings. Accounts and rates stand still.
 
+Every posting of the stream is added, so its source must only ever grow.
+"""
+
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +21,11 @@ from ledgerloom.functions.bookkeeping import (
 from ledgerloom.functions.money import or_zero, to_roubles
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.turnover import native_turnover, posting_legs, with_rouble_turnover
+from ledgerloom.operators.union import union_all
 from ledgerloom.operators.upsert import accumulate
 from ledgerloom.periods import days_in, months_of
 from ledgerloom.schema import ADDEND, BIGINT, DATE, INT, MONEY, TEXT, Field, Table
+from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.runner import BATCH_ID, MONTH_START, StreamRunner, with_batch_id
 from ledgerloom.tables import CURRENCY_CLASSES, TURNOVER
 
@@ -43,6 +49,10 @@ LIVE_BALANCES = Table(
     key=("bucket", "account_rk"),
     partitions=("bucket",),
 )
+# What each micro-batch adds to those balances, until it is folded into them.
+BALANCE_CHANGES = replace(
+    LIVE_BALANCES, name="dm_account_balance_changes", key=(), partitions=(BATCH_ID.name,)
+)
 
 _SIDES = {"turn_deb": "debet_amount", "turn_cre": "credit_amount"}
 LIVE_LEDGER_TURNOVER = Table(
@@ -60,12 +70,21 @@ LIVE_LEDGER_TURNOVER = Table(
 )
 
 
-def maintain_turnover(runner: StreamRunner, postings: DataFrame, ledger: Ledger) -> StreamingQuery:
-    """Add postings that the turnover mart lacks to it, correcting past days however late they come.
+def maintain_turnover(
+    runner: StreamRunner, postings: DataFrame, ledger: Ledger, continue_mart: bool = False
+) -> StreamingQuery:
+    """Add postings to the turnover mart, correcting past days however late they come.
 
     Only native amounts are added up. Roubles are converted anew from the sums, so they are rounded
     once, exactly as in a batch run.
+
+    Args:
+        continue_mart: Vouches that the mart holds none of the stream's postings. Without it, a new
+            stream refuses a mart that a batch run has filled, since it might add them again.
     """
+    is_new = not runner.has_started(LIVE_TURNOVER.name)
+    if is_new and not continue_mart and runner.warehouse.days(TURNOVER):
+        raise ValueError(f"{TURNOVER.full_name} is filled; continue it only with postings it lacks")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch, "oper_date")
@@ -82,11 +101,18 @@ def maintain_turnover(runner: StreamRunner, postings: DataFrame, ledger: Ledger)
 
 
 def maintain_balances(
-    runner: StreamRunner, postings: DataFrame, ledger: Ledger, opening_day: date
+    runner: StreamRunner,
+    postings: DataFrame,
+    ledger: Ledger,
+    opening_day: date,
+    batches_per_fold: int = 100,
 ) -> StreamingQuery:
-    """Keep every account's balance current, starting from the snapshot of `opening_day`."""
-    table, buckets = LIVE_BALANCES, range(_BALANCE_BUCKETS)
-    combine = partial(accumulate, key=table.key, batch=BATCH_ID.name, maxima=["last_oper_date"])
+    """Keep what `current_balances` reads up to date, starting from the snapshot of `opening_day`.
+
+    A micro-batch writes only its own accounts' changes. Once `batches_per_fold` of them are stored,
+    they are folded into the balances of all accounts.
+    """
+    table, warehouse = LIVE_BALANCES, runner.warehouse
     bucket = F.pmod(F.xxhash64("account_rk"), F.lit(_BALANCE_BUCKETS)).cast(INT).alias("bucket")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +127,10 @@ def maintain_balances(
                 bucket,
             )
         )
-        runner.warehouse.merge(table, with_batch_id(changes, batch_id), combine, touched=buckets)
+        warehouse.replace_partitions(BALANCE_CHANGES, with_batch_id(changes, batch_id))
+        if len(warehouse.numbers(BALANCE_CHANGES)) >= batches_per_fold:
+            warehouse.replace_partitions(table, _folded_balances(warehouse))
+            warehouse.clear(BALANCE_CHANGES)
 
     if not runner.has_started(table.name):
         opening = ledger.snapshot_on(opening_day).select(
@@ -111,10 +140,31 @@ def maintain_balances(
             F.lit(None).alias("last_oper_date"),
             bucket,
         )
-        runner.warehouse.overwrite(table, with_batch_id(opening, _BEFORE_FIRST_BATCH))
+        warehouse.overwrite(table, with_batch_id(opening, _BEFORE_FIRST_BATCH))
     return runner.start(table.name, postings.where(F.col("oper_date") > opening_day), apply_batch)
 
 
+def current_balances(warehouse: Warehouse) -> DataFrame:
+    """Each account's `balance_out`, `legs` and `last_oper_date` after all streamed postings."""
+    return _folded_balances(warehouse).drop(BATCH_ID.name, "bucket")
+
+
+def _folded_balances(warehouse: Warehouse) -> DataFrame:
+    """A balance takes only the changes after the last one it took, so a fold can be repeated."""
+    balances = warehouse.read(LIVE_BALANCES).withColumn("folded", F.col(BATCH_ID.name))
+    return (
+        union_all([balances, warehouse.read(BALANCE_CHANGES)])
+        .withColumn("taken", F.max("folded").over(Window.partitionBy("account_rk")))
+        .where("folded IS NOT NULL OR taken IS NULL OR batch_id > taken")
+        .groupBy("account_rk", "bucket")
+        .agg(
+            F.sum("balance_out").cast(MONEY).alias("balance_out"),
+            F.sum("legs").alias("legs"),
+            *(F.max(name).alias(name) for name in ("last_oper_date", BATCH_ID.name)),
+        )
+    )
+
+
 def maintain_ledger_turnover(
     runner: StreamRunner, postings: DataFrame, ledger: Ledger
 ) -> StreamingQuery:

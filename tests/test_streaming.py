@@ -10,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom import Ledger, plain_sql, tables
 from ledgerloom.defaults import QUARTER
+from ledgerloom.plans.loads import load_delivery
 from ledgerloom.plans.marts import fill_turnover
+from ledgerloom.sources.deliveries import PathDelivery
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.streaming import alerts, intake, totals
 from ledgerloom.streaming.runner import StreamRunner
 from tests.support import file_model
 from tests.support.compare import assert_matches_sql, assert_same_rows, stated_rows
-from tests.support.frames import arrow, read_table, typed
+from tests.support.frames import arrow, logged, read_table, typed
 
 
 @dataclass(frozen=True)
@@ -105,13 +107,20 @@ def test_the_turnover_stream_continues_a_mart_that_a_batch_run_filled(
     fill_turnover(warehouse, on_time)
     ledger.postings.where(is_late).write.parquet(str(tmp_path / tables.POSTINGS.name))
     late = TableFolder(spark, str(tmp_path)).stream(tables.POSTINGS)
-    totals.maintain_turnover(StreamRunner(warehouse), late, ledger).awaitTermination()
+    runner = StreamRunner(warehouse)
+    with pytest.raises(ValueError, match="only with postings it lacks"):
+        totals.maintain_turnover(runner, late, ledger)
+    totals.maintain_turnover(runner, late, ledger, continue_mart=True).awaitTermination()
     expect(tables.TURNOVER, "stream_turnover")
 
 
-def test_account_balances(ledger, feed, expect):
-    feed(tables.POSTINGS, totals.maintain_balances, ledger, QUARTER.eve)
-    expect(totals.LIVE_BALANCES, "stream_account_balance")
+@pytest.mark.parametrize(("batches_per_fold", "unfolded"), [(2, []), (100, [0, 1, 2])])
+def test_account_balances(warehouse, ledger, awkward_dir, feed, batches_per_fold, unfolded):
+    feed(tables.POSTINGS, totals.maintain_balances, ledger, QUARTER.eve, batches_per_fold)
+    statement = plain_sql.statement("stream_account_balance")
+    assert_matches_sql(totals.current_balances(warehouse), awkward_dir, statement)
+    assert warehouse.numbers(totals.BALANCE_CHANGES) == unfolded
+    assert warehouse.read(totals.LIVE_BALANCES).where("legs > 0").isEmpty() == bool(unfolded)
 
 
 def test_ledger_turnover(ledger, feed, expect):
@@ -155,3 +164,18 @@ def test_each_account_file_is_applied_and_logged_once(warehouse, ledger, awkward
             for no, file in readings.items()
         ],
     )
+
+
+def test_a_watched_file_is_logged_beside_its_namesake_and_spares_other_years(
+    spark, warehouse, ledger, tmp_path
+):
+    file = tmp_path / "md_account_d.csv"
+    file.write_text(";".join(tables.ACCOUNTS.columns) + "\n2001-1-1;2001-1-2;1;2;A;3;643")
+    warehouse.overwrite(tables.ACCOUNTS, ledger.accounts.rows)
+    load_delivery(warehouse, PathDelivery(tables.ACCOUNTS, spark, str(file)))
+    before = set(warehouse.read(tables.ACCOUNTS).inputFiles())
+
+    intake.watch_account_files(StreamRunner(warehouse), str(tmp_path)).awaitTermination()
+    assert logged(warehouse) == [(tables.ACCOUNTS.full_name, "SUCCESS")] * 2
+    (replaced,) = before - set(warehouse.read(tables.ACCOUNTS).inputFiles())
+    assert "start_year=2001" in replaced
