@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.bookkeeping import (
     has_valid_type,
+    ledger_prefix,
+    month_start,
     movement,
     net_debit,
     sums_by_currency_class,
 )
+from ledgerloom.functions.money import total
+from ledgerloom.ledger import Ledger
+from ledgerloom.marts.form101 import assign_lines
+from ledgerloom.marts.turnover import daily_turnover
+from ledgerloom.operators.staging import Staged
 from ledgerloom.periods import BOUNDS
 from ledgerloom.tables import FORM_LINE
 
@@ -31,3 +38,40 @@ def unexplained_changes(account_detail: DataFrame) -> DataFrame:
             *sums_by_currency_class(["residual"], F.col("is_rouble")),
         )
     )
+
+
+def tie_out(ledger: Ledger) -> DataFrame:
+    """Where each month's turnover goes in its form, and whether it moves a balance.
+
+    The `destination` is a `ledger_line`, the `null_group` of accounts with an unknown prefix, or
+    `left_out` for accounts without a version in the month. `in_balance` tells whether the account
+    had a valid type on the day. Every leg of every posting is counted once.
+    """
+    in_balance = F.coalesce(has_valid_type(), F.lit(False)).alias("in_balance")
+    monthly = Staged(
+        daily_turnover(ledger)
+        .groupBy(month_start("on_date"), "account_rk", in_balance)
+        .agg(
+            F.sum("legs").alias("legs"),
+            *(F.sum(f"{side}_amount_rub").alias(f"{side}_rub") for side in ("debet", "credit")),
+        )
+    ).rows.withColumns({"from_date": F.col("month_start"), "to_date": F.last_day("month_start")})
+
+    accounts = ledger.accounts.latest_for(monthly)
+    numbers = accounts.withColumn("ledger_account", ledger_prefix().try_cast("bigint"))
+    lines = assign_lines(accounts, ledger.chart.latest_for(numbers))
+    destination = (
+        F.when(F.isnull("characteristic"), "left_out")
+        .when(F.isnull("ledger_account"), "null_group")
+        .otherwise("ledger_line")
+    )
+    return (
+        monthly.join(lines, [*BOUNDS, "account_rk"], "left")
+        .groupBy("month_start", destination.alias("destination"), "in_balance")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.sum("legs").alias("legs"),
+            total("debet_rub").alias("debet_rub"),
+            total("credit_rub").alias("credit_rub"),
+        )
+    )

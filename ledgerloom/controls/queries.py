@@ -147,6 +147,11 @@ def form101_balance_check(
     return form.unexplained_changes(account_detail(Ledger.from_folder(spark, data_dir), period))
 
 
+def form101_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's turnover reaches a line of the form, its null group, or neither."""
+    return form.tie_out(Ledger.from_folder(spark, data_dir))
+
+
 def negative_balance_spells(
     spark: SparkSession, data_dir: str, period: Period = QUARTER
 ) -> DataFrame:

@@ -93,13 +93,20 @@ class Versions:
 
     def latest_during(self, periods: Sequence[Period]) -> DataFrame:
         """`latest` for several periods in one pass, each marked by `from_date` and `to_date`."""
-        touches = (self.first_day <= F.col("to_date")) & (self.last_day >= F.col("from_date"))
-        rows = self.covering().select("*", each_period(periods)).where(touches)
-        return self._latest_per(rows, *BOUNDS, self.key)
+        return self._latest_in_bounds(self.covering().select("*", each_period(periods)))
+
+    def latest_for(self, asked: DataFrame) -> DataFrame:
+        """`latest_during` for just the entities and periods that occur together in `asked`."""
+        wanted = asked.select(self.key, *BOUNDS).distinct()
+        return self._latest_in_bounds(self.covering().join(wanted, self.key))
 
     def in_force(self, day: date) -> DataFrame:
         return self.latest(Period.day(day))
 
+    def _latest_in_bounds(self, rows: DataFrame) -> DataFrame:
+        touches = (self.first_day <= F.col("to_date")) & (self.last_day >= F.col("from_date"))
+        return self._latest_per(rows.where(touches), *BOUNDS, self.key)
+
     def _latest_per(self, rows: DataFrame, *group: str) -> DataFrame:
         newest_first = Window.partitionBy(*group).orderBy(self.first_day.desc())
         ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
