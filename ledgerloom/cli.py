@@ -9,17 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.ledger import Ledger
-from ledgerloom.marts.form_differences import changed_lines
+from ledgerloom.marts.form_differences import copy_differences
 from ledgerloom.periods import Period
 from ledgerloom.plans import as_written, close, form_files, layers, loads, marts, restatements
+from ledgerloom.plans.publication import publish
 from ledgerloom.queries import all_queries
-from ledgerloom.sources.database import Database
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.intake import watch_account_files
 from ledgerloom.streaming.runner import StreamRunner
-from ledgerloom.tables import CORE_TABLES, DETAIL_TABLES, FORM, FORM_COPY
+from ledgerloom.tables import CORE_TABLES, DETAIL_TABLES, FORM, FORM_AS_WRITTEN, FORM_COPY
 
 # In ANSI mode an amount that is too large is an error rather than a silent null.
 _DEFAULT_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.ui.enabled": "false"}
@@ -63,16 +63,17 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 def _chosen_query(
     parser: argparse.ArgumentParser, options: argparse.Namespace, name: str
 ) -> Callable[..., DataFrame]:
-    """The named query, bound to the dates that were given for it."""
+    """The named query, bound to the options that were given for it."""
     query = all_queries().get(name)
     if query is None:
         parser.error(f"there is no query {name}; the command `queries` lists them")
-    dates = {option: day for option in _QUERY_DAYS if (day := getattr(options, option))}
+    offered = (*_QUERY_DAYS, "continue_mart")
+    given = {option: value for option in offered if (value := getattr(options, option))}
     if options.period:
-        dates["period"] = Period(*options.period)
-    for option in dates.keys() - inspect.signature(query).parameters.keys():
+        given["period"] = Period(*options.period)
+    for option in given.keys() - inspect.signature(query).parameters.keys():
         parser.error(f"{name} takes no --{option.replace('_', '-')}")
-    return partial(query, **dates)
+    return partial(query, **given)
 
 
 def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -94,20 +95,21 @@ def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> None:
         case "balances":
             method.fill_balances(warehouse, ledger, _period(options))
         case "refresh":
-            for day in restatements.refresh_stale_days(warehouse, ledger, _period(options)):
+            refreshed = restatements.refresh(warehouse, ledger, _period(options))
+            for day in sorted({*refreshed.turnover_days, *refreshed.balance_days}):
                 print(f"restated {day}")
-            _show_all(restatements.restate_forms(warehouse, ledger, options.start))
+            _show_all(refreshed.form_changes)
         case "form101":
             method.fill_form101(warehouse, ledger, options.report_dates)
         case "export":
-            print(form_files.export_form(warehouse, options.exports))
+            form = FORM_AS_WRITTEN if options.as_written else FORM
+            print(form_files.export_form(warehouse, options.exports, form=form))
         case "import":
             form_files.import_form(warehouse, options.file)
         case "compare":
-            _show_all(changed_lines(warehouse.read(FORM), warehouse.read(FORM_COPY)))
+            _show_all(copy_differences(warehouse.read(FORM), warehouse.read(FORM_COPY)))
         case "publish":
-            rows = warehouse.read(_TABLES_BY_NAME[options.table])
-            Database(warehouse.spark, options.url).replace_table(options.table, rows)
+            publish(warehouse, _TABLES_BY_NAME[options.table], options.connection)
         case "close":
             deliveries = _deliveries(warehouse, options)
             print(close.close_month(warehouse, deliveries, options.report_date, options.exports))
@@ -143,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
     )
-    parser.set_defaults(as_written=False)
+    parser.set_defaults(as_written=False, continue_mart=False)
     command = parser.add_subparsers(dest="command", required=True).add_parser
     day = date.fromisoformat
 
@@ -167,22 +169,23 @@ def _parser() -> argparse.ArgumentParser:
     seed.add_argument("day", type=day)
     command("turnover", parents=[ranged, method], help="recompute days of the turnover mart")
     command("balances", parents=[ranged, method], help="recompute days of the balance mart")
-    command("refresh", parents=[ranged], help="restate marts and forms after reloading postings")
+    command("refresh", parents=[ranged], help="restate marts and forms after any corrected load")
     form = command("form101", parents=[method], help="store the form of the month before each date")
     form.add_argument("report_dates", type=day, nargs="+")
-    command("export", help="write all stored forms to one file").add_argument("exports")
+    export = command("export", parents=[method], help="write all stored forms to one file")
+    export.add_argument("exports")
     command("import", help="load an exported file into the copy table").add_argument("file")
     command("compare", help="show the lines in which the copy table differs from the form")
-    publish = command("publish", help="copy a table to a relational database")
-    publish.add_argument("table", choices=_TABLES_BY_NAME)
-    publish.add_argument("url", help="JDBC address of the database")
+    outward = command("publish", help="refill a relational database's copy of a table")
+    outward.add_argument("table", choices=_TABLES_BY_NAME)
+    outward.add_argument("connection", help="a name in the file spark.ledgerloom.connectionsFile")
     month = command("close", parents=[landed], help="load, calculate, export and import a month")
     month.add_argument("report_date", type=day)
     month.add_argument("exports", help="folder for the exported form")
 
     named = argparse.ArgumentParser(add_help=False)
     named.add_argument("name")
-    named.add_argument("data_dir", help="folder of input tables, such as <warehouse>/ds")
+    named.add_argument("data_dir", help="folder of input tables; for a stream, append-only ones")
     named.add_argument("--period", type=day, nargs=2, metavar=("START", "END"))
     for option in _QUERY_DAYS:
         named.add_argument(f"--{option.replace('_', '-')}", type=day)
@@ -190,7 +193,10 @@ def _parser() -> argparse.ArgumentParser:
     repeated = argparse.ArgumentParser(add_help=False)
     repeated.add_argument("--every", help="such as '5 minutes'; default: stop when input runs out")
 
-    command("stream", parents=[named, repeated], help="run or resume stream_<name>")
+    stream = command("stream", parents=[named, repeated], help="run or resume stream_<name>")
+    stream.add_argument(
+        "--continue-mart", action="store_true", help="add postings that a filled mart lacks"
+    )
     watch = command("watch", parents=[repeated], help="upsert account files as they arrive")
     watch.add_argument("landing", help="folder into which the .csv files are moved")
     command("queries", help="list the ready-made queries")

@@ -1,11 +1,13 @@
 """Comparing two editions of Form 101 line by line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
 from ledgerloom.periods import BOUNDS
-from ledgerloom.tables import FORM_AMOUNTS, FORM_LINE
+from ledgerloom.tables import FORM_AMOUNTS, FORM_LINE, FORM_MEASURES
+
+_EDITIONS = ("old", "new")
 
 
 def subtract_forms(old: DataFrame, new: DataFrame, names: tuple[str, str]) -> DataFrame:
@@ -34,3 +36,66 @@ def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
     """`subtract_forms` without the lines that are the same in both."""
     differs = " OR ".join(f"{amount} != 0" for amount in FORM_AMOUNTS)
     return subtract_forms(old, new, names=("old", "new")).where(f"presence != 'both' OR {differs}")
+
+
+def restated_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The lines that were `added`, `removed` or `changed`, with each total before and after."""
+    totals = (
+        F.col(f"{edition}.{measure}_total").alias(f"{measure}_{moment}")
+        for measure in FORM_MEASURES
+        for edition, moment in (("old", "before"), ("new", "after"))
+    )
+    change = _added_or_removed().otherwise("changed").alias("change")
+    return _differing_lines(old, new).select(*BOUNDS, *FORM_LINE, change, *totals)
+
+
+def copy_differences(stored: DataFrame, copy: DataFrame) -> DataFrame:
+    """The lines in which a copy, whose rows may repeat or have nulls, differs from the form.
+
+    `change` is `added`, `removed`, `repeated` (several rows on either side) or `edited`, for which
+    `changed_columns` names the amounts. Each `_diff` is the copy's sum minus the stored one.
+    """
+    repeats = F.greatest("old_rows", "new_rows") > 1
+    change = _added_or_removed().when(repeats, "repeated").otherwise("edited")
+    edited = (F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in FORM_AMOUNTS)
+    return _differing_lines(stored, copy).select(
+        *BOUNDS,
+        *FORM_LINE,
+        change.alias("change"),
+        F.col("old_rows").alias("stored_rows"),
+        F.col("new_rows").alias("copy_rows"),
+        F.when(change == "edited", F.concat_ws(",", *edited)).alias("changed_columns"),
+        *(f"{amount}_diff" for amount in FORM_AMOUNTS),
+    )
+
+
+def _differing_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The lines with a row that does not occur equally often in both editions.
+
+    Each has its `old_rows` and `new_rows`, the amounts `old` and `new` of one of those rows, and
+    each amount's `_diff`.
+    """
+    amounts, is_new = F.struct(*FORM_AMOUNTS), F.col("is_new")
+    signed = {a: F.when(is_new, F.col(a)).otherwise(-F.col(a)) for a in FORM_AMOUNTS}
+    return (
+        old.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .groupBy(*BOUNDS, *FORM_LINE, *FORM_AMOUNTS)
+        .agg(
+            F.count_if(~is_new).alias("in_old"),
+            F.count_if(is_new).alias("in_new"),
+            *(F.sum(value).alias(f"{amount}_diff") for amount, value in signed.items()),
+        )
+        .groupBy(*BOUNDS, *FORM_LINE)
+        .agg(
+            F.expr("bool_or(in_old != in_new) AS differs"),
+            *(F.sum(f"in_{edition}").alias(f"{edition}_rows") for edition in _EDITIONS),
+            *(F.max(F.when(F.col(f"in_{e}") > 0, amounts)).alias(e) for e in _EDITIONS),
+            *(total(f"{amount}_diff").alias(f"{amount}_diff") for amount in FORM_AMOUNTS),
+        )
+        .where("differs")
+    )
+
+
+def _added_or_removed() -> Column:
+    return F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed")

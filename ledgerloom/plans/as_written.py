@@ -7,10 +7,21 @@ from ledgerloom.ledger import Ledger
 from ledgerloom.marts import as_written
 from ledgerloom.periods import Period
 from ledgerloom.plans.audit import audited
+from ledgerloom.plans.form_files import export_form
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import BALANCES, FORM_AS_WRITTEN, TURNOVER
 
 
+def close_month(warehouse: Warehouse, ledger: Ledger, report_date: date, export_folder: str) -> str:
+    """Store the seed, both marts and the form, in that order; export the form and return its path."""
+    period = Period.reported_on(report_date)
+    seed_balances(warehouse, ledger, period.eve)
+    fill_turnover(warehouse, ledger, period)
+    fill_balances(warehouse, ledger, period)
+    fill_form101(warehouse, ledger, [report_date])
+    return export_form(warehouse, export_folder, form=FORM_AS_WRITTEN)
+
+
 def seed_balances(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
     with audited(warehouse, BALANCES.full_name):
         warehouse.replace_days(BALANCES, as_written.opening_balances(ledger, day), [day])

@@ -1,22 +1,23 @@
 """Filling the stored marts. A job computes its whole range at once and replaces only that."""
 
-from collections.abc import Iterable
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bookkeeping import net_debit
+from ledgerloom.functions.bookkeeping import has_valid_type, net_debit
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.balances import carry_balances, daily_balances, opening_balances
 from ledgerloom.marts.form101 import facts_from_marts, form101
 from ledgerloom.marts.turnover import daily_turnover
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.operators.staging import Staged
-from ledgerloom.periods import Period, days_in
+from ledgerloom.periods import ONE_DAY, Period, days_in
 from ledgerloom.plans.audit import audited
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.tables import BALANCES, FORM, POSTINGS, TURNOVER
+from ledgerloom.tables import ACCOUNTS, BALANCES, FORM, POSTINGS, TURNOVER
 
 
 class StepMissingError(RuntimeError):
@@ -51,10 +52,16 @@ def fill_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
     Consecutive periods give the same mart as one, so the daily run is this job for a single day.
     """
     with audited(warehouse, BALANCES.full_name):
-        _require_seed_and_turnover(warehouse, ledger, period)
-        opening = last_stored_balances(warehouse, ledger, period)
-        spans = carry_balances(ledger, period, opening, stored_net_debits(warehouse))
-        warehouse.replace_days(BALANCES, daily_balances(ledger, spans, period), period.days())
+        warehouse.replace_days(BALANCES, due_balances(warehouse, ledger, period), period.days())
+
+
+def due_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
+    """The balances of `period` that follow from the stored balances before it and its turnover."""
+    _require_earlier_balances(warehouse, ledger, period)
+    _require_turnover(warehouse, ledger, period.days())
+    opening = last_stored_balances(warehouse, ledger, period)
+    spans = carry_balances(ledger, period, opening, stored_net_debits(warehouse))
+    return daily_balances(ledger, spans, period)
 
 
 def stored_net_debits(warehouse: Warehouse) -> DataFrame:
@@ -62,26 +69,44 @@ def stored_net_debits(warehouse: Warehouse) -> DataFrame:
 
 
 def last_stored_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
-    """The latest non-null `balance_out` before `period` of each account that is open during it.
+    """The latest non-null `balance_out` before `period` of each account that has one during it.
 
-    Nearly all accounts have it on the last stored day. Older days are scanned only if some do not,
-    and only those accounts' rows are shuffled.
+    Nearly all accounts have it on the last stored day. A new account can only have it in the seed,
+    and one that returns where its versions say that it left, so no other days are read.
     """
     earlier = [day for day in warehouse.days(BALANCES) if day < period.start]
-    last_day = max(earlier, default=period.eve)
     known = warehouse.read(BALANCES).where("balance_out IS NOT NULL")
-    candidates = known.where(F.col("on_date") == last_day)
+    candidates = known.where(F.col("on_date") == max(earlier, default=period.eve))
     if len(earlier) > 1:
-        accounts = ledger.accounts.covering(period).select("account_rk")
+        accounts = ledger.accounts.covering(period).where(has_valid_type()).select("account_rk")
         missing = Staged(accounts.join(candidates, "account_rk", "left_anti"))
         if missing.count:
-            older = known.where(F.col("on_date") < last_day)
             wanted = broadcast_if_small(missing.rows, missing.count)
+            versions = ledger.accounts.rows.join(wanted, "account_rk", "left_semi")
+            days = _days_of_last_balances(ledger.replacing(ACCOUNTS, versions), earlier)
+            older = known.where(F.col("on_date").isin(days))
             candidates = candidates.unionByName(older.join(wanted, "account_rk", "left_semi"))
     latest = F.max_by("balance_out", "on_date").alias("balance_out")
     return candidates.groupBy("account_rk").agg(latest)
 
 
+def _days_of_last_balances(ledger: Ledger, stored: Sequence[date]) -> list[date]:
+    """Where to look for the last balances of accounts that have none on the last `stored` day."""
+    history = Period(stored[0], stored[-1])
+    next_change = F.lead("on_date").over(Window.partitionBy("account_rk").orderBy("on_date"))
+    stretches = (
+        ledger.lookup_during(history)
+        .accounts.changes(history)
+        .withColumn("until", F.coalesce(F.date_sub(next_change, 1), F.lit(history.end)))
+        .where(has_valid_type() & F.expr("on_date <= until"))
+    )
+    ends = days_in(stretches, "until")
+    if history.end in ends:
+        # An account should have a balance there: its versions changed since, and tell nothing.
+        return list(stored[:-1])
+    return sorted({stored[0], *(stored[bisect_right(stored, end) - 1] for end in ends)})
+
+
 def fill_form101(
     warehouse: Warehouse,
     ledger: Ledger,
@@ -95,15 +120,38 @@ def fill_form101(
     periods = [Period.reported_on(day) for day in sorted(set(report_dates))]
     with audited(warehouse, FORM.full_name):
         if facts is None:
-            facts = facts_from_marts(warehouse.read(TURNOVER), warehouse.read(BALANCES), periods)
+            facts = stored_facts(warehouse, ledger, periods)
         warehouse.replace_periods(FORM, form101(ledger, periods, facts), periods)
 
 
-def _require_seed_and_turnover(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
-    """A mart may lack a day only if its source does too."""
-    is_seeded = any(day < period.start for day in warehouse.days(BALANCES))
-    if not is_seeded and not ledger.snapshot_on(period.eve).isEmpty():
-        raise StepMissingError(f"seed the balances of {period.eve} first")
-    if unfilled := set(period.days()) - set(warehouse.days(TURNOVER)):
-        if posted := days_in(ledger.postings.where(F.col("oper_date").isin(unfilled)), "oper_date"):
-            raise StepMissingError(f"compute the turnover of {posted[0]} to {posted[-1]} first")
+def stored_facts(warehouse: Warehouse, ledger: Ledger, periods: Sequence[Period]) -> DataFrame:
+    """What the marts hold for the forms of `periods`. They may lack only days that have no rows."""
+    _require_turnover(warehouse, ledger, (day for period in periods for day in period.days()))
+    stored = warehouse.days(BALANCES)
+    for period in periods:
+        _require_earlier_balances(warehouse, ledger, period)
+        is_continued = any(day < period.eve for day in stored)
+        for day in (period.eve, period.end) if is_continued else (period.end,):
+            if day not in stored and not ledger.accounts.covering(Period.day(day)).isEmpty():
+                raise StepMissingError(f"compute the balances of {day} first")
+    return facts_from_marts(warehouse.read(TURNOVER), warehouse.read(BALANCES), periods)
+
+
+def _require_earlier_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
+    """The balances must reach up to `period`, except for days without postings."""
+    last = max((day for day in warehouse.days(BALANCES) if day < period.start), default=None)
+    if last is None:
+        if not ledger.snapshot_on(period.eve).isEmpty():
+            raise StepMissingError(f"seed the balances of {period.eve} first")
+    elif last < period.eve:
+        _require_no_postings(ledger, Period(last + ONE_DAY, period.eve).days(), "balances")
+
+
+def _require_turnover(warehouse: Warehouse, ledger: Ledger, days: Iterable[date]) -> None:
+    if unfilled := set(days) - set(warehouse.days(TURNOVER)):
+        _require_no_postings(ledger, unfilled, "turnover")
+
+
+def _require_no_postings(ledger: Ledger, days: Iterable[date], mart: str) -> None:
+    if posted := days_in(ledger.postings.where(F.col("oper_date").isin(*days)), "oper_date"):
+        raise StepMissingError(f"compute the {mart} of {posted[0]} to {posted[-1]} first")

@@ -13,13 +13,16 @@ from ledgerloom import tables
 from ledgerloom.defaults import MONTH, QUARTER, REPORT_DATE
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.form101 import facts_from_sources
+from ledgerloom.marts.form_differences import copy_differences, restated_lines
 from ledgerloom.operators.staging import Staged
-from ledgerloom.periods import Period
+from ledgerloom.operators.union import union_all
+from ledgerloom.periods import ONE_DAY, Period
 from ledgerloom.plans import as_written, form_files, layers, loads, marts, restatements
 from ledgerloom.plans.close import calculate_month
+from ledgerloom.plans.parallel import run_independently
 from ledgerloom.schema import Table
 from ledgerloom.sources.database import Database
-from ledgerloom.sources.deliveries import bundled_delivery
+from ledgerloom.sources.deliveries import Delivery, bundled_delivery, waiting_deliveries
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.sources.validation import good_lines
 from ledgerloom.sources.warehouse import Warehouse
@@ -62,6 +65,20 @@ def load_branch_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_bundle(spark, data_dir, tables.ACCOUNTS)
 
 
+def load_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file that a load would refuse, with its first fault as it is logged."""
+    warehouse = Warehouse.scratch(spark)
+
+    def refusals(waiting: tuple[Table, Delivery]) -> DataFrame:
+        carrier, delivery = waiting
+        fault = ("rule", "data_line", "column_name", "raw_value", "error_message")
+        found = loads.find_refusals(warehouse, delivery)
+        return found.select(F.lit(carrier.name).alias("source_table"), "file_no", "file_name", *fault)
+
+    waiting = waiting_deliveries(TableFolder(spark, data_dir))
+    return union_all(run_independently(spark, refusals, waiting))
+
+
 def opening_balance(spark: SparkSession, data_dir: str, day: date = MONTH.eve) -> DataFrame:
     """The balance mart seeded with one day's snapshot, converted to roubles."""
     warehouse, ledger = _open(spark, data_dir)
@@ -81,15 +98,18 @@ def turnover_backfill(spark: SparkSession, data_dir: str, period: Period = MONTH
     return warehouse.read(tables.TURNOVER)
 
 
-def account_balance(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
-    """The daily run of the balance mart: the period's last day, added to the days before it."""
+def account_balance(
+    spark: SparkSession, data_dir: str, day: date = MONTH.end, opening_day: date = MONTH.eve
+) -> DataFrame:
+    """The daily run of the balance mart: one day, added to the days before it."""
     warehouse, ledger = _open(spark, data_dir)
-    today = Period.day(period.end)
-    marts.seed_balances(warehouse, ledger, period.eve)
-    marts.fill_turnover(warehouse, ledger, period)
-    marts.fill_balances(warehouse, ledger, Period(period.start, today.eve))
+    so_far, today = Period(opening_day + ONE_DAY, day), Period.day(day)
+    marts.seed_balances(warehouse, ledger, opening_day)
+    marts.fill_turnover(warehouse, ledger, so_far)
+    if so_far != today:
+        marts.fill_balances(warehouse, ledger, Period(so_far.start, today.eve))
     marts.fill_balances(warehouse, ledger, today)
-    return warehouse.read(tables.BALANCES).where(F.col("on_date") == period.end)
+    return warehouse.read(tables.BALANCES).where(F.col("on_date") == day)
 
 
 def balance_backfill(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
@@ -136,6 +156,14 @@ def form101_export(spark: SparkSession, data_dir: str, period: Period = QUARTER)
     return form_files.read_form_file(spark, path)
 
 
+def form101_copy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines in which the last good hand-edited export differs from the archived forms."""
+    warehouse, source = Warehouse.scratch(spark), TableFolder(spark, data_dir)
+    warehouse.overwrite(tables.FORM, source.read(tables.FORM_ARCHIVE))
+    form_files.import_edited_forms(warehouse, source.read(tables.FORM_FILES))
+    return copy_differences(warehouse.read(tables.FORM), warehouse.read(tables.FORM_COPY))
+
+
 def opening_balance_as_written(
     spark: SparkSession, data_dir: str, day: date = MONTH.eve
 ) -> DataFrame:
@@ -168,6 +196,15 @@ def form101_as_written(
     return warehouse.read(tables.FORM_AS_WRITTEN)
 
 
+def legacy_form_export(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The lines of the file that a whole close by the legacy method exports."""
+    warehouse, ledger = _open(spark, data_dir)
+    path = as_written.close_month(warehouse, ledger, report_date, f"{warehouse.root}/exports")
+    return form_files.read_form_file(spark, path, tables.FORM_AS_WRITTEN)
+
+
 def late_postings_restatement(
     spark: SparkSession, data_dir: str, period: Period = QUARTER
 ) -> DataFrame:
@@ -189,12 +226,31 @@ def rate_correction_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     return restatements.restate_rates(warehouse, ledger, bundled_delivery(source, tables.RATES))
 
 
+def master_data_restatement(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
+    """The lines of closed forms that change with the deliveries for all tables but the postings."""
+    warehouse, ledger = _open(spark, data_dir)
+    source = TableFolder(spark, data_dir)
+    corrected = (tables.SNAPSHOTS, tables.ACCOUNTS, tables.RATES, tables.CHART)
+    layers.take_over(warehouse, source, corrected)
+    _fill_marts(warehouse, ledger, period)
+    marts.fill_form101(warehouse, ledger, period.report_dates())
+    filed = Staged(warehouse.read(tables.FORM)).rows
+
+    deliveries = [d for _, d in waiting_deliveries(source) if d.table in corrected]
+    loads.load_detail_layer(warehouse, deliveries)
+    amended = Ledger(warehouse.read).replacing(tables.POSTINGS, ledger.postings)
+    restatements.refresh(warehouse, amended, period)
+    return restated_lines(filed, warehouse.read(tables.FORM))
+
+
 def database_round_trip(
     spark: SparkSession, data_dir: str, day: date = MONTH.end, database: Database | None = None
 ) -> DataFrame:
     """Publish the account table to a database, and ask it for the versions that cover a day."""
     database = database or Database.configured(spark)
-    database.replace_table(tables.ACCOUNTS.name, TableFolder(spark, data_dir).read(tables.ACCOUNTS))
+    database.refill(tables.ACCOUNTS, TableFolder(spark, data_dir).read(tables.ACCOUNTS))
     covering = (
         f"SELECT * FROM {tables.ACCOUNTS.name} WHERE CAST('{day.isoformat()}' AS date)"
         ' BETWEEN "data_actual_date" AND "data_actual_end_date"'

@@ -1,6 +1,7 @@
 """Correcting closed days after their inputs changed, and listing what that changed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -11,17 +12,23 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.bookkeeping import movement
 from ledgerloom.functions.money import difference, or_zero, total
 from ledgerloom.ledger import Ledger
-from ledgerloom.marts.balances import carry_balances, daily_balances
-from ledgerloom.marts.form101 import facts_from_marts, form101
+from ledgerloom.marts.balances import carry_balances, daily_balances, opening_balances
+from ledgerloom.marts.form101 import form101
 from ledgerloom.marts.form_differences import changed_lines
 from ledgerloom.marts.turnover import daily_turnover, native_turnover, with_rouble_turnover
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.operators.staging import Staged
 from ledgerloom.operators.upsert import upsert_rows
-from ledgerloom.periods import Period, days_in, each_of
+from ledgerloom.periods import ONE_DAY, Period, days_in, each_of
 from ledgerloom.plans.audit import audited
 from ledgerloom.plans.loads import apply_lines, screened, store
-from ledgerloom.plans.marts import last_stored_balances, refill_turnover_days, stored_net_debits
+from ledgerloom.plans.marts import (
+    due_balances,
+    last_stored_balances,
+    refill_turnover_days,
+    stored_facts,
+    stored_net_debits,
+)
 from ledgerloom.schema import BIGINT, DATE, MONEY
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.warehouse import Warehouse
@@ -37,6 +44,56 @@ BALANCE_CHANGES = (
 )
 
 
+@dataclass(frozen=True)
+class Refreshed:
+    """The days that a refresh rewrote in each mart, and the form lines that it changed."""
+
+    turnover_days: list[date]
+    balance_days: list[date]
+    form_changes: DataFrame
+
+
+def refresh(warehouse: Warehouse, ledger: Ledger, period: Period) -> Refreshed:
+    """Make what is stored equal to a fresh close, after any input changed for days of `period`.
+
+    A load does not say what it changed, so each step compares the stored rows with those that are
+    due: the turnover of `period`, the seed if that is its eve, and all later balances and forms.
+    Only what differs is written, and a run that stopped is completed by running it again.
+    """
+    if turnover_days := days_in(stale_days(warehouse, ledger, period), "on_date"):
+        refill_turnover_days(warehouse, ledger, turnover_days)
+    balance_days = _refresh_balances(warehouse, ledger, period.start)
+    return Refreshed(turnover_days, balance_days, restate_forms(warehouse, ledger, period.start))
+
+
+def _refresh_balances(warehouse: Warehouse, ledger: Ledger, since: date) -> list[date]:
+    stored, rewritten = warehouse.days(BALANCES), []
+    if not stored:
+        return rewritten
+    with audited(warehouse, BALANCES.full_name):
+        if (eve := since - ONE_DAY) <= stored[0]:
+            seed = opening_balances(ledger, eve)
+            rewritten += _replace_stale_balances(warehouse, seed, Period.day(eve))
+        last = max([stored[-1], *(form.end for form in warehouse.periods(FORM))])
+        if since <= last:
+            due = due_balances(warehouse, ledger, period := Period(since, last))
+            rewritten += _replace_stale_balances(warehouse, due, period)
+    return rewritten
+
+
+def _replace_stale_balances(warehouse: Warehouse, due: DataFrame, period: Period) -> list[date]:
+    """Days are compared by checksum, in which equal rows cancel, so no daily row is shuffled."""
+    stored = warehouse.read(BALANCES).where(period.contains("on_date"))
+    checksums = (
+        stored.union(due.select(*BALANCES.columns))
+        .groupBy("on_date")
+        .agg(F.bit_xor(F.xxhash64(*BALANCES.columns)).alias("difference"))
+    )
+    if days := days_in(checksums.where("difference != 0"), "on_date"):
+        warehouse.replace_days(BALANCES, due.where(F.col("on_date").isin(days)), days)
+    return days
+
+
 def restate_late_postings(
     warehouse: Warehouse, ledger: Ledger, late: DataFrame, period: Period
 ) -> DataFrame:
@@ -48,13 +105,6 @@ def restate_late_postings(
     return restate_days(warehouse, ledger, days)
 
 
-def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> list[date]:
-    """Restate the `stale_days` and return them, since a reload does not say what it changed."""
-    days = days_in(stale_days(warehouse, ledger, period), "on_date")
-    restate_days(warehouse, ledger, days)
-    return days
-
-
 def stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
     """The days of `period` whose stored turnover is not what `ledger` gives now.
 
@@ -145,28 +195,32 @@ def restate_forms(warehouse: Warehouse, ledger: Ledger, since: date) -> DataFram
     filed = warehouse.read(FORM).where(F.col("to_date") >= since)
     if not periods:
         return changed_lines(filed, filed)
-    facts = facts_from_marts(warehouse.read(TURNOVER), warehouse.read(BALANCES), periods)
-    with audited(warehouse, FORM.full_name), Staged(form101(ledger, periods, facts)) as due:
-        changes = Staged(changed_lines(filed, due.rows)).rows
-        warehouse.replace_periods(FORM, due.rows, periods)
-    return changes
+    with audited(warehouse, FORM.full_name):
+        facts = stored_facts(warehouse, ledger, periods)
+        with Staged(form101(ledger, periods, facts)) as due:
+            changes = Staged(changed_lines(filed, due.rows), ends=F.collect_set("to_date"))
+            if ends := changes.metrics["ends"]:
+                rows = due.rows.where(F.col("to_date").isin(ends))
+                warehouse.replace_periods(FORM, rows, (p for p in periods if p.end in ends))
+    return changes.rows
 
 
 def restate_rates(warehouse: Warehouse, ledger: Ledger, corrections: Delivery) -> DataFrame:
-    """Load corrected rates into the stored rate table and revalue the turnover that they affect.
+    """Load corrected rates and revalue the stored turnover, balances and forms that they affect.
 
-    Returns the rows whose rouble amounts changed, with the rates and amounts before and after. The
-    rates are stored last, so that a run that stopped finds the same days to revalue again.
+    Returns the turnover whose rouble amounts changed, with the rates and amounts before and after.
+    The rates are stored last, so that a run that stopped finds the same days to revalue again.
     """
     with screened(warehouse, corrections) as accepted:
-        stored = warehouse.read(RATES)
-        corrected = apply_lines(RATES, stored, accepted.lines)
-        moved = _moved_rates(
-            ledger.replacing(RATES, stored),
-            ledger.replacing(RATES, corrected),
-            warehouse.days(TURNOVER),
-        )
+        stored, balance_days = warehouse.read(RATES), warehouse.days(BALANCES)
+        corrected = ledger.replacing(RATES, apply_lines(RATES, stored, accepted.lines))
+        days = sorted({*warehouse.days(TURNOVER), *balance_days})
+        moved = _moved_rates(ledger.replacing(RATES, stored), corrected, days)
         changes = _revalue_turnover(warehouse, ledger, moved)
+        if balance_days and (moved_days := days_in(moved, "on_date")):
+            since = max(moved_days[0], balance_days[0] + ONE_DAY)
+            _refresh_balances(warehouse, corrected, since)
+            restate_forms(warehouse, corrected, since)
         store(warehouse, accepted)
     return changes.selectExpr(
         "on_date",

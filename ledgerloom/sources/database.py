@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
+import tomllib
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.operators.staging import is_local, new_scratch_folder
-from ledgerloom.schema import TEXT
+from ledgerloom.schema import Table
 
 URL_SETTING = "spark.ledgerloom.jdbcUrl"
+CONNECTIONS_SETTING = "spark.ledgerloom.jdbcConnections"
+CONNECTIONS_FILE_SETTING = "spark.ledgerloom.connectionsFile"
 
+_DEFAULT_CONNECTIONS = 4
 _ROWS_PER_TRIP = 10_000
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection, used by at most `connections` tasks at a time.
-
-    `properties` holds further options of Spark's JDBC source, such as the user and password.
-    """
+    """A JDBC connection. `properties` holds options of Spark's JDBC source, such as the login."""
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> Database:
+        """A connection from the TOML file `spark.ledgerloom.connectionsFile`.
+
+        Its table `[name]` has the `url` and further properties, such as `user` and `password`.
+        """
+        path = spark.conf.get(CONNECTIONS_FILE_SETTING, None)
+        if not path:
+            raise ValueError(f"set {CONNECTIONS_FILE_SETTING} to the file that describes {name}")
+        content = spark.read.text(path, wholetext=True).first()
+        settings = tomllib.loads(content.value if content else "").get(name, {})
+        if "url" not in settings:
+            raise ValueError(f"{path} has no url for the connection {name}")
+        return cls(spark, settings.pop("url"), {key: str(value) for key, value in settings.items()})
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Database:
@@ -43,35 +58,71 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Make `name` a typed table that holds exactly `rows`, written in parallel batches."""
-        writer = rows.repartition(self.connections).write.option("batchsize", _ROWS_PER_TRIP)
-        if text_types := _text_column_types(rows):
-            writer = writer.option("createTableColumnTypes", text_types)
-        writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.properties))
+    @property
+    def connections(self) -> int:
+        """How many tasks may use the database at a time."""
+        return int(self.spark.conf.get(CONNECTIONS_SETTING, str(_DEFAULT_CONNECTIONS)))
+
+    def refill(self, table: Table, rows: DataFrame) -> None:
+        """Make the database's table of that name hold exactly `rows`, or else leave it as it was.
+
+        An existing table keeps its types, keys, indexes and grants; an absent one is created with
+        the declared widths. The rows go, in parallel, to a table of their own, from which one
+        transaction takes them over. That table is counted first, since a task that is retried after
+        its commit writes its rows twice.
+        """
+        rows, properties = rows.select(*table.columns), dict(self.properties)
+        creator = rows.limit(0).write
+        if widths := ", ".join(f"{f.name} VARCHAR({f.width})" for f in table.fields if f.width):
+            creator = creator.option("createTableColumnTypes", widths)
+        creator.jdbc(self.url, table.name, mode="ignore", properties=properties)
+
+        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        spelling = {name.lower(): name for name in self.read(table.name).columns}
+        targets = ", ".join(quoted(spelling.get(name, name)) for name in table.columns)
+        sources = ", ".join(map(quoted, table.columns))
+        incoming = f"ledgerloom_{uuid.uuid4().hex[:16]}"
+        rows.limit(0).write.jdbc(self.url, incoming, properties=properties)
+        try:
+            writer = rows.repartition(self.connections).write.option("batchsize", _ROWS_PER_TRIP)
+            writer.jdbc(self.url, incoming, mode="append", properties=properties)
+            if self.read(f"(SELECT count(*) n FROM {incoming}) counted").first()[0] != rows.count():
+                raise RuntimeError(f"some rows for {table.name} were written twice; run it again")
+            self.execute(
+                f"DELETE FROM {table.name}",
+                f"INSERT INTO {table.name} ({targets}) SELECT {sources} FROM {incoming}",
+            )
+        finally:
+            self.execute(f"DROP TABLE {incoming}")
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        jvm = self.spark._jvm
+        login = jvm.java.util.Properties()
+        login.putAll(dict(self.properties))
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, login)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def read(self, source: str) -> DataFrame:
+        """A small table, or a subquery with a name, over one connection."""
+        return self.spark.read.jdbc(self.url, source, properties=dict(self.properties))
 
     def query(self, sql: str, split_by: str) -> DataFrame:
         """Run `sql` in the database, fetching ranges of the integer column `split_by` in parallel.
 
-        Tables written by `replace_table` have case-sensitive column names, so quote them.
+        Tables created by `refill` have case-sensitive column names, so quote them.
         """
         reader = self.spark.read.option("fetchsize", _ROWS_PER_TRIP)
         source, properties = f"({sql}) answer", dict(self.properties)
         bounds = f'(SELECT min("{split_by}") low, max("{split_by}") high FROM {source}) bounds'
-        low, high = reader.jdbc(self.url, bounds, properties=properties).first()
+        low, high = self.read(bounds).first()
         return reader.jdbc(
             self.url, source, split_by, low or 0, high or 0, self.connections, properties=properties
         )
-
-
-def _text_column_types(rows: DataFrame) -> str:
-    """VARCHARs that hold every value in any unit of length, where Spark would create CLOBs.
-
-    A column with nulls keeps Spark's own type, since Spark binds a null as that type.
-    """
-    names = [column.name for column in rows.schema if column.dataType == TEXT]
-    if not names:
-        return ""
-    longest = (F.when(F.count(n) == F.count("*"), F.max(F.octet_length(n))) for n in names)
-    widths = rows.agg(*longest).first()
-    return ", ".join(f"{name} VARCHAR({width})" for name, width in zip(names, widths) if width)

@@ -3,16 +3,17 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ledgerloom import cli, tables
 from ledgerloom.plans.loads import RefusedFileError
 from ledgerloom.queries import all_queries
 from ledgerloom.schema import DATE
-from ledgerloom.sources.database import Database
+from ledgerloom.sources.database import CONNECTIONS_FILE_SETTING, Database
 from ledgerloom.tables import BALANCES, FORM, FORM_COPY, TURNOVER
 from tests.support import worked_example
 from tests.support.compare import assert_same_rows, in_order
-from tests.support.frames import frame, logged, typed
+from tests.support.frames import frame, logged, typed, write_table
 
 
 def land_worked_example(folder: Path) -> None:
@@ -66,10 +67,19 @@ def test_a_strict_load_fails_on_a_refused_file(run, tmp_path):
     assert raised.group_contains(RefusedFileError, match="bad_header")
 
 
-def test_a_stream_resumes_with_the_postings_added_since(spark, run, warehouse, detail_layer):
-    run("stream", "turnover", detail_layer)
-    warehouse.append(tables.POSTINGS, frame(spark, tables.POSTINGS, [("2018-01-02", 1, 2, 60, 1)]))
-    run("stream", "turnover", detail_layer)
+@pytest.mark.parametrize("total", ["turnover", "account_balance", "ledger_turnover"])
+def test_postings_that_loads_replace_cannot_be_streamed(run, warehouse, total):
+    with pytest.raises(ValueError, match="append-only"):
+        run("stream", total, f"{warehouse.root}/ds")
+
+
+def test_a_stream_resumes_with_the_postings_added_since(spark, run, warehouse, tmp_path):
+    write_table(tmp_path, tables.ACCOUNTS, worked_example.ACCOUNTS)
+    write_table(tmp_path, tables.RATES, worked_example.RATES)
+    for rows in (worked_example.POSTINGS, [("2018-01-02", 1, 2, 60, 1)]):
+        postings = frame(spark, tables.POSTINGS, rows)
+        postings.write.mode("append").parquet(str(tmp_path / tables.POSTINGS.name))
+        run("stream", "turnover", tmp_path)
     dollars = warehouse.read(TURNOVER).where("account_rk = 2")
     assert_same_rows(dollars, typed(TURNOVER, [("2018-01-02", 2, None, None, 3, 180)]))
 
@@ -82,11 +92,33 @@ def test_watched_account_files_reach_the_account_table(run, warehouse, tmp_path)
     assert sorted(status for _, status in logged(warehouse)) == ["FAILED"] * 5 + ["SUCCESS"]
 
 
-def test_a_table_is_published_with_its_exact_amounts(spark, run, warehouse):
-    warehouse.overwrite(FORM, frame(spark, FORM, worked_example.FORM))
-    database = Database.embedded(spark)
-    run("publish", FORM.name, database.url)
-    assert_same_rows(spark.read.jdbc(database.url, FORM.name), typed(FORM, worked_example.FORM))
+def test_publishing_replaces_the_rows_or_nothing_and_keeps_the_definition(
+    spark, run, warehouse, tmp_path, configure
+):
+    def publish(rows):
+        warehouse.overwrite(FORM, frame(spark, FORM, rows))
+        run("publish", FORM.name, "reports")
+
+    database, (first, *others) = Database.embedded(spark), worked_example.FORM
+    (tmp_path / "connections.toml").write_text(f"[reports]\nurl = '{database.url}'")
+    configure(CONNECTIONS_FILE_SETTING, str(tmp_path / "connections.toml"))
+    publish([first])
+    database.execute(f'CREATE UNIQUE INDEX one_per_line ON {FORM.name} ("ledger_account")')
+    publish(others)
+    with pytest.raises(Py4JJavaError, match="ONE_PER_LINE"):
+        publish([first, first])
+    with pytest.raises(ValueError, match="too_long in ledger_account"):
+        publish([(*first[:3], "30102.0", *first[4:])])
+    assert_same_rows(database.read(FORM.name), typed(FORM, others))
+    assert [status for _, status in logged(warehouse)] == ["SUCCESS"] * 2 + ["FAILED"] * 2
+
+
+def test_the_legacy_form_is_exported_on_request(spark, run, warehouse, tmp_path):
+    legacy = tables.FORM_AS_WRITTEN
+    warehouse.overwrite(legacy, frame(spark, legacy, worked_example.FORM_AS_WRITTEN))
+    run("export", tmp_path, "--as-written")
+    (file,) = tmp_path.glob("dm_f101_round_f_*.csv")
+    assert ";-11040.00000000\n" in file.read_text(encoding="utf-8")
 
 
 def test_a_query_runs_on_a_warehouse_for_a_chosen_period(spark, detail_layer, tmp_path):

@@ -10,18 +10,18 @@ from pyspark.errors import ArithmeticException
 
 from ledgerloom import Ledger, Period, tables
 from ledgerloom.defaults import MONTH, REPORT_DATE
-from ledgerloom.plans import marts
+from ledgerloom.plans import marts, queries
 from ledgerloom.plans.close import calculate_month
 from ledgerloom.plans.form_files import export_form, import_form
 from ledgerloom.plans.layers import take_over
 from ledgerloom.plans.loads import RefusedFileError
 from ledgerloom.plans.restatements import (
-    refresh_stale_days,
+    refresh,
     restate_forms,
     restate_late_postings,
     restate_rates,
 )
-from ledgerloom.sources.deliveries import bundled_delivery
+from ledgerloom.sources.deliveries import BundleDelivery, bundled_delivery
 from ledgerloom.sources.folder import TableFolder
 from ledgerloom.tables import BALANCES, FORM, FORM_COPY, POSTINGS, RATES, TURNOVER
 from tests.support import file_model, worked_example
@@ -84,6 +84,62 @@ def test_balances_wait_for_the_seed_and_the_turnover(spark, warehouse):
     assert warehouse.days(BALANCES) == [MONTH.eve]
 
 
+def test_a_close_does_not_leap_over_a_month(spark, warehouse, awkward_dir):
+    ledger = Ledger.from_folder(spark, awkward_dir)
+    calculate_month(warehouse, ledger, REPORT_DATE)
+    with pytest.raises(marts.StepMissingError, match="balances of 2018-02-01 to 2018-02-28"):
+        calculate_month(warehouse, ledger, date(2018, 4, 1))
+    assert logged(warehouse)[-1] == (BALANCES.full_name, "FAILED")
+    assert warehouse.periods(FORM) == [MONTH]
+
+
+def test_a_form_waits_for_both_marts_but_not_for_days_without_postings(spark, warehouse):
+    ledger = ledger_of(spark, **worked_example.TABLES)
+    steps = [
+        ("turnover of", lambda: marts.fill_turnover(warehouse, ledger, MONTH)),
+        ("seed the", lambda: marts.seed_balances(warehouse, ledger, MONTH.eve)),
+        ("of 2018-01-31", lambda: marts.fill_balances(warehouse, ledger, MONTH.chunks(2)[0])),
+    ]
+    for complaint, remedy in steps:
+        with pytest.raises(marts.StepMissingError, match=complaint):
+            marts.fill_form101(warehouse, ledger, [REPORT_DATE])
+        remedy()
+    assert logged(warehouse).count((FORM.full_name, "FAILED")) == 3
+    assert not warehouse.periods(FORM)
+
+    marts.fill_balances(warehouse, ledger, Period.day(MONTH.end))
+    marts.fill_form101(warehouse, ledger, [REPORT_DATE])
+    assert_same_rows(warehouse.read(FORM), typed(FORM, worked_example.FORM))
+
+
+def test_the_daily_run_reads_only_the_days_on_which_a_balance_was_left(spark, warehouse):
+    versions = [
+        ("2018-01-01", "2018-12-31", 1, "А"),
+        ("2018-01-31", "2018-12-31", 2, "А"),
+        ("2018-01-01", "2018-12-31", 3, "?"),
+        ("2018-01-01", "2018-01-10", 4, "А"),
+        ("2018-01-31", "2018-12-31", 4, "А"),
+        ("2018-01-01", "2018-12-31", 5, "П"),
+        ("2018-01-21", "2018-01-30", 5, "?"),
+    ]
+    ledger = ledger_of(
+        spark,
+        accounts=[(*version[:3], "30102", version[3], 1, "643") for version in versions],
+        snapshots=[(MONTH.eve, key, 1, 100 * key) for key in range(1, 6)],
+        postings=[("2018-01-05", 5, 4, 7, 7)],
+    )
+    calculate_month(warehouse, ledger, REPORT_DATE)
+    opening = marts.last_stored_balances(warehouse, ledger, Period.day(MONTH.end))
+    assert_same_rows(opening, [(1, 100), (2, 200), (4, 407), (5, 507)])
+    days = {file.split("on_date=")[1][:10] for file in opening.inputFiles() if "on_date=" in file}
+    assert days == {"2017-12-31", "2018-01-10", "2018-01-20", "2018-01-30"}
+
+
+def test_the_daily_run_works_on_the_day_after_the_seed(spark, awkward_dir):
+    expected = [row for row in stated_rows(awkward_dir, "balance_backfill") if row[0] == MONTH.start]
+    assert_same_rows(queries.account_balance(spark, awkward_dir, day=MONTH.start), expected)
+
+
 def test_late_postings_leave_the_marts_as_a_full_computation_would(spark, warehouse, awkward_dir):
     ledger = Ledger.from_folder(spark, awkward_dir)
     is_late = "credit_account_rk BETWEEN 0 AND 9 AND oper_date > '2018-01-09'"
@@ -103,13 +159,39 @@ def test_a_refresh_finds_and_repairs_the_days_that_a_reload_changed(spark, wareh
     calculate_month(warehouse, ledger.replacing(POSTINGS, earlier), REPORT_DATE)
 
     changed = [date(2018, 1, 9), date(2018, 1, 16)]
-    assert refresh_stale_days(warehouse, ledger, Period(MONTH.start, changed[-1])) == changed
-    assert refresh_stale_days(warehouse, ledger, MONTH) == []
+    refreshed = refresh(warehouse, ledger, Period(MONTH.start, changed[-1]))
+    assert refreshed.turnover_days == changed
+    assert not refreshed.form_changes.isEmpty()
     assert_january_marts(warehouse, awkward_dir)
+    assert_same_rows(warehouse.read(FORM), stated_rows(awkward_dir, "form101"))
 
+    files = [set(warehouse.read(table).inputFiles()) for table in (TURNOVER, BALANCES, FORM)]
+    assert refresh(warehouse, ledger, MONTH).turnover_days == []
     assert restate_forms(warehouse, ledger, since=REPORT_DATE).isEmpty()
-    assert not restate_forms(warehouse, ledger, since=changed[0]).isEmpty()
-    assert_same_rows(warehouse.read(FORM), stated_rows(awkward_dir, "form101"))
+    assert [set(warehouse.read(t).inputFiles()) for t in (TURNOVER, BALANCES, FORM)] == files
+
+
+def test_corrected_master_data_reach_the_balances_and_the_form(spark, warehouse):
+    def closings():
+        line = warehouse.read(FORM).where("ledger_account = '30102'")
+        return line.select("characteristic", "balance_out_rub", "balance_out_val")
+
+    ledger = ledger_of(spark, **worked_example.TABLES)
+    warehouse.overwrite(RATES, ledger.rates.rows)
+    calculate_month(warehouse, ledger, REPORT_DATE)
+    content = b"DATA_ACTUAL_DATE;CURRENCY_RK;REDUCED_COURCE\n2018-01-02;35;70"
+    file = frame(spark, tables.FORM_FILES, [(1, "rates.csv", content)])
+    restate_rates(warehouse, ledger, BundleDelivery(RATES, file))
+    assert_same_rows(closings(), [("А", 950, 840)])
+
+    first, *accounts = worked_example.ACCOUNTS
+    corrections = {
+        "accounts": [(*first[:4], "П", *first[5:]), *accounts],
+        "snapshots": [row for row in worked_example.SNAPSHOTS if row[1] != 2],
+    }
+    refreshed = refresh(warehouse, ledger_of(spark, **worked_example.TABLES | corrections), MONTH)
+    assert refreshed.balance_days == [MONTH.eve, *MONTH.days()]
+    assert_same_rows(closings(), [("П", 1050, 0), ("А", 0, 120)])
 
 
 def test_corrected_rates_leave_the_mart_as_a_full_computation_would(
@@ -145,7 +227,8 @@ def test_corrected_rates_leave_the_mart_as_a_full_computation_would(
 
 def test_the_form_survives_its_file_to_the_last_digit_and_letter(spark, warehouse, tmp_path):
     amounts = [0, "-0.00000001", "999999999999999.99999999", *[1] * 9]
-    lines = [(None, None, " "), ("А", "455", ""), (";", "30102", '"'), ("NA", "00455", "П")]
+    lines = [(None, None, " "), ("А", "455", ""), (";", "30102", '"'), ("N", "00455", "П")]
+    lines.append(("Б", "NA", "А"))
     rows = [("2018-01-01", "2018-01-31", *line, *amounts) for line in lines]
     warehouse.overwrite(FORM, frame(spark, FORM, rows))
     path = export_form(warehouse, str(tmp_path / "new folder"), run_date=date(2018, 2, 3))
@@ -154,13 +237,44 @@ def test_the_form_survives_its_file_to_the_last_digit_and_letter(spark, warehous
     assert [entry.name for entry in file.parent.iterdir()] == ["dm_f101_round_f_20180203.csv"]
     header, *written = file.read_text(encoding="utf-8").splitlines()
     assert header == "\N{BYTE ORDER MARK}" + ";".join(FORM.columns)
-    assert written[0].startswith("2018-01-01;2018-01-31;NA;00455;П;0.00000000;-0.00000001;")
+    assert written[0].startswith("2018-01-01;2018-01-31;N;00455;П;0.00000000;-0.00000001;")
     assert written[-1].startswith("2018-01-01;2018-01-31;;; ;")
     for _ in range(2):
         import_form(warehouse, path)
         assert_same_rows(warehouse.read(FORM_COPY), typed(FORM, rows))
 
-    file.write_bytes(file.read_bytes().replace(b"0.00000000", b"zero"))
-    with pytest.raises(RefusedFileError):
-        import_form(warehouse, path)
+    exported = file.read_bytes()
+    edits = [(b"0.00000000", b"zero"), (b"30102", b"30102.0"), ("П".encode(), b"\xcf")]
+    for edit, rule in zip(edits, ["unreadable", "too_long", "bad_encoding"]):
+        file.write_bytes(exported.replace(*edit))
+        with pytest.raises(RefusedFileError, match=rule):
+            import_form(warehouse, path)
     assert_same_rows(warehouse.read(FORM_COPY), typed(FORM, rows))
+
+
+def test_the_last_good_edited_file_is_compared_line_by_line(spark, tmp_path):
+    # The edited files are made up for the test.
+    stored = {"same": [1, 1], "gone": [2], "edit": [0], "twice": [3], "swap": [1, 3], None: [5]}
+    edited = {"same": [1, 1], "new": [4], "edit": ["N/A"], "twice": [3, 3], "swap": [2, 2], '""': [5]}
+    bounds = {"from_date": MONTH.start, "to_date": MONTH.end}
+    archive = [
+        bounds | {"ledger_account": line, "turn_deb_val": amount}
+        for line, amounts in stored.items()
+        for amount in amounts
+    ]
+    header = "turn_deb_val;ledger_account;from_date;to_date\n"
+    lines = "".join(f"{n};{line};2018-1-1;2018-1-31\n" for line, ns in edited.items() for n in ns)
+    files = [header + lines * 2, header + lines, header + lines.replace("new", "39901.0")]
+    write_table(tmp_path, tables.FORM_ARCHIVE, archive)
+    write_table(tmp_path, tables.FORM_FILES, [(n, "f", text.encode()) for n, text in enumerate(files)])
+
+    found = queries.form101_copy_differences(spark, str(tmp_path))
+    columns = ["change", "stored_rows", "copy_rows", "changed_columns", "turn_deb_val_diff"]
+    expected = [
+        ("gone", "removed", 1, 0, None, -2),
+        ("new", "added", 0, 1, None, 4),
+        ("edit", "edited", 1, 1, "turn_deb_val", 0),
+        ("twice", "repeated", 1, 2, None, 3),
+        ("swap", "repeated", 2, 2, None, 0),
+    ]
+    assert_same_rows(found.select("ledger_account", *columns), expected)

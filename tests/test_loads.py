@@ -1,5 +1,7 @@
 """Loading files. Their contents, the corrupted ones included, are made up for the tests."""
 
+import time
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pytest
@@ -10,6 +12,7 @@ from ledgerloom.plans import queries
 from ledgerloom.plans.loads import (
     LoadCounts,
     RefusedFileError,
+    find_refusals,
     load_delivery,
     load_detail_layer,
     load_file_by_file,
@@ -19,7 +22,7 @@ from ledgerloom.sources.deliveries import ExtractDelivery, PathDelivery
 from ledgerloom.tables import CURRENCIES, LOG, LOG_DETAIL, POSTINGS, SNAPSHOTS
 from tests.support import file_model
 from tests.support.compare import assert_same_rows
-from tests.support.frames import frame, typed
+from tests.support.frames import frame, read_table, typed
 
 POSTING_HEADER = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT\n"
 
@@ -166,6 +169,53 @@ def test_a_strict_load_writes_nothing_if_any_file_is_bad(warehouse, deliver):
     assert_same_rows(outcomes(warehouse), [(name, "FAILED", None) for name in files])
 
 
+def test_files_that_spark_hides_are_refused_and_logged(spark, warehouse, deliver):
+    content = POSTING_HEADER + "9-1-2018;5;6;7;7"
+    names = ["a.csv", "_b.csv", ".c.csv", "parts/1.csv", "parts/_2.csv", "_SUCCESS", ".x.csv.crc"]
+    delivery = deliver(POSTINGS, dict.fromkeys(names, content))
+    assert load_delivery(warehouse, delivery) == LoadCounts(1, 3, 1)
+    refused = [(name, "FAILED", None) for name in ("_b.csv", ".c.csv", "parts")]
+    assert_same_rows(outcomes(warehouse), [("a.csv", "SUCCESS", 1), *refused])
+    with pytest.raises(RefusedFileError, match="_b.csv: hidden_file"):
+        load_delivery(warehouse, PathDelivery(POSTINGS, spark, f"{delivery.path}/_b.csv"), True)
+
+
+def test_a_byte_order_mark_spoils_the_header_of_a_file_that_is_not_utf8(warehouse, deliver):
+    start = "\N{BYTE ORDER MARK}CURRENCY_RK;DATA_ACTUAL_DATE;CODE_ISO_CHAR\n\n1;2018-1-1;".encode()
+    files = {"a.csv": start + b"\xff", "b.csv": start + b"\xff\r\n", "c.csv": start[3:] + b"\xff"}
+    found = find_refusals(warehouse, deliver(CURRENCIES, files)).select("file_name", "raw_value")
+    assert_same_rows(found, [(name, "ï»¿CURRENCY_RK") for name in ("a.csv", "b.csv")])
+
+
+def test_a_load_logs_the_fault_that_a_dry_run_names(warehouse, deliver, as_if_large):
+    lines = "9-1-2018;5;6;7;7\n\n9-1-2018;5;six;7;seven\n9-1-2018;5;6;7;7;7"
+    delivery = deliver(POSTINGS, {f"{number}.csv": POSTING_HEADER + lines for number in range(20)})
+    find_refusals(warehouse, delivery)
+    load_delivery(warehouse, delivery)
+    log = warehouse.read(LOG).collect()
+    fault = 'unreadable in line 2 at column debet_account_rk with the value "six"'
+    assert [entry.error_message for entry in log] == [f"long_line: first fault {fault}"] * 40
+    assert len({entry.log_id for entry in log if entry.log_id < time.time_ns()}) == 40
+
+
+def test_every_refused_file_is_listed_with_its_first_fault(spark, data_dir):
+    expected = []
+    for table, extract in tables.EXTRACT_OF.items():
+        files = defaultdict(list)
+        for line in sorted(read_table(data_dir, extract), key=lambda line: line["line_no"]):
+            files[line["file_name"]].append([line[name] for name in table.columns])
+        for name, lines in files.items():
+            if fault := file_model.first_fault(table.columns, lines, table):
+                expected.append((extract.name, None, name, *fault))
+    for table, bundle in tables.BUNDLE_OF.items():
+        for file in read_table(data_dir, bundle):
+            header, *lines = file_model.split_file(file["content"])[1] or [None]
+            fault = file_model.first_fault(header, lines, table)
+            if fault and file["target_table"] == table.name:
+                expected.append((bundle.name, file["file_no"], file["file_name"], *fault))
+    assert_same_rows(queries.load_refusals(spark, data_dir).drop("error_message"), expected)
+
+
 def test_a_missing_file_is_logged_and_raised(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_delivery(warehouse, PathDelivery(POSTINGS, spark, str(tmp_path / "absent.csv")))
