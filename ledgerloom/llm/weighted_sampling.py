@@ -19,7 +19,6 @@ SAMPLES = 64
 
 # So many samples are drawn per row, which keeps the generated code small enough to be inlined.
 _DRAWS = range(8)
-_SAMPLE_MASK = 2**32 - 1
 # Gamma variates are read from tables of quantiles, which spares three logarithms per draw. That of
 # c has equally likely entries. The winners in a long text come from the far tail of r, so its table
 # has `_STEPS` entries for each halving of the tail's probability.
@@ -37,15 +36,14 @@ def weighted_signatures(
     and so agree with each other alone. A repeated row gives one result. Words are counted within
     their row, so only samples are shuffled, and nothing if the rows are partitioned by an id.
     """
-    batches = list(range(math.ceil(samples / len(_DRAWS))))
+    batches = list(range(0, samples, len(_DRAWS)))
     r_table, log_c_table = (_constant(documents.sparkSession, table) for table in _tables())
     terms = (
         _weighted_terms(documents, ids, seed)
         .withColumn("batch", F.explode(F.lit(batches)))
         .withColumns({"r_table": r_table, "log_c_table": log_c_table})
     )
-    least = (f"int((min({_draw(draw)}) & {_SAMPLE_MASK}) - {2**31})" for draw in _DRAWS)
-    winners = F.array(*map(F.expr, least))
+    winners = F.array(*map(_winner, _DRAWS))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("batch", "winners")))["winners"])
     return (
         terms.groupBy(*ids, "text_hash", "batch")
@@ -64,7 +62,7 @@ def likeness(signature: Column, other: Column) -> Column:
 
 def as_hex(signature: Column) -> Column:
     def digits(sample: Column) -> Column:
-        return F.lpad(F.hex(sample.bitwiseAND(F.lit(_SAMPLE_MASK))), 8, "0")
+        return F.lpad(F.hex(sample.bitwiseAND(F.lit(2**32 - 1))), 8, "0")
 
     return F.lower(F.array_join(F.transform(signature, digits), ""))
 
@@ -90,14 +88,14 @@ def _weighted_terms(documents: DataFrame, ids: Sequence[str], seed: int) -> Data
     )
 
 
-def _draw(draw: int) -> str:
-    """A term's draw for one sample: its rank in the high bits, and its identity in the low ones.
+def _winner(draw: int) -> Column:
+    """Aggregate: a document's sample for one draw of the row's batch.
 
     r and c are Gamma(2, 1) and beta is uniform. They come from different bits of one hash of the
     term and the sample, which makes the sampling consistent. The term with the least ln a wins,
     together with its step t.
     """
-    random = f"xxhash64(term ^ (batch * {len(_DRAWS)} | {draw}))"
+    random = f"xxhash64(term ^ (batch | {draw}))"
     coins = f"({random} & {2**_HALVINGS - 1} | {2**_HALVINGS})"
     halvings = f"bit_count(~{coins} & ({coins} - 1))"
     r = f"r_table[{halvings} * {_STEPS} | int(shiftright({random}, {_HALVINGS}) & {_STEPS - 1})]"
@@ -105,8 +103,7 @@ def _draw(draw: int) -> str:
     beta = f"(shiftrightunsigned({random}, 43) * {2.0**-21}D)"
     t = f"floor(log_weight / {r} + {beta})"
     log_a = f"({log_c} - {r} * ({t} - {beta} + 1))"
-    identity = f"(xxhash64({random} ^ {t}) & {_SAMPLE_MASK})"
-    return f"shiftleft(floor({log_a} * {2**24}), 32) | {identity}"
+    return F.expr(f"min_by(hash({random}, {t}), {log_a})")
 
 
 @cache
