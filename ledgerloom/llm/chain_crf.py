@@ -55,10 +55,10 @@ class ChainCrf:
     def loss(
         self, features: np.ndarray, labels: np.ndarray, chains: Chains
     ) -> tuple[float, np.ndarray]:
-        """The negative log-likelihood of the labels, and its gradient: weights, then transitions."""
+        """The labels' negative log-likelihood, and its gradient: weights, then transitions."""
         scores, forward, backward = self._messages(features, chains)
         odds, later, firsts = forward + backward, chains.later_items, chains.starts
-        # The log-probabilities of the four pairs of labels that an item and the one before may have.
+        # The log-probabilities of the four labellings of an item and the one before it.
         before, after = forward[later - 1], (scores + backward)[later]
         pairs = np.stack([np.zeros(len(later)), after, before, before + after])
         pairs += self.transitions.reshape(4, 1)

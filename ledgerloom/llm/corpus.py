@@ -9,7 +9,7 @@ from ledgerloom.operators.staging import Staged
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty and with U+FFFD in place of bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit(""))).alias(column)
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
 def long_id(column: str = "doc_id") -> Column:

@@ -124,12 +124,11 @@ def _matches(
 
 
 def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Per document `key`, the `places` at which an item would start if a close window is its own."""
+    """Per document `key`, the `places` where an item would start, judged by a close window."""
     stride = f"if(size(words) >= {2 * _STRIDE - 1}, {_STRIDE}, 1)"
     size = f"int(least((size(words) + 1) DIV {stride} * {stride} - {stride}, {LONGEST_WINDOW}))"
-    sized = items.selectExpr(
-        f"struct(item, size(words) AS item_words, {stride} AS stride, {size} AS size) AS key", "words"
-    )
+    key = f"struct(item, size(words) AS item_words, {stride} AS stride, {size} AS size) AS key"
+    sized = items.selectExpr(key, "words")
     indexed = Staged(
         window_fingerprints(sized, F.array("key.size"), LONGEST_WINDOW, stride=1).selectExpr(
             "key.*", "position AS item_position", "fingerprint AS indexed_fingerprint"

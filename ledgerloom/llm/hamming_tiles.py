@@ -51,7 +51,7 @@ def _tiles(fingerprints: DataFrame, radius: int, tile_size: int, cells: int) ->
     bands = radius + 1
     masks = [sum(1 << bit for bit in range(band, 64, bands)) for band in range(bands)]
     cell_by_band = [
-        F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.lit(mask))), F.lit(cells)) * bands + band
+        F.expr(f"pmod(xxhash64(fingerprint & {mask}L), {cells}) * {bands} + {band}")
         for band, mask in enumerate(np.array(masks, np.uint64).view(np.int64).tolist())
     ]
     placed = fingerprints.select(

@@ -21,7 +21,7 @@ class Lines(NamedTuple):
 
 
 def measure_lines(texts: list[str]) -> Lines:
-    """Lines end at line feeds, so a text has at least one; sizes leave out the outer white space."""
+    """Lines end at line feeds, so a text has at least one; sizes leave out outer white space."""
     split = [[line.strip() for line in text.split("\n")] for text in texts]
     lines = [line for own in split for line in own]
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))

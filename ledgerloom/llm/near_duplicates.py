@@ -42,8 +42,8 @@ def near_duplicate_groups(
     """Per document its `doc_id`, its `fingerprint` as a signed long, and its `component_id`.
 
     Documents are linked if their fingerprints differ in at most `radius` bits, and the component is
-    the smallest `doc_id` that links lead to; it is null if they lead to null ids only. Texts without
-    words are linked like any others.
+    the smallest `doc_id` that links lead to; it is null if they lead to null ids only. Texts
+    without words are linked like any others.
     """
     members = _members(documents, shingle_words, radius)
     return members.selectExpr("key.doc_id", "fingerprint", "first.doc_id AS component_id")

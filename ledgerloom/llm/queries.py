@@ -59,7 +59,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str, shard_count: int = 8) -> DataFrame:
-    """Each document's shard and slot, for shards of nearly equal bytes that keep copies together."""
+    """Each document's place in shards of nearly equal bytes that keep copies together."""
     text = F.coalesce("text", F.lit(""))
     described = read_table(spark, folder, "documents").select(
         "doc_id",

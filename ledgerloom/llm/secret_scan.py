@@ -66,7 +66,7 @@ class SecretModel:
 
         Args:
             findings: Per finding its `value`, the texts `before` and `after` it, its file's `path`
-                and whether it `is_secret`. Null texts are empty, and rows without a verdict ignored.
+                and whether it `is_secret`. Null texts are empty; a null verdict drops the row.
             dictionary: Ordinary words; a value that is made of them is seldom a secret.
             max_findings: The size of the training sample, which is chosen by the rows' hashes.
 
@@ -101,8 +101,8 @@ def find_secrets(
 ) -> DataFrame:
     """One row per candidate for which at least the share `threshold` of the trees votes.
 
-    The columns are `doc_id`, the `start` (from 0) and `length` in code points, a `preview` that does
-    not give the secret away, and the `score`. `path` says where a document comes from; null is
+    The columns are `doc_id`, the `start` (from 0) and `length` in code points, a `preview` that
+    does not give the secret away, and the `score`. `path` says where a document comes from; null is
     empty. Null and empty texts have no findings, and those of a repeated row are given once.
     """
     in_text_order = Window.partitionBy("key", "path").orderBy("number")

@@ -70,7 +70,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder with a part `shard=<n>` per shard, whose files follow the slots."""
+    """Write a new Parquet folder with a part `shard=<n>` per shard, in the order of slots."""
     in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder)
 

@@ -21,8 +21,8 @@ local main manager message model name none null object options password path pri
 provider public read release request required response secret self server service session settings
 static storage store string test token true type update user utils value version""".split()
 
-_CREDENTIAL_NAMES = """password passwd DB_PASSWORD secret client_secret SECRET_KEY token access_token
-authToken api_key apiKey API_KEY key credentials""".split()
+_CREDENTIAL_NAMES = """password passwd DB_PASSWORD secret client_secret SECRET_KEY token
+access_token authToken api_key apiKey API_KEY key credentials""".split()
 _HARMLESS_NAMES = """commit revision sha1 sha256 md5 hash checksum digest ETag fingerprint integrity
 id request_id uuid order public_key""".split()
 _ASSIGNMENTS = ['{} = "|"', "{} = '|'", "{}=|", "{}: |", '"{}": "|",', "export {}=|", "{} is |"]
@@ -121,7 +121,8 @@ class _Inventor:
         camel = self._phrase(" ", 2, 5).title().replace(" ", "")
         joined = self._phrase(self._random.choice("_-/."), 2, 5)
         numbered = f"{joined}/{self._drawn(string.digits, 4)}"
-        return self._random.choice([camel, joined, joined.upper(), numbered, self._phrase("", 1, 2)])
+        plain = self._phrase("", 1, 2) + self._random.choice(["", ".", "!", ")"])
+        return self._random.choice([camel, joined, joined.upper(), numbered, plain])
 
     def _placeholder(self) -> str:
         name = self._random.choice(_CREDENTIAL_NAMES)

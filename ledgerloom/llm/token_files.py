@@ -89,7 +89,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenFile:
-    """Random access to one file's sequences. On a mounted disk, nothing is read until it is used."""
+    """Random access to one file's sequences. On a mounted disk, only what is used is read."""
 
     def __init__(self, path: str) -> None:
         with open_file(path) as source:

@@ -26,7 +26,8 @@ def signed(value):
 
 def plain_simhash(words):
     hashes = [xxh64_intdigest(word.encode(), 42) for word in words]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(words)))
+    bits = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(words))
+    return signed(sum(1 << bit for bit in bits))
 
 
 def shingles(text):
@@ -58,7 +59,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
     ]
     windows = table(spark, [(8, signed(value)) for value in probes], "size int, fingerprint long")
     rows = [(size, signed(value)) for value in indexed for size in (8, 12)]
-    found = within_radius(windows, Staged(table(spark, rows, "size int, indexed_fingerprint long")), radius)
+    index = Staged(table(spark, rows, "size int, indexed_fingerprint long"))
+    found = within_radius(windows, index, radius)
     assert {(row.fingerprint, row.indexed_fingerprint) for row in found.collect()} == {
         (signed(a), signed(b)) for a in probes for b in indexed if (a ^ b).bit_count() <= radius
     }

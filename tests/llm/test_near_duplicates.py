@@ -49,7 +49,8 @@ def test_tiles_connect_what_all_pairs_connect(spark, as_if_large, radius, tile_s
     for steps in [200, *[6] * 80]:
         value = random.getrandbits(64)
         for _ in range(steps):
-            value ^= sum(1 << bit for bit in random.sample(range(64), random.randint(1, radius + 1)))
+            flips = random.randint(1, radius + 1)
+            value ^= sum(1 << bit for bit in random.sample(range(64), flips))
             values.add(value)
     signed = [value - 2**64 * (value >= 2**63) for value in values]
     fingerprints = table(spark, zip(signed), "fingerprint long")

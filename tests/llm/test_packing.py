@@ -67,7 +67,7 @@ def test_sequences_give_back_every_document(spark, vocabulary, plain_ids, as_if_
 
 
 def test_pieces_keep_their_own_columns(spark):
-    pieces = with_clashes(table(spark, [(length, -1) for length in (99, 60, 30)], "length int, offset int"))
+    pieces = with_clashes(table(spark, [(99, 1), (60, 1), (30, 1)], "length int, offset int"))
     placed = place_pieces(pieces, capacity=99, classes=10)
     assert placed.columns == ["length", *CLASHING, "sequence_id", "offset"]
     assert sorted((row.length, row.offset, row.size) for row in placed.collect()) == [

@@ -17,8 +17,8 @@ from tests.support.failures import failing_once
 SCHEMA = "id long, site string, bytes long"
 
 
-def assign(rows, shard_count):
-    return assign_shards(rows, shard_count, group=F.col("site"), size=F.col("bytes"), key=F.col("id"))
+def assign(rows, shards):
+    return assign_shards(rows, shards, group=F.col("site"), size=F.col("bytes"), key=F.col("id"))
 
 
 def assert_slots_are_gapless(rows):
@@ -68,7 +68,7 @@ def test_the_sample_is_balanced_with_its_copies_together(spark, medium_dir):
     for row in result:
         loads[row.shard] += row.size
         homes[texts[row.doc_id]].add(row.shard)
-    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [(key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts.items()]
     assert_same_rows([row[:4] for row in result], expected)
     assert max(loads) < 1.001 * min(loads)
     assert all(len(shards) == 1 for shards in homes.values())

@@ -87,7 +87,8 @@ def test_a_lenient_read_reports_faults_and_keeps_what_it_can(spark, tmp_path):
 def test_odd_pages_survive_the_archives_and_failing_tasks(spark, tmp_path, as_if_large):
     long_html, nested = prose("long", 50_000), RECORD.decode()
     hot = [(number, "http://hot.example", "<p>é</p>") for number in range(10, 60)]
-    pages = [(None, None, None), (1, "a b\r\nX: y", ""), (2, "u", long_html), *[(3, "u", nested)] * 2]
+    pages = [(None, None, None), (1, "a b\r\nX: y", ""), (2, "u", long_html)]
+    pages += [(3, "u", nested)] * 2
     rows, folder = with_clashes(table(spark, pages + hot, PAGES)), str(tmp_path / "a b")
     assert write_archives(failing_once(rows), folder) == 55
 

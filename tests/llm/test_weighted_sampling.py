@@ -25,7 +25,7 @@ TRIALS = 150
 
 def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark):
     rows = [
-        (f"{case} {trial} {side}", "".join(f"w{trial}x{word} " * n for word, n in enumerate(counts)))
+        (f"{case} {trial} {side}", "".join(f"w{trial}x{i} " * n for i, n in enumerate(counts)))
         for case, pair in enumerate(WEIGHTS)
         for trial in range(TRIALS)
         for side, counts in enumerate(pair)
