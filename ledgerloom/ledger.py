@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import cache, cached_property, partial
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.functions.money import rate_or_one, to_roubles
+from ledgerloom.operators.skew import frequent_values, hot_pieces
 from ledgerloom.operators.versions import VersionIndex, Versions, blocks_of
 from ledgerloom.periods import Period, days_in
 from ledgerloom.schema import Table
@@ -19,6 +22,16 @@ from ledgerloom.sources.folder import TableFolder
 _VALIDITY = ("data_actual_date", "data_actual_end_date")
 # About a year. Beyond it, a few mistyped dates could multiply the index of every account.
 _FEW_BLOCKS = 6
+_SIDES = ("debet", "credit")
+
+
+@dataclass(frozen=True)
+class _Profile:
+    """The postings' days and number, and per side the legs of the busiest accounts."""
+
+    days: list[date]
+    count: int
+    legs: dict[str, Counter[int]]
 
 
 class Ledger:
@@ -30,6 +43,7 @@ class Ledger:
     def __init__(self, read: Callable[[Table], DataFrame]) -> None:
         self.read = cache(read)
         self._lookup_in = cache(partial(Lookup, self))
+        self._profile: _Profile | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> Ledger:
@@ -76,14 +90,28 @@ class Ledger:
 
     @cached_property
     def lookup(self) -> Lookup:
-        """Lookups for the accounts and days of all postings. Costs one scan of their dates."""
-        blocks = blocks_of(days_in(self.postings, "oper_date"))
+        """Lookups for the accounts and days of all postings. May cost one scan of their dates."""
+        days = self._profile.days if self._profile else days_in(self.postings, "oper_date")
+        blocks = blocks_of(days)
         if len(blocks) <= _FEW_BLOCKS:
             return self._lookup_in(blocks)
         both_accounts = "explode(array(debet_account_rk, credit_account_rk)) AS account_rk"
         return Lookup(self, blocks, self.postings.selectExpr(both_accounts, "oper_date AS on_date"))
 
-    def valued_postings(self, sides: Sequence[str] = ("debet", "credit")) -> DataFrame:
+    def hot_accounts(self, sides: Sequence[str] = _SIDES) -> dict[int, int]:
+        """The accounts with too many legs on `sides` for one task, and how many pieces each needs.
+
+        One scan of the postings, made on the first call, serves all sides and `lookup` as well.
+        """
+        spark = self.postings.sparkSession
+        if self._profile is None:
+            busiest = (frequent_values(spark, f"{side}_account_rk") for side in _SIDES)
+            found = self.postings.agg(F.collect_set("oper_date"), F.count("*"), *busiest).first()
+            self._profile = _Profile(*found[:2], dict(zip(_SIDES, map(Counter, found[2:]))))
+        legs = sum((self._profile.legs[side] for side in sides), Counter())
+        return hot_pieces(spark, legs, self._profile.count * len(sides))
+
+    def valued_postings(self, sides: Sequence[str] = _SIDES) -> DataFrame:
         """Every posting with, for each of `sides`, its account and rate as of the posting day.
 
         The new columns carry the side's name: `debet_account_number`, `debet_char_type`,
@@ -91,7 +119,8 @@ class Ledger:
         """
         rows = self.postings
         for side in sides:
-            rows = self.lookup.accounts.attach_skewed(rows, "oper_date", f"{side}_", self.postings)
+            hot = self.hot_accounts([side])
+            rows = self.lookup.accounts.attach_skewed(rows, "oper_date", f"{side}_", hot)
             rows = self.lookup.with_rate(rows, "oper_date", f"{side}_")
             roubles = to_roubles(f"{side}_amount", f"{side}_rate")
             rows = rows.withColumn(f"{side}_amount_rub", roubles)

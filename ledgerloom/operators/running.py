@@ -1,6 +1,6 @@
 """Running totals within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def running_totals(
     group: str,
     order: Order,
     totals: Mapping[str, Column],
-    groups_from: DataFrame | None = None,
+    hot: Collection[object] | None = None,
 ) -> DataFrame:
     """Add, for each entry of `totals`, the sum of its expression up to and including the row.
 
@@ -25,17 +25,18 @@ def running_totals(
     is a group, and null values add nothing.
 
     Args:
-        groups_from: A frame with the same groups as `rows` that is cheaper to scan for hot ones.
+        hot: The hot groups, if they are known already.
     """
-    group_hash = F.xxhash64(group)
-    scanned = rows if groups_from is None else groups_from
-    hot = list(hot_values(scanned.select(group_hash.alias("group_hash")), "group_hash"))
+    identity = F.col(group)
+    if hot is None:
+        identity = F.xxhash64(group)
+        hot = hot_values(rows.select(identity.alias("group_hash")), "group_hash")
     rows = rows.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in totals.items()})
 
     sums = {name: F.sum(name).over(_so_far([group], order)) for name in totals}
     if not hot:
         return rows.withColumns(sums)
-    is_hot = group_hash.isin(hot)
+    is_hot = identity.isin(*hot)
     sliced = _sum_in_slices(rows.where(is_hot), group, order, list(totals))
     return rows.where(~is_hot).withColumns(sums).unionByName(sliced)
 

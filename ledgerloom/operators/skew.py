@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,8 @@ DEFAULT_TASK_ROWS = 50_000
 SALT = "_salt"
 
 _SAMPLED_ROWS_PER_PIECE = 200
+# The most values that Spark's sketch of frequent items can track.
+_SKETCH_CAPACITY = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,7 +50,7 @@ def hot_values(rows: DataFrame, key: str) -> dict[int, int]:
     errors affect balance, never results. There are at most about twice as many as partitions.
     """
     spark, row_count = rows.sparkSession, rows.count()
-    piece_size = max(_min_rows_per_task(spark), row_count / (2 * shuffle_partitions(spark)))
+    piece_size = _piece_size(spark, row_count)
     if row_count <= piece_size:
         return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_size)
@@ -60,6 +64,26 @@ def hot_values(rows: DataFrame, key: str) -> dict[int, int]:
     return dict(hot.collect())
 
 
+def frequent_values(spark: SparkSession, key: str) -> Column:
+    """Aggregate: a map of the values that may be hot to their estimated counts, for `hot_pieces`.
+
+    Unlike `hot_values` it needs no row count, and so can share a scan with other aggregates.
+    """
+    wanted = min(2 * shuffle_partitions(spark), _SKETCH_CAPACITY)
+    tracked = min(32 * wanted, _SKETCH_CAPACITY)
+    return F.expr(f"map_from_entries(approx_top_k({key}, {wanted}, {tracked}))")
+
+
+def hot_pieces(spark: SparkSession, counts: Mapping[int, int], row_count: int) -> dict[int, int]:
+    """`hot_values` from known counts."""
+    size = _piece_size(spark, row_count)
+    return {value: math.ceil(count / size) for value, count in counts.items() if count > size}
+
+
+def _piece_size(spark: SparkSession, row_count: int) -> float:
+    return max(_min_rows_per_task(spark), row_count / (2 * shuffle_partitions(spark)))
+
+
 def _min_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
@@ -106,6 +130,7 @@ def join_lookup(
     also: Column | None = None,
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     """Join `rows`, in which any `key` may be hot, to a `table` with few rows per key.
 
@@ -116,6 +141,7 @@ def join_lookup(
         also: A further join condition.
         how: `inner` or `left`.
         keys_from: A frame with the same keys as `rows` that is cheaper to scan for hot ones.
+        hot: The `hot_values` of the key, if they are known already.
     """
     matches = F.col(key) == F.col("_table_key")
     if also is not None:
@@ -123,7 +149,8 @@ def join_lookup(
     if table_rows is not None and fits_broadcast(rows.sparkSession, table_rows):
         table = F.broadcast(table)
     else:
-        salting = Salting.measure(rows if keys_from is None else keys_from, key)
+        scanned = rows if keys_from is None else keys_from
+        salting = Salting.measure(scanned, key) if hot is None else Salting(key, hot)
         rows = salting.scatter(rows)
         table = salting.replicate(table).hint("merge")
         matches &= F.col(SALT) == F.col("_table_salt")

@@ -146,7 +146,7 @@ class VersionIndex:
         return rows.join(claims, matches, "left").drop("_key", "_block", "_mask")
 
     def attach_skewed(
-        self, rows: DataFrame, day: str, prefix: str = "", keys_from: DataFrame | None = None
+        self, rows: DataFrame, day: str, prefix: str = "", hot: dict[int, int] | None = None
     ) -> DataFrame:
         """Like `attach`, for any number of rows per key. Key and attributes carry `prefix`."""
         names = [self._versions.key, *self._versions.attributes]
@@ -157,7 +157,7 @@ class VersionIndex:
             table_rows=self._max_claims,
             also=_is_claimed(day),
             how="left",
-            keys_from=keys_from,
+            hot=hot,
         ).drop("_block", "_mask")
 
     def daily(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom import Period
 from ledgerloom.operators.adjacency import Adjacency
 from ledgerloom.operators.running import running_totals
-from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING, join_lookup
+from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING, hot_values, join_lookup
 from ledgerloom.operators.spans import each_day
 from ledgerloom.operators.timeline import timeline
 from ledgerloom.operators.versions import VersionIndex, Versions, blocks_of
@@ -140,3 +140,10 @@ def test_following_edges_shuffles_only_the_nodes_and_spreads_a_hub(spark, lopsid
         assert len(followed.collect()) == 40_000
         assert plan_of(followed).count("ENSURE_REQUIREMENTS") == 1
         assert largest_task_share(followed) < 0.15
+
+
+def test_any_number_of_hot_keys_is_found(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    keys = spark.range(7000, numPartitions=1).selectExpr("id % 700 AS key")
+    assert hot_values(keys, "key").keys() == set(range(700))

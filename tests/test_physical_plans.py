@@ -3,15 +3,19 @@
 import re
 from datetime import date
 
+import pytest
+
 from ledgerloom import Ledger, Period
 from ledgerloom.defaults import MONTH, QUARTER
 from ledgerloom.estimates.activity import busiest_accounts
 from ledgerloom.marts.form101 import form101_from_sources
 from ledgerloom.marts.turnover import daily_turnover
+from ledgerloom.operators.skew import TASK_ROWS_SETTING
 from ledgerloom.reports.balances import average_daily_balances
 from ledgerloom.reports.journal import account_statements, posting_journal, top_accounts
 from ledgerloom.tables import POSTINGS, TURNOVER
 from tests.support import worked_example
+from tests.support.awkward_ledger import HOT_ACCOUNT
 from tests.support.frames import frame
 from tests.support.plans import plan_of
 
@@ -70,3 +74,23 @@ def test_the_journal_does_not_shuffle_postings_while_accounts_fit_a_broadcast(sp
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir):
     plan = plan_of(top_accounts(Ledger.from_folder(spark, small_dir)))
     assert re.search(r"WindowGroupLimit .*10, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("report", "min_rows_per_task"),
+    [(posting_journal, 1), (lambda ledger: account_statements(ledger, QUARTER.eve), 1500)],
+)
+def test_one_pass_finds_the_days_and_the_hot_accounts(
+    spark, awkward_dir, as_if_large, configure, report, min_rows_per_task
+):
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    configure(TASK_ROWS_SETTING, str(min_rows_per_task))
+    source, seen = Ledger.from_folder(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    ledger = source.replacing(POSTINGS, source.postings.mapInArrow(counted, POSTINGS.schema))
+    report(ledger)
+    assert (HOT_ACCOUNT in ledger.hot_accounts()) == (min_rows_per_task == 1)
+    assert seen.value == source.postings.count()
