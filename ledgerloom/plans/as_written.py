@@ -13,7 +13,7 @@ from ledgerloom.tables import BALANCES, FORM_AS_WRITTEN, TURNOVER
 
 
 def close_month(warehouse: Warehouse, ledger: Ledger, report_date: date, export_folder: str) -> str:
-    """Store the seed, both marts and the form, in that order; export the form and return its path."""
+    """Store the seed, both marts and the form in turn; export the form and return its path."""
     period = Period.reported_on(report_date)
     seed_balances(warehouse, ledger, period.eve)
     fill_turnover(warehouse, ledger, period)

@@ -72,8 +72,8 @@ def load_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     def refusals(waiting: tuple[Table, Delivery]) -> DataFrame:
         carrier, delivery = waiting
         fault = ("rule", "data_line", "column_name", "raw_value", "error_message")
-        found = loads.find_refusals(warehouse, delivery)
-        return found.select(F.lit(carrier.name).alias("source_table"), "file_no", "file_name", *fault)
+        file = F.lit(carrier.name).alias("source_table"), "file_no", "file_name"
+        return loads.find_refusals(warehouse, delivery).select(*file, *fault)
 
     waiting = waiting_deliveries(TableFolder(spark, data_dir))
     return union_all(run_independently(spark, refusals, waiting))

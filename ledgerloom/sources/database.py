@@ -77,7 +77,8 @@ class Database:
             creator = creator.option("createTableColumnTypes", widths)
         creator.jdbc(self.url, table.name, mode="ignore", properties=properties)
 
-        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier
         spelling = {name.lower(): name for name in self.read(table.name).columns}
         targets = ", ".join(quoted(spelling.get(name, name)) for name in table.columns)
         sources = ", ".join(map(quoted, table.columns))

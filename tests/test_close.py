@@ -136,7 +136,7 @@ def test_the_daily_run_reads_only_the_days_on_which_a_balance_was_left(spark, wa
 
 
 def test_the_daily_run_works_on_the_day_after_the_seed(spark, awkward_dir):
-    expected = [row for row in stated_rows(awkward_dir, "balance_backfill") if row[0] == MONTH.start]
+    expected = [r for r in stated_rows(awkward_dir, "balance_backfill") if r[0] == MONTH.start]
     assert_same_rows(queries.account_balance(spark, awkward_dir, day=MONTH.start), expected)
 
 
@@ -255,7 +255,8 @@ def test_the_form_survives_its_file_to_the_last_digit_and_letter(spark, warehous
 def test_the_last_good_edited_file_is_compared_line_by_line(spark, tmp_path):
     # The edited files are made up for the test.
     stored = {"same": [1, 1], "gone": [2], "edit": [0], "twice": [3], "swap": [1, 3], None: [5]}
-    edited = {"same": [1, 1], "new": [4], "edit": ["N/A"], "twice": [3, 3], "swap": [2, 2], '""': [5]}
+    edited = {"same": [1, 1], "new": [4], "edit": ["N/A"], "twice": [3, 3], "swap": [2, 2]}
+    edited['""'] = [5]
     bounds = {"from_date": MONTH.start, "to_date": MONTH.end}
     archive = [
         bounds | {"ledger_account": line, "turn_deb_val": amount}
@@ -266,7 +267,7 @@ def test_the_last_good_edited_file_is_compared_line_by_line(spark, tmp_path):
     lines = "".join(f"{n};{line};2018-1-1;2018-1-31\n" for line, ns in edited.items() for n in ns)
     files = [header + lines * 2, header + lines, header + lines.replace("new", "39901.0")]
     write_table(tmp_path, tables.FORM_ARCHIVE, archive)
-    write_table(tmp_path, tables.FORM_FILES, [(n, "f", text.encode()) for n, text in enumerate(files)])
+    write_table(tmp_path, tables.FORM_FILES, [(n, "f", f.encode()) for n, f in enumerate(files)])
 
     found = queries.form101_copy_differences(spark, str(tmp_path))
     columns = ["change", "stored_rows", "copy_rows", "changed_columns", "turn_deb_val_diff"]
