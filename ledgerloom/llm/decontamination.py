@@ -11,6 +11,8 @@ equals one of the item. An item too long for one window is found by any part of
 than eleven words leave no room for that, and cost a second scan with windows on every word.
 """
 
+import math
+from collections.abc import Iterator
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,8 @@ from ledgerloom.operators.union import union_all
 _STRIDE = 6
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
+# How much of the index is broadcast at once: some hundred megabytes, for about 14,000 items.
+_INDEX_ROWS_PER_SCAN = 8_000_000
 
 
 def find_contamination(
@@ -59,12 +63,15 @@ def drop_contaminated(
     return without(documents, _matches(documents, benchmark, radius, shingle_words, threshold))
 
 
-def within_radius(windows: DataFrame, indexed: Staged, radius: int) -> DataFrame:
+def within_radius(windows: DataFrame, indexed: Staged, radius: int) -> Iterator[DataFrame]:
     """Join windows of one `size` whose `fingerprint` and `indexed_fingerprint` are that close.
 
     Each block is allowed a number of differing bits, such that exceeding them all would exceed the
     radius. The index lists every value within a block's allowance, so a window needs one lookup per
     block and no pair is missed. A pair appears, with its `distance`, once for each block that hits.
+
+    The windows are far too many to shuffle. A large index is therefore cut into parts that can be
+    broadcast, and each part gives a frame of its own.
     """
     variants = [
         f"struct({block} AS block, {sum(1 << bit for bit in bits)} AS flipped)"
@@ -77,13 +84,16 @@ def within_radius(windows: DataFrame, indexed: Staged, radius: int) -> DataFrame
         .withColumn("probe", _probe("indexed_fingerprint").bitwiseXOR(F.col("flipped")))
         .drop("size", "block", "flipped")
     )
-    return (
-        windows.withColumn("block", F.explode(F.lit(list(range(_BLOCKS)))))
-        .withColumn("probe", _probe("fingerprint"))
-        .join(broadcast_or_merge(index, indexed.count * len(variants)), "probe")
-        .withColumn("distance", F.expr("bit_count(fingerprint ^ indexed_fingerprint)"))
-        .where(F.col("distance") <= radius)
-    )
+    blocks = windows.withColumn("block", F.explode(F.lit(list(range(_BLOCKS)))))
+    parts = max(1, math.ceil(indexed.count * len(variants) / _INDEX_ROWS_PER_SCAN))
+    for part in range(parts):
+        in_part = F.pmod(F.xxhash64(*index.columns), F.lit(parts)) == part
+        yield (
+            blocks.withColumn("probe", _probe("fingerprint"))
+            .join(F.broadcast(index.where(in_part)), "probe")
+            .withColumn("distance", F.expr("bit_count(fingerprint ^ indexed_fingerprint)"))
+            .where(F.col("distance") <= radius)
+        )
 
 
 def _probe(fingerprint: str) -> Column:
@@ -144,7 +154,7 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
         ]
     )
     return (
-        within_radius(windows, indexed, radius)
+        union_all(Staged(hits).rows for hits in within_radius(windows, indexed, radius))
         .withColumn("start_word", F.expr("greatest(position - item_position, 0)"))
         .groupBy("key", "item", "item_words", "start_word")
         .agg(F.min("distance").alias("distance"))

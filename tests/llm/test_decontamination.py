@@ -9,10 +9,12 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import drop_contaminated, find_contamination, within_radius
 from ledgerloom.llm.queries import benchmark_leaks
 from ledgerloom.llm.window_simhash import window_fingerprints
 from ledgerloom.operators.staging import Staged
+from ledgerloom.operators.union import union_all
 from tests.llm.support import CLASHING, ODD_ROWS, prose, table, with_clashes
 from tests.support.compare import assert_same_rows
 from tests.support.plans import assert_scalable
@@ -49,7 +51,8 @@ def test_every_window_gets_its_plain_fingerprint_once(spark, sizes, stride):
 
 
 @pytest.mark.parametrize("radius", [0, 7, 9])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius):
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, monkeypatch, radius):
+    monkeypatch.setattr(decontamination, "_INDEX_ROWS_PER_SCAN", 2500)
     random = Random(radius)
     indexed = [random.getrandbits(64) for _ in range(10)]
     probes = [
@@ -60,7 +63,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
     windows = table(spark, [(8, signed(value)) for value in probes], "size int, fingerprint long")
     rows = [(size, signed(value)) for value in indexed for size in (8, 12)]
     index = Staged(table(spark, rows, "size int, indexed_fingerprint long"))
-    found = within_radius(windows, index, radius)
+    found = union_all(within_radius(windows, index, radius))
     assert {(row.fingerprint, row.indexed_fingerprint) for row in found.collect()} == {
         (signed(a), signed(b)) for a in probes for b in indexed if (a ^ b).bit_count() <= radius
     }
