@@ -159,10 +159,9 @@ def _scanned(documents: DataFrame, carried: Column, model: SecretModel, path: Co
         whole_text(),
         F.coalesce(path.cast("string"), F.lit("")).alias("path"),
     ).withColumn("found", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
-    finding = (
-        f"struct(value, right(gaps[n], {_NEIGHBOURHOOD_CHARS}) AS before,"
-        f" left(gaps[n + 1], {_NEIGHBOURHOOD_CHARS}) AS after, path)"
-    )
+    # The word that announces a secret may be a candidate itself, as in `Authorization: Bearer`.
+    before = f"right(concat_ws('', get(found, n - 1), gaps[n]), {_NEIGHBOURHOOD_CHARS}) AS before"
+    finding = f"struct(value, {before}, left(gaps[n + 1], {_NEIGHBOURHOOD_CHARS}) AS after, path)"
     findings = f"transform(found, (value, n) -> {finding})"
     features = f"transform({findings}, finding -> {_features(model.dictionary)})"
     scores = F.expr(f"transform({features}, features -> {model.forest.votes('features')})")
