@@ -33,6 +33,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؛؟।]")
 # A Gaussian kernel over the distance between runs of blocks, with a standard deviation of 4.
 _KERNEL = [math.exp(-(distance**2) / 32) for distance in range(5)]
 _OUTSIDE_ARTICLE_WEIGHT = 0.1
+_AWAY_FROM_HEADLINE_WEIGHT = 0.35
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -54,22 +55,17 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks, one per line, of the paths that score at least `threshold` times the best one.
 
     Text length and punctuation are aggregated per path, smoothed, and fused by their geometric
-    mean. Paths that the page itself marks as furniture take no part, and where it marks an article,
-    paths outside count for less.
+    mean. Paths that the page itself marks as furniture take no part, and paths away from its marked
+    article or its headline count for less.
     """
     paths, blocks = parse_page(html)
     furniture = _furniture(paths, blocks)
     blocks = [block for block in blocks if block.path not in furniture]
     lengths, punctuation = _path_ratios(blocks)
     runs = [path for path, _ in groupby(block.path for block in blocks if block.path in lengths)]
-    regions = _nearest(paths, lambda path: path.tag in _REGION_TAGS)
+    regions, weights = _regions(paths), _place_weights(paths, set(runs))
     lengths, punctuation = _smoothed(lengths, runs, regions), _smoothed(punctuation, runs, regions)
-    article = _article(paths, set(runs))
-    scores = {
-        path: math.sqrt(lengths[path] * punctuation[path])
-        * (1 if path in article else _OUTSIDE_ARTICLE_WEIGHT)
-        for path in lengths
-    }
+    scores = {path: math.sqrt(lengths[path] * punctuation[path]) * weights[path] for path in runs}
     least = threshold * max(scores.values(), default=0)
     return "\n".join(block.text for block in blocks if scores.get(block.path, -1) >= least)
 
@@ -112,7 +108,7 @@ def _smoothed(
 
 def _heads(earlier: TagPath, later: TagPath) -> bool:
     """Whether `earlier` is a title or lead that stands beside the wrapper of `later`."""
-    if earlier.tag in _REGION_TAGS or later.parent is None:
+    if earlier.tag not in ("h1", "h2", "h3", "p") or later.parent is None:
         return False
     return earlier.parent in (later.parent, later.parent.parent)
 
@@ -136,11 +132,29 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, TagPa
     return _nearest(paths, is_marked)
 
 
-def _article(paths: list[TagPath], candidates: set[TagPath]) -> set[TagPath]:
-    """The candidates inside an `article` element, or else a `main` element, or else all."""
-    in_article = candidates & _nearest(paths, lambda path: path.tag == "article").keys()
-    in_main = candidates & _nearest(paths, lambda path: path.tag == "main").keys()
-    return in_article or in_main or candidates
+def _regions(paths: list[TagPath]) -> dict[TagPath, TagPath]:
+    """Each path's region. Outside an article, sections and cells with blocks in them count too."""
+    in_article = _nearest(paths, lambda path: path.tag == "article")
+
+    def is_region(path: TagPath) -> bool:
+        lays_out = path.tag in ("section", "td") and path.children and path not in in_article
+        return path.tag in _REGION_TAGS or bool(lays_out)
+
+    return _nearest(paths, is_region)
+
+
+def _place_weights(paths: list[TagPath], candidates: set[TagPath]) -> dict[TagPath, float]:
+    """1 within the `article`, or else `main`, or else the headline's parent; less outside."""
+    around_headline = {path.parent for path in candidates if path.tag == "h1"}
+    places = [
+        (lambda path: path.tag == "article", _OUTSIDE_ARTICLE_WEIGHT),
+        (lambda path: path.tag == "main", _OUTSIDE_ARTICLE_WEIGHT),
+        (around_headline.__contains__, _AWAY_FROM_HEADLINE_WEIGHT),
+    ]
+    for is_place, weight in places:
+        if inside := candidates & _nearest(paths, is_place).keys():
+            return {path: 1 if path in inside else weight for path in candidates}
+    return dict.fromkeys(candidates, 1)
 
 
 def _nearest(paths: list[TagPath], matches: Callable[[TagPath], bool]) -> dict[TagPath, TagPath]:

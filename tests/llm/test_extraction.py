@@ -54,6 +54,18 @@ def test_smoothing_keeps_the_short_blocks_within_an_article():
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS, "More", *items]
 
 
+def test_the_headline_tells_the_article_from_unmarked_comments_of_its_size():
+    comments = "".join(f"<div class=k><p>{prose(-n, 60)}</p></div>" for n in range(1, 5))
+    page = f"<section class=a><h1>Title</h1>{BODY}</section><section class=b>{comments}</section>"
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
+def test_a_layout_table_has_regions_but_a_table_of_data_has_none():
+    data = "<table><tr><td>1<td>2</table>"
+    page = f"<table><tr><td class=a>Also today.<td class=b>{BODY}{data}<td class=c><p>Buy.</table>"
+    assert main_text(page).split("\n") == [*PARAGRAPHS, "1", "2"]
+
+
 def test_a_mark_on_the_wrapper_of_the_whole_page_is_void():
     page = f"<form><div class=with-sidebar><h1>Title</h1>{BODY}<div class=sidebar>Also.</div>"
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
