@@ -70,11 +70,13 @@ def _refresh_balances(warehouse: Warehouse, ledger: Ledger, since: date) -> list
     stored, rewritten = warehouse.days(BALANCES), []
     if not stored:
         return rewritten
+    known = [*stored, *(day for form in warehouse.periods(FORM) for day in (form.eve, form.end))]
+    opening_day, last = min(known), max(known)
+    since = max(since, opening_day + ONE_DAY)
     with audited(warehouse, BALANCES.full_name):
-        if (eve := since - ONE_DAY) <= stored[0]:
-            seed = opening_balances(ledger, eve)
-            rewritten += _replace_stale_balances(warehouse, seed, Period.day(eve))
-        last = max([stored[-1], *(form.end for form in warehouse.periods(FORM))])
+        if since == opening_day + ONE_DAY:
+            seed = opening_balances(ledger, opening_day)
+            rewritten += _replace_stale_balances(warehouse, seed, Period.day(opening_day))
         if since <= last:
             due = due_balances(warehouse, ledger, period := Period(since, last))
             rewritten += _replace_stale_balances(warehouse, due, period)
@@ -218,9 +220,8 @@ def restate_rates(warehouse: Warehouse, ledger: Ledger, corrections: Delivery) -
         moved = _moved_rates(ledger.replacing(RATES, stored), corrected, days)
         changes = _revalue_turnover(warehouse, ledger, moved)
         if balance_days and (moved_days := days_in(moved, "on_date")):
-            since = max(moved_days[0], balance_days[0] + ONE_DAY)
-            _refresh_balances(warehouse, corrected, since)
-            restate_forms(warehouse, corrected, since)
+            _refresh_balances(warehouse, corrected, moved_days[0])
+            restate_forms(warehouse, corrected, moved_days[0])
         store(warehouse, accepted)
     return changes.selectExpr(
         "on_date",

@@ -189,7 +189,8 @@ def test_corrected_master_data_reach_the_balances_and_the_form(spark, warehouse)
         "accounts": [(*first[:4], "П", *first[5:]), *accounts],
         "snapshots": [row for row in worked_example.SNAPSHOTS if row[1] != 2],
     }
-    refreshed = refresh(warehouse, ledger_of(spark, **worked_example.TABLES | corrections), MONTH)
+    corrected = ledger_of(spark, **worked_example.TABLES | corrections)
+    refreshed = refresh(warehouse, corrected, Period(date(2017, 12, 1), MONTH.end))
     assert refreshed.balance_days == [MONTH.eve, *MONTH.days()]
     assert_same_rows(closings(), [("П", 1050, 0), ("А", 0, 120)])
 
