@@ -30,7 +30,7 @@ def window_fingerprints(texts: DataFrame, sizes: Column, longest: int, stride: i
         longest: The largest of them, at most `LONGEST_WINDOW`.
         stride: A divisor of 252.
     """
-    # Segments overlap so that every window lies in the one in whose first `advance` words it starts.
+    # Segments overlap, so a window that starts in a segment's first `advance` words lies within it.
     advance = _SEGMENT_WORDS - longest + stride
     segments = (
         texts.selectExpr("key", "transform(words, word -> xxhash64(word)) AS hashes")
@@ -41,9 +41,11 @@ def window_fingerprints(texts: DataFrame, sizes: Column, longest: int, stride: i
     return (
         segments.selectExpr("key", "first", f"{_running_sums(stride)} AS sums")
         .withColumn("low", F.explode(starts))
+        .withColumn("before", F.expr("get(sums, low)"))
         .withColumn("size", F.explode(sizes))
-        .withColumn("high", F.expr(f"low + int(size DIV {stride})"))
-        .where("high < size(sums)")
+        .where(f"low * {stride} + size < size(sums) * {stride}")
+        .withColumn("after", F.expr(f"get(sums, low + int(size DIV {stride}))"))
+        .withColumn("bias", F.expr(f"(63 - shiftright(size, 1)) * {_ONE_PER_BYTE}"))
         .selectExpr("key", f"first + low * {stride} AS position", "size", _majority())
     )
 
@@ -63,7 +65,7 @@ def _running_sums(stride: int) -> str:
 
     def advanced(lane: int) -> str:
         fields = (f"next.counts{triple[0]}_{lane % 2}" for triple in triples)
-        terms = (f"(shiftright({field}, {lane // 2 * 2}) & {3 * _ONE_PER_BYTE})" for field in fields)
+        terms = (f"(shiftright({name}, {lane // 2 * 2}) & {3 * _ONE_PER_BYTE})" for name in fields)
         return f"so_far[next.n].lane{lane} + {' + '.join(terms)} AS lane{lane}"
 
     starts = f"slice(sequence(0, size(segment), {stride}), 1, int(size(segment) DIV {stride}))"
@@ -76,11 +78,11 @@ def _running_sums(stride: int) -> str:
 
 
 def _majority() -> str:
-    """With this bias, a counter reaches 64 and so sets its bit 6 once it passes half the size."""
-    bias = f"(63 - shiftright(size, 1)) * {_ONE_PER_BYTE}"
+    """With the `bias`, a counter reaches 64 and so sets its bit 6 once it passes half the size."""
     bits = (
-        f"shiftleft(shiftright(sums[high].lane{lane} - sums[low].lane{lane} + {bias}, 6)"
+        f"shiftleft(shiftright(after.lane{lane} - before.lane{lane} + bias, 6)"
         f" & {_ONE_PER_BYTE}, {lane})"
         for lane in _LANES
     )
-    return f"{' | '.join(bits)} AS fingerprint"
+    # It is never null, but unless Spark knows that, a join computes it twice to make sure.
+    return f"coalesce({' | '.join(bits)}, 0) AS fingerprint"
