@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.functions.money import rate_or_one, to_roubles
 from ledgerloom.operators.skew import frequent_values, hot_pieces
-from ledgerloom.operators.versions import VersionIndex, Versions, blocks_of
+from ledgerloom.operators.versions import FEW_BLOCKS, VersionIndex, Versions, blocks_of
 from ledgerloom.periods import Period, days_in
 from ledgerloom.schema import Table
 from ledgerloom.sources.folder import TableFolder
 
 _VALIDITY = ("data_actual_date", "data_actual_end_date")
-# About a year. Beyond it, a few mistyped dates could multiply the index of every account.
-_FEW_BLOCKS = 6
 _SIDES = ("debet", "credit")
 
 
@@ -93,7 +91,7 @@ class Ledger:
         """Lookups for the accounts and days of all postings. May cost one scan of their dates."""
         days = self._profile.days if self._profile else days_in(self.postings, "oper_date")
         blocks = blocks_of(days)
-        if len(blocks) <= _FEW_BLOCKS:
+        if len(blocks) <= FEW_BLOCKS:
             return self._lookup_in(blocks)
         both_accounts = "explode(array(debet_account_rk, credit_account_rk)) AS account_rk"
         return Lookup(self, blocks, self.postings.selectExpr(both_accounts, "oper_date AS on_date"))

@@ -114,6 +114,7 @@ def balances_on(
     )
     sums = (
         union_all([opening, stretches])
+        .repartition("account_rk")
         .withColumn("on_date", each_of(days))
         .where("due <= on_date")
         .groupBy("account_rk", "on_date")

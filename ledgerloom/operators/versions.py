@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.skew import broadcast_or_merge, join_lookup
 from ledgerloom.periods import BOUNDS, Period, each_period
 
+# About a year. Beyond it, a few mistyped dates could multiply the index of every entity.
+FEW_BLOCKS = 6
+
 _BLOCK_BITS = 6
 _LAST_BIT = 2**_BLOCK_BITS - 1
 _EPOCH = date(1970, 1, 1)
@@ -139,10 +142,14 @@ class VersionIndex:
         return self._versions.count * self._block_count
 
     def attach(self, rows: DataFrame, day: str) -> DataFrame:
-        """Add the attributes in force, null without a version, to a few rows per key and day."""
+        """Add the attributes in force, null without a version, to a few rows per key and day.
+
+        With few blocks the join is keyed by the entity alone. If it shuffles, it thus leaves the
+        rows partitioned as the next join or sum per entity needs them.
+        """
         key = self._versions.key
         claims = broadcast_or_merge(self._claims.withColumnRenamed(key, "_key"), self._max_claims)
-        matches = F.expr(f"{key} = _key") & _is_claimed(day)
+        matches = F.expr(f"{key} = _key") & _is_claimed(day, self._block_count > FEW_BLOCKS)
         return rows.join(claims, matches, "left").drop("_key", "_block", "_mask")
 
     def attach_skewed(
@@ -211,9 +218,9 @@ def _claims(versions: Versions, in_blocks: DataFrame) -> DataFrame:
     )
 
 
-def _is_claimed(day: str) -> Column:
-    is_set = f"getbit(_mask, unix_date({day}) & {_LAST_BIT}) = 1"
-    return F.expr(f"{_block_of(day)} = _block AND {is_set}")
+def _is_claimed(day: str, block_is_key: bool = True) -> Column:
+    same_block = f"{_block_of(day)} = _block" if block_is_key else f"{_block_of(day)} ^ _block = 0"
+    return F.expr(f"{same_block} AND getbit(_mask, unix_date({day}) & {_LAST_BIT}) = 1")
 
 
 def _block_of(day: str) -> str:

@@ -8,9 +8,9 @@ import pytest
 from ledgerloom import Ledger, Period
 from ledgerloom.defaults import MONTH, QUARTER
 from ledgerloom.estimates.activity import busiest_accounts
-from ledgerloom.marts.form101 import form101_from_sources
+from ledgerloom.marts.form101 import account_figures, facts_from_sources, form101_from_sources
 from ledgerloom.marts.turnover import daily_turnover
-from ledgerloom.operators.skew import TASK_ROWS_SETTING
+from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
 from ledgerloom.reports.balances import average_daily_balances
 from ledgerloom.reports.journal import account_statements, posting_journal, top_accounts
 from ledgerloom.tables import POSTINGS, TURNOVER
@@ -46,6 +46,21 @@ def test_the_forms_of_a_quarter_scan_postings_once(spark, small_dir):
     assert len(posting_scans(plan_of(forms))) == 1
 
 
+def test_a_quarters_facts_are_shuffled_four_times_at_most(spark, sample_data, configure):
+    # As in a large ledger, the daily rates fit a broadcast and the accounts do not.
+    configure(BROADCAST_ROWS_SETTING, "10000")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ledger, months = Ledger.from_folder(spark, str(sample_data / "sf0.1")), QUARTER.months()
+    plan = plan_of(account_figures(ledger, months, facts_from_sources(ledger, QUARTER.eve, months)))
+    lines, shuffles = plan.splitlines(), 0
+    (scan,) = posting_scans(plan)
+    depth = len(scan)
+    for line in reversed(lines[: lines.index(scan) + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth, shuffles = indent, shuffles + line[indent:].startswith("Exchange")
+    assert 0 < shuffles <= 4
+
+
 def test_statements_without_a_hot_account_are_not_sliced(spark, small_dir):
     plan = plan_of(account_statements(Ledger.from_folder(spark, small_dir), QUARTER.eve))
     assert len(posting_scans(plan)) == 1

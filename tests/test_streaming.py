@@ -138,7 +138,10 @@ def test_failure_windows_count_late_rows(feed, expect):
     expect(alerts.FAILURE_WINDOWS, "stream_load_failures")
 
 
-def test_each_account_file_is_applied_and_logged_once(warehouse, ledger, awkward_dir, tmp_path):
+def test_each_account_file_is_applied_and_logged_once(
+    warehouse, ledger, awkward_dir, tmp_path, configure
+):
+    configure("spark.sql.streaming.fileSource.log.compactInterval", "2")
     files = file_model.bundled_files(awkward_dir, tables.ACCOUNTS)
 
     def land(_, arriving):
