@@ -1,6 +1,7 @@
 """The few file operations that DataFrames cannot do, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,13 @@ def copy_file(spark: SparkSession, pattern: str, target: str) -> None:
     )
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_folder(spark: SparkSession, path: str) -> bool:
     """Make a folder if it is absent, and tell whether it was."""
     system, location = _resolve(spark, path)
