@@ -113,8 +113,11 @@ def _heads(earlier: TagPath, later: TagPath) -> bool:
     return earlier.parent in (later.parent, later.parent.parent)
 
 
-def _furniture(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, TagPath]:
-    """The paths in marked furniture. A mark on a wrapper of the headline and most text is void."""
+def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
+    """The paths in marked furniture, but for the headline in a `header` that opens an article.
+
+    A mark on a wrapper of the headline and of most of the text is void.
+    """
     chars: Counter[TagPath] = Counter()
     for block in blocks:
         chars[block.path] += len(block.text)
@@ -129,7 +132,14 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, TagPa
         named = path.tag == "form" or not _FURNITURE_NAMES.isdisjoint(path.names)
         return path.tag in _FURNITURE_TAGS or (named and not wraps_page)
 
-    return _nearest(paths, is_marked)
+    marks = _nearest(paths, is_marked)
+    articles = (path for path in paths if path.tag == "article" and path not in marks)
+    openings = {next(iter(article.children.values()), None) for article in articles}
+    return {
+        path
+        for path, mark in marks.items()
+        if not (path.tag == "h1" and mark.tag == "header" and mark in openings)
+    }
 
 
 def _regions(paths: list[TagPath]) -> dict[TagPath, TagPath]:

@@ -66,6 +66,11 @@ def test_a_layout_table_has_regions_but_a_table_of_data_has_none():
     assert main_text(page).split("\n") == [*PARAGRAPHS, "1", "2"]
 
 
+def test_only_the_headline_of_an_articles_own_header_stays():
+    page = f"<article><header><h1>Title</h1><p>By someone.</p></header>{BODY}</article>"
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
 def test_a_mark_on_the_wrapper_of_the_whole_page_is_void():
     page = f"<form><div class=with-sidebar><h1>Title</h1>{BODY}<div class=sidebar>Also.</div>"
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
