@@ -6,6 +6,7 @@ Spark copies, joins and checksums without looking at single ids.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched
@@ -69,6 +70,8 @@ class _Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core; further threads would only take memory and other tasks' time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -5,6 +5,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
 from urllib.parse import quote
 
@@ -30,11 +31,15 @@ def map_partitions(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chain.from_iterable(map(slices, batches)):
+            yield part
+            # Arrow's allocator would keep what the part needed from the executor's other tasks.
+            pa.default_memory_pool().release_unused()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in task(part for batch in batches for part in slices(batch)):
+        for columns in task(parts(batches)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
-        # The worker lives on beside the executor's other tasks, which need the memory.
-        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
