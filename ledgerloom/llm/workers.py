@@ -1,5 +1,6 @@
 """Running Python on the executors in bounded memory, and reaching shared files from there."""
 
+import io
 import uuid
 import weakref
 import zipfile
@@ -72,12 +73,13 @@ def ship_library(spark: SparkSession) -> None:
     if spark.sparkContext in _supplied:
         return
     package = Path(__file__).resolve().parents[1]
-    archive = f"{new_scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
-    archive = filesystem.qualified(spark, archive)
-    with new_file(archive) as sink, zipfile.ZipFile(sink, "w") as modules:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as modules:
         for module in sorted(package.rglob("*.py")):
             modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark.sparkContext.addPyFile(archive)
+    archive = f"{new_scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+    filesystem.write_file(spark, archive, content.getvalue())
+    spark.sparkContext.addPyFile(filesystem.qualified(spark, archive))
     _supplied.add(spark.sparkContext)
 
 
