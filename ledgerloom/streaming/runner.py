@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +15,8 @@ from ledgerloom.sources.warehouse import Warehouse
 BATCH_ID = Field("batch_id", BIGINT)
 MONTH_START = Field("month_start", DATE)
 
+_FILE_LOG_SCHEMA = "path string, timestamp long, batchId long"
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -41,18 +44,62 @@ class StreamRunner:
             .start()
         )
 
+    def start_adding(
+        self, name: str, rows: DataFrame, add_batch: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """`start` for a job that adds rows up, and so must not take a rewritten file for a new one.
+
+        A folder that brings new files has to hold all that were read from it before. Otherwise the
+        stream fails before it adds anything. A folder that gets no more files may be archived.
+        """
+
+        def check_and_add(batch: DataFrame, batch_id: int) -> None:
+            if gone := self._replaced_file(name, batch_id):
+                raise ValueError(f"{gone} is gone; if it was rewritten, it would be added twice")
+            add_batch(batch, batch_id)
+
+        return self.start(name, rows, check_and_add)
+
     def files_of(self, name: str, batch_id: int) -> DataFrame:
         """The `path`, as a URI, and the `timestamp` of each file in a file stream's micro-batch.
 
         They come from the stream's checkpoint, which has the empty files too that a scan skips.
         """
-        entries = self.warehouse.spark.read.schema("path string, timestamp long, batchId long")
-        listed = entries.json(f"{self._checkpoint(name)}/sources/0/{batch_id}{{,.compact}}")
+        entries = self.warehouse.spark.read.schema(_FILE_LOG_SCHEMA)
+        listed = entries.json(f"{self._file_log(name)}/{batch_id}{{,.compact}}")
         return listed.where(F.col("batchId") == batch_id)
 
+    def _replaced_file(self, name: str, batch_id: int) -> str | None:
+        """A file of an earlier micro-batch that is missing from the folders of this one."""
+        spark, log = self.warehouse.spark, self._file_log(name)
+        if batch_id == 0 or not filesystem.exists(spark, log):
+            return None
+        folder = F.regexp_replace("path", "/[^/]*$", "")
+        folders = self.files_of(name, batch_id).agg(F.collect_set(folder)).first()[0]
+        if not folders:
+            return None
+        present = spark.read.format("binaryFile").load([unquote(uri) for uri in folders])
+        missing = (
+            spark.read.json(log, _FILE_LOG_SCHEMA)
+            .where((F.col("batchId") < batch_id) & folder.isin(folders))
+            .select(_plain_uri("path"))
+            .subtract(present.select(_plain_uri("_metadata.file_path")))
+        )
+        # The scan skips empty files, so these only seem to be missing.
+        paths = (unquote(uri) for (uri,) in missing.toLocalIterator())
+        return next((path for path in paths if not filesystem.exists(spark, path)), None)
+
+    def _file_log(self, name: str) -> str:
+        return f"{self._checkpoint(name)}/sources/0"
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.warehouse.root}/checkpoints/{name}"
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID.name, F.lit(batch_id).cast(BATCH_ID.type))
+
+
+def _plain_uri(column: str) -> Column:
+    """One spelling for `file:///folder` and `file:/folder`."""
+    return F.regexp_replace(column, r"^(\w+):///", "$1:/")

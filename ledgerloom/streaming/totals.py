@@ -1,6 +1,7 @@
 """Turnover and balances kept current from a stream of postings. Accounts and rates stand still.
 
-Every posting of the stream is added, so its source must only ever grow.
+Every posting of the stream is added, so its source must only ever grow. A stream whose files were
+rewritten fails and leaves its totals as they are.
 """
 
 from dataclasses import replace
@@ -97,7 +98,7 @@ def maintain_turnover(
         increments = with_batch_id(native_turnover(batch), batch_id)
         runner.warehouse.merge(LIVE_TURNOVER, increments, add_and_convert, touched=days)
 
-    return runner.start(LIVE_TURNOVER.name, postings, apply_batch)
+    return runner.start_adding(LIVE_TURNOVER.name, postings, apply_batch)
 
 
 def maintain_balances(
@@ -141,7 +142,8 @@ def maintain_balances(
             bucket,
         )
         warehouse.overwrite(table, with_batch_id(opening, _BEFORE_FIRST_BATCH))
-    return runner.start(table.name, postings.where(F.col("oper_date") > opening_day), apply_batch)
+    since_opening = postings.where(F.col("oper_date") > opening_day)
+    return runner.start_adding(table.name, since_opening, apply_batch)
 
 
 def current_balances(warehouse: Warehouse) -> DataFrame:
@@ -187,4 +189,4 @@ def maintain_ledger_turnover(
         increments = with_batch_id(sums, batch_id).to(table.schema)
         runner.warehouse.merge(table, increments, combine, touched=months_of(days))
 
-    return runner.start(table.name, postings, apply_batch)
+    return runner.start_adding(table.name, postings, apply_batch)

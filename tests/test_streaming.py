@@ -128,6 +128,52 @@ def test_ledger_turnover(ledger, feed, expect):
     expect(totals.LIVE_LEDGER_TURNOVER, "stream_ledger_turnover")
 
 
+@pytest.mark.parametrize(
+    ("job", "arguments", "table"),
+    [
+        (totals.maintain_turnover, (), tables.TURNOVER),
+        (totals.maintain_balances, (QUARTER.eve,), totals.BALANCE_CHANGES),
+        (totals.maintain_ledger_turnover, (), totals.LIVE_LEDGER_TURNOVER),
+    ],
+    ids=["turnover", "balances", "ledger_turnover"],
+)
+def test_a_rewritten_source_is_refused_and_changes_no_total(
+    spark, warehouse, ledger, tmp_path, job, arguments, table
+):
+    source = TableFolder(spark, str(tmp_path / "new postings"))
+
+    def load_and_stream():
+        ledger.postings.write.mode("overwrite").parquet(f"{source.path}/{tables.POSTINGS.name}")
+        postings = source.stream(tables.POSTINGS)
+        job(StreamRunner(warehouse), postings, ledger, *arguments).awaitTermination()
+
+    load_and_stream()
+    before = warehouse.read(table).collect()
+    with pytest.raises(StreamingQueryException, match="would be added twice"):
+        load_and_stream()
+    assert before
+    assert_same_rows(warehouse.read(table), before)
+
+
+def test_archived_folders_and_empty_files_are_no_rewrite(spark, warehouse, tmp_path):
+    folder, seen = tmp_path / "incoming", []
+
+    def land_and_stream(day, number):
+        spark.range(number, number + 1).write.mode("append").parquet(str(folder / day))
+        rows = spark.readStream.schema("id long").parquet(f"{folder}/*")
+        StreamRunner(warehouse).start_adding(
+            "numbers", rows, lambda batch, _: seen.extend(row.id for row in batch.collect())
+        ).awaitTermination()
+
+    land_and_stream("monday", 1)
+    (folder / "monday" / "empty.parquet").touch()
+    land_and_stream("monday", 2)
+    land_and_stream("monday", 3)
+    (folder / "monday").rename(tmp_path / "archived")
+    land_and_stream("tuesday", 4)
+    assert seen == [1, 2, 3, 4]
+
+
 def test_each_reversal_is_reported_once(feed, expect):
     feed(tables.POSTINGS, alerts.alert_on_reversals)
     expect(alerts.REVERSAL_ALERTS, "stream_reversal_alerts")
