@@ -1,14 +1,12 @@
 """Finding benchmark items in documents, in Spark's built-in functions alone.
 
-1. Windows of the items' sizes slide over every document, and each gets a SimHash fingerprint.
-2. A multi-index over blocks of bits finds every item window within the Hamming radius (Norouzi,
-   Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
-3. Each candidate is aligned with its whole item and verified on exact weighted shingles.
-
-Document windows start on every sixth word. They are therefore five to ten words shorter than their
-item, and the item is indexed at every offset: wherever a copy starts, some window of the document
-equals one of the item. An item too long for one window is found by any part of it. Items of fewer
-than eleven words leave no room for that, and cost a second scan with windows on every word.
+1. The shingle that starts on each word of each document is looked up among those of the items.
+2. A document is paired with the items of which it has one of the rarest shingles. So many count as
+   rarest that the others alone cannot reach the threshold.
+3. One sweep over a pair's shared shingles gives the exact similarity of all its passages.
+
+No step loses a passage that reaches the threshold, wherever it lies and however it was edited. A
+Hamming radius cannot promise that, so SimHash only describes the passages that were found.
 """
 
 import math
@@ -24,43 +22,38 @@ from ledgerloom.operators.skew import broadcast_or_merge
 from ledgerloom.operators.staging import Staged
 from ledgerloom.operators.union import union_all
 
-_STRIDE = 6
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
-# How much of the index is broadcast at once: some hundred megabytes, for about 14,000 items.
+# How much of an index is broadcast at once: some hundred megabytes.
 _INDEX_ROWS_PER_SCAN = 8_000_000
 
 
 def find_contamination(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    radius: int = 7,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
+    documents: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """One row for each document and each item of `benchmark` (`item_id`, `text`) that it holds.
 
-    The columns are `doc_id`, `item_id`, the best passage's `start_word` and `similarity`, and the
-    `distance` in bits by which it was found. Case, spacing and punctuation are ignored. Shingles
-    weigh as much as they occur, and the similarity is the share of the item's weight that the
-    passage has too. Of equally similar passages the first is given.
+    The columns are `doc_id`, `item_id`, the best passage's `start_word` and `similarity`, and its
+    SimHash `distance` in bits from the item. Case, spacing and punctuation are ignored. A passage
+    has the item's size, unless the document ends first. Shingles weigh as much as they occur, and
+    the similarity is the share of the item's weight that the passage has too. Of equally similar
+    passages the first is given.
 
     An item with fewer words than a shingle must occur whole, and one without words matches nothing.
     Repeated documents and items are reported once.
     """
-    matches = _matches(documents, benchmark, radius, shingle_words, threshold)
-    return matches.select("key.doc_id", "item_id", "start_word", "similarity", "distance")
+    items = _items(benchmark)
+    matches = Staged(_matches(documents, items.rows, shingle_words, threshold))
+    return _with_distances(documents, items, matches).selectExpr(
+        "document.doc_id", "inline(ids)", "start_word", "similarity", "distance"
+    )
 
 
 def drop_contaminated(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    radius: int = 7,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
+    documents: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing."""
-    return without(documents, _matches(documents, benchmark, radius, shingle_words, threshold))
+    return without(documents, _matches(documents, _items(benchmark).rows, shingle_words, threshold))
 
 
 def within_radius(windows: DataFrame, indexed: Staged, radius: int) -> Iterator[DataFrame]:
@@ -102,71 +95,135 @@ def _probe(fingerprint: str) -> Column:
     return F.expr(f"shiftleft(bigint(size * {_BLOCKS} + block), {_BLOCK_BITS}) | {bits}")
 
 
-def _matches(
-    documents: DataFrame, benchmark: DataFrame, radius: int, shingle_words: int, threshold: float
-) -> DataFrame:
+def _items(benchmark: DataFrame) -> Staged:
+    """Each distinct `item` with its `words` and the `ids` under which it is listed."""
     listed = benchmark.select("item_id", words_of(whole_text()).alias("words"))
     listed = listed.where("size(words) > 0").withColumn("item", F.xxhash64("words"))
-    items = Staged(
+    return Staged(
         listed.groupBy("item", "words").agg(F.collect_set(F.struct("item_id")).alias("ids")),
         words=F.sum(F.size("words") + F.size("ids")),
     )
-    texts = documents.select(row_key(documents).alias("key"), whole_text())
-    candidates = Staged(_candidates(texts, items.rows, radius), places=F.sum(F.size("places")))
 
-    expected = items.rows.select("item", "ids", _shingles("words", shingle_words).alias("expected"))
-    passages = (
-        texts.join(broadcast_or_merge(candidates.rows, candidates.metrics["places"] or 0), "key")
-        .select("key", "places", words_of(F.col("text")).alias("words"))
-        .selectExpr("key", "words", "inline(places)")
-        .withColumn("passage", F.expr("slice(words, start_word + 1, item_words)"))
-        .drop("words")
-        .join(broadcast_or_merge(expected, items.metrics["words"] or 0), "item")
+
+def _matches(
+    documents: DataFrame, items: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
+    """Per document `key` and `item`, the best passage if it reaches the threshold."""
+    index = Staged(_shingle_index(items, shingle_words, threshold), sizes=F.collect_set("size"))
+    hits = _hits(documents, index)
+    rarest = broadcast_or_merge(index.rows.where("is_rare"), index.count)
+    pairs = hits.join(rarest, "shingle").select("key", "item").distinct()
+    expected = pairs.join(broadcast_or_merge(index.rows, index.count), "item")
+    shared = expected.join(hits.hint("merge"), ["key", "shingle"])
+    return _best_passages(shared).where(F.col("similarity") >= threshold)
+
+
+def _shingle_index(items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each `shingle` of each item, with its `weight`, the item's `total`, and whether it `is_rare`.
+
+    Rarity is judged among the items, so that a phrase which opens them all does not pair them all
+    with every document that has it.
+    """
+    weighted = (
+        items.withColumn("item_words", F.size("words"))
+        .withColumn("size", F.least("item_words", F.lit(shingle_words)))
+        .withColumn("total", F.expr("item_words - size + 1"))
+        .withColumn("position", F.expr("explode(sequence(0, total - 1))"))
+        .withColumn("shingle", F.array_join(_shingle_words(), " "))
+        .groupBy("item", "item_words", "size", "total", "shingle")
+        .agg(F.count("*").cast("int").alias("weight"))
     )
-    shared = F.array_intersect("expected", _shingles("passage", shingle_words))
-    best_first = Window.partitionBy("key", "item").orderBy(F.desc("similarity"), "start_word")
+    rarest_last = Window.partitionBy("item").orderBy(F.desc("count"), "shingle")
+    reachable = F.sum("weight").over(rarest_last) / F.col("total")
     return (
-        passages.withColumn("similarity", F.size(shared) / F.size("expected"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where((F.col("place") == 1) & (F.col("similarity") >= threshold))
-        .selectExpr("key", "inline(ids)", "start_word", "similarity", "distance")
+        weighted.join(weighted.groupBy("shingle").count().hint("merge"), "shingle")
+        .withColumn("is_rare", reachable >= threshold)
+        .drop("count")
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Per document `key`, the `places` where an item would start, judged by a close window."""
-    stride = f"if(size(words) >= {2 * _STRIDE - 1}, {_STRIDE}, 1)"
-    size = f"int(least((size(words) + 1) DIV {stride} * {stride} - {stride}, {LONGEST_WINDOW}))"
-    key = f"struct(item, size(words) AS item_words, {stride} AS stride, {size} AS size) AS key"
-    sized = items.selectExpr(key, "words")
-    indexed = Staged(
-        window_fingerprints(sized, F.array("key.size"), LONGEST_WINDOW, stride=1).selectExpr(
-            "key.*", "position AS item_position", "fingerprint AS indexed_fingerprint"
-        )
+def _hits(documents: DataFrame, index: Staged) -> DataFrame:
+    """Per document `key` and `shingle` whose hash is in the index, its `positions` in order.
+
+    The documents' shingles are far too many to shuffle. A large index is therefore cut into parts
+    that can be broadcast, and each part costs a scan.
+    """
+    sizes = F.lit(sorted(index.metrics["sizes"])).cast("array<int>")
+    shingles = (
+        documents.select(row_key(documents).alias("key"), words_of(whole_text()).alias("words"))
+        .withColumn("position", F.expr("explode(sequence(0, size(words)))"))
+        .withColumn("size", F.explode(sizes))
+        .where("position + size <= size(words)")
+        .withColumn("hash", F.xxhash64(_shingle_words()))
     )
-    # Two rows at most, each with no more sizes than `LONGEST_WINDOW` allows.
-    scans = indexed.rows.groupBy("stride").agg(F.collect_set("size")).collect()
-    corpus = texts.select("key", words_of(F.col("text")).alias("words"))
-    windows = union_all(
-        [
-            window_fingerprints(corpus, F.lit(sorted(sizes)), max(sizes), stride)
-            for stride, sizes in scans or [(_STRIDE, [_STRIDE])]
-        ]
+    hashes = index.rows.select(F.xxhash64(F.split("shingle", " ")).alias("hash")).distinct()
+    parts = max(1, math.ceil(index.count / _INDEX_ROWS_PER_SCAN))
+    return union_all(
+        Staged(
+            shingles.join(F.broadcast(hashes.where(F.pmod("hash", parts) == part)), "hash", "semi")
+            .groupBy("key", F.array_join(_shingle_words(), " ").alias("shingle"))
+            .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        ).rows
+        for part in range(parts)
     )
+
+
+def _shingle_words() -> Column:
+    return F.expr("slice(words, position + 1, size)")
+
+
+def _best_passages(shared: DataFrame) -> DataFrame:
+    """Per `key` and `item`, the first `start_word` with the highest `similarity`.
+
+    An occurrence of a shingle counts for the passages that hold it and fewer than `weight` earlier
+    ones. Their starts form a range, so a running sum over the ranges' ends scores every passage.
+    """
+    first = "greatest(at - total + 1, get(positions, n - weight) + 1, 0)"
+    ends = f"struct({first} AS start_word, 1 AS step), struct(at + 1 AS start_word, -1 AS step)"
+    steps = f"inline(flatten(transform(positions, (at, n) -> array({ends}))))"
+    pair = ["key", "item", "item_words", "total"]
+    so_far = F.sum("step").over(Window.partitionBy(*pair).orderBy("start_word"))
     return (
-        union_all(Staged(hits).rows for hits in within_radius(windows, indexed, radius))
-        .withColumn("start_word", F.expr("greatest(position - item_position, 0)"))
-        .groupBy("key", "item", "item_words", "start_word")
-        .agg(F.min("distance").alias("distance"))
-        .groupBy("key")
-        .agg(F.expr("collect_list(struct(item, item_words, start_word, distance)) AS places"))
+        shared.selectExpr(*pair, steps)
+        .withColumn("similarity", so_far / F.col("total"))
+        .groupBy(*pair)
+        .agg(
+            F.expr("max_by(start_word, struct(similarity, -start_word)) AS start_word"),
+            F.max("similarity").alias("similarity"),
+        )
     )
 
 
-def _shingles(words: str, length: int) -> Column:
-    """The shingles, with repeats numbered so that sets of them intersect by weight."""
-    starts = f"sequence(1, greatest(size({words}) - {length - 1}, 1))"
-    ordered = f"sort_array(transform({starts}, n -> array_join(slice({words}, n, {length}), ' ')))"
-    repeat = "concat(one, '#', n - array_position(s, one))"
-    numbered = f"transform(s, (one, n) -> if(one = get(s, n - 1), {repeat}, one))"
-    return F.expr(f"transform(array({ordered}), s -> {numbered})[0]")
+def _with_distances(documents: DataFrame, items: Staged, matches: Staged) -> DataFrame:
+    """The matches, with their `document`, the item's `ids` and the passage's `distance` from it.
+
+    Both are compared over the passage's size. If that exceeds a window, the closest two windows at
+    the same offset count.
+    """
+    listed = broadcast_or_merge(items.rows, items.metrics["words"] or 0)
+    places = matches.rows.groupBy("key").agg(
+        F.expr("collect_list(struct(item, item_words, start_word, similarity)) AS places")
+    )
+    size = f"least(size(passage), {LONGEST_WINDOW})"
+    sides = (
+        documents.select(row_key(documents).alias("key"), whole_text())
+        .join(broadcast_or_merge(places, matches.count), "key")
+        .select("key", "places", words_of(F.col("text")).alias("words"))
+        .selectExpr("key", "words", "inline(places)")
+        .withColumn("passage", F.expr("slice(words, start_word + 1, item_words)"))
+        .drop("words")
+        .join(listed, "item")
+        .selectExpr(
+            f"struct(key AS document, item, start_word, similarity, {size} AS size) AS key",
+            "explode(array(passage, slice(words, 1, size(passage)))) AS words",
+        )
+    )
+    return (
+        window_fingerprints(sides, F.array("key.size"), LONGEST_WINDOW, stride=1)
+        .groupBy("key", "position")
+        .agg(F.expr("bit_count(min(fingerprint) ^ max(fingerprint)) AS distance"))
+        .groupBy("key")
+        .agg(F.min("distance").alias("distance"))
+        .select("key.*", "distance")
+        .join(listed, "item")
+    )

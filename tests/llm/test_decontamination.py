@@ -37,6 +37,21 @@ def shingles(text):
     return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
 
 
+def exhaustive_matches(rows, items, threshold=0.8):
+    wanted = [(item_id, Counter(shingles(text))) for item_id, text in items]
+    matches = []
+    for doc_id, text in rows:
+        own = shingles(text)
+        for item_id, weights in wanted:
+            if not weights.keys().isdisjoint(own):
+                size = weights.total()
+                passages = (Counter(own[start : start + size]) for start in range(len(own)))
+                shares = [(passage & weights).total() / size for passage in passages]
+                if max(shares) >= threshold:
+                    matches.append((doc_id, item_id, shares.index(max(shares)), max(shares)))
+    return matches
+
+
 @pytest.mark.parametrize(("sizes", "stride"), [([6, 18, 126], 6), ([1, 5], 1)])
 def test_every_window_gets_its_plain_fingerprint_once(spark, sizes, stride):
     texts = [prose(1, 600).split(), ["same"] * 300, prose(2, 20).split(), []]
@@ -80,6 +95,25 @@ def test_copies_are_found_at_any_offset_and_size(spark):
     assert_same_rows(found, [(doc_id, *divmod(doc_id, 1000), 1.0, 0) for doc_id, _ in rows])
 
 
+def test_shortened_copies_are_found_at_the_edges_of_documents(spark):
+    items = [(size, prose(f"item {size}", size)) for size in (9, 11, 15, 17, 23, 35, 41, 47, 59)]
+    texts = []
+    for size, text in items:
+        words, spare = text.split(), (size - 4) // 5
+        for kept in (words[:-spare], words[spare:], words[: -spare - 1]):
+            texts += [f"{prose(offset, offset)} {' '.join(kept)}" for offset in range(7)]
+            texts.append(f"{' '.join(kept)} {prose(size, 20)}")
+    rows = list(enumerate(texts))
+    expected = exhaustive_matches(rows, items)
+    leaks = {match[0] for match in expected}
+    assert 3 * len(leaks) == 2 * len(rows)
+
+    documents, benchmark = table(spark, rows), table(spark, items, BENCHMARK)
+    assert_same_rows(find_contamination(documents, benchmark).drop("distance"), expected)
+    clean = [row for row in rows if row[0] not in leaks]
+    assert_same_rows(drop_contaminated(documents, benchmark), clean)
+
+
 def test_edited_and_odd_rows(spark, as_if_large):
     item, refrain = prose("item", 54).split(), "la di da di do "
     edited = " ".join([*item[:20], "changed", *item[21:]])
