@@ -114,6 +114,34 @@ def test_shortened_copies_are_found_at_the_edges_of_documents(spark):
     assert_same_rows(drop_contaminated(documents, benchmark), clean)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_edited_copies_are_found_however_far_their_fingerprints_lie(spark, monkeypatch, threshold):
+    monkeypatch.setattr(decontamination, "_INDEX_ROWS_PER_SCAN", 400)
+    random = Random(0)
+    # The items and their corrupted copies are made up for the test. Some repeat their shingles.
+    items = [(size, prose(f"item {size}", size)) for size in range(29, 60, 2)]
+    items += [(size, f"{prose(size, size)} " * (40 // size)) for size in (2, 4, 7)]
+    texts = []
+    for _, text in items * 30:
+        words = text.split()
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(len(words))
+            words[at : at + random.randint(0, 1)] = prose(at, random.randint(0, 2)).split()
+        copy = f"{' '.join(words)} " * random.randint(1, 2)
+        texts.append(f"{prose('lead', random.randrange(12))} {copy}{prose('rest', 12)}")
+    rows = list(enumerate(texts))
+
+    def distance(doc_id, item_id, start):
+        item = regex.findall(r"\w+", dict(items)[item_id].lower())
+        passage = regex.findall(r"\w+", texts[doc_id].lower())[start : start + len(item)]
+        return ((plain_simhash(item) ^ plain_simhash(passage)) % 2**64).bit_count()
+
+    expected = [(*row, distance(*row[:3])) for row in exhaustive_matches(rows, items, threshold)]
+    assert max(row[-1] for row in expected) > 11
+    documents, benchmark = table(spark, rows), table(spark, items, BENCHMARK)
+    assert_same_rows(find_contamination(documents, benchmark, threshold=threshold), expected)
+
+
 def test_edited_and_odd_rows(spark, as_if_large):
     item, refrain = prose("item", 54).split(), "la di da di do "
     edited = " ".join([*item[:20], "changed", *item[21:]])
