@@ -33,12 +33,26 @@ _KEY_PREFIXES = "A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abps]-|[sr]k[_-]
 _SAMPLE_PATHS = "test|spec|fixture|mock|example|sample|doc|readme|lock|vendor"
 _SETTINGS_PATHS = r"\.env|conf|settings|secret|credential|deploy|\.ya?ml|\.pem|\.ini"
 
-_ASSIGNED = r"""(?:[:=] ?["']?| is )"""
+_OPERATOR = "(?::=|=>|[:=])"
+_ASSIGNS = rf"(?:{_OPERATOR}|(?<=\s)is(?=\s))"
+_ASSIGNED = rf"""{_ASSIGNS}\s*+["']?"""
+_NAME = rf"(?i:{_CREDENTIAL_WORDS})\w{{0,12}}"
+# A value may stand on a later line, unless that line is an assignment of its own.
+_SPACING = r"""[ \t]*+(?:\s++(?!["']?[\w.$-]++["']?[ \t]*+[:=]))?["']?"""
+# What leads from a name to its value is matched, since a look-behind has a bounded length.
+_LEAD = (
+    rf"""(?<=\w)(?!\w)(?=["']?\s*+{_ASSIGNS})(?<={_NAME})["']?\s*+{_ASSIGNS}{_SPACING}"""
+    # A name that is a candidate itself may have taken the operator, or half of it, along.
+    rf"|(?<=[:=>])(?<={_NAME}{_OPERATOR})(?:(?<==)>)?{_SPACING}"
+)
+_KEY_MARK = "[A-Z ]*PRIVATE KEY-----"
+# A body of any length runs to the next mark. A nearby end also takes in a key that lacks its own.
+_KEY_BODY = rf"(?:[^-]++|-(?!----(?:BEGIN|END) {_KEY_MARK}))*+|(?s:.{{0,16384}}?)"
+_KEY_BLOCK = rf"-----BEGIN {_KEY_MARK}(?:{_KEY_BODY})-----END {_KEY_MARK}"
 _CANDIDATE = (
-    r"(?<![\w+/-])(?:"
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?s:.{0,16384}?)-----END [A-Z ]*PRIVATE KEY-----"
-    rf"""|(?<={_ASSIGNED})(?:(?<=(?i:{_CREDENTIAL_WORDS})\w{{0,12}}["']? ?{_ASSIGNED})"""
-    r"""[^\s"',;]{6,}+|(?<=://[^\s:/]{1,40}:)[^\s@/]{4,}+(?=@))"""
+    rf"""({_LEAD})(?:{_KEY_BLOCK}|[^\s"',;]{{6,}}+)"""
+    rf"|(?<![\w+/-])(?:{_KEY_BLOCK}"
+    r"|(?<=:)(?<=://[^\s:/]{1,40}:)[^\s@/]{4,}+(?=@)"
     r"|(?=[\w+/-]{16})(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]++(?:\.[\w-]{8,}+){0,2}+={0,2}+"
     r")"
 )
@@ -158,18 +172,28 @@ def _scanned(documents: DataFrame, carried: Column, model: SecretModel, path: Co
         carried,
         whole_text(),
         F.coalesce(path.cast("string"), F.lit("")).alias("path"),
-    ).withColumn("found", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
+    ).withColumn("matches", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
     # The word that announces a secret may be a candidate itself, as in `Authorization: Bearer`.
-    before = f"right(concat_ws('', get(found, n - 1), gaps[n]), {_NEIGHBOURHOOD_CHARS}) AS before"
+    # Aligning spaces count as one, so that they do not push it out of the neighbourhood.
+    preceding = r"concat_ws('', get(found, n - 1), gaps[n], regexp_replace(leads[n], '\\s+', ' '))"
+    before = f"right({preceding}, {_NEIGHBOURHOOD_CHARS}) AS before"
     finding = f"struct(value, {before}, left(gaps[n + 1], {_NEIGHBOURHOOD_CHARS}) AS after, path)"
     findings = f"transform(found, (value, n) -> {finding})"
     features = f"transform({findings}, finding -> {_features(model.dictionary)})"
     scores = F.expr(f"transform({features}, features -> {model.forest.votes('features')})")
+    whole_gaps = F.expr("zip_with(gaps, leads, (gap, lead) -> concat_ws('', gap, lead))")
     parts = F.arrays_zip(
-        F.col("gaps").alias("gap"), F.col("found").alias("value"), scores.alias("score")
+        whole_gaps.alias("gap"), F.col("found").alias("value"), scores.alias("score")
+    )
+    has_matches = F.size("matches") > 0
+    gaps = F.when(has_matches, F.split("text", _CANDIDATE))
+    leads = F.when(has_matches, F.regexp_extract_all("text", F.lit(_CANDIDATE), 1))
+    found = F.expr("zip_with(matches, leads, (whole, lead) -> substr(whole, length(lead) + 1))")
+    return (
+        located.withColumns({"gaps": gaps, "leads": leads})
+        .withColumn("found", found)
+        .withColumn("parts", parts)
     )
-    gaps = F.when(F.size("found") > 0, F.split("text", _CANDIDATE))
-    return located.withColumn("gaps", gaps).withColumn("parts", parts)
 
 
 def _features(dictionary: str) -> str:
