@@ -96,8 +96,13 @@ def _smoothed(
     """Lift each path to the best kernel-weighted ratio among its neighbours in the same region.
 
     That keeps the headings, lists and quotations between paragraphs, but no neighbouring region.
+    An `article` is one text, so its paths get its best ratio however far from that they lie.
     """
-    smoothed = dict(ratios)
+    best: dict[TagPath, float] = defaultdict(float)
+    for path, ratio in ratios.items():
+        if regions[path].tag == "article":
+            best[regions[path]] = max(best[regions[path]], ratio)
+    smoothed = {path: best.get(regions[path], ratio) for path, ratio in ratios.items()}
     for distance, weight in enumerate(_KERNEL[1:], start=1):
         for one, other in zip(runs, runs[distance:]):
             if regions[one] is regions[other] or _heads(one, other):
@@ -143,12 +148,16 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
 
 
 def _regions(paths: list[TagPath]) -> dict[TagPath, TagPath]:
-    """Each path's region. Outside an article, sections and cells with blocks in them count too."""
+    """Each path's region. Sections and cells with blocks in them count too.
+
+    Within an article all these merely wrap parts of its text, and only another article divides it.
+    """
     in_article = _nearest(paths, lambda path: path.tag == "article")
 
     def is_region(path: TagPath) -> bool:
-        lays_out = path.tag in ("section", "td") and path.children and path not in in_article
-        return path.tag in _REGION_TAGS or bool(lays_out)
+        if path in in_article:
+            return path.tag == "article"
+        return path.tag in _REGION_TAGS or (path.tag in ("section", "td") and bool(path.children))
 
     return _nearest(paths, is_region)
 

@@ -54,6 +54,25 @@ def test_smoothing_keeps_the_short_blocks_within_an_article():
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS, "More", *items]
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        "<div><ul><li>one<li>two</ul></div>",
+        "<div class=wide><div><table><tr><td>one<td>two</table></div></div>",
+    ],
+)
+def test_wrapped_lists_and_tables_stay_in_their_article(wrapped):
+    page = f"<article>{BODY}{wrapped}<div class=share>Share</div>{BODY}</article><div>Also.</div>"
+    assert main_text(page).split("\n") == [*PARAGRAPHS, "one", "two", *PARAGRAPHS]
+
+
+def test_short_blocks_stay_however_far_from_their_articles_paragraphs():
+    names = list("abcdefghijkl")
+    lists = "".join(f"<ul class={name}><li>{name}</ul>" for name in names)
+    page = f"<article>{BODY}{lists}<article><p>Read next.</p></article></article>"
+    assert main_text(page).split("\n") == [*PARAGRAPHS, *names]
+
+
 def test_the_headline_tells_the_article_from_unmarked_comments_of_its_size():
     comments = "".join(f"<div class=k><p>{prose(-n, 60)}</p></div>" for n in range(1, 5))
     page = f"<section class=a><h1>Title</h1>{BODY}</section><section class=b>{comments}</section>"
