@@ -15,6 +15,7 @@ from ledgerloom.functions.bookkeeping import has_valid_type, movement
 from ledgerloom.functions.money import or_zero, to_roubles
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.turnover import native_turnover
+from ledgerloom.operators.skew import deal
 from ledgerloom.operators.spans import each_day
 from ledgerloom.operators.union import union_all
 from ledgerloom.periods import Period, each_of
@@ -58,7 +59,7 @@ def carry_balances(
         .selectExpr("account_rk", "on_date", "1 AS step", "isnotnull(char_type) is_open", *_VERSION)
     )
     posted = turnover.where(period.contains("on_date")).selectExpr("*", "2 AS step")
-    events = union_all([openings, versions, posted])
+    events = by_account(ledger, union_all([openings, versions, posted]), period)
 
     # Turnover is summed per day, so the calendar bounds an account's events however busy it is.
     in_order = Window.partitionBy("account_rk").orderBy("on_date", "step")
@@ -85,6 +86,11 @@ def carry_balances(
     )
 
 
+def by_account(ledger: Ledger, rows: DataFrame, period: Period) -> DataFrame:
+    """Give each task only as many accounts as it can hold with a row for every day of `period`."""
+    return deal(rows, "account_rk", ledger.accounts.count * len(period.days()))
+
+
 def daily_balances(ledger: Ledger, spans: DataFrame, period: Period) -> DataFrame:
     """The spans of `period` as one row per account and day, each valued at its own day's rate."""
     return with_rouble_balance(ledger.lookup_during(period).with_rate(each_day(spans)))
