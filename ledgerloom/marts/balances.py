@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bookkeeping import has_valid_type, movement
-from ledgerloom.functions.money import or_zero, to_roubles
+from ledgerloom.functions.money import compacted, or_zero, restored, to_roubles
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.turnover import native_turnover
 from ledgerloom.operators.skew import deal
@@ -59,7 +59,7 @@ def carry_balances(
         .selectExpr("account_rk", "on_date", "1 AS step", "isnotnull(char_type) is_open", *_VERSION)
     )
     posted = turnover.where(period.contains("on_date")).selectExpr("*", "2 AS step")
-    events = by_account(ledger, union_all([openings, versions, posted]), period)
+    events = by_account(ledger, union_all([openings, versions, posted]), period, "net_debit")
 
     # Turnover is summed per day, so the calendar bounds an account's events however busy it is.
     in_order = Window.partitionBy("account_rk").orderBy("on_date", "step")
@@ -86,9 +86,10 @@ def carry_balances(
     )
 
 
-def by_account(ledger: Ledger, rows: DataFrame, period: Period) -> DataFrame:
+def by_account(ledger: Ledger, rows: DataFrame, period: Period, amount: str) -> DataFrame:
     """Give each task only as many accounts as it can hold with a row for every day of `period`."""
-    return deal(rows, "account_rk", ledger.accounts.count * len(period.days()))
+    account_days = ledger.accounts.count * len(period.days())
+    return restored(deal(compacted(rows, amount), "account_rk", account_days), amount)
 
 
 def daily_balances(ledger: Ledger, spans: DataFrame, period: Period) -> DataFrame:

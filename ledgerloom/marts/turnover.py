@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import or_zero, to_roubles
+from ledgerloom.functions.money import compacted, or_zero, restored, to_roubles
 from ledgerloom.ledger import Ledger
+from ledgerloom.operators.skew import deal, hot_values
 from ledgerloom.periods import Period
 from ledgerloom.schema import MONEY
 
@@ -53,10 +54,37 @@ def with_rouble_turnover(rated: DataFrame) -> DataFrame:
     return narrowed.withColumns({f"{side}_rub": to_roubles(side) for side in sides})
 
 
-def daily_turnover(ledger: Ledger, period: Period | None = None) -> DataFrame:
+def daily_turnover(ledger: Ledger, period: Period | None = None, dealt: bool = False) -> DataFrame:
     """The turnover mart's rows for `period` or all days, with each account's version and rate.
 
     Accounts without a version in force are kept, at a rate of 1.
+
+    Args:
+        dealt: Whether to count the legs first and deal them by account into tasks of bounded size.
+            That one shuffle then serves the sums, the lookup and the writing of the result.
+            The rows lack `net_debit` and `legs`, which the mart does not store.
     """
     lookup = ledger.lookup if period is None else ledger.lookup_during(period)
-    return with_rouble_turnover(lookup.with_account_rate(native_turnover(ledger.postings, period)))
+    native = (_dealt_turnover if dealt else native_turnover)(ledger.postings, period)
+    return with_rouble_turnover(lookup.with_account_rate(native))
+
+
+def _dealt_turnover(postings: DataFrame, period: Period | None) -> DataFrame:
+    """Both sides of `native_turnover`, by account. Hot accounts are summed before the shuffle."""
+    if period is not None:
+        postings = postings.where(period.contains("oper_date"))
+    side = ["on_date", "account_rk", "is_debit"]
+    legs = posting_legs(postings).selectExpr(*side, "coalesce(debet_amount, credit_amount) amount")
+    count = 2 * postings.count()
+    if hot := hot_values(legs, "account_rk", count):
+        is_hot = F.col("account_rk").isin(*hot).eqNullSafe(True)
+        summed = legs.where(is_hot).groupBy(*side).agg(F.sum("amount").alias("amount"))
+        legs = legs.where(~is_hot).unionByName(summed)
+    return (
+        restored(deal(compacted(legs, "amount"), "account_rk", count), "amount")
+        .groupBy("on_date", "account_rk")
+        .agg(
+            F.expr("sum(if(is_debit, NULL, amount)) AS credit_amount"),
+            F.expr("sum(if(is_debit, amount, NULL)) AS debet_amount"),
+        )
+    )

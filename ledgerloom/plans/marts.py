@@ -34,7 +34,8 @@ def fill_turnover(warehouse: Warehouse, ledger: Ledger, period: Period | None =
     """Recompute the turnover of `period`, or the whole mart. A day without postings is cleared."""
     with audited(warehouse, TURNOVER.full_name):
         days = warehouse.days(TURNOVER) if period is None else period.days()
-        warehouse.replace_days(TURNOVER, daily_turnover(ledger, period), days)
+        rows = daily_turnover(ledger, period, dealt=True)
+        warehouse.replace_days(TURNOVER, rows, days, dealt=True)
 
 
 def refill_turnover_days(warehouse: Warehouse, ledger: Ledger, days: Iterable[date]) -> None:
@@ -42,8 +43,9 @@ def refill_turnover_days(warehouse: Warehouse, ledger: Ledger, days: Iterable[da
     days = sorted(days)
     with audited(warehouse, TURNOVER.full_name):
         postings = ledger.postings.where(F.col("oper_date").isin(days))
-        rows = daily_turnover(ledger.replacing(POSTINGS, postings), Period(days[0], days[-1]))
-        warehouse.replace_days(TURNOVER, rows, days)
+        period = Period(days[0], days[-1])
+        rows = daily_turnover(ledger.replacing(POSTINGS, postings), period, dealt=True)
+        warehouse.replace_days(TURNOVER, rows, days, dealt=True)
 
 
 def fill_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
@@ -52,7 +54,8 @@ def fill_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
     Consecutive periods give the same mart as one, so the daily run is this job for a single day.
     """
     with audited(warehouse, BALANCES.full_name):
-        warehouse.replace_days(BALANCES, due_balances(warehouse, ledger, period), period.days())
+        rows = due_balances(warehouse, ledger, period)
+        warehouse.replace_days(BALANCES, rows, period.days(), dealt=True)
 
 
 def due_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:

@@ -1,6 +1,6 @@
 """Correcting closed days after their inputs changed, and listing what that changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -43,6 +43,9 @@ BALANCE_CHANGES = (
     .add("balance_after_rub", MONEY)
 )
 
+# One account in so many is compared ahead of the others.
+_FIRST_LOOK = 32
+
 
 @dataclass(frozen=True)
 class Refreshed:
@@ -60,7 +63,7 @@ def refresh(warehouse: Warehouse, ledger: Ledger, period: Period) -> Refreshed:
     due: the turnover of `period`, the seed if that is its eve, and all later balances and forms.
     Only what differs is written, and a run that stopped is completed by running it again.
     """
-    if turnover_days := days_in(stale_days(warehouse, ledger, period), "on_date"):
+    if turnover_days := _differing_days(partial(stale_days, warehouse, ledger, period), period):
         refill_turnover_days(warehouse, ledger, turnover_days)
     balance_days = _refresh_balances(warehouse, ledger, period.start)
     return Refreshed(turnover_days, balance_days, restate_forms(warehouse, ledger, period.start))
@@ -79,23 +82,44 @@ def _refresh_balances(warehouse: Warehouse, ledger: Ledger, since: date) -> list
             rewritten += _replace_stale_balances(warehouse, seed, Period.day(opening_day))
         if since <= last:
             due = due_balances(warehouse, ledger, period := Period(since, last))
-            rewritten += _replace_stale_balances(warehouse, due, period)
+            rewritten += _replace_stale_balances(warehouse, due, period, dealt=True)
     return rewritten
 
 
-def _replace_stale_balances(warehouse: Warehouse, due: DataFrame, period: Period) -> list[date]:
+def _replace_stale_balances(
+    warehouse: Warehouse, due: DataFrame, period: Period, dealt: bool = False
+) -> list[date]:
     """Days are compared by checksum, in which equal rows cancel, so no daily row is shuffled."""
     stored = warehouse.read(BALANCES).where(period.contains("on_date"))
-    checksums = (
-        stored.union(due.select(*BALANCES.columns))
-        .groupBy("on_date")
-        .agg(F.bit_xor(F.xxhash64(*BALANCES.columns)).alias("difference"))
-    )
-    if days := days_in(checksums.where("difference != 0"), "on_date"):
-        warehouse.replace_days(BALANCES, due.where(F.col("on_date").isin(days)), days)
+
+    def differences(among: Column) -> DataFrame:
+        return (
+            stored.union(due.select(*BALANCES.columns))
+            .where(among)
+            .groupBy("on_date")
+            .agg(F.bit_xor(F.xxhash64(*BALANCES.columns)).alias("difference"))
+            .where("difference != 0")
+        )
+
+    if days := _differing_days(differences, period):
+        warehouse.replace_days(BALANCES, due.where(F.col("on_date").isin(days)), days, dealt)
     return days
 
 
+def _differing_days(differences: Callable[[Column], DataFrame], period: Period) -> list[date]:
+    """All days of `period` on which `differences`, which compares the given rows, finds any.
+
+    One account is enough to show that a day differs. A few are therefore compared first, and all
+    of them only on the days that this leaves in doubt.
+    """
+    days, found = period.days(), []
+    if len(days) > 1:
+        found = days_in(differences(F.xxhash64("account_rk") % _FIRST_LOOK == 0), "on_date")
+    if in_doubt := sorted(set(days) - set(found)):
+        found += days_in(differences(F.col("on_date").isin(in_doubt)), "on_date")
+    return sorted(found)
+
+
 def restate_late_postings(
     warehouse: Warehouse, ledger: Ledger, late: DataFrame, period: Period
 ) -> DataFrame:
@@ -107,14 +131,21 @@ def restate_late_postings(
     return restate_days(warehouse, ledger, days)
 
 
-def stale_days(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
+def stale_days(
+    warehouse: Warehouse, ledger: Ledger, period: Period, among: Column | None = None
+) -> DataFrame:
     """The days of `period` whose stored turnover is not what `ledger` gives now.
 
     `accounts` counts a day's rows that are missing, surplus or different. `credit_rub_diff` and
     `debet_rub_diff` are what recomputing the day would add to its totals.
+
+    Args:
+        among: A condition on `on_date` and `account_rk`, if not all rows are to be compared.
     """
 
     def figures(turnover: DataFrame, name: str) -> DataFrame:
+        if among is not None:
+            turnover = turnover.where(among)
         return turnover.select(*TURNOVER.key, F.struct(*TURNOVER.value_columns).alias(name))
 
     def growth(side: str) -> Column:

@@ -100,22 +100,32 @@ class Warehouse:
         for partition in self._partitions(table):
             self._clear(table, partition)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
-        self.replace_partitions(table, rows, [(day,) for day in days])
+    def replace_days(
+        self, table: Table, rows: DataFrame, days: Iterable[date], dealt: bool = False
+    ) -> None:
+        self.replace_partitions(table, rows, [(day,) for day in days], dealt)
 
     def replace_periods(self, table: Table, rows: DataFrame, periods: Iterable[Period]) -> None:
         self.replace_partitions(table, rows, [(period.start, period.end) for period in periods])
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Iterable[Sequence[object]] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Iterable[Sequence[object]] = (),
+        dealt: bool = False,
     ) -> None:
         """Replace the partitions that `rows` fall into, and clear the rest of `partitions`.
 
         Spark's dynamic overwrite alone would keep the old rows of a partition that gets none.
+
+        Args:
+            dealt: Whether the rows already lie in tasks of a good size. Each of these then writes
+                its own file per partition, and no row is shuffled again.
         """
         if table.full_refresh or not table.partitions:
             raise ValueError(f"{table.full_name} can only be replaced as a whole")
-        rows = _arranged(table, rows)
+        rows = _arranged(table, rows, dealt)
         doomed = {tuple(map(str, values)) for values in partitions}
         if doomed:
             doomed &= self._partitions(table)
@@ -192,7 +202,10 @@ class Warehouse:
         return f"""
             CREATE TABLE IF NOT EXISTS {self.identifier(table)} ({columns})
             USING parquet
-            OPTIONS (partitionOverwriteMode '{"static" if table.full_refresh else "dynamic"}')
+            OPTIONS (
+                compression 'zstd',
+                partitionOverwriteMode '{"static" if table.full_refresh else "dynamic"}'
+            )
             {partitioning}
             LOCATION {_quoted(self._location(table))}
         """
@@ -238,13 +251,13 @@ class Warehouse:
             self._publish_standby(table)
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows in the catalog's types and column order, gathered into files of even size."""
+def _arranged(table: Table, rows: DataFrame, dealt: bool = False) -> DataFrame:
+    """The rows in the catalog's types and order; unless `dealt`, gathered into even files."""
     fields = sorted(table.fields, key=lambda field: field.name in table.partitions)
     rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type.simpleString()}) {f.name}" for f in fields))
     if table.derived:
         rows = rows.withColumn(table.partitions[0], F.expr(table.derived))
-    return rows.hint("rebalance", *table.partitions) if table.partitions else rows
+    return rows.hint("rebalance", *table.partitions) if table.partitions and not dealt else rows
 
 
 def _quoted(text: str) -> str:

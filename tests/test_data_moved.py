@@ -1,13 +1,17 @@
 """Large jobs keep their tasks small, and shuffle no row that they need not."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom import Ledger, tables
 from ledgerloom.defaults import MONTH
+from ledgerloom.functions import money
 from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING
+from ledgerloom.plans import marts, restatements
 from ledgerloom.reports.balances import balance_periods
 from tests.support.compare import assert_same_rows, stated_rows
-from tests.support.frames import write_table
+from tests.support.frames import frame, write_table
+from tests.support.metering import rows_shuffled
 
 ACCOUNTS, FOREIGN_ACCOUNTS, POSTINGS = 300, 15, 18_600
 ACCOUNT_DAYS = ACCOUNTS * len(MONTH.days())
@@ -50,3 +54,32 @@ def test_more_balances_take_more_tasks_not_larger_ones(ledger, folder, configure
     tasks = periods.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in tasks.collect()) < 2 * 400
     assert_same_rows(periods, stated_rows(folder, "balance_periods"))
+
+
+def fill_marts(warehouse, ledger):
+    marts.seed_balances(warehouse, ledger, MONTH.eve)
+    marts.fill_turnover(warehouse, ledger, MONTH)
+    marts.fill_balances(warehouse, ledger, MONTH)
+
+
+def assert_marts_are_due(warehouse, folder):
+    balances = stated_rows(folder, "opening_balance") + stated_rows(folder, "balance_backfill")
+    assert_same_rows(warehouse.read(tables.BALANCES), balances)
+    assert_same_rows(warehouse.read(tables.TURNOVER), stated_rows(folder, "turnover_backfill"))
+
+
+def test_marts_are_filled_and_refreshed_in_one_shuffle_each(spark, warehouse, ledger, folder):
+    wrong = ledger.accounts.rows.withColumn("currency_rk", F.lit(35).cast("bigint"))
+    earlier = ledger.replacing(tables.ACCOUNTS, wrong)
+    allowed = 2 * POSTINGS + 2 * ACCOUNT_DAYS
+    assert rows_shuffled(spark, lambda: fill_marts(warehouse, earlier)) < allowed
+    assert rows_shuffled(spark, lambda: restatements.refresh(warehouse, ledger, MONTH)) < allowed
+    assert_marts_are_due(warehouse, folder)
+
+
+def test_compacted_amounts_keep_every_digit(spark):
+    amounts = [None, 0, "-0.01", "0.005", "0.00000001", "999999999999999.99999999", 10**15 - 1]
+    rows = frame(spark, tables.BALANCES, [(MONTH.end, 1, amount, 1) for amount in amounts])
+    again = money.restored(money.compacted(rows, "balance_out").repartition(2), "balance_out")
+    assert again.dtypes == rows.dtypes
+    assert_same_rows(again, rows)
