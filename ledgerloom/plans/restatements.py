@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.bookkeeping import movement
 from ledgerloom.functions.money import difference, or_zero, total
 from ledgerloom.ledger import Ledger
-from ledgerloom.marts.balances import carry_balances, daily_balances, opening_balances
+from ledgerloom.marts.balances import by_account, carry_balances, daily_balances, opening_balances
 from ledgerloom.marts.form101 import form101
 from ledgerloom.marts.form_differences import changed_lines
 from ledgerloom.marts.turnover import daily_turnover, native_turnover, with_rouble_turnover
@@ -180,8 +180,9 @@ def _restate_balances(
     warehouse: Warehouse, ledger: Ledger, days: Sequence[date], period: Period
 ) -> DataFrame:
     with audited(warehouse, BALANCES.full_name):
-        spans = Staged(_restated_spans(warehouse, ledger, days, period)).rows
-        warehouse.replace_days(BALANCES, daily_balances(ledger, spans, period), period.days())
+        spans = Staged(_restated_spans(warehouse, ledger, days, period), compression="zstd").rows
+        due = daily_balances(ledger, by_account(ledger, spans, period, "balance_out"), period)
+        warehouse.replace_days(BALANCES, due, period.days(), dealt=True)
     changed = daily_balances(ledger, spans.where("balance_out != balance_before"), period)
     renamed = {"balance_out": "balance_after", "balance_out_rub": "balance_after_rub"}
     return changed.withColumnsRenamed(renamed).select(*BALANCE_CHANGES.names)

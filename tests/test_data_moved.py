@@ -83,3 +83,16 @@ def test_compacted_amounts_keep_every_digit(spark):
     again = money.restored(money.compacted(rows, "balance_out").repartition(2), "balance_out")
     assert again.dtypes == rows.dtypes
     assert_same_rows(again, rows)
+
+
+def test_late_postings_shuffle_spans_and_not_daily_balances(spark, warehouse, ledger):
+    late = frame(spark, tables.POSTINGS, [(MONTH.start, 20, 21, 5, 5)])
+    fill_marts(warehouse, ledger.replacing(tables.POSTINGS, late.limit(0)))
+    amended, changes = ledger.replacing(tables.POSTINGS, late), []
+
+    def restate():
+        changes.append(restatements.restate_late_postings(warehouse, amended, late, MONTH))
+
+    assert rows_shuffled(spark, restate) < ACCOUNT_DAYS
+    expected = [(day, key, 100, n, n) for day in MONTH.days() for key, n in [(20, 95), (21, 105)]]
+    assert_same_rows(changes[0], expected)
