@@ -25,13 +25,16 @@ def score_postings(ledger: Ledger) -> DataFrame:
       zero and negative amounts lie far below any usual size.
     - `day_surprise`: how rarely the route is used on that day of the week.
     """
-    described = ledger.valued_postings().select(
+    # The credit side adds only a prefix, so it is the one to carry through the other's lookup.
+    valued = ledger.by_prefix().valued_postings(["credit", "debet"])
+    described = valued.select(
         *POSTINGS.columns,
         ledger_prefix("debet_account_number").alias("debet_prefix"),
         ledger_prefix("credit_account_number").alias("credit_prefix"),
         F.col("debet_amount_rub").alias("amount_rub"),
     )
-    observed = described.selectExpr(
+    # Learning and scoring both read the postings, whose accounts are looked up only once.
+    observed = Staged(described, compression="zstd").rows.selectExpr(
         "*",
         "coalesce(signum(amount_rub) * log1p(abs(amount_rub)), 0) AS size",
         "weekday(oper_date) AS weekday",

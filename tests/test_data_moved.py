@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom import Ledger, tables
 from ledgerloom.defaults import MONTH
 from ledgerloom.functions import money
+from ledgerloom.models.anomalies import score_postings
 from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING
 from ledgerloom.plans import marts, restatements
 from ledgerloom.reports.balances import balance_periods
@@ -96,3 +97,10 @@ def test_late_postings_shuffle_spans_and_not_daily_balances(spark, warehouse, le
     assert rows_shuffled(spark, restate) < ACCOUNT_DAYS
     expected = [(day, key, 100, n, n) for day in MONTH.days() for key, n in [(20, 95), (21, 105)]]
     assert_same_rows(changes[0], expected)
+
+
+def test_scoring_looks_up_each_side_of_a_posting_once(spark, ledger):
+    scored = []
+    shuffled = rows_shuffled(spark, lambda: scored.extend(score_postings(ledger).collect()))
+    assert shuffled < 3 * POSTINGS
+    assert_same_rows([row[:5] for row in scored], ledger.postings)
