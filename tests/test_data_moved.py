@@ -10,9 +10,11 @@ from ledgerloom.models.anomalies import score_postings
 from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING
 from ledgerloom.plans import marts, restatements
 from ledgerloom.reports.balances import balance_periods
+from ledgerloom.reports.journal import correspondence_matrix
 from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.frames import frame, write_table
 from tests.support.metering import rows_shuffled
+from tests.support.plans import plan_of
 
 ACCOUNTS, FOREIGN_ACCOUNTS, POSTINGS = 300, 15, 18_600
 ACCOUNT_DAYS = ACCOUNTS * len(MONTH.days())
@@ -104,3 +106,11 @@ def test_scoring_looks_up_each_side_of_a_posting_once(spark, ledger):
     shuffled = rows_shuffled(spark, lambda: scored.extend(score_postings(ledger).collect()))
     assert shuffled < 3 * POSTINGS
     assert_same_rows([row[:5] for row in scored], ledger.postings)
+
+
+def test_the_matrix_cuts_account_numbers_before_it_shuffles_them(ledger, folder):
+    matrix = correspondence_matrix(ledger)
+    stages = plan_of(matrix).split("Exchange")
+    scans = [stage for stage in stages if "account_number#" in stage.partition("FileScan")[2][:200]]
+    assert scans and all("substring(account_number" in stage for stage in scans)
+    assert_same_rows(matrix, stated_rows(folder, "correspondence_matrix"))
