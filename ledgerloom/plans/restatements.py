@@ -281,9 +281,10 @@ def _revalue_turnover(warehouse: Warehouse, ledger: Ledger, moved_rates: DataFra
     ):
         days = moved.metrics["days"]
         stored = warehouse.read(TURNOVER).where(F.col("on_date").isin(days))
+        sifted = ledger.sift_by_currency(stored, moved.rows, "account_rk")
         rated = (
             ledger.lookup_on(days)
-            .with_account(stored)
+            .with_account(sifted.where("may_match").drop("may_match"))
             .join(broadcast_if_small(moved.rows, moved.count), ["currency_rk", "on_date"])
             .withColumnsRenamed(
                 {"credit_amount_rub": "credit_rub_before", "debet_amount_rub": "debet_rub_before"}

@@ -11,6 +11,7 @@ from ledgerloom.operators.skew import BROADCAST_ROWS_SETTING
 from ledgerloom.plans import marts, restatements
 from ledgerloom.reports.balances import balance_periods
 from ledgerloom.reports.journal import correspondence_matrix
+from ledgerloom.sources.deliveries import BundleDelivery
 from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.frames import frame, write_table
 from tests.support.metering import rows_shuffled
@@ -114,3 +115,27 @@ def test_the_matrix_cuts_account_numbers_before_it_shuffles_them(ledger, folder)
     scans = [stage for stage in stages if "account_number#" in stage.partition("FileScan")[2][:200]]
     assert scans and all("substring(account_number" in stage for stage in scans)
     assert_same_rows(matrix, stated_rows(folder, "correspondence_matrix"))
+
+
+def test_corrected_rates_look_up_only_accounts_in_their_currency(spark, warehouse, ledger, folder):
+    old_rates = frame(spark, tables.RATES, [("2017-01-01", None, 35, 50, "840")])
+    earlier = ledger.replacing(tables.RATES, old_rates)
+    warehouse.overwrite(tables.RATES, old_rates)
+    marts.fill_turnover(warehouse, earlier)
+    # The delivered file is made up for the test.
+    content = b"DATA_ACTUAL_DATE;CURRENCY_RK;REDUCED_COURCE\n2017-01-01;35;60.12345678"
+    file = BundleDelivery(tables.RATES, frame(spark, tables.FORM_FILES, [(1, "r.csv", content)]))
+    shuffled = rows_shuffled(spark, lambda: restatements.restate_rates(warehouse, earlier, file))
+    assert shuffled < 3 * ACCOUNT_DAYS
+    assert_same_rows(warehouse.read(tables.TURNOVER), stated_rows(folder, "turnover_backfill"))
+
+
+@pytest.mark.parametrize("broadcast_rows", [-1, 1, 200])
+def test_a_sieve_of_any_size_holds_back_no_wanted_row(spark, ledger, configure, broadcast_rows):
+    configure(BROADCAST_ROWS_SETTING, str(broadcast_rows))
+    keys = [None, 0, *range(2 * ACCOUNTS)]
+    rows = frame(spark, tables.BALANCES, [{"account_rk": key} for key in keys])
+    sifted = ledger.sift_by_currency(rows, ledger.rates.rows, "account_rk").collect()
+    assert_same_rows([row[:-1] for row in sifted], rows)
+    assert all(row.may_match is not None for row in sifted)
+    assert {row.account_rk for row in sifted if row.may_match} >= set(range(FOREIGN_ACCOUNTS))
