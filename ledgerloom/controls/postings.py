@@ -7,18 +7,30 @@ from ledgerloom.functions.bookkeeping import is_rouble, ledger_prefix, month_sta
 from ledgerloom.functions.money import difference, or_zero, total, total_to_roubles
 from ledgerloom.ledger import Ledger
 from ledgerloom.marts.turnover import native_turnover
+from ledgerloom.operators.union import union_all
 from ledgerloom.schema import TOTAL
 
+_ACCOUNTS = ("debet_account_rk", "credit_account_rk")
+
 
 def double_entry_check(ledger: Ledger) -> DataFrame:
     """Per day, debits against credits in roubles, and the postings that break double entry.
 
     A posting is `incomplete` if an amount is null, and `unequal` if its amounts differ although
     both accounts are in the same currency.
+
+    Accounts are looked up only if the amounts differ or a rate other than 1 may apply.
     """
+    rated = ledger.rates.rows.where("reduced_cource != 1")
+    sifted = ledger.sift_by_currency(ledger.postings, rated, *_ACCOUNTS)
+    needs_accounts = F.expr("may_match OR (debet_amount != credit_amount) IS TRUE")
+    valued = ledger.valued_postings(only=sifted.where(needs_accounts).drop("may_match"))
+    at_par = sifted.where(~needs_accounts).selectExpr(
+        "*", "debet_amount AS debet_amount_rub", "credit_amount AS credit_amount_rub"
+    )
     unequal = F.expr("debet_amount != credit_amount AND debet_currency_rk = credit_currency_rk")
     return (
-        ledger.valued_postings()
+        union_all([valued, at_par])
         .groupBy("oper_date")
         .agg(
             F.count("*").alias("postings"),

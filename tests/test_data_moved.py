@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Ledger, tables
+from ledgerloom.controls.postings import double_entry_check
 from ledgerloom.defaults import MONTH
 from ledgerloom.functions import money
 from ledgerloom.models.anomalies import score_postings
@@ -139,3 +140,10 @@ def test_a_sieve_of_any_size_holds_back_no_wanted_row(spark, ledger, configure,
     assert_same_rows([row[:-1] for row in sifted], rows)
     assert all(row.may_match is not None for row in sifted)
     assert {row.account_rk for row in sifted if row.may_match} >= set(range(FOREIGN_ACCOUNTS))
+
+
+def test_balanced_rouble_postings_are_checked_without_a_shuffle(spark, ledger, folder):
+    days = []
+    shuffled = rows_shuffled(spark, lambda: days.extend(double_entry_check(ledger).collect()))
+    assert shuffled < POSTINGS
+    assert_same_rows(days, stated_rows(folder, "double_entry_check"))
