@@ -48,10 +48,16 @@ def conversion_check(ledger: Ledger, tolerance_percent: int = 1) -> DataFrame:
 
     Both sides of a conversion should be worth the same in roubles. `off_rate` counts the postings
     whose sides differ by more than `tolerance_percent` of the debit.
+
+    One side of a conversion is not in the commonest currency, so other postings need no lookup.
     """
+    accounts = ledger.accounts.rows
+    (commonest,) = accounts.agg(F.mode("currency_rk")).first()
+    others = accounts.where(F.col("currency_rk") != F.lit(commonest))
+    sifted = ledger.sift_by_currency(ledger.postings, others, *_ACCOUNTS)
     gap = F.abs(F.col("debet_amount_rub") - F.col("credit_amount_rub"))
     return (
-        ledger.valued_postings()
+        ledger.valued_postings(only=sifted.where("may_match").drop("may_match"))
         .where("debet_currency_rk != credit_currency_rk AND debet_amount > 0 AND credit_amount > 0")
         .groupBy(month_start("oper_date"), "debet_currency_rk", "credit_currency_rk")
         .agg(

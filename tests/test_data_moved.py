@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Ledger, tables
-from ledgerloom.controls.postings import double_entry_check
+from ledgerloom.controls.postings import conversion_check, double_entry_check
 from ledgerloom.defaults import MONTH
 from ledgerloom.functions import money
 from ledgerloom.models.anomalies import score_postings
@@ -147,3 +147,11 @@ def test_balanced_rouble_postings_are_checked_without_a_shuffle(spark, ledger, f
     shuffled = rows_shuffled(spark, lambda: days.extend(double_entry_check(ledger).collect()))
     assert shuffled < POSTINGS
     assert_same_rows(days, stated_rows(folder, "double_entry_check"))
+
+
+def test_postings_within_the_commonest_currency_are_not_shuffled(spark, ledger, folder):
+    pairs = []
+    shuffled = rows_shuffled(spark, lambda: pairs.extend(conversion_check(ledger).collect()))
+    assert shuffled < POSTINGS
+    assert pairs
+    assert_same_rows(pairs, stated_rows(folder, "conversion_check"))
