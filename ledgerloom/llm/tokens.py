@@ -7,6 +7,7 @@ Spark copies, joins and checksums without looking at single ids.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched
@@ -21,7 +22,11 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 64 * 1024**2
+_REMEMBERED_CHUNKS = 64
 _TEXTS_PER_CALL = 2048
+_JOINED_WORDS = 256
+_JOINED_CHARS = 64 * 1024
+_SEPARATOR = " \x01 "
 _SPACING_PROBE = " One two,  it 's\n\n'three'\t4 5\r\n!\x0b?\x0cé \u0301 ends. "
 
 
@@ -78,6 +83,7 @@ class _Encoder:
         self._forget()
         whole, *words = self._tokenize([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
         self._by_word = whole == b"".join(words)
+        self._separator_ids, _ = from_binary(self._tokenize([_SEPARATOR]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
@@ -88,21 +94,45 @@ class _Encoder:
         return ids, word_bounds[words.offsets.to_numpy()]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        if self._remembered.nbytes > _REMEMBERED_BYTES:
             self._forget()
         # The hash table is built on the batch's words, which are far fewer than those remembered.
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(words), -1)
-        places[wanted_as[known]] = known
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words.to_pylist())])
-        self._words = pa.concat_arrays([self._words, new_words])
-        return self._ids.take(places)
-
-    def _tokenize(self, texts: list[str]) -> pa.Array:
+        wanted_as = pc.index_in(self._remembered["word"], words)
+        known = wanted_as.drop_null().to_numpy()
+        ids = self._remembered["ids"].filter(wanted_as.is_valid()).chunks
+        unknown = np.delete(np.arange(len(words)), known)
+        if len(unknown):
+            ids.append(self._learn(words.take(unknown)))
+        places = np.empty(len(words), np.int64)
+        places[np.append(known, unknown)] = np.arange(len(words))
+        return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(places)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """New words' ids. They are remembered as a chunk, which spares copying the other words."""
+        groups = batched(words.to_numpy(zero_copy_only=False), _JOINED_WORDS)
+        ids = pa.concat_arrays([self._tokenize_joined(group) for group in groups])
+        chunk = pa.table({"word": words, "ids": ids})
+        self._remembered = pa.concat_tables([self._remembered, chunk])
+        if self._remembered["word"].num_chunks > _REMEMBERED_CHUNKS:
+            self._remembered = self._remembered.combine_chunks()
+        return ids
+
+    def _tokenize_joined(self, words: Sequence[str]) -> pa.Array:
+        """Each word's ids, cut at the separators out of one text of all the words.
+
+        The tokenizer's fixed cost per text is as large as that of a word. The words go one by one
+        only if they are long, or if the separator's id does not tell them apart.
+        """
+        text = _SEPARATOR.join(words)
+        if len(self._separator_ids) == 1 and len(text) <= _JOINED_CHARS:
+            ids, _ = from_binary(self._tokenize([text]))
+            cuts = np.flatnonzero(ids == self._separator_ids[0])
+            if len(cuts) == len(words) - 1:
+                ends = np.append(cuts, len(ids)) - np.arange(len(words))
+                return to_binary(np.delete(ids, cuts), np.append(0, ends))
+        return self._tokenize(words)
+
+    def _tokenize(self, texts: Sequence[str]) -> pa.Array:
         packed = [
             pack(f"<{len(encoding)}I", *encoding.ids)
             for some in batched(texts, _TEXTS_PER_CALL)
@@ -111,7 +141,7 @@ class _Encoder:
         return pa.array(packed, pa.large_binary())
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        self._remembered = pa.schema({"word": pa.string(), "ids": pa.large_binary()}).empty_table()
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -5,6 +5,7 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 from struct import pack
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,6 +50,30 @@ def test_forgetting_words_changes_nothing(vocabulary, plain_ids, monkeypatch):
         assert encoded(vocabulary, [text]) == [plain_ids(text)]
 
 
+def test_new_words_reach_the_tokenizer_in_few_texts_and_once(vocabulary, plain_ids, monkeypatch):
+    tokens._encoder.cache_clear()
+    encoder = tokens._encoder(vocabulary.definition)
+    tokenizer = Mock(wraps=encoder._tokenizer)
+    monkeypatch.setattr(encoder, "_tokenizer", tokenizer)
+    texts = [prose(seed, 300) for seed in range(80)]
+    for text in texts * 2:
+        assert encoded(vocabulary, [text]) == [plain_ids(text)]
+    sent = sum(len(call.args[0]) for call in tokenizer.encode_batch_fast.call_args_list)
+    assert len(texts) <= sent <= 2 * len(texts)
+
+
+@pytest.mark.parametrize(
+    "word",
+    ["\x01", "a\x01b\x01", "\x85", "\u0301e\u0301", "<|endoftext|>", "中文" * 40_000],
+    ids=["separator", "holds separators", "no ids", "combining", "special", "long"],
+)
+def test_an_odd_word_does_not_shift_the_ids_of_its_neighbours(vocabulary, plain_ids, word):
+    # The damaged words are made up for the test.
+    tokens._encoder.cache_clear()
+    words = [*prose("before", 300).split(), word, *prose("after", 300).split()]
+    assert encoded(vocabulary, words) == [plain_ids(text) for text in words]
+
+
 def test_a_tokenizer_that_encodes_spacing_gets_whole_texts():
     vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256)
     text = "Two  spaces,\n\ttabs and words."
