@@ -115,3 +115,13 @@ def test_a_database_returns_every_value_unchanged_and_once(spark, awkward_dir):
         answer = queries.database_round_trip(spark, awkward_dir, database=database)
         assert answer.dtypes == [(f.name, f.type.simpleString()) for f in ACCOUNTS.fields]
         assert_same_rows(answer, expected)
+
+
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_an_embedded_database_opens_in_a_folder_given_as_uri(spark, tmp_path, monkeypatch, scheme):
+    shared = f"{scheme}{tmp_path}"
+    monkeypatch.setattr("ledgerloom.operators.staging._shared_folder", lambda _: shared)
+    database = Database.embedded(spark)
+    database.execute("CREATE TABLE numbers (n INT)", "INSERT INTO numbers VALUES (7)")
+    assert_same_rows(database.read("numbers"), [(7,)])
+    assert list(tmp_path.glob("*/data"))
